@@ -16,10 +16,13 @@ _WELL_QUOTED = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A-?[0-9]++\z"
 
 
-def text_lines(content: Column) -> Column:
-    """The lines of a file, without a leading byte-order mark and without their LF or CRLF."""
-    marked = content.startswith(_BYTE_ORDER_MARK)
-    return F.split(F.when(marked, F.substr(content, F.lit(2))).otherwise(content), r"\r?\n")
+def text_lines(content: Column, limit: int = -1) -> Column:
+    """The lines of a file, without a leading byte-order mark and without their LF or CRLF.
+
+    With a `limit`, the last of that many elements is the rest of the file.
+    """
+    text = F.when(content.startswith(_BYTE_ORDER_MARK), F.substr(content, F.lit(2)))
+    return F.split(text.otherwise(content), r"\r?\n", limit)
 
 
 def split_fields(line: Column) -> Column:

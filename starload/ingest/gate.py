@@ -12,7 +12,7 @@ from starload.plans.car_sales import BRANCH, DEALER, SALE_IDS
 from starload.runtime import for_each, materialize, output_folder
 from starload.sources.csv import parse_lines
 from starload.sources.store import TableStore
-from starload.sources.tables import SALE_RECORD, read_table
+from starload.sources.tables import SALE_RECORD, read_drops
 
 VERDICTS = "verdicts"
 
@@ -75,5 +75,5 @@ def _verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
 def csv_strict_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land only the CSV files that cannot make a merge ambiguous or the unit ratio fail."""
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/strict_landing")
-    gate_files(store, read_table(spark, data_dir, "csv_drops"))
+    gate_files(store, read_drops(spark, data_dir))
     return store.read(VERDICTS).select("file_name", *_COUNTS, "copy_of", "accepted")

@@ -9,7 +9,7 @@ from starload.plans.car_sales import SALE_IDS
 from starload.runtime import in_parallel, materialize, output_folder
 from starload.sources.csv import HeaderRule, exact_header, header_by_name, parse_lines, with_header
 from starload.sources.store import TableStore
-from starload.sources.tables import SALE_RECORD, read_table
+from starload.sources.tables import SALE_RECORD, read_drops
 
 LANDED_SALES = "sales"
 QUARANTINE = "quarantine"
@@ -26,6 +26,9 @@ HEADER_ALIASES = {
     "dealername": "dealer_name",
 }
 
+# For senders who follow no fixed layout: any order, any of those spellings, and only the ids needed.
+ANY_SALES_HEADER = header_by_name(SALE_IDS, HEADER_ALIASES)
+
 
 def is_good() -> Column:
     """Whether a parsed line can be landed."""
@@ -100,5 +103,5 @@ def _land(
     spark: SparkSession, data_dir: str, out_dir: str | None, header: HeaderRule
 ) -> TableStore:
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/landing")
-    land_files(store, read_table(spark, data_dir, "csv_drops"), header)
+    land_files(store, read_drops(spark, data_dir), header)
     return store

@@ -11,6 +11,7 @@ from starload.loads.dimensions import (
     dim_dealer_upsert,
     dim_model_first_load,
     dim_model_upsert,
+    dimension_merge_changes,
     member_classification,
 )
 from starload.loads.facts import (
@@ -41,6 +42,7 @@ __all__ = [
     "dim_dealer_upsert",
     "dim_model_first_load",
     "dim_model_upsert",
+    "dimension_merge_changes",
     "fact_first_load",
     "fact_merge_changes",
     "fact_partition_upsert",

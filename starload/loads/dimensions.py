@@ -117,6 +117,30 @@ def member_classification(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(map(classified, CAR_SALES.dimensions))
 
 
+def dimension_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the names and categories that a load would overwrite, since gold keeps no history."""
+    gold, sales = read_gold(spark, data_dir), read_sales(spark, data_dir)
+
+    def changes(dimension: Dimension, attribute: str) -> DataFrame:
+        ids, recency = [dimension.business_id], CAR_SALES.recency
+        landed = latest_per_key(member_versions(sales, dimension, recency), ids, recency)
+        new_values = landed.select(*ids, F.col(attribute).alias("new_value"))
+        return (
+            lookup(gold.members(dimension), new_values, ids, "inner", null_safe=True)
+            .where(~F.col(attribute).eqNullSafe(F.col("new_value")))
+            .select(
+                F.lit(dimension.name).alias("dimension"),
+                F.col(dimension.key).alias("member_key"),
+                F.col(dimension.business_id).alias("member_id"),
+                F.lit(attribute).alias("attribute"),
+                F.col(attribute).alias("old_value"),
+                "new_value",
+            )
+        )
+
+    return union_all(changes(d, name) for d in CAR_SALES.dimensions for name in d.attributes)
+
+
 def dense_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the keys that new members would get: gap-free, in id order, after the highest key."""
     gold, sales = read_gold(spark, data_dir), read_sales(spark, data_dir)

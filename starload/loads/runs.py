@@ -4,13 +4,14 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starload.ingest.landing import LANDED_SALES, land_files
+from starload.ingest.landing import LANDED_SALES, SALES_HEADER, land_files
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_landing
 from starload.plans.order_lines import ORDER_LINES, read_order_lines
 from starload.plans.warehouse import Warehouse
 from starload.runtime import output_folder
+from starload.sources.csv import HeaderRule
 from starload.sources.store import TableStore
-from starload.sources.tables import read_table
+from starload.sources.tables import read_drops
 
 # Lines of CSV files have no batch: the later file counts, and within a file the later line.
 CSV_SALES = replace(CAR_SALES, recency=("arrived_at", "file_name", "line_no"))
@@ -48,11 +49,16 @@ def warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str | None =
     return resumed.registered_tables().flat()
 
 
-def csv_to_gold_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def csv_to_gold_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    header: HeaderRule = SALES_HEADER,
+) -> DataFrame:
     """Take incremental CSV files through landing and silver into the existing gold tables."""
     root = output_folder(spark, out_dir)
     landing = TableStore(spark, f"{root}/landing")
-    land_files(landing, read_table(spark, data_dir, "csv_drops"))
+    land_files(landing, read_drops(spark, data_dir), header)
     warehouse = Warehouse.at(spark, CSV_SALES, root)
     warehouse.adopt(read_gold(spark, data_dir))
     warehouse.load(landing.read(LANDED_SALES))

@@ -47,7 +47,7 @@ def silver_incremental_append(
 
     There are three runs: before the newest batch has landed, after it has, and with nothing new.
     """
-    store = TableStore(spark, output_folder(spark, out_dir))
+    store = TableStore(spark, f"{output_folder(spark, out_dir)}/incremental_silver")
     landing = read_landing(spark, data_dir)
     before_newest = landing.where(F.col("batch_no") < F.lit(highest_batch(landing)))
     for landed in (before_newest, landing, landing):

@@ -1,5 +1,6 @@
 """Jobs that repair, publish and copy the gold tables."""
 
+from starload.maintenance.compaction import fact_compaction
 from starload.maintenance.extracts import star_flat_export, star_sample
 from starload.maintenance.releases import gold_atomic_publish
 from starload.maintenance.repair import (
@@ -12,6 +13,7 @@ from starload.maintenance.withdrawal import batch_withdrawal
 __all__ = [
     "batch_withdrawal",
     "dim_model_add_attribute",
+    "fact_compaction",
     "fact_duplicate_cleanup",
     "gold_atomic_publish",
     "gold_key_repair",

@@ -2,10 +2,12 @@
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, row_hash, spreading_hash, total
+from starload.plans.car_sales import CAR_SALES, read_gold
+from starload.plans.warehouse import Warehouse
 from starload.sources.files import Files
 from starload.sources.store import LOAD_NO, WHOLE_TABLE, TableStore, partition_name
 
@@ -20,23 +22,21 @@ def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES)
 
     The new files are published only if their rows add up to the same checksum as the old ones.
     """
-    files, column = Files(store.spark), store.version(name).partition_by
+    column = store.version(name).partition_by
     if column == LOAD_NO:
         raise ValueError(f"{name} is append-only, and its readers rely on its files staying")
-    wanted = {}
-    for partition in store.version(name).folders:
-        count, size = files.parquet_size(store.path(name, partition))
-        if count > math.ceil(size / target_bytes):
-            wanted[partition] = math.ceil(size / target_bytes)
+    wanted = {
+        partition: needed
+        for partition, (files, size) in _sizes(store, name).items()
+        if files > (needed := math.ceil(size / target_bytes))
+    }
     if not wanted:
         return []
 
     rows = store.read(name, wanted)
     partition = partition_name(column) if column else F.lit(WHOLE_TABLE)
-    file_counts = F.create_map(*(F.lit(item) for pair in wanted.items() for item in pair))
-    file_no = F.pmod(spreading_hash(rows.columns), file_counts[partition])
     merged = (
-        rows.withColumn("_file_no", file_no)
+        rows.withColumn("_file_no", F.pmod(spreading_hash(rows.columns), _map(wanted)[partition]))
         .repartition(sum(wanted.values()), partition, "_file_no")
         .drop("_file_no")
     )
@@ -47,45 +47,48 @@ def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES)
     return sorted(wanted)
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    hashes = row_hash(rows.columns).cast("decimal(38, 0)")
-    return tuple(rows.agg(row_count(), F.sum(hashes)).first())
+def fact_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Compact the small files of the fact, and retire the releases that nobody should still read."""
+    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
+    warehouse.adopt(read_gold(spark, data_dir), [CAR_SALES.fact_table])
+    return compact_fact(warehouse)
 
 
-def compact_and_retire(
-    store: TableStore, name: str, measure: str, keep: int = RELEASES_KEPT
-) -> DataFrame:
-    """Compact a table, retire all but the newest `keep` releases, and report on each partition.
+def compact_fact(warehouse: Warehouse) -> DataFrame:
+    """Compact the sales fact and retire all but the last `RELEASES_KEPT` releases.
 
-    The report has the rows and the total of `measure` as they are stored afterwards, the files
-    before and after, and for the whole store the superseded folders removed and left to delete.
+    Returns each partition's rows and revenue as stored afterwards and its files before and after,
+    and for the whole gold layer how many superseded folders were removed or are left to delete.
     """
-    files, column = Files(store.spark), store.version(name).partition_by
+    gold, fact = warehouse.gold, CAR_SALES.fact_table
 
-    def file_counts() -> list:
-        partitions = store.version(name).folders
-        counts = ((value, files.parquet_size(store.path(name, value))[0]) for value in partitions)
-        return [F.lit(item) for pair in counts for item in pair]
+    def file_count() -> Column:
+        counts = {partition: files for partition, (files, _) in _sizes(gold, fact).items()}
+        return _map(counts)[partition_name(CAR_SALES.partition_column)]
 
-    before = file_counts()
-    compact(store, name)
-    after = file_counts()
-    removed, left = store.retire(keep)
-    partition = partition_name(column) if column else F.lit(WHOLE_TABLE)
-    files_before, files_after = (
-        F.create_map(*counts).cast("map<string, int>")[F.col("partition")]
-        for counts in (before, after)
-    )
+    files_before = file_count()
+    compact(gold, fact)
+    removed, left = gold.retire(RELEASES_KEPT)
     return (
-        store.read(name)
-        .groupBy(partition.alias("partition"))
-        .agg(row_count().alias("row_count"), total(measure).alias(measure))
-        .withColumns(
-            {
-                "files_before": files_before,
-                "files_after": files_after,
-                "folders_removed": F.lit(len(removed)),
-                "folders_left": F.lit(len(left)),
-            }
-        )
+        gold.read(fact)
+        .groupBy(CAR_SALES.partition_column)
+        .agg(row_count().alias("row_count"), total("revenue").alias("revenue"))
+        .withColumns({"files_before": files_before, "files_after": file_count()})
+        .withColumns({"folders_removed": F.lit(len(removed)), "folders_left": F.lit(len(left))})
     )
+
+
+def _sizes(store: TableStore, name: str) -> dict[str, tuple[int, int]]:
+    """The files and bytes of each partition."""
+    files = Files(store.spark)
+    return {part: files.parquet_size(store.path(name, part)) for part in store.version(name).folders}
+
+
+def _map(numbers: dict[str, int]) -> Column:
+    entries = (F.lit(item) for pair in numbers.items() for item in pair)
+    return F.create_map(*entries).cast("map<string, int>")
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    hashes = row_hash(rows.columns).cast("decimal(38, 0)")
+    return tuple(rows.agg(row_count(), F.sum(hashes)).first())

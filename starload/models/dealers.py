@@ -81,7 +81,8 @@ def _with_segments(profiles: DataFrame, seed: int) -> DataFrame:
     if profiles.isEmpty():
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shares"))
-    model = KMeans(k=SEGMENTS, seed=seed, predictionCol="segment").fit(points)
+    # Each seeding step finds a new centre, even where a few dealers lie far from all the others.
+    model = KMeans(k=SEGMENTS, initSteps=SEGMENTS, seed=seed, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 

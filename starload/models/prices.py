@@ -2,13 +2,13 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.operators.joins import lookup
 from starload.plans.car_sales import SALE_IDS, has_price, highest_batch, read_sales, sale_date
-from starload.runtime import materialize
+from starload.runtime import cached, materialize
 
 PRICE_EFFECT_SWEEPS = 10
 
@@ -51,7 +51,8 @@ def dealer_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how much dearer or cheaper each dealer sells, apart from which models it sells.
 
     Model and dealer effects are fitted in turn, ten times. A mean over sales is a weighted mean
-    over (dealer, model) cells, so the sales are read once and every sweep works on the cells.
+    over (dealer, model) cells, so the sales are read once. The cells, at most one per model of the
+    catalogue for each dealer, then stay where they are, and a sweep shuffles only model totals.
     """
     rows = F.col("rows")
     cells = materialize(
@@ -61,18 +62,19 @@ def dealer_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(row_count().alias("rows"), F.avg("log_price").alias("log_price"))
     )
 
-    def fit(member_id: str, known: DataFrame) -> DataFrame:
-        effect = F.sum(rows * (F.col("log_price") - F.col("effect"))) / F.sum(rows)
-        return materialize(
-            known.groupBy(member_id).agg(effect.alias("effect"), F.sum(rows).alias("row_count"))
-        )
-
-    with_dealers = cells.withColumn("effect", F.lit(0.0))
-    for _ in range(PRICE_EFFECT_SWEEPS):
-        models = fit("model_id", with_dealers)
-        dealers = fit("dealer_id", lookup(cells, models, ["model_id"]))
-        with_dealers = lookup(cells, dealers, ["dealer_id"])
-    return dealers.select("dealer_id", "row_count", F.exp("effect").alias("price_factor"))
+    def left_by(effect: str) -> Column:
+        return F.sum(rows * (F.col("log_price") - F.col(effect)))
+
+    dealer = Window.partitionBy("dealer_id")
+    model_effect = (left_by("dealer_effect") / F.sum(rows)).alias("model_effect")
+    dealer_effect = left_by("model_effect").over(dealer) / F.sum(rows).over(dealer)
+    with cached(cells.repartition("dealer_id").sortWithinPartitions("dealer_id")) as cells:
+        fitted = cells.withColumn("dealer_effect", F.lit(0.0))
+        for _ in range(PRICE_EFFECT_SWEEPS):
+            models = materialize(fitted.groupBy("model_id").agg(model_effect))
+            fitted = lookup(cells, models, ["model_id"]).withColumn("dealer_effect", dealer_effect)
+        factor = F.exp(F.first("dealer_effect")).alias("price_factor")
+        return materialize(fitted.groupBy("dealer_id").agg(F.sum(rows).alias("row_count"), factor))
 
 
 def predict_prices(training: DataFrame, sales: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Jobs that check the landed sales and the gold tables."""
 
+from starload.quality.calendar import calendar_feed_audit
 from starload.quality.conflicts import (
     date_id_consistency,
     fact_grain_conflicts,
@@ -13,6 +14,7 @@ from starload.quality.gold import (
 from starload.quality.landing import landing_profile, landing_validation, late_arrival_report
 
 __all__ = [
+    "calendar_feed_audit",
     "date_id_consistency",
     "fact_grain_conflicts",
     "gold_integrity_audit",

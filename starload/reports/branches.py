@@ -46,18 +46,12 @@ def branch_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 def branch_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow branches from the month of their first sale, and count those that still sell later."""
     gold = read_gold(spark, data_dir)
-    by_key = (
-        dated_facts(gold)
-        .groupBy(BRANCH.key, month_start(F.col("full_date")).alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
-    )
     months_since = month_number("month") - month_number("cohort_month")
     # Every branch sells in its first month, so no later month of a cohort has more of them.
     cohort_size = F.max("active_branches").over(Window.partitionBy("cohort_month"))
     return (
-        gold.identify(by_key, BRANCH)
-        .repartition("branch_id")
-        .groupBy("branch_id", "month")
+        gold.identify(dated_facts(gold), BRANCH)
+        .groupBy("branch_id", month_start(F.col("full_date")).alias("month"))
         .agg(F.sum("revenue").alias("revenue"))
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("branch_id")))
         .groupBy("cohort_month", months_since.alias("months_since"))

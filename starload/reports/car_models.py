@@ -47,7 +47,7 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of models that the same branches sell, with their support and lift."""
     gold = read_gold(spark, data_dir)
-    sold = gold.facts().where(F.col("units_sold") > 0).select(BRANCH.key, MODEL.key).distinct()
+    sold = gold.facts().where(F.col("units_sold") > 0)
     # A branch's range of models is at most the model dimension, which does not grow with the sales.
     ranges = materialize(
         gold.identify(gold.identify(sold, MODEL), BRANCH)

@@ -1,7 +1,7 @@
 """Reports on dealers.
 
-Each adds up the fact by surrogate keys before it joins the dealers. Its windows then hold one row
-per month, day or model of a dealer, however many sales that dealer has.
+Each adds up the fact before it opens a window, which then holds one row per month, day or model of
+a dealer, however many sales that dealer has.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,17 +18,11 @@ TRAILING_DAYS = 28
 def top_models_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each dealer's three best models by revenue, beside its revenue from all models."""
     gold = read_gold(spark, data_dir)
-    by_key = (
-        gold.identify(gold.facts(), MODEL)
-        .groupBy(DEALER.key, "model_id")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units"))
-    )
     dealer = Window.partitionBy("dealer_id")
     return (
-        gold.identify(by_key, DEALER)
-        .repartition("dealer_id")
+        gold.identify(gold.identify(gold.facts(), MODEL), DEALER)
         .groupBy("dealer_id", "model_id")
-        .agg(total("revenue").alias("revenue"), total("units").alias("units"))
+        .agg(total("revenue").alias("revenue"), total("units_sold").alias("units"))
         .select(
             "dealer_id",
             F.row_number().over(dealer.orderBy(F.desc("revenue"), "model_id")).alias("model_rank"),
@@ -44,11 +38,6 @@ def top_models_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
 def dealer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set each dealer's monthly revenue against the month before, the year before and its year."""
     gold = read_gold(spark, data_dir)
-    by_key = (
-        dated_facts(gold)
-        .groupBy(DEALER.key, month_start(F.col("full_date")).alias("month_start"))
-        .agg(F.sum("revenue").alias("revenue"))
-    )
     months = Window.partitionBy("dealer_id").orderBy("month_no")
     year_to_date = Window.partitionBy("dealer_id", F.year("month_start")).orderBy("month_no")
 
@@ -57,9 +46,8 @@ def dealer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 
     last_year = F.col("prev_year_revenue")
     return (
-        gold.identify(by_key, DEALER)
-        .repartition("dealer_id")
-        .groupBy("dealer_id", "month_start")
+        gold.identify(dated_facts(gold), DEALER)
+        .groupBy("dealer_id", month_start(F.col("full_date")).alias("month_start"))
         .agg(total("revenue").alias("revenue"))
         .withColumn("month_no", month_number("month_start"))
         .withColumn("prev_month_revenue", months_earlier(1))
@@ -79,11 +67,6 @@ def dealer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     gold = read_gold(spark, data_dir)
     day = F.col("day")
-    by_key = (
-        dated_facts(gold)
-        .groupBy(DEALER.key, BRANCH.key, F.unix_date("full_date").alias("day"))
-        .agg(total("revenue").alias("revenue"))
-    )
     branch_days = Window.partitionBy("dealer_id", BRANCH.key).orderBy(day)
 
     def is_edge(gap: Column) -> Column:
@@ -97,7 +80,9 @@ def dealer_rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = F.when(F.col("ends_spell"), F.array(sale, expiry)).otherwise(F.array(sale))
     days = Window.partitionBy("dealer_id").orderBy(day)
     return (
-        gold.identify(by_key, DEALER)
+        gold.identify(dated_facts(gold), DEALER)
+        .groupBy("dealer_id", BRANCH.key, F.unix_date("full_date").alias("day"))
+        .agg(total("revenue").alias("revenue"))
         .withColumn("opens_spell", is_edge(day - F.lag(day).over(branch_days)))
         .withColumn("ends_spell", is_edge(F.lead(day).over(branch_days) - day))
         .select("dealer_id", F.inline(changes))

@@ -3,10 +3,19 @@
 Every job also runs on a session that was built elsewhere; none of these settings changes a result.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Stream state grows with the data, and Spark's default store would keep all of it on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -16,6 +25,7 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STREAM_SETTINGS,
 }
 
 
@@ -27,3 +37,16 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of the block, apply those `settings` that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

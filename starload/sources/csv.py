@@ -52,10 +52,9 @@ def header_by_name(required: list[str], aliases: Mapping[str, str] | None = None
 
 
 def with_header(files: DataFrame, rule: HeaderRule) -> DataFrame:
-    """Replace each file's `content` by its `lines` and its `header`, null if that is refused."""
-    split = files.withColumn("lines", text_lines(F.col("content"))).drop("content")
-    names = F.split(ascii_lower(F.col("lines")[0]), ",")
-    return split.withColumn("header", names).withColumn("header", rule(F.col("header")))
+    """Add the names of each file's columns as `header`, which is null if the file is refused."""
+    names = F.split(ascii_lower(text_lines(F.col("content"), limit=2)[0]), ",")
+    return files.withColumn("header", names).withColumn("header", rule(F.col("header")))
 
 
 def parse_lines(files: DataFrame, schema: StructType, rule: HeaderRule) -> DataFrame:
@@ -70,7 +69,7 @@ def parse_lines(files: DataFrame, schema: StructType, rule: HeaderRule) -> DataF
     header, fields, raw_line = F.col("header"), F.col("fields"), F.col("raw_line")
     layouts = with_header(files, rule).select(
         *carried,
-        "lines",
+        text_lines(F.col("content")).alias("lines"),
         F.when(header.isNotNull(), F.size(header)).alias("width"),
         F.transform(wanted, lambda name: F.array_position(header, name).cast("int")).alias("places"),
     )

@@ -1,6 +1,7 @@
 """The few file operations that the jobs need, on any file system that Spark can reach."""
 
 from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -71,10 +72,14 @@ class Files:
         if system.exists(target):
             return False
         system.mkdirs(target.getParent())
-        if system.rename(source, target):
-            return not system.exists(self._path(target, source.getName()))
+        cause = None
+        try:
+            if system.rename(source, target):
+                return not system.exists(self._path(target, source.getName()))
+        except Py4JJavaError as error:
+            cause = error
         if not system.exists(target):
-            raise OSError(f"could not move {folder} to {destination}")
+            raise OSError(f"could not move {folder} to {destination}") from cause
         return False
 
     def remove(self, folder: str) -> None:

@@ -13,6 +13,9 @@ from pyspark.sql.types import (
     TimestampNTZType,
 )
 
+from starload.sources.csv import read_csv_files
+from starload.sources.files import Files
+
 _TEXT, _INT, _KEY, _TIME = StringType(), IntegerType(), LongType(), TimestampNTZType()
 
 
@@ -64,3 +67,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `data_dir/name.parquet`, by its schema if one is declared."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
+
+
+def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The incremental CSV files: those in the folder `csv_drops`, or else the table of that name."""
+    folder = f"{data_dir}/csv_drops"
+    if Files(spark).exists(folder):
+        return read_csv_files(spark, folder)
+    return read_table(spark, data_dir, "csv_drops")

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starload.loads.dimensions import with_prior_keys
 from starload.operators.dimension import Dimension
 from starload.plans.car_sales import CAR_SALES, DEALER, read_gold, read_landing
-from starload.plans.loading import merge_fact
+from starload.plans.loading import load_dimension, merge_fact
 from starload.plans.warehouse import Warehouse
 from starload.streaming.replay import replay
 from starload.streaming.sinks import into_store
@@ -23,9 +23,8 @@ def upsert_dimension(
 ) -> DataStreamWriter:
     """Upsert one dimension from each micro-batch."""
     members = silver.select(*dimension.columns, *warehouse.star.recency)
-    return into_store(
-        members, warehouse.gold, lambda batch: warehouse.load_dimensions(batch, dimension)
-    )
+    load = partial(load_dimension, warehouse.gold, warehouse.star, dimension)
+    return into_store(members, warehouse.gold, load, name=dimension.table)
 
 
 def stream_dimension_upsert(
@@ -36,7 +35,8 @@ def stream_dimension_upsert(
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [DEALER.table])
     names = read_landing(spark, data_dir).select(*DEALER.columns, *STREAMED_SALES.recency)
-    replay(names, "landed_at", warehouse.gold.root, partial(upsert_dimension, warehouse, DEALER))
+    job = partial(upsert_dimension, warehouse, DEALER)
+    replay(names, "landed_at", f"{warehouse.gold.root}/_dealer_names", job)
     return with_prior_keys(warehouse.gold.table(DEALER.table), existing.members(DEALER), DEALER)
 
 

@@ -1,45 +1,86 @@
-"""The command line: `python -m starload list`, and `python -m starload run JOB --data FOLDER`."""
+"""The command line: `python -m starload load`, `list` and `run`."""
 
 import argparse
 import inspect
 from collections.abc import Sequence
+from pathlib import Path
 
 from starload.jobs import AREAS, all_jobs, jobs_of
+from starload.plans.car_sales import CAR_SALES
+from starload.plans.description import star_from_json
+from starload.plans.warehouse import Warehouse
+from starload.runtime import scratch_scope
 from starload.session import build_session
 
 
+def _load(options: argparse.Namespace) -> None:
+    star = star_from_json(options.star.read_text(encoding="utf-8")) if options.star else CAR_SALES
+    spark = build_session(options.master)
+    landing = spark.read.parquet(options.landing)
+    warehouse = Warehouse(
+        spark, star, options.silver, options.gold, options.silver_schema, options.gold_schema
+    )
+    if options.batch_column:
+        warehouse.load_batches(landing, options.batch_column)
+    else:
+        warehouse.load(landing)
+    print(f"gold is at release {warehouse.gold.release}")
+    for name in star.tables:
+        print(f"  {options.gold_schema}.{name}: {warehouse.gold.read(name).count()} rows")
+
+
+def _list(_: argparse.Namespace) -> None:
+    for area in AREAS:
+        print(area)
+        for name, job in jobs_of(area).items():
+            print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _run(options: argparse.Namespace) -> None:
+    job = all_jobs()[options.job]
+    if options.out and "out_dir" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{options.job} keeps no tables; use --result to store what it returns")
+    places = [options.data, options.out] if options.out else [options.data]
+    spark = build_session(options.master)
+    with scratch_scope(spark):
+        result = job(spark, *places)
+        if options.result:
+            result.write.parquet(options.result)
+        else:
+            result.show()
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starload", description="Run a warehouse job on Spark.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    run = commands.add_parser("run", help="run a job, and show or store its result")
+    parser = argparse.ArgumentParser(prog="starload", description="Load and work on a star schema.")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    on_spark = argparse.ArgumentParser(add_help=False)
+    on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
+
+    load = commands.add_parser("load", parents=[on_spark], help="load landed rows into a warehouse")
+    load.add_argument("--landing", required=True, help="Parquet folder of the landed rows")
+    load.add_argument("--silver", required=True, help="folder of the silver layer")
+    load.add_argument("--gold", required=True, help="folder of the gold layer")
+    load.add_argument("--silver-schema", default="silver", help="catalog schema of silver")
+    load.add_argument("--gold-schema", default="gold", help="catalog schema of gold")
+    load.add_argument("--star", type=Path, help="JSON description of the star; car sales without")
+    load.add_argument("--batch-column", help="merge only the new batches that this column numbers")
+    load.set_defaults(command=_load)
+
+    commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
+
+    run = commands.add_parser("run", parents=[on_spark], help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder in which the job keeps its tables between runs")
-    run.add_argument("--result", help="new Parquet folder for the result")
-    run.add_argument("--master", help="Spark master, unless spark-submit sets it")
+    run.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
+    run.set_defaults(command=_run)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    parser = _parser()
-    options = parser.parse_args(arguments)
-    if options.command == "list":
-        for area in AREAS:
-            print(area)
-            for name, job in jobs_of(area).items():
-                print(f"  {name}: {inspect.getdoc(job).splitlines()[0]}")
-        return
-
-    job = all_jobs()[options.job]
-    if options.out and "out_dir" not in inspect.signature(job).parameters:
-        parser.error(f"{options.job} keeps no tables; use --result to store what it returns")
-    places = [options.data, options.out] if options.out else [options.data]
-    result = job(build_session(options.master), *places)
-    if options.result:
-        result.write.parquet(options.result)
-    else:
-        result.show()
+    """Carry out the command in `arguments`, or on the command line."""
+    options = _parser().parse_args(arguments)
+    options.command(options)
 
 
 if __name__ == "__main__":

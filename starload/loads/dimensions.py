@@ -20,6 +20,7 @@ from starload.plans.car_sales import (
     read_gold,
     read_sales,
 )
+from starload.plans.loading import reserved_key
 from starload.plans.warehouse import Warehouse
 from starload.runtime import for_each
 from starload.sources.store import TableStore
@@ -96,6 +97,7 @@ def load_calendar(gold: TableStore, sales: DataFrame, feed: DataFrame) -> None:
         DATE,
         update=CALENDAR_UPDATE,
         update_if=lambda _, incoming: incoming["sent_at"].isNotNull(),
+        reserved_key=reserved_key(gold, DATE),
     )
     gold.write(DATE.table, merged)
 

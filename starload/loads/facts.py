@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, total
-from starload.operators.frames import union_all
+from starload.operators.frames import aggregate_sorted, union_all
 from starload.plans.car_sales import (
     CAR_SALES,
     DATE,
@@ -71,33 +71,29 @@ def fact_partition_upsert(
 
 
 def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a fact merge: what it would insert, update or leave, with figures before and after."""
+    """Preview a fact merge: what it would insert, update or leave, with the old and new figures."""
     gold = read_gold(spark, data_dir)
-    figures = F.struct("revenue", "units_sold")
-    incoming = (
-        gold.with_keys(read_landing(spark, data_dir))
-        .groupBy(F.struct(*SALE_KEYS).alias("sale"))
-        .agg(F.max(F.struct(*SALE_VERSION)).alias("new"))
-    )
-    stored = (
-        gold.facts()
-        .groupBy(F.struct(*SALE_KEYS).alias("sale"))
-        .agg(
-            row_count().alias("target_rows"),
-            F.sum("revenue").alias("old_revenue"),
-            F.sum("units_sold").alias("old_units"),
-            F.when(F.min(figures) == F.max(figures), F.min(figures)).alias("common_figures"),
-        )
+    keyed = gold.with_keys(read_landing(spark, data_dir))
+    incoming = keyed.select(*SALE_KEYS, F.struct(*SALE_VERSION).alias("new"))
+    stored = gold.facts().select(*SALE_KEYS, F.struct("revenue", "units_sold").alias("old"))
+    sales = aggregate_sorted(
+        union_all([incoming, stored]),
+        SALE_KEYS,
+        F.max("new").alias("new"),
+        F.count("old").alias("target_rows"),
+        F.sum("old.revenue").alias("old_revenue"),
+        F.sum("old.units_sold").alias("old_units"),
+        F.when(F.min("old") == F.max("old"), F.min("old")).alias("common_figures"),
     )
     action = (
-        F.when(F.col("target_rows").isNull(), "insert")
+        F.when(F.col("target_rows") == 0, "insert")
         .when(F.col("common_figures") == F.struct("new.revenue", "new.units_sold"), "unchanged")
         .otherwise("update")
     )
-    return incoming.join(stored, "sale", "left").select(
-        "sale.*",
+    return sales.where(F.col("new").isNotNull()).select(
+        *SALE_KEYS,
         action.alias("action"),
-        F.coalesce("target_rows", F.lit(0)).alias("target_rows"),
+        "target_rows",
         "old_revenue",
         "old_units",
         F.col("new.revenue").alias("new_revenue"),

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
+from starload.operators.frames import aggregate_sorted
 from starload.operators.ordering import Running, with_running
 from starload.plans.car_sales import read_landing
+from starload.runtime import materialize
 
 
 def attribute_history(rows: DataFrame, member: str, attribute: str, time: str) -> DataFrame:
@@ -15,22 +17,21 @@ def attribute_history(rows: DataFrame, member: str, attribute: str, time: str) -
     with very many rows, or very many changes, is spread over tasks by time.
     """
     value, moment = F.col(attribute), F.col(time)
-    instants = (
-        rows.where(F.col(member).isNotNull())
-        .groupBy(member, time)
-        .agg(F.max(value).alias(attribute), row_count().alias("rows"))
-    )
+    rows = rows.where(F.col(member).isNotNull())
     instants = with_running(
-        instants,
+        aggregate_sorted(
+            rows, [member, time], F.max(value).alias(attribute), row_count().alias("rows")
+        ),
         [member],
         [time],
         before={"previous": Running.greatest(F.when(value.isNotNull(), F.struct(moment, value)))},
         after={"later_rows": Running.total(F.col("rows"))},
+        probe=rows,
     )
     changes = instants.where(value.isNotNull() & ~value.eqNullSafe(F.col("previous")[attribute]))
     rows_since = (F.col("rows") + F.col("later_rows")).alias("rows_since")
     versions = with_running(
-        changes.select(member, time, attribute, rows_since),
+        materialize(changes.select(member, time, attribute, rows_since)),
         [member],
         [time],
         before={"earlier_versions": Running.total(F.lit(1))},

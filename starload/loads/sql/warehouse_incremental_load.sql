@@ -1,8 +1,17 @@
-WITH branches AS (${loads/dim_branch_upsert}),
-dealers AS (${loads/dim_dealer_upsert}),
-models AS (${loads/dim_model_upsert}),
-dates AS (${loads/dim_date_upsert}),
-keyed AS (
+-- The keys of new members are moved far up, where no stray key of the fact can equal them.
+WITH branches AS (
+    SELECT * REPLACE (coalesce(prior_key, dim_branch_key + (1::BIGINT << 60)) AS dim_branch_key)
+    FROM (${loads/dim_branch_upsert})
+), dealers AS (
+    SELECT * REPLACE (coalesce(prior_key, dim_dealer_key + (1::BIGINT << 60)) AS dim_dealer_key)
+    FROM (${loads/dim_dealer_upsert})
+), models AS (
+    SELECT * REPLACE (coalesce(prior_key, dim_model_key + (1::BIGINT << 60)) AS dim_model_key)
+    FROM (${loads/dim_model_upsert})
+), dates AS (
+    SELECT * REPLACE (coalesce(prior_key, dim_date_key + (1::BIGINT << 60)) AS dim_date_key)
+    FROM (${loads/dim_date_upsert})
+), keyed AS (
     SELECT revenue, units_sold, rev_per_unit, recency,
         (SELECT min(dim_branch_key) FROM branches WHERE branch_id = s.branch_id) AS dim_branch_key,
         (SELECT min(dim_dealer_key) FROM dealers WHERE dealer_id = s.dealer_id) AS dim_dealer_key,

@@ -2,6 +2,7 @@
 
 from starload.maintenance.compaction import fact_compaction
 from starload.maintenance.extracts import star_flat_export, star_sample
+from starload.maintenance.recovery import fact_key_recovery
 from starload.maintenance.releases import gold_atomic_publish
 from starload.maintenance.repair import (
     dim_model_add_attribute,
@@ -15,6 +16,7 @@ __all__ = [
     "dim_model_add_attribute",
     "fact_compaction",
     "fact_duplicate_cleanup",
+    "fact_key_recovery",
     "gold_atomic_publish",
     "gold_key_repair",
     "star_flat_export",

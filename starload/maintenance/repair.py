@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.operators.dimension import Dimension, member_versions
-from starload.operators.frames import latest_per_key
+from starload.operators.frames import aggregate_sorted, latest_per_key
 from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
 from starload.plans.car_sales import CAR_SALES, MODEL, read_gold, read_landing
-from starload.plans.loading import write_fact
+from starload.plans.loading import free_reserved_keys, write_fact
 from starload.plans.star import Star, StarTables
 from starload.plans.warehouse import Warehouse
 from starload.runtime import for_each, materialize
@@ -47,6 +47,7 @@ def repair_keys(warehouse: Warehouse, old: StarTables) -> None:
             facts = lookup(facts, new_keys, [key], probe=stored)
             facts = facts.withColumn(key, F.col("new_key")).select(*stored.columns)
         write_fact(gold, warehouse.tables(), facts)
+        free_reserved_keys(gold)
 
 
 def gold_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -62,11 +63,9 @@ def without_duplicates(facts: DataFrame, star: Star) -> DataFrame:
     The latest row stays if the fact stores its recency, else the one with the greatest measures.
     """
     order = [*(name for name in star.recency if name in facts.columns), *star.measures]
-    return (
-        facts.groupBy(*star.keys)
-        .agg(F.max(F.struct(*order)).alias("kept"), (row_count() - 1).alias("removed_rows"))
-        .select("kept.*", *star.keys, "removed_rows")
-    )
+    kept, removed = F.max(F.struct(*order)).alias("kept"), (row_count() - 1).alias("removed_rows")
+    cleaned = aggregate_sorted(facts, star.keys, kept, removed)
+    return cleaned.select("kept.*", *star.keys, "removed_rows")
 
 
 def fact_duplicate_cleanup(

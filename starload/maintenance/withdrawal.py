@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.numbers import row_hash
 from starload.operators.frames import distinct_values, latest_per_key
 from starload.operators.joins import lookup
 from starload.plans.car_sales import SALE_IDS, SALE_VERSION, read_sales
-from starload.runtime import output_folder
+from starload.runtime import materialize, output_folder
 from starload.sources.store import LOAD_NO, TableStore
 
 CURRENT_SALES = "fact_current_sales"
@@ -33,10 +34,12 @@ def withdraw_batch(
     row = F.struct(*(name for name in stored.columns if name not in keys))
     in_batch = F.col("batch_no").eqNullSafe(batch_no)
     withdrawn = stored.where(in_batch).select(*keys, row.alias("withdrawn"))
-    others = history.where(~in_batch).select(*stored.columns)
-    earlier = lookup(others, withdrawn.select(*keys), keys, "semi", null_safe=True)
-    restored = latest_per_key(earlier, keys, order).select(*keys, row.alias("restored"))
+    # Hashes sift the history. A collision costs a little work, and the last lookup drops it.
+    key_hash = row_hash(keys).alias("key_hash")
+    others = history.where(~in_batch).select(*stored.columns, key_hash)
     with store.publishing():
+        earlier = lookup(others, materialize(withdrawn.select(key_hash)), ["key_hash"], "semi")
+        restored = latest_per_key(earlier, keys, order).select(*keys, row.alias("restored"))
         changes = store.append(WITHDRAWALS, lookup(withdrawn, restored, keys, null_safe=True))
         returning = changes.where(F.col("restored").isNotNull()).select(*keys, "restored.*")
         store.write(table, stored.where(~in_batch).unionByName(returning))

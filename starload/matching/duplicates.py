@@ -15,8 +15,8 @@ from starload.runtime import materialize
 def near_duplicate_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the dealer rows that have different ids and names within two edits, ignoring ASCII case.
 
-    The search runs over distinct names and misses no pair. Rows are joined back only for the names
-    that it has paired.
+    The search runs over distinct names and misses no pair. A row is then paired with names, with
+    their other ids, and last with those ids' rows, so the rows of one id never meet each other.
     """
     dealers = (
         read_gold(spark, data_dir)
@@ -32,12 +32,14 @@ def near_duplicate_dealers(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("distance", F.lit(0))
     )
     names = materialize(near_pairs(dealers, "name").unionByName(shared_names))
-    halves = materialize(lookup(dealers.toDF("text_a", "a", "id_a"), names, ["text_a"], "inner"))
-    once = (F.col("distance") > 0) | (F.col("a") < F.col("b"))
-    return (
-        lookup(dealers.toDF("text_b", "b", "id_b"), halves, ["text_b"], "inner")
-        .where(once & (F.col("id_a") != F.col("id_b")))
-        .select(F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"), "distance")
+    left, right = dealers.toDF("text_a", "a", "id_a"), dealers.toDF("text_b", "b", "id_b")
+    id_a, id_b = F.col("id_a"), F.col("id_b")
+    row_to_name = materialize(lookup(left, names, ["text_a"], "inner"))
+    row_to_id = lookup(right.drop("b").distinct(), row_to_name, ["text_b"], "inner").where(
+        F.when(F.col("distance") == 0, id_a < id_b).otherwise(id_a != id_b)
+    )
+    return lookup(right, materialize(row_to_id), ["text_b", "id_b"], "inner").select(
+        F.least("a", "b").alias("key_a"), F.greatest("a", "b").alias("key_b"), "distance"
     )
 
 

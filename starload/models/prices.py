@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.operators.joins import lookup
+from starload.operators.medians import counted_medians
 from starload.plans.car_sales import SALE_IDS, has_price, highest_batch, read_sales, sale_date
 from starload.runtime import cached, materialize
 
@@ -86,11 +87,11 @@ def predict_prices(training: DataFrame, sales: DataFrame) -> DataFrame:
     """
     log_price, years = F.col("log_price"), F.col("years")
     training = training.select("dealer_id", "model_id", "units_sold", log_price, years)
-    medians = training.groupBy("model_id").agg(F.percentile_approx(log_price, 0.5, 100).alias("mid"))
+    rough_medians = counted_medians(training, ["model_id"], F.rint(log_price * 10) / 10)
     training = materialize(
-        lookup(training, materialize(medians), ["model_id"])
-        .where(F.abs(log_price - F.col("mid")) <= math.log(TYPO_FACTOR))
-        .drop("mid")
+        lookup(training, materialize(rough_medians), ["model_id"])
+        .where(F.abs(log_price - F.col("median")) <= math.log(TYPO_FACTOR))
+        .select(*training.columns)
     )
 
     lines = materialize(

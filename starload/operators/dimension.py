@@ -67,15 +67,16 @@ def upsert_members(
     latest_by: Sequence[str] = (),
     update: Mapping[str, str] | None = None,
     update_if: UpdateCondition | None = None,
+    reserved_key: int | None = None,
 ) -> DataFrame:
     """Type 1 upsert: known members keep their keys and take the incoming attributes.
 
-    New members continue after the highest key, in the order of their ids. The options are those
-    of `upsert`.
+    New members continue after the highest key and after `reserved_key`, in the order of their ids.
+    The other options are those of `upsert`.
     """
     ids = [dimension.business_id]
     merged = upsert(members, incoming, ids, latest_by=latest_by, update=update, update_if=update_if)
-    return fill_keys(merged, dimension.key, ids)
+    return fill_keys(merged, dimension.key, ids, reserved_key)
 
 
 def classify_members(members: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

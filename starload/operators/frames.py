@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +46,14 @@ def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
         raise ValueError(f"the {role} has no column {', '.join(missing)}")
 
 
+def aggregate_sorted(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`groupBy` and `agg`, for aggregates that Spark computes by sorting, such as a struct's `max`.
+
+    A hash leads the keys, so the sort mostly compares two numbers instead of two rows.
+    """
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each key's row with the greatest `order`, nulls lowest; the other columns break ties.
 
@@ -53,7 +61,7 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     """
     others = [name for name in rows.columns if name not in (*keys, *order)]
     latest = F.max(F.struct(*order, *others)).alias("_latest")
-    return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
+    return aggregate_sorted(rows, keys, latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
 def commonest(rows: DataFrame, key: str, value: str, weight: str | None = None) -> DataFrame:

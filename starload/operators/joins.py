@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from starload.functions.numbers import spreading_hash
+from starload.functions.numbers import row_count, spreading_hash
 from starload.operators.frames import shuffle_partitions
 from starload.runtime import materialize
 
@@ -74,18 +74,28 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     if is_small(rows):
         return None
     shares = 2 * shuffle_partitions(rows.sparkSession)
-    row_count = max(rows.count(), 1)
-    sampled = min(row_count, shares * _SAMPLED_ROWS_PER_SHARE)
+    all_rows = max(rows.count(), 1)
+    sampled = min(all_rows, shares * _SAMPLED_ROWS_PER_SHARE)
     hot = materialize(
         rows.select(packed(on).alias(_HOT_KEY))
-        .sample(sampled / row_count, seed=0)
+        .sample(sampled / all_rows, seed=0)
         .groupBy(_HOT_KEY)
-        .agg(F.ceil(F.count(F.lit(1)) * shares / sampled).cast("int").alias(_WAYS))
+        .agg(F.ceil(row_count() * shares / sampled).cast("int").alias(_WAYS))
         .where(F.col(_WAYS) > 1)
     )
     return None if hot.isEmpty() else hot
 
 
+def split_hot(rows: DataFrame, on: Sequence[str], hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that have one of the `hot` keys, and the others."""
+
+    def part(how: str) -> DataFrame:
+        keyed = rows.withColumn(_HOT_KEY, packed(on))
+        return keyed.join(F.broadcast(hot), _HOT_KEY, how).drop(_HOT_KEY)
+
+    return part("semi"), part("anti")
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: DataFrame | None
 ) -> DataFrame:

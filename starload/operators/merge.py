@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starload.operators.frames import find_column, require_columns
 from starload.operators.joins import hot_keys, packed, salted_join
@@ -11,6 +12,7 @@ from starload.operators.joins import hot_keys, packed, salted_join
 # Decides whether a matched row is updated, given the target's row and the source's as structs.
 UpdateCondition = Callable[[Column, Column], Column]
 
+_HASH = "_merge_hash"
 _KEY = "_merge_key"
 _STORED = "_stored"
 _INCOMING = "_incoming"
@@ -46,9 +48,10 @@ def upsert(
     if not updated.keys() <= set(values):
         raise ValueError("an update cannot change the keys that it matches on")
 
-    stored = target.select(packed(keys).alias(_KEY), F.lit(True).alias(_STORED), *values)
-    incoming = _one_per_key(source, keys, latest_by)
-    joined = salted_join(stored, incoming, [_KEY], "full", hot_keys(stored, [_KEY]))
+    match = _match_columns(target.select(*keys).schema)
+    stored = target.withColumns(match).select(*match, F.lit(True).alias(_STORED), *values)
+    incoming = source.withColumns(match).groupBy(*match).agg(_chosen_row(source, keys, latest_by))
+    joined = salted_join(stored, incoming, [*match], "full", hot_keys(stored, [*match]))
 
     new_row = F.col(_INCOMING)
     overwrite = new_row.isNotNull()
@@ -78,16 +81,23 @@ def newer_by(order: Sequence[str]) -> UpdateCondition:
     return is_newer
 
 
-def _one_per_key(source: DataFrame, keys: Sequence[str], latest_by: Sequence[str]) -> DataFrame:
-    """Reduce the source under the very key that the join uses, so that both share one shuffle."""
+def _match_columns(target_keys: StructType) -> dict[str, Column]:
+    """What the source is reduced and joined on, so that both steps share one shuffle and one sort.
+
+    The hash leads because it is quick to sort by. It depends on the keys' types, hence the cast.
+    """
+    key = packed(target_keys.names).cast(target_keys.toNullable())
+    return {_HASH: F.hash(key), _KEY: key}
+
+
+def _chosen_row(source: DataFrame, keys: Sequence[str], latest_by: Sequence[str]) -> Column:
+    """Aggregate: the one source row of a key that counts."""
     leading = {name.lower() for name in (*keys, *latest_by)}
     row = F.struct(*latest_by, *(name for name in source.columns if name.lower() not in leading))
     if latest_by:
-        chosen = F.max(row)
-    else:
-        copies = F.count(F.lit(1))
-        complaint = F.format_string(
-            "ambiguous merge: the source has %d rows for %s", copies, F.to_json(_KEY)
-        )
-        chosen = F.when(copies > 1, F.raise_error(complaint)).otherwise(F.first(row))
-    return source.withColumn(_KEY, packed(keys)).groupBy(_KEY).agg(chosen.alias(_INCOMING))
+        return F.max(row).alias(_INCOMING)
+    copies = F.count(F.lit(1))
+    complaint = F.format_string(
+        "ambiguous merge: the source has %d rows for %s", copies, F.to_json(_KEY)
+    )
+    return F.when(copies > 1, F.raise_error(complaint)).otherwise(F.first(row)).alias(_INCOMING)

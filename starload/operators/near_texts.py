@@ -38,7 +38,7 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
 
     short = _deleting_characters(unique.where(F.length(text) <= _SHORT_TEXT))
     long = _deleting_classes(unique.where(F.length(text) > _SHORT_TEXT - MAX_EDITS))
-    signed = short.unionByName(long).repartition("signature").distinct()
+    signed = short.unionByName(long)
     candidates = materialize(
         signed.toDF("id_a", "signature")
         .join(signed.toDF("id_b", "signature").hint("merge"), "signature")
@@ -56,7 +56,13 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
 
 
 def _deleting_characters(texts: DataFrame) -> DataFrame:
-    """Delete the character at one place and then one before it; place 0 deletes nothing."""
+    """Delete the character at one place and then one before it; place 0 deletes nothing.
+
+    Within a run of equal characters the place makes no difference, so the last stands for all.
+    """
+
+    def character(place: Column) -> Column:
+        return F.substr("text", place, F.lit(1))
 
     def without(place: Column) -> Column:
         return F.when(place == 0, F.col("text")).otherwise(F.overlay("text", F.lit(""), place, 1))
@@ -64,6 +70,7 @@ def _deleting_characters(texts: DataFrame) -> DataFrame:
     later, earlier = F.col("later"), F.col("earlier")
     return (
         texts.withColumn("later", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .where((later == 0) | (character(later) != character(later + 1)))
         .withColumn("text", without(later))
         .withColumn("earlier", F.explode(F.sequence(F.lit(0), F.greatest(later - 1, F.lit(0)))))
         .select("id", F.xxhash64(without(earlier)).alias("signature"))

@@ -34,18 +34,18 @@ def nearest_neighbours(
     """
     sort_keys = F.array(*(_sort_key(order) for order in range(orders)))
     entry = F.struct(F.xxhash64("feature").alias("feature"), F.col("weight").cast("double"))
-    vectors = materialize(
-        counts.groupBy("item").agg(F.collect_list(entry).alias("vector"), sort_keys.alias("keys"))
-    )
-    item_count = max(vectors.count(), 1)
+    counts = materialize(counts.repartition("item"))
+    vectors = counts.groupBy("item").agg(F.collect_list(entry).alias("vector"))
+    keys = materialize(counts.groupBy("item").agg(sort_keys.alias("keys")))
+    item_count = max(keys.count(), 1)
     blocks_per_order = math.ceil(item_count / block_size)
-    keyed = vectors.select("item", F.posexplode("keys").alias("order", "sort_key"))
+    keyed = keys.select("item", F.posexplode("keys").alias("order", "sort_key"))
     placed = number_rows(keyed, "place", ["order", "sort_key", "item"])
     block = F.expr(f"(place - 1) * {blocks_per_order} div {item_count}")
     best_first = Window.partitionBy("item").orderBy(F.desc("similarity"), "neighbour")
     return (
         placed.select("item", block.alias("block"))
-        .join(vectors.select("item", "vector"), "item")
+        .join(vectors.hint("merge"), "item")
         .groupBy("block")
         .applyInArrow(_best_in_block(k), "item string, neighbour string, similarity double")
         .repartition("item")

@@ -5,13 +5,13 @@ then worked on alone, and only a summary per slice passes between them.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.joins import packed
+from starload.operators.joins import hot_keys, packed, split_hot
 from starload.runtime import materialize
 
 _SLICE = "_slice"
@@ -32,11 +32,13 @@ def _slices(rows: DataFrame, order: Sequence[str], *leading: Column) -> DataFram
     )
 
 
-def fill_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def fill_keys(
+    rows: DataFrame, key: str, order: Sequence[str], reserved: int | None = None
+) -> DataFrame:
     """Give the rows whose `key` is null the numbers after the highest key, or after 0 without one.
 
-    The numbers have no gaps and follow `order`, ascending with nulls first. If no two keyless rows
-    tie in that order, they depend on nothing else.
+    `reserved` counts as one more key. The numbers have no gaps and follow `order`, ascending with
+    nulls first. If no two keyless rows tie in that order, they depend on nothing else.
     """
     keyless = F.col(key).isNull()
     sliced = _slices(rows, order, keyless.desc())
@@ -45,7 +47,7 @@ def fill_keys(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
         .agg(F.count_if(keyless).alias("keyless"), F.max(key).alias("highest"))
         .collect()
     )
-    highest = max((row.highest for row in summaries if row.highest is not None), default=0)
+    highest = max({reserved, *(row.highest for row in summaries)} - {None}, default=0)
     needed = {row[_SLICE]: row.keyless for row in summaries}
     counts = [needed.get(number, 0) for number in range(max(needed, default=0))]
     first_keys = ", ".join(f"{first}L" for first in accumulate(counts, initial=highest + 1))
@@ -65,6 +67,7 @@ class Running:
     values: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    backwards: bool = False
 
     @classmethod
     def total(cls, values: Column) -> "Running":
@@ -81,15 +84,14 @@ class Running:
         """The least value, null over no rows."""
         return cls(values, F.min, F.least)
 
+    def over(self, partition: Sequence[str], order: Sequence[str]) -> Column:
+        """The aggregate of the rows before the current one or, `backwards`, of those after it.
 
-def _rows_passed(partition: Sequence[str], order: Sequence[str], backwards: bool) -> WindowSpec:
-    """The frame of rows before the current one; backwards, of those after it.
-
-    Turning the order around keeps the frame growing. Spark recomputes a shrinking one per row.
-    """
-    direction = F.desc if backwards else F.asc
-    window = Window.partitionBy(*partition).orderBy(*map(direction, order))
-    return window.rowsBetween(Window.unboundedPreceding, -1)
+        Turning the order around keeps the frame growing. Spark recomputes a shrinking one per row.
+        """
+        direction = F.desc if self.backwards else F.asc
+        window = Window.partitionBy(*partition).orderBy(*map(direction, order))
+        return self.aggregate(self.values).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
 def with_running(
@@ -99,14 +101,38 @@ def with_running(
     *,
     before: Mapping[str, Running] | None = None,
     after: Mapping[str, Running] | None = None,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates over the rows of the group strictly `before` and strictly `after` each row.
 
-    Unlike a window, this spreads a group of any size, or the whole table if `groups` is empty,
-    over many tasks. `order` is ascending and must be unique within a group: aggregate ties first.
+    Ordinary groups go through a window. A hot one, or the whole table if `groups` is empty, is
+    spread over many tasks. `probe` is a cheaper frame in which to look for hot groups. `order` is
+    ascending and must be unique within a group: aggregate ties first.
     """
-    wanted = [(name, running, False) for name, running in (before or {}).items()]
-    wanted += [(name, running, True) for name, running in (after or {}).items()]
+    backwards = {name: replace(running, backwards=True) for name, running in (after or {}).items()}
+    wanted = {**(before or {}), **backwards}
+    if not groups:
+        return _in_slices(rows, groups, order, wanted)
+    hot = hot_keys(rows if probe is None else probe, groups)
+    if hot is None:
+        return _in_windows(rows, groups, order, wanted)
+    of_hot_groups, others = split_hot(rows, groups, hot)
+    sliced = _in_slices(of_hot_groups, groups, order, wanted)
+    return _in_windows(others, groups, order, wanted).unionByName(sliced)
+
+
+def _in_windows(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+) -> DataFrame:
+    nothing = F.lit(None)
+    return rows.withColumns(
+        {name: each.combine(nothing, each.over(groups, order)) for name, each in wanted.items()}
+    )
+
+
+def _in_slices(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+) -> DataFrame:
     grouped = rows.withColumn(_GROUP, packed(groups) if groups else F.lit(0))
     sliced = _slices(grouped, [*groups, *order])
 
@@ -116,33 +142,14 @@ def with_running(
     per_slice = (
         sliced.join(F.broadcast(opening), _GROUP, "semi")
         .groupBy(_GROUP, _SLICE)
-        .agg(*(running.aggregate(running.values).alias(name) for name, running, _ in wanted))
+        .agg(*(running.aggregate(running.values).alias(name) for name, running in wanted.items()))
     )
     other_slices, whole_group = {}, {}
-    for name, running, backwards in wanted:
-        across = _rows_passed([_GROUP], [_SLICE], backwards)
-        within = _rows_passed([_SLICE, *groups], order, backwards)
-        other_slices[name] = running.aggregate(F.col(name)).over(across)
-        own_slice = running.aggregate(running.values).over(within)
-        whole_group[name] = running.combine(F.col(name), own_slice)
+    for name, running in wanted.items():
+        other_slices[name] = replace(running, values=F.col(name)).over([_GROUP], [_SLICE])
+        whole_group[name] = running.combine(F.col(name), running.over([_SLICE, *groups], order))
     return (
         sliced.join(F.broadcast(per_slice.withColumns(other_slices)), [_GROUP, _SLICE], "left")
         .withColumns(whole_group)
         .drop(_GROUP, _SLICE, _POSITION)
     )
-
-
-def exact_medians(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """Per group, its `row_count` n and as `median` the value at position ceil(n / 2)."""
-    copies = F.col("copies")
-    counted = with_running(
-        rows.groupBy(*groups, value).agg(F.count(F.lit(1)).alias("copies")),
-        groups,
-        [value],
-        before={"below": Running.total(copies)},
-        after={"above": Running.total(copies)},
-    ).withColumn("row_count", F.col("below") + copies + F.col("above"))
-    middle = F.expr("(row_count + 1) div 2")
-    return counted.where(middle.between(F.col("below") + 1, F.col("below") + copies)).select(
-        *groups, "row_count", F.col(value).alias("median")
-    )

@@ -16,6 +16,30 @@ from starload.operators.merge import newer_by, upsert
 from starload.plans.star import Star, StarTables
 from starload.sources.store import TableStore, partitions_of
 
+_RESERVED_KEYS = "reserved_keys"
+
+
+def reserve_keys(gold: TableStore, star: Star, facts: DataFrame) -> None:
+    """Remember the highest keys in `facts`, so that no new member is given one of them.
+
+    A fact that was built elsewhere may hold the key of a member that its dimension has lost. A
+    newcomer with that key would inherit the other's sales.
+    """
+    highest = facts.agg(*(F.max(key).alias(key) for key in star.keys)).first().asDict()
+    with gold.publishing():
+        gold.marks[_RESERVED_KEYS] = highest
+
+
+def free_reserved_keys(gold: TableStore) -> None:
+    """Forget what `reserve_keys` has remembered, once every key of the fact names a member."""
+    with gold.publishing():
+        gold.marks.pop(_RESERVED_KEYS, None)
+
+
+def reserved_key(gold: TableStore, dimension: Dimension) -> int | None:
+    """The key of the dimension that `reserve_keys` has remembered, if any."""
+    return gold.marks.get(_RESERVED_KEYS, {}).get(dimension.key)
+
 
 def load_dimension(gold: TableStore, star: Star, dimension: Dimension, silver: DataFrame) -> None:
     """Upsert the members of `silver` into a dimension; a missing one counts as empty."""
@@ -28,8 +52,14 @@ def load_dimension(gold: TableStore, star: Star, dimension: Dimension, silver: D
     if star.stores_recency and recency:
         members = _with_columns_of(members, silver, recency)
         update_if = newer_by([*recency, *dimension.attributes])
-    versions = member_versions(silver, dimension, recency)
-    merged = upsert_members(members, versions, dimension, latest_by=recency, update_if=update_if)
+    merged = upsert_members(
+        members,
+        member_versions(silver, dimension, recency),
+        dimension,
+        latest_by=recency,
+        update_if=update_if,
+        reserved_key=reserved_key(gold, dimension),
+    )
     gold.write(dimension.table, merged)
 
 
@@ -60,7 +90,8 @@ def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
         return upsert(stored, incoming, star.keys, latest_by=star.recency, update_if=update_if)
 
     # One lookup is enough to tell which partitions are touched.
-    touching = tables.with_keys(silver, star.partitioning.dimension) if star.partitioning else silver
+    partitioning = star.partitioning
+    touching = tables.with_keys(silver, partitioning.dimension) if partitioning else silver
     _rewrite_facts(gold, tables, incoming, touching, merged)
 
 

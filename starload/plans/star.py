@@ -13,23 +13,28 @@ from starload.operators.dimension import Dimension, lowest_keys
 from starload.operators.joins import lookup
 from starload.operators.silver import Derivation, derive
 
+# What tells members apart where those of all dimensions stand in one table.
+MEMBER = ["dimension", "member_id"]
+
 
 @dataclass(frozen=True)
 class KeyRanges:
     """Divide the fact by ranges of one dimension's key.
 
     A key never changes, so neither does a fact's partition; and new dates get consecutive keys, so
-    recent sales fall in few partitions.
+    recent sales fall in few partitions. The ranges are dealt to `max_partitions` in turn, so that
+    sparse or stray keys cannot make more. A prime spreads keys whose gaps are powers of two.
     """
 
     dimension: Dimension
     keys_per_range: int = 256
+    max_partitions: int = 61
     column: str = "key_range"
 
     def assign(self, facts: DataFrame, tables: StarTables) -> DataFrame:
         """Add the partition column to `facts`."""
         key_range = F.expr(f"{self.dimension.key} div {self.keys_per_range}")
-        return facts.withColumn(self.column, key_range)
+        return facts.withColumn(self.column, F.pmod(key_range, self.max_partitions))
 
 
 @dataclass(frozen=True)
@@ -129,6 +134,11 @@ class Star:
         """The landed rows with the derived columns."""
         return derive(landing, self.derivations)
 
+    def mentions(self, rows: DataFrame, *kept: str) -> DataFrame:
+        """One row per non-null id in `rows`: the `kept` columns, `dimension` and `member_id`."""
+        ids = [F.col(dimension.business_id).alias(dimension.name) for dimension in self.dimensions]
+        return rows.unpivot([*kept], ids, *MEMBER).where(F.col("member_id").isNotNull())
+
 
 @dataclass(frozen=True)
 class StarTables:

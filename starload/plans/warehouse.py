@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from starload.operators.dimension import Dimension
 from starload.operators.frames import distinct_values
-from starload.plans.loading import load_dimension, load_fact, merge_fact, write_fact
+from starload.plans.loading import load_dimension, load_fact, merge_fact, reserve_keys, write_fact
 from starload.plans.star import Star, StarTables
-from starload.runtime import for_each, output_folder
+from starload.runtime import for_each, in_parallel, output_folder
 from starload.sources.catalog import query_path
 from starload.sources.store import TableStore
 
@@ -99,16 +99,18 @@ class Warehouse:
 
         Tables that the warehouse already has are left as they are.
         """
-
-        def copy(name: str) -> None:
-            if name == self.star.fact_table:
-                write_fact(self.gold, StarTables(self.star, existing.read), existing.facts())
+        gold, star = self.gold, self.star
+        steps = []
+        for name in (name for name in names or star.tables if name not in gold):
+            if name == star.fact_table:
+                facts = existing.facts()
+                steps.append(partial(write_fact, gold, StarTables(star, existing.read), facts))
+                steps.append(partial(reserve_keys, gold, star, facts))
             else:
-                self.gold.write(name, existing.read(name))
-
-        if missing := [name for name in names or self.star.tables if name not in self.gold]:
-            with self.gold.publishing():
-                for_each(self.spark, copy, missing)
+                steps.append(partial(gold.write, name, existing.read(name)))
+        if steps:
+            with gold.publishing():
+                in_parallel(self.spark, *steps)
 
     def load_batches(self, landing: DataFrame, batch_column: str) -> None:
         """Merge the batches that are not loaded yet, in order; after a stop, just call it again."""

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, total
+from starload.functions.text import ascii_lower
 from starload.operators.joins import with_group_totals
 from starload.plans.car_sales import (
     BRANCH,
+    CAR_SALES,
     DATE,
     DEALER,
     SALE_IDS,
@@ -14,6 +16,7 @@ from starload.plans.car_sales import (
     read_landing,
     sale_date,
 )
+from starload.plans.star import MEMBER
 
 
 def member_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,6 +41,33 @@ def member_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.where(F.col("name_count") > 1)
 
 
+def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ids that differ from a commoner one only in ASCII case or in padding.
+
+    A load matches ids exactly, so it would make each of them a member of its own. The result maps
+    each to its `usual_id`: the spelling with the most rows, or the least of those.
+    """
+    spellings = (
+        CAR_SALES.mentions(read_landing(spark, data_dir), "revenue")
+        .groupBy(*MEMBER)
+        .agg(row_count().alias("row_count"), total("revenue").alias("revenue"))
+        .where(F.trim("member_id") != "")
+        .withColumn("plain_id", ascii_lower(F.trim("member_id")))
+    )
+    usual = F.min(F.struct((-F.col("row_count")).alias("rarity"), "member_id")).alias("usual")
+    return (
+        with_group_totals(spellings, ["dimension", "plain_id"], usual)
+        .select(
+            *MEMBER,
+            F.col("usual.member_id").alias("usual_id"),
+            "row_count",
+            (-F.col("usual.rarity")).alias("usual_rows"),
+            "revenue",
+        )
+        .where(F.col("member_id") != F.col("usual_id"))
+    )
+
+
 def fact_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the sales that come more than once within one batch, and whether their figures differ."""
     return (

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, total
 from starload.operators.dimension import Dimension
-from starload.operators.frames import union_all
+from starload.operators.frames import aggregate_sorted, union_all
 from starload.operators.joins import lookup
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, SALE_VERSION, read_gold, read_landing
 from starload.plans.star import StarTables
@@ -72,17 +72,16 @@ def gold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per dealer the sales that landing and the fact agree on, differ on, or have alone."""
-    landed = read_landing(spark, data_dir).select(*SALE_IDS, F.struct(*SALE_VERSION).alias("landed"))
+    version = F.struct(*SALE_VERSION).alias("landed")
+    landed = read_landing(spark, data_dir).select(*SALE_IDS, version)
     stored = read_gold(spark, data_dir).with_ids().select(*SALE_IDS, "revenue", "units_sold")
-    sales = (
-        union_all([landed, stored])
-        .groupBy(*SALE_IDS)
-        .agg(
-            F.max("landed").alias("landed"),
-            F.count_if(F.col("landed").isNull()).alias("fact_rows"),
-            F.sum("revenue").alias("gold_revenue"),
-            F.sum("units_sold").alias("gold_units"),
-        )
+    sales = aggregate_sorted(
+        union_all([landed, stored]),
+        SALE_IDS,
+        F.max("landed").alias("landed"),
+        F.count_if(F.col("landed").isNull()).alias("fact_rows"),
+        F.sum("revenue").alias("gold_revenue"),
+        F.sum("units_sold").alias("gold_units"),
     )
     equal = (
         (F.col("fact_rows") == 1)

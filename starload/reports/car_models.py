@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starload.functions.numbers import row_count
 from starload.operators.cooccurrence import pair_counts
 from starload.operators.joins import lookup
-from starload.operators.ordering import exact_medians
+from starload.operators.medians import banded_medians
 from starload.plans.car_sales import (
     BRANCH,
     CAR_SALES,
@@ -24,16 +24,19 @@ MIN_SALES_FOR_MEDIAN = 5
 
 MIN_SHARED_BRANCHES = 3
 
+# The search for a median first narrows it down to a band of prices about 2% wide.
+_PRICE_BAND = 0.02
+
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the sales whose revenue per unit is over twice, or under half, their model's median."""
     sales = read_sales(spark, data_dir).where(F.col("model_id").isNotNull() & has_price())
+    price, median = F.col("rev_per_unit"), F.col("median_price")
     medians = materialize(
-        exact_medians(sales, ["model_id"], "rev_per_unit")
+        banded_medians(sales, ["model_id"], price, F.floor(F.log(price) / _PRICE_BAND))
         .where(F.col("row_count") >= MIN_SALES_FOR_MEDIAN)
         .select("model_id", F.col("median").alias("median_price"))
     )
-    price, median = F.col("rev_per_unit"), F.col("median_price")
     direction = F.when(price > median * OUTLIER_FACTOR, "high").when(
         price < median / OUTLIER_FACTOR, "low"
     )

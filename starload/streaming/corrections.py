@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from starload.functions.numbers import row_count, row_hash
+from starload.operators.frames import aggregate_sorted
 from starload.operators.joins import lookup
 from starload.operators.ordering import Running, with_running
 from starload.plans.car_sales import SALE_IDS, read_landing
@@ -38,12 +40,12 @@ def emit_corrections(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     def emit(batch: DataFrame) -> None:
         reopened = landed.eqNullSafe(at(store.marks.get(_OPEN_INSTANT)))
         past = store.read_like(ARRIVALS, batch).withColumn("is_new", reopened)
-        arrivals = past.unionByName(batch.withColumn("is_new", F.lit(True)))
+        new = store.append(ARRIVALS, batch).withColumn("is_new", F.lit(True))
+        arrivals = past.unionByName(new)
         (latest,) = moments(arrivals.where("is_new"), F.max(landed))
         events = materialize(_changes(arrivals))
         in_parallel(
             store.spark,
-            lambda: store.append(ARRIVALS, batch),
             lambda: store.append(CORRECTIONS, events.where(landed < at(latest))),
             lambda: store.write(OPEN_CORRECTIONS, events.where(landed == at(latest))),
         )
@@ -52,27 +54,31 @@ def emit_corrections(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     return into_store(landing.select(*_ARRIVAL).dropna(subset=SALE_IDS), store, emit)
 
 
+def _of_resent_sales(arrivals: DataFrame) -> DataFrame:
+    """The arrivals of at least those sales that have a new one and another.
+
+    Most sales come once, and need not be put in order. They are told apart by a hash, since a
+    collision only lets a few more through. Past arrivals of other days are not even counted.
+    """
+    new_days = materialize(arrivals.where("is_new").select("date_id").distinct())
+    hashed = arrivals.withColumn("sale", row_hash(SALE_IDS))
+    of_new_days = lookup(hashed, new_days, ["date_id"], "semi")
+    is_resent = (row_count() > 1) & F.max("is_new")
+    resent = of_new_days.groupBy("sale").agg(is_resent.alias("resent")).where("resent")
+    return lookup(of_new_days, materialize(resent), ["sale"], "semi", probe=hashed)
+
+
 def _changes(arrivals: DataFrame) -> DataFrame:
     """The events of the instants whose arrivals are all new."""
-    # Most sales never change, and only those that have both new arrivals and other figures are put
-    # in order. Past arrivals of other days are not even counted.
-    new_days = arrivals.where("is_new").select("date_id").distinct()
-    of_new_days = lookup(arrivals, materialize(new_days), ["date_id"], "semi")
-    figures = F.struct("revenue", "units_sold")
-    varies = F.min(figures) != F.max(figures)
-    changing = (
-        of_new_days.groupBy(*SALE_IDS)
-        .agg((varies & F.max("is_new")).alias("changing"))
-        .where("changing")
-    )
-    instants = (
-        lookup(of_new_days, materialize(changing), SALE_IDS, "semi", probe=arrivals)
-        .groupBy(*SALE_IDS, "landed_at")
-        .agg(F.max(figures).alias("figures"), F.min("is_new").alias("is_new"))
+    instants = aggregate_sorted(
+        _of_resent_sales(arrivals),
+        [*SALE_IDS, "landed_at"],
+        F.max(F.struct("revenue", "units_sold")).alias("figures"),
+        F.min("is_new").alias("is_new"),
     )
-    previous = Running.greatest(F.struct("landed_at", "figures"))
+    previous = {"previous": Running.greatest(F.struct("landed_at", "figures"))}
     return (
-        with_running(instants, SALE_IDS, ["landed_at"], before={"previous": previous})
+        with_running(instants, SALE_IDS, ["landed_at"], before=previous, probe=arrivals)
         .where(F.col("is_new") & (F.col("figures") != F.col("previous.figures")))
         .select(
             *SALE_IDS,

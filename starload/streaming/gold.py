@@ -11,6 +11,7 @@ from starload.operators.dimension import Dimension
 from starload.plans.car_sales import CAR_SALES, DEALER, read_gold, read_landing
 from starload.plans.loading import load_dimension, merge_fact
 from starload.plans.warehouse import Warehouse
+from starload.runtime import materialize
 from starload.streaming.replay import replay
 from starload.streaming.sinks import into_store
 
@@ -44,7 +45,8 @@ def load_star(warehouse: Warehouse, landing: DataFrame) -> DataStreamWriter:
     """Upsert the dimensions and then the fact from each micro-batch, and publish them together."""
     star = warehouse.star
 
-    def load(silver: DataFrame) -> None:
+    def load(batch: DataFrame) -> None:
+        silver = materialize(batch, warehouse.spark)
         warehouse.load_dimensions(silver)
         merge_fact(warehouse.gold, warehouse.tables(), silver)
 

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starload.functions.dates import from_instant, to_instant
 from starload.functions.numbers import row_count, total
-from starload.operators.dimension import Dimension
 from starload.operators.frames import union_all
 from starload.operators.merge import upsert
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_landing
-from starload.plans.star import StarTables
+from starload.plans.star import MEMBER, StarTables
 from starload.reports.units import REPORT_GROUP
 from starload.runtime import output_folder
 from starload.sources.store import TableStore
@@ -70,7 +69,8 @@ def report_windows(
         total("units_sold").alias("units"),
         total("revenue").alias("revenue"),
     )
-    edges = (from_instant(F.col("window")[edge]).alias(f"window_{edge}") for edge in ("start", "end"))
+    window = F.col("window")
+    edges = (from_instant(window[edge]).alias(f"window_{edge}") for edge in ("start", "end"))
     windows = totals.select(*edges, "*").drop("window")
     return _keep_current(store, windows, ["window_start", "model_category"])
 
@@ -92,23 +92,23 @@ def report_unknown_members(
 
     A micro-batch is added up per id first, so only distinct ids are checked against a dimension.
     """
+    known = union_all(
+        gold.members(dimension).select(F.lit(dimension.name), dimension.business_id).toDF(*MEMBER)
+        for dimension in gold.star.dimensions
+    )
 
-    def unknown(batch: DataFrame, dimension: Dimension) -> DataFrame:
-        member_id = dimension.business_id
-        return (
-            batch.where(F.col(member_id).isNotNull())
-            .groupBy(member_id)
+    def add(batch: DataFrame) -> None:
+        found = (
+            gold.star.mentions(batch, "revenue", "landed_at")
+            .groupBy(*MEMBER)
             .agg(row_count(), F.sum("revenue"), F.min("landed_at"))
-            .join(gold.members(dimension), member_id, "anti")
-            .toDF("member_id", "row_count", "revenue", "first_landed_at")
-            .select(F.lit(dimension.name).alias("dimension"), "*")
+            .toDF(*MEMBER, "row_count", "revenue", "first_landed_at")
+            .join(known, MEMBER, "anti")
         )
-
-    def add(batch: DataFrame) -> None:
-        found = union_all(unknown(batch, dimension) for dimension in gold.star.dimensions)
         totals = (
-            found.unionByName(store.read_like(REPORT, found))
-            .groupBy("dimension", "member_id")
+            store.read_like(REPORT, found)
+            .unionByName(found)
+            .groupBy(*MEMBER)
             .agg(
                 total("row_count").alias("row_count"),
                 total("revenue").alias("revenue"),

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starload.operators.frames import union_all
 from starload.operators.joins import lookup
 from starload.plans.car_sales import read_landing
-from starload.runtime import in_parallel, materialize, output_folder
+from starload.runtime import materialize, output_folder
 from starload.sources.store import LOAD_NO, TableStore
 from starload.streaming.monthly import MONTH, at, moments, revise_since
 from starload.streaming.replay import replay
@@ -39,17 +39,13 @@ def match_returns(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     landed, units = F.col("landed_at"), F.col("units_sold")
 
     def match(batch: DataFrame) -> None:
+        stored = store.read_like(MOVEMENTS, batch)
+        batch = store.append(MOVEMENTS, batch)
         first, last = moments(batch, F.min(landed), F.max(landed))
         earliest = F.when(units < 0, at(first)).otherwise(at(first) - _reach())
-        past = store.read_like(MOVEMENTS, batch).where(
-            landed.between(at(first) - _reach(), at(last) + _reach()) & (landed >= earliest)
-        )
-        movements = union_all([batch.withColumn("is_new", F.lit(True)), past])
-        pairs, _ = in_parallel(
-            store.spark,
-            lambda: store.append(PAIRS, _new_pairs(movements)),
-            lambda: store.append(MOVEMENTS, batch),
-        )
+        in_reach = landed.between(at(first) - _reach(), at(last) + _reach()) & (landed >= earliest)
+        movements = union_all([batch.withColumn("is_new", F.lit(True)), stored.where(in_reach)])
+        pairs = store.append(PAIRS, _new_pairs(movements))
         matched = pairs.select(*_IDS, "returned_at").distinct()
         still_unmatched = partial(lookup, table=matched, on=matched.columns, how="anti")
         revise_since(store, UNMATCHED, "returned_at", first, _returns(batch), still_unmatched)

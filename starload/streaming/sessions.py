@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from starload.functions.dates import epoch_seconds
 from starload.functions.numbers import total
 from starload.plans.car_sales import read_landing
-from starload.runtime import output_folder
+from starload.runtime import materialize, output_folder
 from starload.sources.store import TableStore
 from starload.streaming.monthly import MONTH, moments, revise_since
 from starload.streaming.replay import replay
@@ -56,8 +56,9 @@ def track_sessions(store: TableStore, landing: DataFrame) -> DataStreamWriter:
 
     def extend(batch: DataFrame) -> None:
         start = F.col("session_start")
-        slots = _combined(batch, F.floor(epoch_seconds(start) / LONGEST_PAUSE_SECONDS))
-        (since,) = moments(batch, F.min(start) - _pause())
+        slot = F.floor(epoch_seconds(start).cast("bigint") / LONGEST_PAUSE_SECONDS)
+        slots = materialize(_combined(batch, slot), store.spark)
+        (since,) = moments(slots, F.min(start) - _pause())
         revise_since(store, SESSIONS, "session_end", since, slots, _sessions)
 
     single_rows = landing.where(F.col("dealer_id").isNotNull()).select(

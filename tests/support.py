@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 from pathlib import Path
 
@@ -12,36 +11,40 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starload.jobs import Job, sql_definition
-from starload.sources.tables import SCHEMAS
-
-# With these settings a small table takes the paths of a huge one: nothing is broadcast unless its
-# size is bounded, hot keys are salted, and ordered work is cut into several slices.
-AS_IF_HUGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+from starload.sources.tables import SALE_RECORD, SCHEMAS
+
+_ORDER_TABLES = {
+    "lineitem": {
+        "l_orderkey": pa.int64(),
+        "l_partkey": pa.int64(),
+        "l_suppkey": pa.int64(),
+        "l_quantity": pa.float64(),
+        "l_extendedprice": pa.float64(),
+    },
+    "orders": {
+        "o_orderkey": pa.int64(),
+        "o_custkey": pa.int64(),
+        "o_orderdate": pa.timestamp("us"),
+    },
+    "customer": {"c_custkey": pa.int64(), "c_name": pa.string()},
+    "supplier": {"s_suppkey": pa.int64(), "s_name": pa.string()},
+    "part": {"p_partkey": pa.int64(), "p_name": pa.string()},
+}
+_ARROW_SCHEMAS = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()} | {
+    name: pa.schema(columns) for name, columns in _ORDER_TABLES.items()
 }
 
+CSV_HEADER = ",".join(SALE_RECORD.names)
+
 
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables of one scale, such as `sf0.01`."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of the block."""
-    before = {name: spark.conf.get(name) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def sale(**changes: object) -> dict:
     """A landed sale, made up for the tests, with some columns changed."""
     return {
@@ -62,24 +65,54 @@ def sale(**changes: object) -> dict:
     } | changes
 
 
+def csv_line(**changes: object) -> str:
+    """The record of `sale` as a CSV line, with the changed values put in as they are."""
+    record = sale(**changes)
+    return ",".join("" if record[name] is None else str(record[name]) for name in SALE_RECORD.names)
+
+
 def arrow_table(name: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows of an input table, as dicts or as tuples in column order, with its schema."""
-    schema = to_arrow_schema(SCHEMAS[name])
+    schema = _ARROW_SCHEMAS[name]
     named = [r if isinstance(r, dict) else dict(zip(schema.names, r, strict=True)) for r in rows]
     return pa.Table.from_pylist(named, schema)
 
 
+def frame(spark: SparkSession, name: str, rows: Iterable[dict | tuple]) -> DataFrame:
+    """Rows of an input table as a DataFrame."""
+    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+
+
+def landed(spark: SparkSession, *sales: dict) -> DataFrame:
+    """Sales as a DataFrame."""
+    return frame(spark, "landing_sales", sales)
+
+
+def table(spark: SparkSession, columns: str, rows: Iterable[tuple]) -> DataFrame:
+    """Rows as a DataFrame of the `columns`, such as "id int, name string"."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def parquet_files(folder: Path) -> set[Path]:
+    """The data files anywhere below a folder."""
+    return set(folder.rglob("*.parquet"))
+
+
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
     """Write the given input tables, and the others empty, and return the folder."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in _ARROW_SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
     return str(folder)
 
 
-def query(data_dir: str, sql: str) -> pa.Table:
-    """Run DuckDB SQL over the tables of a folder."""
+def query(data_dir: str, sql: str, **others: pa.Table) -> pa.Table:
+    """Run DuckDB SQL over the tables of a folder and any `others`."""
     with duckdb.connect() as connection:
+        for name, rows in others.items():
+            connection.register(name, rows)
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
@@ -116,9 +149,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert len(actual_rows) == len(expected_rows), f"{len(actual_rows)}, not {len(expected_rows)}"
 
 
-def assert_matches_sql(result: DataFrame, job: Job, data_dir: str) -> None:
-    """Assert that `result` has the columns, types and rows that the job's SQL gives."""
-    actual, expected = result.toArrow(), query(data_dir, sql_definition(job))
+def assert_matches_sql(actual: pa.Table, job: Job, data_dir: str) -> None:
+    """Assert that `actual` has the columns, types and rows that the job's SQL gives."""
+    expected = query(data_dir, sql_definition(job))
     got, wanted = ([(field.name, field.type) for field in t.schema] for t in (actual, expected))
     assert got == wanted, f"got {got}, expected {wanted}"
     assert_same_rows(actual, expected)

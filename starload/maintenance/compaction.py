@@ -1,6 +1,7 @@
 """Merging the small files of a stored table, and retiring the versions that this supersedes."""
 
 import math
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,9 +36,12 @@ def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES)
 
     rows = store.read(name, wanted)
     partition = partition_name(column) if column else F.lit(WHOLE_TABLE)
+    *first_files, file_count = accumulate(wanted.values(), initial=0)
+    first_file = _map(dict(zip(wanted, first_files, strict=True)))[partition]
+    file_no = first_file + F.pmod(spreading_hash(rows.columns), _map(wanted)[partition])
     merged = (
-        rows.withColumn("_file_no", F.pmod(spreading_hash(rows.columns), _map(wanted)[partition]))
-        .repartition(sum(wanted.values()), partition, "_file_no")
+        rows.withColumn("_file_no", file_no.cast("int"))
+        .repartitionById(file_count, "_file_no")
         .drop("_file_no")
     )
     with store.publishing():

@@ -15,6 +15,8 @@ from starload.sources.store import LOAD_NO, TableStore
 CURRENT_SALES = "fact_current_sales"
 WITHDRAWALS = "withdrawals"
 
+_WITHDRAWN_BATCHES = "withdrawn_batches"
+
 
 def withdraw_batch(
     store: TableStore,
@@ -28,21 +30,23 @@ def withdraw_batch(
 
     The table holds each key's greatest row of `history` by `order`. Only the keys whose row came
     from the batch are looked up again. The log has their `withdrawn` row and the `restored` one,
-    which is null if the key has no row in any other batch.
+    which is null if the key has no row in any batch that still stands.
     """
+    gone = sorted({*store.marks.get(_WITHDRAWN_BATCHES, ()), batch_no} - {None})
     stored = store.read(table)
     row = F.struct(*(name for name in stored.columns if name not in keys))
     in_batch = F.col("batch_no").eqNullSafe(batch_no)
     withdrawn = stored.where(in_batch).select(*keys, row.alias("withdrawn"))
     # Hashes sift the history. A collision costs a little work, and the last lookup drops it.
     key_hash = row_hash(keys).alias("key_hash")
-    others = history.where(~in_batch).select(*stored.columns, key_hash)
+    others = history.where(~F.col("batch_no").isin(gone)).select(*stored.columns, key_hash)
     with store.publishing():
         earlier = lookup(others, materialize(withdrawn.select(key_hash)), ["key_hash"], "semi")
         restored = latest_per_key(earlier, keys, order).select(*keys, row.alias("restored"))
         changes = store.append(WITHDRAWALS, lookup(withdrawn, restored, keys, null_safe=True))
         returning = changes.where(F.col("restored").isNotNull()).select(*keys, "restored.*")
         store.write(table, stored.where(~in_batch).unionByName(returning))
+        store.marks[_WITHDRAWN_BATCHES] = gone
 
 
 def batch_withdrawal(

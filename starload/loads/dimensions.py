@@ -116,7 +116,7 @@ def member_classification(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(F.col(dimension.key).isNull(), "new").otherwise("old").alias("status"),
         )
 
-    return union_all(map(classified, CAR_SALES.dimensions))
+    return union_all(for_each(spark, classified, CAR_SALES.dimensions))
 
 
 def dimension_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:

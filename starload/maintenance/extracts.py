@@ -43,11 +43,9 @@ def star_sample(
 
 def star_flat_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the star for reporting tools as one wide table, stored by year."""
-    gold = read_gold(spark, data_dir)
-    flat = gold.facts()
-    for dimension in CAR_SALES.dimensions:
-        calendar = _CALENDAR if dimension == DATE else ()
-        flat = gold.describe(flat, dimension, *dimension.columns, *calendar)
+    columns = {dimension: dimension.columns for dimension in CAR_SALES.dimensions}
+    columns[DATE] += _CALENDAR
+    flat = read_gold(spark, data_dir).joined(columns)
     flat = flat.select(*CAR_SALES.flat_columns, *_CALENDAR, F.year("full_date").alias("sale_year"))
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/exports")
     store.write(FLAT_SALES, by_partition(flat, "sale_year"), "sale_year")

@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import empty_frame
+from starload.operators.frames import empty_frame, union_all
 from starload.operators.joins import lookup
 from starload.operators.merge import UpdateCondition, upsert
 from starload.operators.ordering import fill_keys
+from starload.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -81,9 +82,10 @@ def upsert_members(
 
 def classify_members(members: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions of members in `rows`, each with every key of its id, or null if it is new."""
-    keys = members.select(dimension.business_id, dimension.key)
-    versions = member_versions(rows, dimension)
-    return lookup(versions, keys, [dimension.business_id], null_safe=True, probe=rows)
+    ids, versions = [dimension.business_id], materialize(member_versions(rows, dimension))
+    old = lookup(members.select(*ids, dimension.key), versions, ids, "inner", null_safe=True)
+    new = lookup(versions, members.select(*ids).distinct(), ids, "anti", null_safe=True)
+    return union_all([old, new])
 
 
 def lowest_keys(members: DataFrame, dimension: Dimension) -> DataFrame:

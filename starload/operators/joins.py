@@ -4,9 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
-from starload.functions.numbers import row_count, spreading_hash
+from starload.functions.numbers import row_count
 from starload.operators.frames import shuffle_partitions
 from starload.runtime import materialize
 
@@ -14,6 +13,9 @@ from starload.runtime import materialize
 # sized so that half a partition shows as this many rows.
 _SAMPLED_ROWS_PER_SHARE = 100
 
+# Salts meet in tasks by chance, so the tasks come out more even if each share is cut finer.
+_SALTS_PER_SHARE = 4
+
 _KEY = "_join_key"
 _HOT_KEY = "_hot_key"
 _WAYS = "_ways"
@@ -103,6 +105,9 @@ def salted_join(
 
     Each of those tasks gets its own copy of the table's rows for the key, so the result is exactly
     that of the plain join. For a full join, every hot key must occur in `rows`.
+
+    A row's salt depends only on the partition that it comes from. A task that is run again after an
+    executor is lost therefore deals alike, and no column has to be read for the salt's sake.
     """
     if hot is None:
         return rows.join(table, list(on), how)
@@ -111,9 +116,8 @@ def salted_join(
         keyed = side.withColumn(_HOT_KEY, packed(on))
         return keyed.join(F.broadcast(hot), _HOT_KEY, "left").drop(_HOT_KEY)
 
-    ways = F.col(_WAYS)
-    hashable = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
-    one_salt = F.coalesce(F.pmod(spreading_hash(hashable), ways).cast("int") + 1, F.lit(0))
+    ways = F.col(_WAYS) * _SALTS_PER_SHARE
+    one_salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id()), ways) + 1, F.lit(0))
     all_salts = F.coalesce(F.sequence(F.lit(1), ways), F.array(F.lit(0)))
     dealt = with_ways(rows).withColumn(_SALT, one_salt)
     copied = with_ways(table).withColumn(_SALT, F.explode(all_salts)).drop(_WAYS)

@@ -41,7 +41,8 @@ def fill_keys(
     nulls first. If no two keyless rows tie in that order, they depend on nothing else.
     """
     keyless = F.col(key).isNull()
-    sliced = _slices(rows, order, keyless.desc())
+    # The key is part of the order so that many keyed rows that tie can lie in several slices.
+    sliced = _slices(rows, [*order, key], keyless.desc())
     summaries = (
         sliced.groupBy(_SLICE)
         .agg(F.count_if(keyless).alias("keyless"), F.max(key).alias("highest"))

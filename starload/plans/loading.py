@@ -1,6 +1,6 @@
 """The steps that load one gold table. Each finds out for itself whether it is a first load."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,9 +12,11 @@ from starload.operators.dimension import (
     upsert_members,
 )
 from starload.operators.frames import by_partition, empty_frame, find_column, union_all
+from starload.operators.joins import is_small, lookup
 from starload.operators.merge import newer_by, upsert
 from starload.plans.star import Star, StarTables
-from starload.sources.store import TableStore, partitions_of
+from starload.runtime import materialize
+from starload.sources.store import WHOLE_TABLE, TableStore, partitions_of
 
 _RESERVED_KEYS = "reserved_keys"
 
@@ -73,26 +75,35 @@ def load_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
 
 def insert_facts(gold: TableStore, tables: StarTables, keyed: DataFrame) -> None:
     """Add one fact per row of `keyed`, whatever the table holds already."""
-    facts = keyed.select(*tables.star.stored_columns)
-    _rewrite_facts(gold, tables, facts, facts, lambda stored: union_all([stored, facts]))
+    star = tables.star
+    facts = keyed.select(*star.stored_columns)
+    touched = _touched_partitions(gold, tables, facts)
+    rows = union_all([_stored_facts(gold, star, touched, facts), _divided(facts, tables)])
+    gold.replace_partitions(star.fact_table, rows, star.partition_column, touched)
 
 
 def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
-    """Upsert the latest silver row of each key combination into the fact."""
+    """Upsert the latest silver row of each key combination into the fact.
+
+    Only the partitions that `silver` falls in are read and written. If `silver` is small and they
+    are not, the facts that it does not match are copied without passing through any shuffle.
+    """
     star = tables.star
     incoming = tables.with_keys(silver).select(*star.fact_columns, *star.recency)
-
-    def merged(stored: DataFrame) -> DataFrame:
-        update_if = None
-        if star.stores_recency:
-            stored = _with_columns_of(stored, silver, star.recency)
-            update_if = newer_by([*star.recency, *star.measures])
-        return upsert(stored, incoming, star.keys, latest_by=star.recency, update_if=update_if)
-
-    # One lookup is enough to tell which partitions are touched.
-    partitioning = star.partitioning
-    touching = tables.with_keys(silver, partitioning.dimension) if partitioning else silver
-    _rewrite_facts(gold, tables, incoming, touching, merged)
+    touched = _touched_partitions(gold, tables, silver)
+    stored = _stored_facts(gold, star, touched, incoming)
+    update_if = None
+    if star.stores_recency:
+        stored = _with_columns_of(stored, silver, star.recency)
+        update_if = newer_by([*star.recency, *star.measures])
+    parts = []
+    if is_small(silver) and not is_small(stored):
+        incoming = materialize(incoming)
+        parts.append(lookup(stored, incoming, star.keys, "anti", null_safe=True))
+        stored = materialize(lookup(stored, incoming, star.keys, "semi", null_safe=True))
+    merged = upsert(stored, incoming, star.keys, latest_by=star.recency, update_if=update_if)
+    parts.append(_divided(merged, tables))
+    gold.replace_partitions(star.fact_table, union_all(parts), star.partition_column, touched)
 
 
 def write_fact(gold: TableStore, tables: StarTables, facts: DataFrame) -> None:
@@ -101,30 +112,25 @@ def write_fact(gold: TableStore, tables: StarTables, facts: DataFrame) -> None:
     gold.write(star.fact_table, _divided(facts, tables), star.partition_column)
 
 
-def _rewrite_facts(
-    gold: TableStore,
-    tables: StarTables,
-    incoming: DataFrame,
-    touching: DataFrame,
-    change: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Replace stored facts by `change` of them, in just the partitions that `touching` falls in.
+def _touched_partitions(gold: TableStore, tables: StarTables, rows: DataFrame) -> set[str]:
+    """The partitions of the stored fact that `rows`, with keys or with ids, may fall in."""
+    star, partitioning = tables.star, tables.star.partitioning
+    if star.fact_table not in gold:
+        return set()
+    if gold.version(star.fact_table).partition_by != star.partition_column:
+        raise ValueError(f"{star.fact_table} is not divided as its star says; write it anew")
+    if partitioning is None:
+        return {WHOLE_TABLE}
+    if partitioning.dimension.key not in rows.columns:
+        rows = tables.with_keys(rows, partitioning.dimension)
+    return partitions_of(partitioning.assign(rows, tables), partitioning.column)
 
-    A missing table counts as empty, typed as `incoming` is.
-    """
-    star = tables.star
-    name, column = star.fact_table, star.partition_column
-    if name not in gold:
-        no_facts = empty_frame(gold.spark, incoming.select(*star.stored_columns).schema)
-        write_fact(gold, tables, change(no_facts))
-    elif gold.version(name).partition_by != column:
-        raise ValueError(f"{name} is not divided as its star says, and must be written anew")
-    elif column is None:
-        write_fact(gold, tables, change(gold.read(name)))
-    else:
-        touched = partitions_of(star.partitioning.assign(touching, tables), column)
-        changed = change(gold.read(name, touched).drop(column))
-        gold.replace_partitions(name, _divided(changed, tables), column, touched)
+
+def _stored_facts(gold: TableStore, star: Star, partitions: set[str], like: DataFrame) -> DataFrame:
+    """The facts in the partitions. A missing table counts as empty, with the types of `like`."""
+    if star.fact_table in gold:
+        return gold.read(star.fact_table, partitions)
+    return empty_frame(gold.spark, like.select(*star.stored_columns).schema)
 
 
 def _divided(facts: DataFrame, tables: StarTables) -> DataFrame:

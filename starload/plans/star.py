@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import month_start
 from starload.operators.dimension import Dimension, lowest_keys
-from starload.operators.joins import lookup
+from starload.operators.joins import estimated_bytes, lookup
 from starload.operators.silver import Derivation, derive
 
 # What tells members apart where those of all dimensions stand in one table.
@@ -159,13 +159,14 @@ class StarTables:
     def with_keys(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
         """Add the key of each business id, in the given dimensions or in all.
 
-        A null id gets a null key, even if the dimension has a member with a null id.
+        A null id gets a null key, even if the dimension has a member with a null id. Small
+        dimensions come first, so that their ids can be left behind before a large one shuffles.
         """
+        keys = {d: lowest_keys(self.members(d), d) for d in dimensions or self.star.dimensions}
         keyed = rows
-        for dimension in dimensions or self.star.dimensions:
-            keys = lowest_keys(self.members(dimension), dimension)
-            keyed = lookup(keyed, keys, [dimension.business_id], probe=rows)
-        return keyed
+        for dimension in sorted(keys, key=lambda d: estimated_bytes(keys[d])):
+            keyed = lookup(keyed, keys[dimension], [dimension.business_id], probe=rows)
+        return keyed.select(*rows.columns, *(dimension.key for dimension in keys))
 
     def describe(self, facts: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
         """Add `columns` of the member that each row's key names, to rows derived from the fact."""
@@ -177,16 +178,21 @@ class StarTables:
         identified = self.describe(facts, dimension, dimension.business_id)
         return identified.where(F.col(dimension.business_id).isNotNull())
 
-    def with_ids(self) -> DataFrame:
-        """The fact with the business id of each of its keys."""
+    def joined(self, columns: Mapping[Dimension, Sequence[str]]) -> DataFrame:
+        """The fact with the given columns of each dimension.
+
+        Large dimensions come first, so that the rows are shuffled while they are still narrow.
+        """
         facts = self.facts()
-        for dimension in self.star.dimensions:
-            facts = self.describe(facts, dimension, dimension.business_id)
+        for dimension in sorted(columns, key=lambda d: -estimated_bytes(self.members(d))):
+            facts = self.describe(facts, dimension, *columns[dimension])
         return facts
 
+    def with_ids(self) -> DataFrame:
+        """The fact with the business id of each of its keys."""
+        return self.joined({d: [d.business_id] for d in self.star.dimensions})
+
     def flat(self) -> DataFrame:
         """The fact with ids and attributes in place of its keys."""
-        facts = self.facts()
-        for dimension in self.star.dimensions:
-            facts = self.describe(facts, dimension, *dimension.columns)
-        return facts.select(*self.star.flat_columns)
+        wide = self.joined({d: d.columns for d in self.star.dimensions})
+        return wide.select(*self.star.flat_columns)

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split skewed join partitions even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hash, without sorting the fact, where all of a dimension's partitions prove small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # A load runs more distinct plans per batch than the default cache of 100 classes holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of each column expression triples the time to build a plan.

@@ -12,7 +12,7 @@ NAMES = [(0, "hot"), (0, "hot again"), (4, "cold"), (None, "nobody"), (-1, "unus
 def skewed(spark, hot_key=0):
     """3,000 rows, of which a third have one key."""
     key = F.when(F.col("id") % 3 == 0, F.lit(hot_key)).otherwise(F.col("id"))
-    return spark.range(3000).select(key.alias("key"), "id")
+    return spark.range(0, 3000, 1, 8).select(key.alias("key"), "id")
 
 
 def names(spark):
@@ -34,7 +34,7 @@ def test_hot_null_keys_match_only_if_asked_to(any_size, null_safe):
 
 
 def test_salted_full_join_invents_no_unmatched_rows(huge):
-    # Exact copies in one partition all get one salt, which leaves the other salts without a row.
+    # The rows of one partition all get one salt, which leaves the other salts without a row.
     copies = huge.range(0, 900, 1, 1).select(F.lit(0).cast("bigint").alias("key"))
     joined = salted_join(copies, names(huge), ["key"], "full", hot_keys(copies, ["key"]))
     assert_same_rows(joined, copies.join(names(huge), "key", "full"))

@@ -5,13 +5,14 @@ import re
 import pytest
 
 from starload import loads, quality, reports
-from starload.plans.car_sales import read_gold, read_sales
-from tests.support import plan_of, shared_tables
+from starload.plans.car_sales import DEALER, read_gold, read_sales
+from tests.odd_tables import write_odd_tables
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="module")
-def data_dir():
-    return shared_tables("sf0.001")
+def data_dir(tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
 def test_silver_needs_no_shuffle(spark, data_dir):
@@ -43,6 +44,12 @@ def test_large_dimensions_are_not_broadcast(huge, data_dir):
     assert plan.count("SortMergeJoin") == 4
 
 
+def test_salting_reads_no_column_that_the_result_does_not_need(huge, data_dir):
+    keyed = read_gold(huge, data_dir).with_keys(read_sales(huge, data_dir), DEALER)
+    plan = plan_of(keyed.select(DEALER.key))
+    assert "_salt" in plan and "ReadSchema: struct<dealer_id:string>" in plan
+
+
 def test_filters_on_the_measures_reach_the_scan(spark, data_dir):
     plan = plan_of(reports.category_price_index(spark, data_dir))
     assert re.search(r"PushedFilters: \[[^]]*GreaterThan\(revenue,0\)", plan)

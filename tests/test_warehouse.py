@@ -9,7 +9,9 @@ from pyspark.errors import PySparkException
 from starload import CompetingLoadError, Dimension, KeyRanges, Ratio, Star, Warehouse, loads
 from starload.loads.backfill import HELD_SALES, load_or_hold, release_held
 from starload.loads.silver import SILVER_BATCHES, append_new_batches
+from starload.operators.merge import upsert
 from starload.plans.car_sales import BRANCH, CAR_SALES, DATE, read_gold
+from starload.plans.loading import insert_facts
 from starload.plans.warehouse import FACT, Step
 from starload.sources.store import TableStore
 from tests.support import assert_same_rows, landed, parquet_files, rows_of, sale, write_tables
@@ -69,6 +71,27 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark):
     assert_holds_both_batches(warehouse)
 
 
+@pytest.mark.parametrize("partitioning", [KeyRanges(DATE), None])
+def test_a_small_batch_passes_the_facts_that_it_does_not_match_by(spark, monkeypatch, partitioning):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "100KB")
+    warehouse = Warehouse.at(session, replace(CAR_SALES, partitioning=partitioning))
+    warehouse.load(landed(session, *FIRST))
+    strays = session.range(50_000).selectExpr("1", "1", "1D", "xxhash64(id)", "-1L", "1L", "1L")
+    insert_facts(warehouse.gold, warehouse.tables(), strays.toDF(*CAR_SALES.fact_columns))
+    merged_into = {}
+
+    def counting_upsert(target, *arguments, **options):
+        merged_into["rows"] = target.count()
+        return upsert(target, *arguments, **options)
+
+    monkeypatch.setattr("starload.plans.loading.upsert", counting_upsert)
+    warehouse.load(landed(session, *SECOND))
+    facts = warehouse.registered_tables().facts()
+    assert merged_into == {"rows": 2} and facts.where("dim_dealer_key < 0").count() == 50_000
+    assert_same_rows(facts.where("dim_dealer_key > 0"), FACTS)
+
+
 def test_sparse_keys_cannot_multiply_the_partitions(spark):
     facts = spark.range(0, 5000 * 2**33, 2**33).toDF(DATE.key)
     assigned = KeyRanges(DATE, max_partitions=7).assign(facts, None)

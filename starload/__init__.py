@@ -1,4 +1,4 @@
-"""Load star schemas with Spark: landing to silver to dimensions and fact, and the jobs around it."""
+"""Load star schemas with Spark, from landing through silver to dimensions and fact."""
 
 from starload.operators.dimension import Dimension
 from starload.operators.merge import upsert

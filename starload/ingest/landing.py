@@ -1,4 +1,4 @@
-"""Landing CSV files: good lines are appended, bad ones set aside, and every file is accounted for."""
+"""Landing CSV files: good lines are appended, bad ones set aside, and every file is logged."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ HEADER_ALIASES = {
     "dealername": "dealer_name",
 }
 
-# For senders who follow no fixed layout: any order, any of those spellings, and only the ids needed.
+# For senders without a fixed layout: any order, any of those spellings, and only the ids needed.
 ANY_SALES_HEADER = header_by_name(SALE_IDS, HEADER_ALIASES)
 
 
@@ -94,7 +94,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def csv_header_drift_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land CSV files whose columns are reordered, missing or added, as long as the ids are there."""
+    """Land CSV files whose columns are reordered, missing or added, if they have the four ids."""
     landed = _land(spark, data_dir, out_dir, header_by_name(SALE_IDS)).read(LANDED_SALES)
     return landed.select("file_name", "line_no", *SALE_RECORD.names)
 

@@ -74,7 +74,7 @@ def dim_model_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def dim_date_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed date ids into the date dimension, with attributes from the calendar feed."""
+    """Upsert the landed date ids into the date dimension, with the calendar feed's attributes."""
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [DATE.table])

@@ -52,7 +52,7 @@ def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES)
 
 
 def fact_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Compact the small files of the fact, and retire the releases that nobody should still read."""
+    """Compact the small files of the fact, and retire its superseded versions."""
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir), [CAR_SALES.fact_table])
     return compact_fact(warehouse)
@@ -84,8 +84,8 @@ def compact_fact(warehouse: Warehouse) -> DataFrame:
 
 def _sizes(store: TableStore, name: str) -> dict[str, tuple[int, int]]:
     """The files and bytes of each partition."""
-    files = Files(store.spark)
-    return {part: files.parquet_size(store.path(name, part)) for part in store.version(name).folders}
+    files, partitions = Files(store.spark), store.version(name).folders
+    return {partition: files.parquet_size(store.path(name, partition)) for partition in partitions}
 
 
 def _map(numbers: dict[str, int]) -> Column:

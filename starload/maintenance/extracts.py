@@ -33,7 +33,8 @@ def star_sample(
 
     def cut(dimension: Dimension) -> None:
         used = sample.tables().facts().select(dimension.key).distinct()
-        sample.gold.write(dimension.table, full.members(dimension).join(used, dimension.key, "semi"))
+        members = full.members(dimension).join(used, dimension.key, "semi")
+        sample.gold.write(dimension.table, members)
 
     with sample.gold.publishing():
         write_fact(sample.gold, full, stratified_sample(full.facts(), MODEL.key, fraction, seed))

@@ -38,7 +38,7 @@ def gold_atomic_publish(
 
     A reader that opened gold before keeps seeing the old state of all five tables, and one that
     opens it afterwards sees only the new. Of two loads that start from the same release, the second
-    to finish fails with `CompetingLoadError`. Returns, per table, how the two readers' views differ.
+    to finish fails with `CompetingLoadError`. Returns how each table differs between the releases.
     """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir))

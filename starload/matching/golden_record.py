@@ -75,7 +75,7 @@ def _spellings(sales: DataFrame, registered: DataFrame) -> DataFrame:
 
 
 def _evidence(spellings: DataFrame, sales: DataFrame) -> DataFrame:
-    """Keys that only ids of one business share, and for every id a null one so that none is lost."""
+    """Keys that only ids of one business share, and a null one per id so that none is lost."""
     names = spellings.where("usual").select("dealer_id", "name").distinct()
     # Of two similar names, the holders of the greater also go by the lesser.
     lesser = materialize(near_pairs(names, "name").select("text_a", F.col("text_b").alias("name")))

@@ -11,7 +11,7 @@ from starload.runtime import materialize
 
 
 def dealer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the dealers and branches that a chain of sales connects, under their least dealer id."""
+    """Group the dealers and branches that chains of sales connect, under the least dealer id."""
     links = materialize(
         read_landing(spark, data_dir)
         .where(has_text("dealer_id") & has_text("branch_id"))

@@ -36,7 +36,7 @@ def build_filter(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame
 def ask_filter(
     rows: DataFrame, keys: Sequence[str], bloom: DataFrame, blocks: int, answer: str
 ) -> DataFrame:
-    """Add the column `answer`, which is false only for keys that are certainly not in the filter."""
+    """Add the column `answer`, which is false only for keys that the filter certainly lacks."""
     all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
     joined = lookup(_hashed(rows, keys, blocks), bloom, ["block"])
     return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))

@@ -10,7 +10,7 @@ _COPIES_PER_RUN = 100_000
 
 
 def number_copies(rows: DataFrame, name: str, copies_per_run: int = _COPIES_PER_RUN) -> DataFrame:
-    """Tell exact copies apart: add the column `name`, which counts the copies of each row from 1."""
+    """Tell exact copies apart: add the column `name`, which counts each row's copies from 1."""
     copies, start = F.col("_copies"), F.col("_start")
     counted = rows.groupBy(*rows.columns).agg(row_count().alias("_copies"))
     starts = F.explode(F.sequence(F.lit(1), copies, F.lit(copies_per_run)))

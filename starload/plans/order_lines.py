@@ -43,8 +43,9 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
         revenue="l_extendedprice",
         units_sold="l_quantity",
     )
-    orders = read("orders", order_id="o_orderkey", customer_id="o_custkey", order_date="o_orderdate")
-    orders = orders.withColumn("order_date", F.col("order_date").cast("date"))
+    orders = read(
+        "orders", order_id="o_orderkey", customer_id="o_custkey", order_date="o_orderdate"
+    ).withColumn("order_date", F.col("order_date").cast("date"))
     customers = read("customer", customer_id="c_custkey", customer_name="c_name")
     suppliers = read("supplier", supplier_id="s_suppkey", supplier_name="s_name")
     parts = read("part", part_id="p_partkey", part_name="p_name")

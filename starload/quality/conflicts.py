@@ -69,7 +69,7 @@ def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales that come more than once within one batch, and whether their figures differ."""
+    """Find the sales that come more than once in a batch, and whether their figures differ."""
     return (
         read_landing(spark, data_dir)
         .groupBy("batch_no", *SALE_IDS, "revenue", "units_sold")

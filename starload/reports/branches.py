@@ -18,9 +18,9 @@ def branch_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = read_gold(spark, data_dir)
     revenue, above = F.col("revenue"), F.col("revenue_above")
     by_key = gold.facts().groupBy(BRANCH.key).agg(F.sum(revenue).alias("revenue"))
-    branches = gold.identify(by_key, BRANCH).groupBy("branch_id").agg(total(revenue).alias("revenue"))
+    by_id = gold.identify(by_key, BRANCH).groupBy("branch_id").agg(total(revenue).alias("revenue"))
     ranked = with_running(
-        branches.where(revenue > 0).withColumn("best_first", -revenue),
+        by_id.where(revenue > 0).withColumn("best_first", -revenue),
         groups=[],
         order=["best_first", "branch_id"],
         before={"branches_above": Running.total(F.lit(1)), "revenue_above": Running.total(revenue)},

@@ -45,6 +45,7 @@ def dealer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.sum("revenue").over(months.rangeBetween(-count, -count))
 
     last_year = F.col("prev_year_revenue")
+    growth = F.when(last_year > 0, (F.col("revenue") - last_year) / last_year)
     return (
         gold.identify(dated_facts(gold), DEALER)
         .groupBy("dealer_id", month_start(F.col("full_date")).alias("month_start"))
@@ -52,7 +53,7 @@ def dealer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("month_no", month_number("month_start"))
         .withColumn("prev_month_revenue", months_earlier(1))
         .withColumn("prev_year_revenue", months_earlier(12))
-        .withColumn("year_growth", F.when(last_year > 0, (F.col("revenue") - last_year) / last_year))
+        .withColumn("year_growth", growth)
         .withColumn("ytd_revenue", F.sum("revenue").over(year_to_date))
         .drop("month_no")
     )

@@ -67,11 +67,12 @@ def parse_lines(files: DataFrame, schema: StructType, rule: HeaderRule) -> DataF
     carried = [name for name in files.columns if name != "content"]
     wanted = F.lit([name.lower() for name in schema.names])
     header, fields, raw_line = F.col("header"), F.col("fields"), F.col("raw_line")
+    places = F.transform(wanted, lambda name: F.array_position(header, name).cast("int"))
     layouts = with_header(files, rule).select(
         *carried,
         text_lines(F.col("content")).alias("lines"),
         F.when(header.isNotNull(), F.size(header)).alias("width"),
-        F.transform(wanted, lambda name: F.array_position(header, name).cast("int")).alias("places"),
+        places.alias("places"),
     )
     lines = (
         layouts.select(*carried, "width", "places", F.posexplode("lines").alias("at", "raw_line"))

@@ -70,7 +70,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The incremental CSV files: those in the folder `csv_drops`, or else the table of that name."""
+    """The incremental CSV files: the folder `csv_drops`, or else the table of that name."""
     folder = f"{data_dir}/csv_drops"
     if Files(spark).exists(folder):
         return read_csv_files(spark, folder)

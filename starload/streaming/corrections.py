@@ -1,6 +1,7 @@
 """Change events for sales that come again with other figures.
 
-A sale may be corrected years later, so its past figures are kept in a table, not in stream state.
+A stateful operator would send all rows of a much-repeated sale to one task. So past figures are
+kept in a table, clustered by booking day, of which a micro-batch reads only the days that it has.
 """
 
 from functools import partial
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload.functions.numbers import row_count, row_hash
-from starload.operators.frames import aggregate_sorted
+from starload.operators.frames import aggregate_sorted, by_partition, distinct_values, union_all
 from starload.operators.joins import lookup
 from starload.operators.ordering import Running, with_running
 from starload.plans.car_sales import SALE_IDS, read_landing
@@ -24,6 +25,9 @@ ARRIVALS = "arrivals"
 CORRECTIONS = "corrections"
 OPEN_CORRECTIONS = "open_corrections"
 
+# Date ids are hashed to this many buckets, which bounds the filter that is pushed into the scan.
+_DAY_BUCKETS = 4096
+
 _ARRIVAL = [*SALE_IDS, "landed_at", "revenue", "units_sold"]
 _OPEN_INSTANT = "open_instant"
 
@@ -38,34 +42,44 @@ def emit_corrections(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     landed = F.col("landed_at")
 
     def emit(batch: DataFrame) -> None:
-        reopened = landed.eqNullSafe(at(store.marks.get(_OPEN_INSTANT)))
-        past = store.read_like(ARRIVALS, batch).withColumn("is_new", reopened)
-        new = store.append(ARRIVALS, batch).withColumn("is_new", F.lit(True))
-        arrivals = past.unionByName(new)
+        this_load = store.release + 1
+        instant, since_load = store.marks.get(_OPEN_INSTANT, (None, this_load))
+        past = store.read_like(ARRIVALS, batch.withColumn(LOAD_NO, F.lit(0)))
+        reopened = (F.col(LOAD_NO) >= since_load) & landed.eqNullSafe(at(instant))
+        delivered = store.append(ARRIVALS, by_partition(batch, "day_bucket"))
+        arrivals = union_all(
+            [past.withColumn("is_new", reopened), delivered.withColumn("is_new", F.lit(True))]
+        )
         (latest,) = moments(arrivals.where("is_new"), F.max(landed))
-        events = materialize(_changes(arrivals))
+        events = materialize(_changes(_of_new_days(arrivals)))
         in_parallel(
             store.spark,
             lambda: store.append(CORRECTIONS, events.where(landed < at(latest))),
             lambda: store.write(OPEN_CORRECTIONS, events.where(landed == at(latest))),
         )
-        store.marks[_OPEN_INSTANT] = latest
+        if latest != instant:
+            store.marks[_OPEN_INSTANT] = (latest, this_load)
+
+    day_bucket = F.pmod(F.hash("date_id"), _DAY_BUCKETS).alias("day_bucket")
+    return into_store(landing.dropna(subset=SALE_IDS).select(*_ARRIVAL, day_bucket), store, emit)
+
 
-    return into_store(landing.select(*_ARRIVAL).dropna(subset=SALE_IDS), store, emit)
+def _of_new_days(arrivals: DataFrame) -> DataFrame:
+    """The arrivals of the booking days that have a new one. Parquet skips the files of the rest."""
+    buckets = distinct_values(arrivals.where("is_new"), "day_bucket")
+    return arrivals.where(f"day_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
 
 
 def _of_resent_sales(arrivals: DataFrame) -> DataFrame:
     """The arrivals of at least those sales that have a new one and another.
 
     Most sales come once, and need not be put in order. They are told apart by a hash, since a
-    collision only lets a few more through. Past arrivals of other days are not even counted.
+    collision only lets a few more through.
     """
-    new_days = materialize(arrivals.where("is_new").select("date_id").distinct())
     hashed = arrivals.withColumn("sale", row_hash(SALE_IDS))
-    of_new_days = lookup(hashed, new_days, ["date_id"], "semi")
     is_resent = (row_count() > 1) & F.max("is_new")
-    resent = of_new_days.groupBy("sale").agg(is_resent.alias("resent")).where("resent")
-    return lookup(of_new_days, materialize(resent), ["sale"], "semi", probe=hashed)
+    resent = hashed.groupBy("sale").agg(is_resent.alias("resent")).where("resent")
+    return lookup(hashed, materialize(resent), ["sale"], "semi")
 
 
 def _changes(arrivals: DataFrame) -> DataFrame:

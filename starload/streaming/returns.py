@@ -34,6 +34,11 @@ def _reach() -> Column:
     return F.expr(f"INTERVAL {RETURN_DAYS} DAYS")
 
 
+def _period(moment: Column) -> Column:
+    """The number of the stretch of `RETURN_DAYS` that a moment lies in."""
+    return F.floor(F.unix_date(moment.cast("date")) / RETURN_DAYS)
+
+
 def match_returns(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     """Append each pair of a return and a sale once, and keep the list of returns without one."""
     landed, units = F.col("landed_at"), F.col("units_sold")
@@ -43,34 +48,31 @@ def match_returns(store: TableStore, landing: DataFrame) -> DataStreamWriter:
         batch = store.append(MOVEMENTS, batch)
         first, last = moments(batch, F.min(landed), F.max(landed))
         earliest = F.when(units < 0, at(first)).otherwise(at(first) - _reach())
-        in_reach = landed.between(at(first) - _reach(), at(last) + _reach()) & (landed >= earliest)
-        movements = union_all([batch.withColumn("is_new", F.lit(True)), stored.where(in_reach)])
-        pairs = store.append(PAIRS, _new_pairs(movements))
+        # Parquet skips files by the period; a filter on a zoneless timestamp would not reach it.
+        near = F.col("period").between(_period(at(first)) - 1, _period(at(last)) + 1)
+        in_reach = near & landed.between(earliest, at(last) + _reach())
+        candidates = union_all([batch.withColumn("is_new", F.lit(True)), stored.where(in_reach)])
+        pairs = store.append(PAIRS, _new_pairs(candidates))
         matched = pairs.select(*_IDS, "returned_at").distinct()
         still_unmatched = partial(lookup, table=matched, on=matched.columns, how="anti")
         revise_since(store, UNMATCHED, "returned_at", first, _returns(batch), still_unmatched)
 
-    return into_store(landing.where(units != 0).select(*_MOVEMENT), store, match)
+    movements = landing.where(units != 0).select(*_MOVEMENT, _period(landed).alias("period"))
+    return into_store(movements, store, match)
 
 
 def _returns(movements: DataFrame) -> DataFrame:
     renamed = {"landed_at": "returned_at", "revenue": "return_revenue", "is_new": "new_return"}
-    return movements.where(F.col("units_sold") < 0).withColumnsRenamed(renamed).drop("units_sold")
+    returns = movements.where(F.col("units_sold") < 0).drop("units_sold", "period")
+    return returns.withColumnsRenamed(renamed)
 
 
 def _new_pairs(movements: DataFrame) -> DataFrame:
-    """The pairs in which the return or the sale is new.
-
-    Time is cut into periods of the reach's length, and a return meets the sales of two of them.
-    """
-
-    def period(time: str) -> Column:
-        return F.floor(F.unix_date(F.col(time).cast("date")) / RETURN_DAYS)
-
-    periods = F.explode(F.array(period("returned_at") - 1, period("returned_at")))
-    returns = materialize(_returns(movements).withColumn("period", periods))
-    sales = movements.where(F.col("units_sold") > 0).withColumn("period", period("landed_at"))
+    """The pairs in which the return or the sale is new. A return meets the sales of two periods."""
     returned = F.col("returned_at")
+    periods = F.explode(F.array(_period(returned) - 1, _period(returned)))
+    returns = materialize(_returns(movements).withColumn("period", periods))
+    sales = movements.where(F.col("units_sold") > 0)
     return (
         lookup(sales, returns, [*_IDS, "period"], "inner")
         .where(F.col("landed_at").between(returned - _reach(), returned))

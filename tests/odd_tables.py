@@ -1,4 +1,4 @@
-"""A small warehouse with every kind of dirt. All of it, the broken CSV too, is made up for the tests.
+"""A small, very dirty warehouse. All of it, the broken CSV too, is made up for the tests.
 
 Values are drawn from short lists, so that ties, repeats and matches are common. One dealer holds
 over a third of the sales, and so do the versions of a single sale.

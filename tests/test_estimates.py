@@ -106,7 +106,11 @@ def test_dormancy_risk_is_calibrated_and_ranks_well(spark, data_dir):
 @pytest.mark.parametrize(
     ("job", "change", "outcome"),
     [
-        (models.unit_price_model, "if(is_newest, sign(revenue), revenue) AS revenue", "actual_price"),
+        (
+            models.unit_price_model,
+            "if(is_newest, sign(revenue), revenue) AS revenue",
+            "actual_price",
+        ),
         (models.branch_dormancy_risk, "if(is_newest, 'B0', branch_id) AS branch_id", "dormant"),
         (models.dealer_model_recommendations, "if(is_newest, 'M0', model_id) AS model_id", "none"),
         (
@@ -124,7 +128,9 @@ def test_predictions_ignore_the_held_out_rows(spark, tmp_path, job, change, outc
 
 @pytest.mark.parametrize("job", [models.dealer_segments, sketches.approx_active_branches])
 def test_repeating_and_reordering_the_rows_changes_no_estimate(spark, tmp_path, job):
-    original = shared_tables("sf0.01")
+    # With this many branches, the sketches no longer count them one by one.
+    many_branches = "SELECT * REPLACE (branch_id || date_id AS branch_id) FROM sales"
+    original = changed_copy(shared_tables("sf0.01"), tmp_path / "once", many_branches)
     twice = "FROM (FROM sales UNION ALL FROM sales) ORDER BY hash(landed_at)"
-    changed = changed_copy(original, tmp_path, twice)
+    changed = changed_copy(original, tmp_path / "twice", twice)
     assert_same_rows(job(spark, changed).drop("row_count"), job(spark, original).drop("row_count"))

@@ -21,6 +21,9 @@ RECOMMENDATIONS = 10
 # Models come and go, so a sale's weight in a recommendation halves every so many days.
 HALF_LIFE_DAYS = 120
 
+# Now and then k-means ends with an empty segment, and is then seeded anew.
+_SEEDING_ATTEMPTS = 5
+
 _SECONDS_PER_DAY = 86_400
 
 
@@ -82,7 +85,11 @@ def _with_segments(profiles: DataFrame, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("shares"))
     # Each seeding step finds a new centre, even where a few dealers lie far from all the others.
-    model = KMeans(k=SEGMENTS, initSteps=SEGMENTS, seed=seed, predictionCol="segment").fit(points)
+    k_means = KMeans(k=SEGMENTS, initSteps=SEGMENTS, predictionCol="segment")
+    for attempt in range(_SEEDING_ATTEMPTS):
+        model = k_means.setSeed(seed + attempt).fit(points)
+        if all(model.summary.clusterSizes):
+            break
     return model.transform(points).drop("features")
 
 

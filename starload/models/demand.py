@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import month_number
@@ -20,8 +20,11 @@ GROWTH_DAMPING = 0.8
 # delivered, not in demand.
 _PLAUSIBLE_GROWTH = (0.5, 2.0)
 
+# Likewise, a month with over this many times the units of a good month holds resends or a typo.
+_SPIKE_FACTOR = 1.5
 
-def market_outlook(units: dict[int, int], months: int) -> list[float]:
+
+def market_outlook(units: dict[int, float], months: int) -> list[float]:
     """For each coming month, the market's expected units as a share of its last twelve months'.
 
     `units` maps past months to the market's units, the last one being -1. The season is taken from
@@ -39,6 +42,14 @@ def market_outlook(units: dict[int, int], months: int) -> list[float]:
     return [season[m % 12] * growth ** (GROWTH_DAMPING * (m // 12 + 1)) for m in range(months)]
 
 
+def _without_spikes(history_months: int) -> Column:
+    """A month's units, cut back to what the best quarter of its category's year makes credible."""
+    year = Window.partitionBy("model_category", F.floor(F.col("ahead") / 12))
+    best_first = year.orderBy(F.desc("units")).rowsBetween(-12, 12)
+    good_month = F.nth_value("units", max(min(history_months, 12) // 4, 1)).over(best_first)
+    return F.greatest(F.least("units", _SPIKE_FACTOR * F.coalesce(good_month, F.lit(0))), F.lit(0))
+
+
 def category_demand_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -58,10 +69,12 @@ def category_demand_forecast(
         .groupBy("model_category", ahead)
         .agg(total("units_sold").alias("units"))
     )
-    market = monthly.where(ahead < 0).groupBy(ahead).agg(F.sum(units))
+    history_months = -(monthly.agg(F.min(ahead)).first()[0] or 0)
+    monthly = monthly.withColumn("demand", _without_spikes(history_months))
+    market = monthly.where(ahead < 0).groupBy(ahead).agg(F.sum("demand"))
     outlook = market_outlook(dict(market.collect()), months)
 
-    last_year = F.greatest(total(F.when(ahead.between(-12, -1), units)), F.lit(0))
+    last_year = total(F.when(ahead.between(-12, -1), F.col("demand")))
     forecasts = (
         F.struct(
             F.add_months(F.lit(first_month.replace(day=1)), month).alias("month_start"),

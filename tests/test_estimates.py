@@ -54,8 +54,9 @@ def test_predicted_prices_beat_the_median_of_the_model(spark, data_dir):
     assert error <= 0.9 * plain_error
 
 
-def test_the_forecast_beats_the_mean_of_the_last_year(spark, data_dir):
-    ((error, plain_error),) = ask(
+def forecast_errors(spark, data_dir):
+    """The error of the forecast, and that of the mean of the last year."""
+    (errors,) = ask(
         data_dir,
         """SELECT sum(abs(forecast_units - actual_units)),
             sum(abs(coalesce(mean_units, 0) - actual_units))
@@ -65,6 +66,19 @@ def test_the_forecast_beats_the_mean_of_the_last_year(spark, data_dir):
         ) USING (model_category)""",
         result=models.category_demand_forecast(spark, data_dir).toArrow(),
     )
+    return errors
+
+
+def test_the_forecast_beats_the_mean_of_the_last_year(spark, data_dir):
+    error, plain_error = forecast_errors(spark, data_dir)
+    assert error <= plain_error
+
+
+def test_a_flood_of_resends_does_not_bend_the_forecast(spark, tmp_path):
+    flooded = """FROM sales UNION ALL SELECT one.* FROM range(13000),
+        (FROM sales WHERE sale_date = '2023-03-15' AND units_sold > 1 ORDER BY ALL LIMIT 1) one"""
+    data_dir = changed_copy(shared_tables("sf0.01"), tmp_path, flooded)
+    error, plain_error = forecast_errors(spark, data_dir)
     assert error <= plain_error
 
 

@@ -1,4 +1,4 @@
-"""The command line: `python -m starload load`, `list` and `run`."""
+"""The command line: `python -m starload load`, `retire`, `list` and `run`."""
 
 import argparse
 import inspect
@@ -11,6 +11,7 @@ from starload.plans.description import star_from_json
 from starload.plans.warehouse import Warehouse
 from starload.runtime import scratch_scope
 from starload.session import build_session
+from starload.sources.store import TableStore
 
 
 def _load(options: argparse.Namespace) -> None:
@@ -21,7 +22,8 @@ def _load(options: argparse.Namespace) -> None:
         spark, star, options.silver, options.gold, options.silver_schema, options.gold_schema
     )
     if options.batch_column:
-        warehouse.load_batches(landing, options.batch_column)
+        silver = warehouse.append_silver(landing, options.batch_column)
+        warehouse.load_batches(silver, options.batch_column)
     else:
         warehouse.load(landing)
     print(f"gold is at release {warehouse.gold.release}")
@@ -29,6 +31,12 @@ def _load(options: argparse.Namespace) -> None:
         print(f"  {options.gold_schema}.{name}: {warehouse.gold.read(name).count()} rows")
 
 
+def _retire(options: argparse.Namespace) -> None:
+    _, unused = TableStore(build_session(options.master), options.layer).retire(options.keep)
+    for folder in unused:
+        print(folder)
+
+
 def _list(_: argparse.Namespace) -> None:
     for area in AREAS:
         print(area)
@@ -66,6 +74,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--batch-column", help="merge only the new batches that this column numbers")
     load.set_defaults(command=_load)
 
+    retire = commands.add_parser(
+        "retire", parents=[on_spark], help="close old releases and list the folders safe to delete"
+    )
+    retire.add_argument("layer", help="folder of the silver or gold layer")
+    retire.add_argument("--keep", type=int, default=2, help="releases that stay readable")
+    retire.set_defaults(command=_retire)
+
     commands.add_parser("list", help="list the jobs").set_defaults(command=_list)
 
     run = commands.add_parser("run", parents=[on_spark], help="run a job")

@@ -1,7 +1,7 @@
 """Expressions on CSV text whose records never span lines.
 
 Spark's CSV reader repairs stray quotes silently, and cannot say on which line a record stood.
-These expressions judge each line alone, so that a bad one can be set aside with its reason.
+These expressions check each line alone, so that a bad one can be set aside with its reason.
 """
 
 from pyspark.sql import Column

@@ -1,4 +1,4 @@
-"""Strict landing: a file is refused as a whole if loading it would need a judgement call."""
+"""Strict landing: a file is refused as a whole if loading it would take a guess."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ _COUNTS = ["good_lines", *_OBJECTIONS]
 
 
 def gate_files(store: TableStore, files: DataFrame) -> None:
-    """Judge the files that have no verdict yet, and land the good lines of those that pass.
+    """Check the files that have no verdict yet, and land the good lines of those that pass.
 
     A file passes if it has a good line, is no copy of an earlier file, and has no id with two
     names, no sale twice and no line with zero units.
@@ -38,9 +38,9 @@ def gate_files(store: TableStore, files: DataFrame) -> None:
         store.append(LANDED_SALES, lookup(lines, accepted, ["file_name"], "semi"))
 
 
-def _originals(digests: DataFrame, judged_before: DataFrame) -> DataFrame:
-    """The first file of each content. One that was judged in an earlier run always comes first."""
-    runs = [judged_before.withColumn("run", F.lit(0)), digests.withColumn("run", F.lit(1))]
+def _originals(digests: DataFrame, checked_before: DataFrame) -> DataFrame:
+    """The first file of each content. One that was checked in an earlier run always comes first."""
+    runs = [checked_before.withColumn("run", F.lit(0)), digests.withColumn("run", F.lit(1))]
     first = F.min(F.struct("run", "arrived_at", "file_name"))
     return union_all(runs).groupBy("digest").agg(first["file_name"].alias("original"))
 

@@ -5,7 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.ingest.landing import LANDED_SALES, SALES_HEADER, land_files
-from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_landing
+from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_landing, read_sales
 from starload.plans.order_lines import ORDER_LINES, read_order_lines
 from starload.plans.warehouse import Warehouse
 from starload.runtime import output_folder
@@ -39,13 +39,13 @@ def warehouse_incremental_load(
 def warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load batch after batch, stop before the last fact merge, and resume from stored state."""
     root = output_folder(spark, out_dir)
-    landing = read_landing(spark, data_dir)
+    silver = read_sales(spark, data_dir)
     interrupted = Warehouse.at(spark, CAR_SALES, root)
-    for step in interrupted.pending_steps(landing, "batch_no")[:-1]:
-        interrupted.run_step(landing, "batch_no", step)
+    for step in interrupted.pending_steps(silver, "batch_no")[:-1]:
+        interrupted.run_step(silver, "batch_no", step)
 
     resumed = Warehouse.at(spark, CAR_SALES, root)
-    resumed.load_batches(landing, "batch_no")
+    resumed.load_batches(silver, "batch_no")
     return resumed.registered_tables().flat()
 
 

@@ -8,11 +8,7 @@ from starload.operators.silver import Cast, derive
 from starload.plans.car_sales import CAR_SALES, highest_batch, read_landing
 from starload.plans.warehouse import Warehouse
 from starload.runtime import output_folder
-from starload.sources.store import LOAD_NO, TableStore
-
-SILVER_BATCHES = "silver_batches"
-
-_HIGHEST_BATCH = "highest_silver_batch"
+from starload.sources.store import LOAD_NO
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -27,19 +23,6 @@ def units_cast_to_text(
     return derive(read_landing(spark, data_dir), [Cast(column, data_type)])
 
 
-def append_new_batches(store: TableStore, landing: DataFrame) -> None:
-    """Append to silver the batches above the highest one that it has.
-
-    The rows and the new mark are published as one, so no stop can come between them.
-    """
-    loaded = store.marks.get(_HIGHEST_BATCH)
-    unseen = landing if loaded is None else landing.where(F.col("batch_no") > loaded)
-    with store.publishing():
-        newest = highest_batch(store.append(SILVER_BATCHES, CAR_SALES.silver(unseen)))
-        if newest is not None:
-            store.marks[_HIGHEST_BATCH] = newest
-
-
 def silver_incremental_append(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -47,18 +30,14 @@ def silver_incremental_append(
 
     There are three runs: before the newest batch has landed, after it has, and with nothing new.
     """
-    store = TableStore(spark, f"{output_folder(spark, out_dir)}/incremental_silver")
+    root = output_folder(spark, out_dir)
     landing = read_landing(spark, data_dir)
     before_newest = landing.where(F.col("batch_no") < F.lit(highest_batch(landing)))
     for landed in (before_newest, landing, landing):
-        append_new_batches(store, landed)
-    return (
-        store.read(SILVER_BATCHES)
-        .groupBy("batch_no", F.col(LOAD_NO).alias("run_no"))
-        .agg(
-            row_count().alias("row_count"),
-            F.count_distinct("model_category").alias("categories"),
-            F.count("rev_per_unit").alias("ratio_rows"),
-            total("revenue").alias("revenue"),
-        )
+        silver = Warehouse.at(spark, CAR_SALES, root).append_silver(landed, "batch_no")
+    return silver.groupBy("batch_no", F.col(LOAD_NO).alias("run_no")).agg(
+        row_count().alias("row_count"),
+        F.count_distinct("model_category").alias("categories"),
+        F.count("rev_per_unit").alias("ratio_rows"),
+        total("revenue").alias("revenue"),
     )

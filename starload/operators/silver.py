@@ -20,6 +20,7 @@ class Prefix:
     delimiter: str
 
     def column(self) -> Column:
+        """The derived value."""
         return prefix_before(self.source, self.delimiter)
 
 
@@ -33,6 +34,7 @@ class Ratio:
     strict: bool = False
 
     def column(self) -> Column:
+        """The derived value."""
         return ratio(self.numerator, self.denominator, self.strict)
 
 
@@ -44,6 +46,7 @@ class Cast:
     data_type: str
 
     def column(self) -> Column:
+        """The derived value."""
         return F.col(self.name).cast(self.data_type)
 
 

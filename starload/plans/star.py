@@ -93,26 +93,32 @@ class Star:
 
     @property
     def fact_table(self) -> str:
+        """The name of the fact table."""
         return f"fact_{self.name}"
 
     @property
     def dimension_tables(self) -> list[str]:
+        """The names of the dimension tables."""
         return [dimension.table for dimension in self.dimensions]
 
     @property
     def tables(self) -> list[str]:
+        """The names of all gold tables, the fact last."""
         return [*self.dimension_tables, self.fact_table]
 
     @property
     def keys(self) -> list[str]:
+        """The surrogate key columns, which together identify a fact."""
         return [dimension.key for dimension in self.dimensions]
 
     @property
     def business_ids(self) -> list[str]:
+        """The business id columns, in the order of `keys`."""
         return [dimension.business_id for dimension in self.dimensions]
 
     @property
     def fact_columns(self) -> list[str]:
+        """The measures, then the keys."""
         return [*self.measures, *self.keys]
 
     @property
@@ -122,6 +128,7 @@ class Star:
 
     @property
     def partition_column(self) -> str | None:
+        """The column by which the stored fact is divided, if it is."""
         return self.partitioning.column if self.partitioning else None
 
     @property
@@ -151,9 +158,11 @@ class StarTables:
     read: Callable[[str], DataFrame]
 
     def members(self, dimension: Dimension) -> DataFrame:
+        """The rows of a dimension."""
         return self.read(dimension.table)
 
     def facts(self) -> DataFrame:
+        """The measures and keys of the fact."""
         return self.read(self.star.fact_table).select(*self.star.fact_columns)
 
     def with_keys(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:

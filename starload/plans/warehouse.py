@@ -21,6 +21,8 @@ from starload.sources.store import TableStore
 DIMENSIONS = "dimensions"
 FACT = "fact"
 
+_HIGHEST_BATCH = "highest_batch"
+
 
 class Step(NamedTuple):
     """One stage, `DIMENSIONS` or `FACT`, of the load of one batch."""
@@ -74,11 +76,11 @@ class Warehouse:
         return StarTables(self.star, cache(self.gold.table))
 
     def load(self, landing: DataFrame) -> None:
-        """Rebuild silver from `landing`, upsert the dimensions, then create or upsert the fact.
+        """Rebuild silver from `landing` and load gold from it, on the first run or a later one."""
+        self.load_gold(self.refresh_silver(landing))
 
-        This serves the first run and all later ones. The gold tables are published together.
-        """
-        silver = self.refresh_silver(landing)
+    def load_gold(self, silver: DataFrame) -> None:
+        """Upsert the dimensions, then create or upsert the fact, and publish them together."""
         with self.gold.publishing():
             self.load_dimensions(silver)
             load_fact(self.gold, self.tables(), silver)
@@ -88,6 +90,22 @@ class Warehouse:
         self.silver.write(self.star.name, self.star.silver(landing))
         return query_path(self.spark, self.silver.path(self.star.name))
 
+    def append_silver(self, landing: DataFrame, batch_column: str) -> DataFrame:
+        """Add the batches above all earlier ones to a silver folder that only grows; return it.
+
+        The rows and the number of the highest batch are published as one, so no stop can come
+        between them.
+        """
+        silver, name = self.silver, f"{self.star.name}_batches"
+        if _HIGHEST_BATCH in silver.marks:
+            landing = landing.where(F.col(batch_column) > silver.marks[_HIGHEST_BATCH])
+        with silver.publishing():
+            appended = silver.append(name, self.star.silver(landing))
+            (highest,) = appended.agg(F.max(batch_column)).first()
+            if highest is not None:
+                silver.marks[_HIGHEST_BATCH] = highest
+        return silver.read(name)
+
     def load_dimensions(self, silver: DataFrame, *dimensions: Dimension) -> None:
         """Upsert the given dimensions, or all, side by side."""
         load = partial(load_dimension, self.gold, self.star, silver=silver)
@@ -112,27 +130,27 @@ class Warehouse:
             with gold.publishing():
                 in_parallel(self.spark, *steps)
 
-    def load_batches(self, landing: DataFrame, batch_column: str) -> None:
-        """Merge the batches that are not loaded yet, in order; after a stop, just call it again."""
-        for step in self.pending_steps(landing, batch_column):
-            self.run_step(landing, batch_column, step)
+    def load_batches(self, silver: DataFrame, batch_column: str) -> None:
+        """Merge the batches that gold lacks, in order; after a stop, just call it again."""
+        for step in self.pending_steps(silver, batch_column):
+            self.run_step(silver, batch_column, step)
         if self.star.fact_table not in self.gold:
             # Nothing has landed yet, and readers should find empty tables rather than none.
-            self.load(landing)
+            self.load_gold(silver)
 
-    def pending_steps(self, landing: DataFrame, batch_column: str) -> list[Step]:
-        """What is left to do for the numbered batches of `landing`, going by the stored marks."""
+    def pending_steps(self, silver: DataFrame, batch_column: str) -> list[Step]:
+        """What is left to do for the numbered batches of `silver`, going by the stored marks."""
         done = self.gold.marks
-        batches = distinct_values(landing, batch_column)
+        batches = distinct_values(silver, batch_column)
         steps = (Step(batch, stage) for batch in batches for stage in (DIMENSIONS, FACT))
         return [step for step in steps if step.mark not in done or step.batch > done[step.mark]]
 
-    def run_step(self, landing: DataFrame, batch_column: str, step: Step) -> None:
+    def run_step(self, silver: DataFrame, batch_column: str, step: Step) -> None:
         """Carry out one step, and publish its tables together with the mark that it is done."""
-        silver = self.star.silver(landing.where(F.col(batch_column) == step.batch))
+        batch = silver.where(F.col(batch_column) == step.batch)
         with self.gold.publishing():
             if step.stage == DIMENSIONS:
-                self.load_dimensions(silver)
+                self.load_dimensions(batch)
             else:
-                merge_fact(self.gold, self.tables(), silver)
+                merge_fact(self.gold, self.tables(), batch)
             self.gold.marks[step.mark] = step.batch

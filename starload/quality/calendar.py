@@ -12,7 +12,7 @@ from starload.sources.tables import read_table
 def calendar_feed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the landed date ids whose calendar row is doubtful, with the sales that depend on each.
 
-    The row judged is the one that a load would use. Its `problems` are: missing, if there is none;
+    The row checked is the one that a load would use. Its `problems` are: missing, if there is none;
     incomplete, if it lacks the day or the weekday; wrong_weekday; and contested, if another version
     was sent at the very same time.
     """

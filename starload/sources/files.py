@@ -22,6 +22,7 @@ class Files:
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -45,6 +46,7 @@ class Files:
         return len(parts), system.getContentSummary(location).getLength()
 
     def read_text(self, path: str) -> str:
+        """The content of a small UTF-8 file."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:

@@ -113,12 +113,17 @@ class TableStore:
         reader = self.spark.read.schema(version.schema)
         if version.partition_by is None:
             return reader.parquet(self.path(name))
-        by_parent = defaultdict(list)
-        for partition in version.folders:
-            if partitions is None or partition in partitions:
-                folder = self.path(name, partition)
-                by_parent[posixpath.dirname(folder)].append(folder)
-        parts = [reader.option("basePath", base).parquet(*by_parent[base]) for base in by_parent]
+        parts, by_parent = [], defaultdict(list)
+        for partition, folder in version.folders.items():
+            if partitions is not None and partition not in partitions:
+                continue
+            if folder in self._appends:
+                staged = reader.parquet(f"{self.root}/{self._appends[folder]}")
+                parts.append(staged.withColumn(LOAD_NO, F.lit(int(partition))))
+            else:
+                path = f"{self.root}/{folder}"
+                by_parent[posixpath.dirname(path)].append(path)
+        parts += [reader.option("basePath", base).parquet(*by_parent[base]) for base in by_parent]
         return union_all(parts) if parts else empty_frame(self.spark, version.schema)
 
     def read_like(
@@ -178,7 +183,7 @@ class TableStore:
             folder = f"{name}/{LOAD_NO}={load}"
             schema = StructType([*rows.schema, StructField(LOAD_NO, IntegerType())])
             self._add_partitions(name, TableVersion(schema.toNullable(), LOAD_NO, {load: folder}))
-            self._appends[staged] = folder
+            self._appends[folder] = staged
             return self.spark.read.schema(rows.schema).parquet(f"{self.root}/{staged}")
 
     def retire(self, keep: int) -> tuple[list[str], list[str]]:
@@ -270,7 +275,7 @@ class TableStore:
             name: TableVersion(**table | {"schema": StructType.fromJson(table["schema"])})
             for name, table in manifest["tables"].items()
         }
-        for staged, folder in manifest["appends"].items():
+        for folder, staged in manifest["appends"].items():
             self._files.move_if_absent(f"{self.root}/{staged}", f"{self.root}/{folder}")
 
     def _publish(self) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload.functions.numbers import row_count, row_hash
-from starload.operators.frames import aggregate_sorted, by_partition, distinct_values, union_all
+from starload.operators.frames import aggregate_sorted, by_partition, distinct_values
 from starload.operators.joins import lookup
 from starload.operators.ordering import Running, with_running
 from starload.plans.car_sales import SALE_IDS, read_landing
@@ -44,12 +44,10 @@ def emit_corrections(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     def emit(batch: DataFrame) -> None:
         this_load = store.release + 1
         instant, since_load = store.marks.get(_OPEN_INSTANT, (None, this_load))
-        past = store.read_like(ARRIVALS, batch.withColumn(LOAD_NO, F.lit(0)))
+        store.append(ARRIVALS, by_partition(batch, "day_bucket"))
         reopened = (F.col(LOAD_NO) >= since_load) & landed.eqNullSafe(at(instant))
-        delivered = store.append(ARRIVALS, by_partition(batch, "day_bucket"))
-        arrivals = union_all(
-            [past.withColumn("is_new", reopened), delivered.withColumn("is_new", F.lit(True))]
-        )
+        is_new = (F.col(LOAD_NO) == this_load) | reopened
+        arrivals = store.read(ARRIVALS).withColumn("is_new", is_new)
         (latest,) = moments(arrivals.where("is_new"), F.max(landed))
         events = materialize(_changes(_of_new_days(arrivals)))
         in_parallel(

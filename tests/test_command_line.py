@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from starload import TableStore
 from starload.__main__ import main
 from starload.jobs import all_jobs
 from starload.plans.description import star_from_json
@@ -40,9 +41,20 @@ def test_load_merges_batch_by_batch(spark, tmp_path, capsys):
     write_tables(tmp_path, landing_sales=[sale(), sale(batch_no=1, revenue=90)])
     load(tmp_path, tmp_path / "landing_sales.parquet", "--batch-column=batch_no")
     assert_same_rows(spark.table("gold.fact_sales").select("revenue"), [(90,)])
+    assert spark.table("silver.sales_batches").count() == 2
     assert "gold.fact_sales: 1 rows" in capsys.readouterr().out
 
 
+def test_retire_lists_the_superseded_folders_and_deletes_none(spark, tmp_path, capsys):
+    store = TableStore(spark, str(tmp_path))
+    store.write("numbers", spark.range(1))
+    superseded = store.path("numbers")
+    store.write("numbers", spark.range(2))
+    main(["retire", str(tmp_path), "--keep=1"])
+    assert capsys.readouterr().out.splitlines() == [superseded]
+    assert spark.read.parquet(superseded).count() == 1
+
+
 def test_load_follows_a_described_star_through_two_runs(spark, tmp_path):
     ids = {"Branch_ID": "B1", "Dealer_ID": "D1", "Model_ID": "Ash-M1", "Date_ID": "T1"}
     first = ids | {"Revenue": 10, "Units_Sold": 2, "BranchName": "Yard", "DealerName": "Alder"}

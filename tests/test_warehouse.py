@@ -8,12 +8,10 @@ from pyspark.errors import PySparkException
 
 from starload import CompetingLoadError, Dimension, KeyRanges, Ratio, Star, Warehouse, loads
 from starload.loads.backfill import HELD_SALES, load_or_hold, release_held
-from starload.loads.silver import SILVER_BATCHES, append_new_batches
 from starload.operators.merge import upsert
 from starload.plans.car_sales import BRANCH, CAR_SALES, DATE, read_gold
 from starload.plans.loading import insert_facts
 from starload.plans.warehouse import FACT, Step
-from starload.sources.store import TableStore
 from tests.support import assert_same_rows, landed, parquet_files, rows_of, sale, write_tables
 
 FIRST = [
@@ -99,16 +97,16 @@ def test_sparse_keys_cannot_multiply_the_partitions(spark):
 
 
 def test_a_load_that_stopped_before_the_fact_resumes_there(spark, tmp_path):
-    landing = landed(spark, *FIRST, *SECOND)
+    silver = CAR_SALES.silver(landed(spark, *FIRST, *SECOND))
     stopped = Warehouse.at(spark, CAR_SALES, str(tmp_path))
-    for step in stopped.pending_steps(landing, "batch_no")[:-1]:
-        stopped.run_step(landing, "batch_no", step)
+    for step in stopped.pending_steps(silver, "batch_no")[:-1]:
+        stopped.run_step(silver, "batch_no", step)
     assert_same_rows(stopped.gold.read(BRANCH.table), BRANCHES)
 
     resumed = Warehouse.at(spark, CAR_SALES, str(tmp_path))
-    assert resumed.pending_steps(landing, "batch_no") == [Step(1, FACT)]
-    resumed.load_batches(landing, "batch_no")
-    assert resumed.pending_steps(landing, "batch_no") == []
+    assert resumed.pending_steps(silver, "batch_no") == [Step(1, FACT)]
+    resumed.load_batches(silver, "batch_no")
+    assert resumed.pending_steps(silver, "batch_no") == []
     assert_holds_both_batches(resumed)
 
 
@@ -169,16 +167,17 @@ def test_untouched_months_keep_their_files(spark, tmp_path):
 
 
 def test_silver_grows_without_rewriting_or_doubling(spark, tmp_path):
-    append_new_batches(TableStore(spark, str(tmp_path)), landed(spark, *FIRST))
+    first, stopped = landed(spark, *FIRST), Warehouse.at(spark, CAR_SALES, str(tmp_path))
+    both = first.union(landed(spark, *SECOND))
+    stopped.append_silver(first, "batch_no")
     first_files = parquet_files(tmp_path)
-    stopped = TableStore(spark, str(tmp_path))
-    with pytest.raises(InterruptedError), stopped.publishing():
-        append_new_batches(stopped, landed(spark, *FIRST, *SECOND))
+    with pytest.raises(InterruptedError), stopped.silver.publishing():
+        stopped.append_silver(both, "batch_no")
         raise InterruptedError
     for _ in range(2):
-        append_new_batches(TableStore(spark, str(tmp_path)), landed(spark, *FIRST, *SECOND))
+        Warehouse.at(spark, CAR_SALES, str(tmp_path)).append_silver(both, "batch_no")
     assert first_files < parquet_files(tmp_path)
-    assert spark.read.parquet(f"{tmp_path}/{SILVER_BATCHES}").count() == len(FIRST + SECOND)
+    assert spark.read.parquet(f"{tmp_path}/silver/sales_batches").count() == len(FIRST + SECOND)
 
 
 def test_held_sales_move_to_the_fact_once_and_only_when_all_members_are_known(spark):

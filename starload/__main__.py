@@ -3,6 +3,8 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from contextlib import suppress
+from datetime import date
 from pathlib import Path
 
 from starload.jobs import AREAS, all_jobs, jobs_of
@@ -13,11 +15,17 @@ from starload.runtime import scratch_scope
 from starload.session import build_session
 from starload.sources.store import TableStore
 
+# The header must name the declared columns, and a bad line fails the load.
+_CSV_OPTIONS = {"header": True, "enforceSchema": False, "escape": '"', "mode": "FAILFAST"}
+
 
 def _load(options: argparse.Namespace) -> None:
+    if options.format == "csv" and not options.columns:
+        raise SystemExit("CSV needs --columns: inferred types could turn ids into numbers or times")
     star = star_from_json(options.star.read_text(encoding="utf-8")) if options.star else CAR_SALES
     spark = build_session(options.master)
-    landing = spark.read.parquet(options.landing)
+    reader = spark.read.options(**_CSV_OPTIONS) if options.format == "csv" else spark.read
+    landing = reader.load(options.landing, options.format, options.columns)
     warehouse = Warehouse(
         spark, star, options.silver, options.gold, options.silver_schema, options.gold_schema
     )
@@ -45,19 +53,32 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _run(options: argparse.Namespace) -> None:
-    job = all_jobs()[options.job]
-    if options.out and "out_dir" not in inspect.signature(job).parameters:
+    job, parameters = all_jobs()[options.job], dict(options.set)
+    accepted = inspect.signature(job).parameters
+    if options.out and "out_dir" not in accepted:
         raise SystemExit(f"{options.job} keeps no tables; use --result to store what it returns")
-    places = [options.data, options.out] if options.out else [options.data]
+    if unknown := sorted(parameters.keys() - accepted.keys()):
+        raise SystemExit(f"{options.job} has no parameter {', '.join(unknown)}")
+    if options.out:
+        parameters["out_dir"] = options.out
     spark = build_session(options.master)
     with scratch_scope(spark):
-        result = job(spark, *places)
+        result = job(spark, options.data, **parameters)
         if options.result:
             result.write.parquet(options.result)
         else:
             result.show()
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    """NAME=VALUE, with a number or a date for the value if it spells one."""
+    name, value = text.split("=", 1)
+    for convert in (int, float, date.fromisoformat):
+        with suppress(ValueError):
+            return name, convert(value)
+    return name, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description="Load and work on a star schema.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -65,7 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     on_spark.add_argument("--master", help="Spark master, unless spark-submit sets it")
 
     load = commands.add_parser("load", parents=[on_spark], help="load landed rows into a warehouse")
-    load.add_argument("--landing", required=True, help="Parquet folder of the landed rows")
+    load.add_argument("--landing", required=True, help="file or folder of the landed rows")
+    load.add_argument("--format", default="parquet", choices=["parquet", "csv"], help="its format")
+    load.add_argument("--columns", help="its columns, such as 'shop_id string, amount int'")
     load.add_argument("--silver", required=True, help="folder of the silver layer")
     load.add_argument("--gold", required=True, help="folder of the gold layer")
     load.add_argument("--silver-schema", default="silver", help="catalog schema of silver")
@@ -88,6 +111,9 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder of the input tables")
     run.add_argument("--out", help="folder in which the job keeps its tables between runs")
     run.add_argument("--result", help="new Parquet folder for the result, instead of showing it")
+    run.add_argument(
+        "--set", type=_parameter, action="append", default=[], help="a job parameter as NAME=VALUE"
+    )
     run.set_defaults(command=_run)
     return parser
 

@@ -73,7 +73,11 @@ def _verdicts(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def csv_strict_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land only the CSV files that cannot make a merge ambiguous or the unit ratio fail."""
+    """Land only the CSV files that cannot make a merge ambiguous or the unit ratio fail.
+
+    Returns a verdict per file, with the count of each objection and the earlier file that it
+    copies.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/strict_landing")
     gate_files(store, read_drops(spark, data_dir))
     return store.read(VERDICTS).select("file_name", *_COUNTS, "copy_of", "accepted")

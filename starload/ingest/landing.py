@@ -80,13 +80,22 @@ def _ledger_entries(files: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def csv_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append the good lines of the incremental CSV files, typed, to the landing folder."""
+    """Append the good lines of the incremental CSV files, typed, to the landing folder.
+
+    A file needs the sales header, in any case. A line needs twelve properly quoted fields and plain
+    32-bit integers; an empty field is null. Returns all that has landed, each row with its file and
+    line, so that it can be traced back.
+    """
     landed = _land(spark, data_dir, out_dir, SALES_HEADER).read(LANDED_SALES)
     return landed.select("file_name", "line_no", *SALE_RECORD.names)
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land the incremental CSV files and list every line that was set aside, with the reason."""
+    """Land the incremental CSV files and list every line that was set aside, with the reason.
+
+    Senders need this list to mend their exports. The reason is the first failed check of header,
+    quotes, field_count and number; a wrong header condemns the whole file.
+    """
     quarantine = _land(spark, data_dir, out_dir, SALES_HEADER).read(QUARANTINE)
     return quarantine.select("file_name", "line_no", "reason", "raw_line")
 
@@ -94,7 +103,11 @@ def csv_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def csv_header_drift_landing(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Land CSV files whose columns are reordered, missing or added, if they have the four ids."""
+    """Land CSV files whose columns are reordered, missing or added, if they have the four ids.
+
+    Senders change their exports without notice. Values go by the header's names: a column that is
+    missing reads as null and an unknown one is ignored. A header that repeats a name is refused.
+    """
     landed = _land(spark, data_dir, out_dir, header_by_name(SALE_IDS)).read(LANDED_SALES)
     return landed.select("file_name", "line_no", *SALE_RECORD.names)
 

@@ -59,22 +59,34 @@ def dim_date_first_load(
 
 
 def dim_branch_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the branch dimension: known branches keep their keys and take their latest names."""
+    """Upsert the branch dimension: known branches keep their keys and take their latest names.
+
+    Returns the whole stored dimension. `prior_key` is null for the members that this run added.
+    """
     return _upsert(spark, data_dir, out_dir, BRANCH)
 
 
 def dim_dealer_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the dealer dimension: known dealers keep their keys and take their latest names."""
+    """Upsert the dealer dimension: known dealers keep their keys and take their latest names.
+
+    Returns the whole stored dimension. `prior_key` is null for the members that this run added.
+    """
     return _upsert(spark, data_dir, out_dir, DEALER)
 
 
 def dim_model_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the model dimension: known models keep their keys and take the derived category."""
+    """Upsert the model dimension: known models keep their keys and take the derived category.
+
+    Returns the whole stored dimension. `prior_key` is null for the members that this run added.
+    """
     return _upsert(spark, data_dir, out_dir, MODEL)
 
 
 def dim_date_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the landed date ids into the date dimension, with the calendar feed's attributes."""
+    """Upsert the landed date ids into the date dimension, with the calendar feed's attributes.
+
+    Returns the whole stored dimension. `prior_key` is null for the members that this run added.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [DATE.table])
@@ -103,7 +115,11 @@ def load_calendar(gold: TableStore, sales: DataFrame, feed: DataFrame) -> None:
 
 
 def member_classification(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the landed members of all dimensions into those that gold knows and new ones."""
+    """Split the landed members of all dimensions into those that gold knows and new ones.
+
+    Each distinct id and attribute comes once per gold key of the id as `old`, or once without a key
+    as `new`. This shows how much a load would grow each dimension.
+    """
     gold, sales = read_gold(spark, data_dir), read_sales(spark, data_dir)
 
     def classified(dimension: Dimension) -> DataFrame:
@@ -120,7 +136,10 @@ def member_classification(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dimension_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the names and categories that a load would overwrite, since gold keeps no history."""
+    """List the names and categories that a load would overwrite, since gold keeps no history.
+
+    There is one row per dimension row and attribute whose latest landed value is another one.
+    """
     gold, sales = read_gold(spark, data_dir), read_sales(spark, data_dir)
 
     def changes(dimension: Dimension, attribute: str) -> DataFrame:
@@ -144,7 +163,10 @@ def dimension_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dense_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the keys that new members would get: gap-free, in id order, after the highest key."""
+    """List the keys that new members would get: gap-free, in id order, after the highest key.
+
+    They are worked out as in a load, but nothing is published.
+    """
     gold, sales = read_gold(spark, data_dir), read_sales(spark, data_dir)
 
     def allocated(dimension: Dimension) -> DataFrame:

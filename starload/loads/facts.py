@@ -25,7 +25,11 @@ SALES_BY_MONTH = replace(CAR_SALES, partitioning=Months(DATE, "full_date"))
 
 
 def fact_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Create the fact: every silver row, with the dimensions' keys in place of its four ids."""
+    """Create the fact: every silver row, with the dimensions' keys in place of its four ids.
+
+    A null or unknown id gives a null key, and an id that is stored twice its lowest, so the fact
+    has just the rows and the revenue of silver. Returns the stored fact.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir), CAR_SALES.dimension_tables)
     silver = warehouse.refresh_silver(read_landing(spark, data_dir))
@@ -34,7 +38,11 @@ def fact_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the latest version of each landed sale into the existing fact, on the four keys."""
+    """Merge the latest version of each landed sale into the existing fact, on the four keys.
+
+    The dimensions are used as they stand. Null keys match each other, so a rerun inserts nothing.
+    Returns the whole stored fact.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [CAR_SALES.fact_table])
@@ -71,7 +79,11 @@ def fact_partition_upsert(
 
 
 def fact_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview a fact merge: what it would insert, update or leave, with the old and new figures."""
+    """Preview a fact merge: what it would insert, update or leave, with the old and new figures.
+
+    There is one row per landed key combination. The old figures are sums over all facts that it
+    matches, and it is `unchanged` only if every one of them has the new figures already.
+    """
     gold = read_gold(spark, data_dir)
     keyed = gold.with_keys(read_landing(spark, data_dir))
     incoming = keyed.select(*SALE_KEYS, F.struct(*SALE_VERSION).alias("new"))

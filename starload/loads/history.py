@@ -48,7 +48,11 @@ def attribute_history(rows: DataFrame, member: str, attribute: str, time: str) -
 
 
 def dealer_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every name that a dealer has had, when it held, and how many sales landed under it."""
+    """List every name that a dealer has had, when it held, and how many sales landed under it.
+
+    The dimension keeps only the last name. Here a name that comes back starts a new version, and
+    each version is valid until the next begins.
+    """
     history = attribute_history(
         read_landing(spark, data_dir), "dealer_id", "dealer_name", "landed_at"
     )

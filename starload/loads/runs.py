@@ -20,7 +20,10 @@ CSV_SALES = replace(CAR_SALES, recency=("arrived_at", "file_name", "line_no"))
 def warehouse_first_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Build a new warehouse in one call: the schemas, silver, four dimensions and the fact."""
+    """Build a new warehouse in one call: the schemas, silver, four dimensions and the fact.
+
+    The fact gets one row per landed row, repeats included.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.load(read_landing(spark, data_dir))
     return warehouse.registered_tables().flat()
@@ -29,7 +32,11 @@ def warehouse_first_load(
 def warehouse_incremental_load(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Run a later load: refresh silver, upsert the existing dimensions, then upsert the fact."""
+    """Run a later load: refresh silver, upsert the existing dimensions, then upsert the fact.
+
+    The warehouse starts from copies of the gold tables in `data_dir`. Stored keys never change, and
+    members and facts that did not land stay as they are.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir))
     warehouse.load(read_landing(spark, data_dir))
@@ -37,7 +44,11 @@ def warehouse_incremental_load(
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load batch after batch, stop before the last fact merge, and resume from stored state."""
+    """Load batch after batch, stop before the last fact merge, and resume from stored state.
+
+    This rehearses recovery at the worst moment, when keys are given but not yet used. The result is
+    that of an uninterrupted load: the latest version of each sale.
+    """
     root = output_folder(spark, out_dir)
     silver = read_sales(spark, data_dir)
     interrupted = Warehouse.at(spark, CAR_SALES, root)
@@ -55,7 +66,11 @@ def csv_to_gold_load(
     out_dir: str | None = None,
     header: HeaderRule = SALES_HEADER,
 ) -> DataFrame:
-    """Take incremental CSV files through landing and silver into the existing gold tables."""
+    """Take incremental CSV files through landing and silver into the existing gold tables.
+
+    Bad lines are set aside, and files that have landed before are skipped. Pass `ANY_SALES_HEADER`
+    as `header` for senders who name or order their columns differently.
+    """
     root = output_folder(spark, out_dir)
     landing = TableStore(spark, f"{root}/landing")
     land_files(landing, read_drops(spark, data_dir), header)

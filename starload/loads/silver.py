@@ -12,7 +12,10 @@ from starload.sources.store import LOAD_NO
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild silver from all landed sales, adding the model category and the revenue per unit."""
+    """Rebuild silver from all landed sales, adding the model category and the revenue per unit.
+
+    No row is dropped or cleaned, and a rerun replaces the folder. Returns the rows as stored.
+    """
     return Warehouse.at(spark, CAR_SALES, out_dir).refresh_silver(read_landing(spark, data_dir))
 
 

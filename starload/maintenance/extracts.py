@@ -43,7 +43,10 @@ def star_sample(
 
 
 def star_flat_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the star for reporting tools as one wide table, stored by year."""
+    """Export the star for reporting tools as one wide table, stored by year.
+
+    Every fact is kept, with nulls where a key names no member, so totals agree with the fact's.
+    """
     columns = {dimension: dimension.columns for dimension in CAR_SALES.dimensions}
     columns[DATE] += _CALENDAR
     flat = read_gold(spark, data_dir).joined(columns)

@@ -51,7 +51,11 @@ def repair_keys(warehouse: Warehouse, old: StarTables) -> None:
 
 
 def gold_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Collapse members stored under several keys, renumber without gaps, and rekey the fact."""
+    """Collapse members stored under several keys, renumber without gaps, and rekey the fact.
+
+    Every fact names the same ids as before. The maps from old to new keys are published with the
+    tables, for whoever has kept keys elsewhere. Returns the rekeyed fact.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     repair_keys(warehouse, warehouse.tables(otherwise=read_gold(spark, data_dir)))
     return warehouse.registered_tables().facts()
@@ -71,7 +75,11 @@ def without_duplicates(facts: DataFrame, star: Star) -> DataFrame:
 def fact_duplicate_cleanup(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Restore one fact row per key combination, and say how many rows each has lost."""
+    """Restore one fact row per key combination, and say how many rows each has lost.
+
+    A first load keeps repeated sales, and merges never remove them. Figures are not added up: one
+    row stays as it is.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     tables = warehouse.tables(otherwise=read_gold(spark, data_dir))
     cleaned = materialize(without_duplicates(tables.read(CAR_SALES.fact_table), CAR_SALES))
@@ -94,7 +102,11 @@ def add_attribute(
 def dim_model_add_attribute(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Widen the stored model dimension with the product name that sales carry; no key changes."""
+    """Widen the stored model dimension with the product name that sales carry; no key changes.
+
+    Each model gets its latest product name that is not null. No member is added, and the table
+    keeps its name.
+    """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir), [MODEL.table])
     add_attribute(warehouse, MODEL, "product_name", read_landing(spark, data_dir))

@@ -11,7 +11,11 @@ from starload.runtime import materialize
 
 
 def dealer_networks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the dealers and branches that chains of sales connect, under the least dealer id."""
+    """Group the dealers and branches that chains of sales connect, under the least dealer id.
+
+    A branch may sell for several dealers, which ties their figures together. There is one row per
+    dealer and per branch, with its network's size.
+    """
     links = materialize(
         read_landing(spark, data_dir)
         .where(has_text("dealer_id") & has_text("branch_id"))

@@ -32,7 +32,11 @@ def _dealer_sales(sales: DataFrame) -> DataFrame:
 
 
 def dealer_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each dealer five dealers with a very similar mix of models, as its benchmark group."""
+    """Give each dealer five dealers with a very similar mix of models, as its benchmark group.
+
+    Similarity is the cosine of the dealers' sales counts per model. It is exact for the peers
+    given, but the search for them is approximate.
+    """
     mixes = _dealer_sales(read_sales(spark, data_dir)).groupBy("dealer_id", "model_id").count()
     peers = nearest_neighbours(mixes.toDF("item", "feature", "weight"), PEERS)
     return peers.select("item", "neighbour", "rank", "similarity").toDF(
@@ -150,7 +154,10 @@ def recommend_models(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFram
 
 
 def dealer_model_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recommend to each dealer ten models it has not sold, learned without the newest batch."""
+    """Recommend to each dealer ten models it has not sold, learned without the newest batch.
+
+    That batch is held out, so that the advice can be checked against what dealers then took up.
+    """
     sales = read_sales(spark, data_dir)
     earlier = sales.where(F.col("batch_no") < F.lit(highest_batch(sales)))
     return recommend_models(_dealer_sales(earlier))

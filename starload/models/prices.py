@@ -32,7 +32,11 @@ def _priced_sales(sales: DataFrame) -> DataFrame:
 
 
 def model_price_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a line through each model's log prices, to see which models gain or lose value."""
+    """Fit a line through each model's log prices, to see which models gain or lose value.
+
+    A `yearly_slope` of 0.05 means about 5% dearer each year. A model needs sales on two days or
+    more.
+    """
     return (
         _priced_sales(read_sales(spark, data_dir))
         .where(F.col("sale_date").isNotNull())
@@ -131,7 +135,10 @@ def _model_line(lines: DataFrame) -> Column:
 
 
 def unit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the revenue per unit from the earlier batches, and price every sale of the newest."""
+    """Learn the revenue per unit from the earlier batches, and price every sale of the newest.
+
+    The actual price stands beside the predicted one, so that unusual deals show.
+    """
     landed = read_sales(spark, data_dir)
     is_newest = F.col("batch_no") == F.lit(highest_batch(landed))
     sales = _priced_sales(landed).dropna(subset=["sale_date", "dealer_id"])

@@ -4,7 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from starload.operators.frames import find_column, require_columns
 from starload.operators.joins import hot_keys, packed, salted_join
@@ -48,7 +48,7 @@ def upsert(
     if not updated.keys() <= set(values):
         raise ValueError("an update cannot change the keys that it matches on")
 
-    match = _match_columns(target.select(*keys).schema)
+    match = _match_columns(target.select(*keys).schema, source.select(*keys).schema)
     stored = target.withColumns(match).select(*match, F.lit(True).alias(_STORED), *values)
     incoming = source.withColumns(match).groupBy(*match).agg(_chosen_row(source, keys, latest_by))
     joined = salted_join(stored, incoming, [*match], "full", hot_keys(stored, [*match]))
@@ -81,11 +81,15 @@ def newer_by(order: Sequence[str]) -> UpdateCondition:
     return is_newer
 
 
-def _match_columns(target_keys: StructType) -> dict[str, Column]:
+def _match_columns(target_keys: StructType, source_keys: StructType) -> dict[str, Column]:
     """What the source is reduced and joined on, so that both steps share one shuffle and one sort.
 
     The hash leads because it is quick to sort by. It depends on the keys' types, hence the cast.
     """
+    for old, new in zip(target_keys, source_keys, strict=True):
+        types = {old.dataType, new.dataType}
+        if len(types) > 1 and not all(isinstance(each, IntegralType) for each in types):
+            raise ValueError(f"the key {old.simpleString()} comes as {new.dataType.simpleString()}")
     key = packed(target_keys.names).cast(target_keys.toNullable())
     return {_HASH: F.hash(key), _KEY: key}
 

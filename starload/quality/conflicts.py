@@ -20,7 +20,11 @@ from starload.plans.star import MEMBER
 
 
 def member_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the branch and dealer ids that come with several names within one batch."""
+    """Find the branch and dealer ids that come with several names within one batch.
+
+    A load has to pick one of those names. All are listed, null too, with their rows and last
+    arrival. A name that changes from one batch to the next is an ordinary rename.
+    """
     mentions = (
         F.struct(
             F.lit(dimension.name).alias("dimension"),
@@ -69,7 +73,11 @@ def member_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the sales that come more than once in a batch, and whether their figures differ."""
+    """Find the sales that come more than once in a batch, and whether their figures differ.
+
+    A merge has to pick one of those rows. A `figure_count` of 1 means that the choice does not
+    matter.
+    """
     return (
         read_landing(spark, data_dir)
         .groupBy("batch_no", *SALE_IDS, "revenue", "units_sold")
@@ -86,7 +94,11 @@ def fact_grain_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def date_id_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out which day each date id usually stands for, and whether the dimension agrees."""
+    """Work out which day each date id usually stands for, and whether the dimension agrees.
+
+    The id is opaque and the typed-in day is often wrong, so the sales vote; a tie goes to the
+    earlier day.
+    """
     rows, dated = F.col("rows"), F.col("sale_date").isNotNull()
     usual = F.min(F.when(dated, F.struct((-rows).alias("rarity"), "sale_date")))
     in_sales = (

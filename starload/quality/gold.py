@@ -65,13 +65,21 @@ def audit_dimension(tables: StarTables, dimension: Dimension) -> DataFrame:
 
 
 def gold_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Audit each dimension and its links to the fact: repeated ids, unused members and orphans."""
+    """Audit each dimension and its links to the fact: repeated ids, unused members and orphans.
+
+    There is one row per dimension. An orphan is a fact whose key no member has; its revenue is
+    missing from any report that joins the two.
+    """
     gold = read_gold(spark, data_dir)
     return union_all(audit_dimension(gold, dimension) for dimension in CAR_SALES.dimensions)
 
 
 def landing_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per dealer the sales that landing and the fact agree on, differ on, or have alone."""
+    """Count per dealer the sales that landing and the fact agree on, differ on, or have alone.
+
+    Sales are compared by their business ids, in their latest landed version. One is `equal` only if
+    the fact has it exactly once and with those figures.
+    """
     version = F.struct(*SALE_VERSION).alias("landed")
     landed = read_landing(spark, data_dir).select(*SALE_IDS, version)
     stored = read_gold(spark, data_dir).with_ids().select(*SALE_IDS, "revenue", "units_sold")

@@ -36,7 +36,10 @@ def broken_rules() -> Column:
 
 
 def landing_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Split the landed sales into an accepted and a quarantined folder, and return the latter."""
+    """Split the landed sales into an accepted and a quarantined folder, and return the latter.
+
+    A quarantined row keeps all its columns and lists in `reasons` every rule that it breaks.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/validation")
     checked = read_landing(spark, data_dir).withColumn("reasons", broken_rules())
     sound = F.col("reasons") == ""
@@ -87,12 +90,19 @@ def profile_columns(rows: DataFrame, by: str, names: list[str]) -> DataFrame:
 
 
 def landing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every landed column per batch, so that a broken or drifting delivery shows."""
+    """Profile every landed column per batch, so that a broken or drifting delivery shows.
+
+    Each batch and column gets its nulls, exact distinct values, extremes and commonest value.
+    """
     return profile_columns(read_landing(spark, data_dir), "batch_no", SALE_RECORD.names)
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sale months each batch reopens, and how many days late their rows came."""
+    """Show which sale months each batch reopens, and how many days late their rows came.
+
+    Closed months whose figures move need explaining. Rows without a real sale date are left out,
+    and a row is late after `LATE_AFTER_DAYS`.
+    """
     month = ["batch_no", "month_start"]
     lag, rows = F.col("lag"), F.col("rows")
     by_lag = (

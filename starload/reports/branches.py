@@ -14,7 +14,11 @@ CLASS_B_PERCENT = 95
 
 
 def branch_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all branches with positive revenue, and class them A, B or C by cumulative share."""
+    """Rank all branches with positive revenue, and class them A, B or C by cumulative share.
+
+    Class A is the best branches up to the one that takes the total past 80%, and B goes on to 95%.
+    This shows how few branches the business depends on.
+    """
     gold = read_gold(spark, data_dir)
     revenue, above = F.col("revenue"), F.col("revenue_above")
     by_key = gold.facts().groupBy(BRANCH.key).agg(F.sum(revenue).alias("revenue"))
@@ -44,7 +48,11 @@ def branch_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow branches from the month of their first sale, and count those that still sell later."""
+    """Follow branches from the month of their first sale, and count those that still sell later.
+
+    There is one row per cohort and month since its start. Any dated fact makes a branch active, and
+    it may come back after a pause.
+    """
     gold = read_gold(spark, data_dir)
     months_since = month_number("month") - month_number("cohort_month")
     # Every branch sells in its first month, so no later month of a cohort has more of them.

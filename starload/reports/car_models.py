@@ -29,7 +29,11 @@ _PRICE_BAND = 0.02
 
 
 def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag the sales whose revenue per unit is over twice, or under half, their model's median."""
+    """Flag the sales whose revenue per unit is over twice, or under half, their model's median.
+
+    Such prices are mostly figures typed in the wrong unit. Returns are left out, and so are models
+    with fewer than five priced sales.
+    """
     sales = read_sales(spark, data_dir).where(F.col("model_id").isNotNull() & has_price())
     price, median = F.col("rev_per_unit"), F.col("median_price")
     medians = materialize(
@@ -48,7 +52,11 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the pairs of models that the same branches sell, with their support and lift."""
+    """Find the pairs of models that the same branches sell, with their support and lift.
+
+    A pair needs three common branches. A `lift` above 1 means that more branches sell both models
+    than chance would have it.
+    """
     gold = read_gold(spark, data_dir)
     sold = gold.facts().where(F.col("units_sold") > 0)
     # A branch's range of models is at most the model dimension, which does not grow with the sales.

@@ -45,7 +45,11 @@ def star_revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the model categories by their share of the units sold in each quarter."""
+    """Rank the model categories by their share of the units sold in each quarter.
+
+    Returns subtract, facts without a category form one of their own, and ties share a rank. There
+    is no share in a quarter whose total is not positive.
+    """
     gold = read_gold(spark, data_dir)
     quarter = Window.partitionBy("quarter_start")
     market = F.sum("units").over(quarter)

@@ -16,7 +16,11 @@ TRAILING_DAYS = 28
 
 
 def top_models_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each dealer's three best models by revenue, beside its revenue from all models."""
+    """List each dealer's three best models by revenue, beside its revenue from all models.
+
+    Dealers and models go by business id, so the keys of one id count together. Ties go to the
+    lesser model id.
+    """
     gold = read_gold(spark, data_dir)
     dealer = Window.partitionBy("dealer_id")
     return (
@@ -36,7 +40,11 @@ def top_models_per_dealer(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dealer_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set each dealer's monthly revenue against the month before, the year before and its year."""
+    """Set each dealer's monthly revenue against the month before, the year before and its year.
+
+    The comparisons go by the calendar, so they are null after a month without sales. Growth is
+    given only over a positive base.
+    """
     gold = read_gold(spark, data_dir)
     months = Window.partitionBy("dealer_id").orderBy("month_no")
     year_to_date = Window.partitionBy("dealer_id", F.year("month_start")).orderBy("month_no")

@@ -26,7 +26,10 @@ _QUARTERS = (1, 2, 3, 4)
 
 
 def units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the units sold per year and branch name, best branches first within each year."""
+    """Report the units sold per year and branch name, best branches first within each year.
+
+    Every landed row counts as it came: returns subtract, and each spelling of a name is a group.
+    """
     return (
         read_landing(spark, data_dir)
         .groupBy(*REPORT_GROUP)
@@ -36,7 +39,10 @@ def units_by_year_branch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def branch_quarter_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spread the units per year and branch name over quarter columns, read from the star."""
+    """Spread the units per year and branch name over quarter columns, read from the star.
+
+    Only facts with a calendar date count. A quarter without figures is null rather than 0.
+    """
     gold = read_gold(spark, data_dir)
     units = F.col("units_sold")
     sums = {f"q{q}_units": F.when(F.quarter("full_date") == q, units) for q in _QUARTERS}

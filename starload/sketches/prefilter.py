@@ -24,7 +24,11 @@ def summarize_fact(store: TableStore, facts: DataFrame) -> None:
 def approx_merge_prefilter(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Mark the landed key combinations that the fact may have; the others need no merge."""
+    """Mark the landed key combinations that the fact may have; the others need no merge.
+
+    The answer comes from a stored Bloom filter. It never misses a stored combination, and takes
+    about one new one in 200 for stored.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/sketches")
     gold = read_gold(spark, data_dir)
     summarize_fact(store, gold.facts())

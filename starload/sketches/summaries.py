@@ -75,7 +75,11 @@ def approx_active_branches(
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the spread of the revenue per unit for each model category and year."""
+    """Estimate the spread of the revenue per unit for each model category and year.
+
+    It gives the 5th, 50th and 95th percentile of the priced sales, each within 0.1% of the true
+    rank.
+    """
     quantiles = F.percentile_approx("rev_per_unit", [*PRICE_QUANTILES.values()], QUANTILE_ACCURACY)
     return (
         read_sales(spark, data_dir)

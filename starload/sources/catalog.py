@@ -36,8 +36,8 @@ def register_table(
     schema: StructType,
     location: str,
     partition_by: str | None = None,
-) -> bool:
-    """Make `table` an external table over `location`; return whether the entry is a new one.
+) -> None:
+    """Make `table` an external table over `location`.
 
     An existing entry is repointed, and widened if columns were added, so that readers never find
     it missing. Only another change of layout replaces it. A partition column must come last.
@@ -50,15 +50,19 @@ def register_table(
         if set(present) <= set(wanted) and _partition_column(spark, table) == partition_by:
             if added := [column for column in wanted if column not in present]:
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
-            return False
+            repoint_table(spark, table, location)
+            return
         spark.sql(f"DROP TABLE {table}")
     divided = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
     spark.sql(
         f"CREATE TABLE {table} ({', '.join(wanted)}) USING parquet {divided}"
         f" LOCATION {_literal(location)}"
     )
-    return True
+
+
+def repoint_table(spark: SparkSession, table: str, location: str) -> None:
+    """Make an external table read another folder."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
 
 
 def _partition_column(spark: SparkSession, table: str) -> str | None:

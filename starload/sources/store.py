@@ -18,7 +18,7 @@ import uuid
 from collections import defaultdict
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -307,10 +307,13 @@ class TableStore:
                 continue
             table, column = self._catalog_name(name), version.partition_by
             location = self.path(name) if column is None else f"{self.root}/{name}"
-            created = catalog.register_table(self.spark, table, version.schema, location, column)
+            if known is None or replace(known, folders=version.folders) != version:
+                catalog.register_table(self.spark, table, version.schema, location, column)
+                known = replace(version, folders={})
+            elif column is None:
+                catalog.repoint_table(self.spark, table, location)
             if column is not None:
-                before = {} if created or known is None else self._locations(known)
-                now = self._locations(version)
+                now, before = self._locations(version), self._locations(known)
                 catalog.register_partitions(self.spark, table, column, now, before)
             self._registered[name] = version
 

@@ -112,7 +112,11 @@ def read_corrections(store: TableStore) -> DataFrame:
 def stream_sale_corrections(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Emit a change event whenever a sale in the stream comes again with other figures."""
+    """Emit a change event whenever a sale in the stream comes again with other figures.
+
+    An event has the figures before and after, so that consumers can adjust their totals. Of rows
+    that land together, the greatest figures count. Rows with a null id are skipped.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/sale_corrections")
     landing = read_landing(spark, data_dir).select(*_ARRIVAL)
     replay(landing, "landed_at", store.root, partial(emit_corrections, store))

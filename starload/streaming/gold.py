@@ -31,7 +31,11 @@ def upsert_dimension(
 def stream_dimension_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the dealer dimension from a stream; an older name never overwrites a newer one."""
+    """Upsert the dealer dimension from a stream; an older name never overwrites a newer one.
+
+    The stored rows keep the batch and arrival of their names for that purpose. Returns the whole
+    dimension; `prior_key` is null for the members that the stream added.
+    """
     warehouse = Warehouse.at(spark, STREAMED_SALES, out_dir)
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [DEALER.table])
@@ -55,7 +59,10 @@ def load_star(warehouse: Warehouse, landing: DataFrame) -> DataStreamWriter:
 
 
 def stream_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the whole warehouse load continuously, with the same result in any order of arrival."""
+    """Run the whole warehouse load continuously, with the same result in any order of arrival.
+
+    Returns the latest version of each sale, as the stored dimensions describe it.
+    """
     warehouse = Warehouse.at(spark, STREAMED_SALES, out_dir)
     landing = read_landing(spark, data_dir)
     replay(landing, "landed_at", warehouse.gold.root, partial(load_star, warehouse))

@@ -46,7 +46,10 @@ def report_units(store: TableStore, landing: DataFrame) -> DataStreamWriter:
 def stream_units_report(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the report of units per year and branch name live as sales land."""
+    """Keep the report of units per year and branch name live as sales land.
+
+    Each micro-batch updates the groups that it changes. Returns the stored report.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/live_units")
     landing = read_landing(spark, data_dir).select(*REPORT_GROUP, "units_sold", "landed_at")
     replay(landing, "landed_at", store.root, partial(report_units, store))
@@ -78,7 +81,10 @@ def report_windows(
 def stream_category_windows(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Monitor the landed units and revenue per model category in sliding seven-day windows."""
+    """Monitor the landed units and revenue per model category in sliding seven-day windows.
+
+    A window starts at every midnight UTC and goes by arrival, so a stalled or flooding feed shows.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/category_windows")
     landing = read_landing(spark, data_dir).select("model_id", "revenue", "units_sold", "landed_at")
     replay(landing, "landed_at", store.root, partial(report_windows, store))
@@ -123,7 +129,11 @@ def report_unknown_members(
 def stream_unknown_members(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Watch the sales stream for ids that the dimensions lack, with the revenue waiting on each."""
+    """Watch the sales stream for ids that the dimensions lack, with the revenue waiting on each.
+
+    Those sales would get null keys. Each id is listed with the time since when it has been
+    arriving.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/unknown_members")
     landing = read_landing(spark, data_dir).select(*SALE_IDS, "revenue", "landed_at")
     job = partial(report_unknown_members, store, read_gold(spark, data_dir))

@@ -95,7 +95,11 @@ def read_matches(store: TableStore) -> DataFrame:
 def stream_return_matching(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Pair each return with the sales of its branch, dealer and model in the 90 days up to it."""
+    """Pair each return with the sales of its branch, dealer and model in the 90 days up to it.
+
+    A return does not say which sale it undoes, so every candidate is listed. One without any comes
+    once, with null for the sale.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/return_matching")
     landing = read_landing(spark, data_dir).select(*_MOVEMENT)
     replay(landing, "landed_at", store.root, partial(match_returns, store))

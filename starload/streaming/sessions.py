@@ -74,7 +74,11 @@ def track_sessions(store: TableStore, landing: DataFrame) -> DataStreamWriter:
 def stream_upload_sessions(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Group each dealer's arriving records into sessions, which a pause of over 30 minutes ends."""
+    """Group each dealer's arriving records into sessions, which a pause of over 30 minutes ends.
+
+    Their number and size show how each dealer's export behaves. The last sessions, still open, are
+    included.
+    """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/upload_sessions")
     landing = read_landing(spark, data_dir).select("dealer_id", "revenue", "landed_at")
     replay(landing, "landed_at", store.root, partial(track_sessions, store))

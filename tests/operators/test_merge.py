@@ -66,6 +66,12 @@ def test_keys_of_a_narrower_type_match(spark):
     assert_same_rows(upsert(target, source, ["id"]), [(1, "new")])
 
 
+def test_keys_of_another_kind_are_refused(spark):
+    target, source = table(spark, "id string", [("007",)]), table(spark, "id int", [(7,)])
+    with pytest.raises(ValueError, match="the key id:string comes as int"):
+        upsert(target, source, ["id"])
+
+
 def test_each_side_is_shuffled_once(spark):
     rows = table(spark, COLUMNS, [(1, 1, 1, 1), (2, 2, 2, 2)])
     assert plan_of(upsert(rows, rows, ["a", "b"], latest_by=["version"])).count("Exchange") == 2

@@ -5,6 +5,7 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.csv import write_csv
 
 from starload import TableStore
 from starload.__main__ import main
@@ -12,7 +13,8 @@ from starload.jobs import all_jobs
 from starload.plans.description import star_from_json
 from tests.support import assert_same_rows, sale, write_tables
 
-EXAMPLE = Path(__file__).parents[1] / "examples" / "dealer_feed.json"
+ROOT = Path(__file__).parents[1]
+EXAMPLE = ROOT / "examples" / "dealer_feed.json"
 
 
 def load(tmp_path, landing, *options):
@@ -26,12 +28,27 @@ def test_list_describes_every_job(capsys):
     assert all(f"  {name}: " in listed for name in all_jobs())
 
 
+def test_the_readme_lists_every_job():
+    readme = (ROOT / "README.md").read_text(encoding="utf-8")
+    assert [name for name in all_jobs() if f"| `{name}` |" not in readme] == []
+
+
 def test_run_stores_the_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, landing_sales=[sale(), sale(units_sold=2)])
     main(["run", "units_by_year_branch", f"--data={data_dir}", f"--result={tmp_path}/report"])
     assert_same_rows(spark.read.parquet(f"{tmp_path}/report"), [(2024, "North Yard", 3)])
 
 
+def test_run_passes_parameters_to_the_job(spark, tmp_path):
+    data_dir = write_tables(tmp_path, landing_sales=[sale(), sale(batch_no=1, revenue=90)])
+    job = ["run", "batch_withdrawal", f"--data={data_dir}", f"--result={tmp_path}/changes"]
+    main([*job, "--set", "batch_no=1"])
+    changes = spark.read.parquet(f"{tmp_path}/changes")
+    assert_same_rows(changes.select("withdrawn_revenue", "revenue"), [(90, 100)])
+    with pytest.raises(SystemExit, match="no parameter batch"):
+        main([*job, "--set", "batch=1"])
+
+
 def test_run_refuses_a_folder_for_a_job_that_keeps_no_tables(tmp_path):
     with pytest.raises(SystemExit, match="keeps no tables"):
         main(["run", "units_by_year_branch", f"--data={tmp_path}", f"--out={tmp_path}"])
@@ -58,16 +75,19 @@ def test_retire_lists_the_superseded_folders_and_deletes_none(spark, tmp_path, c
 def test_load_follows_a_described_star_through_two_runs(spark, tmp_path):
     ids = {"Branch_ID": "B1", "Dealer_ID": "D1", "Model_ID": "Ash-M1", "Date_ID": "T1"}
     first = ids | {"Revenue": 10, "Units_Sold": 2, "BranchName": "Yard", "DealerName": "Alder"}
-    renamed = first | {"Revenue": 12, "DealerName": "Birch"}
-    for number, sales in enumerate([[first], [renamed, renamed | {"Model_ID": "Oak"}]]):
-        landing = tmp_path / f"{number}.parquet"
-        pq.write_table(pa.Table.from_pylist(sales), landing)
-        load(tmp_path, landing, f"--star={EXAMPLE}", "--silver-schema=clean", "--gold-schema=mart")
+    renamed = first | {"Revenue": 12, "DealerName": "Elm, Co"}
+    later = [renamed, renamed | {"Model_ID": "Oak"}]
+    columns = (f"{name} {'int' if isinstance(first[name], int) else 'string'}" for name in first)
+    options = [f"--star={EXAMPLE}", "--silver-schema=clean", "--gold-schema=mart"]
+    pq.write_table(pa.Table.from_pylist([first]), tmp_path / "first.parquet")
+    load(tmp_path, tmp_path / "first.parquet", *options)
+    write_csv(pa.Table.from_pylist(later), tmp_path / "later.csv")
+    load(tmp_path, tmp_path / "later.csv", *options, "--format=csv", "--columns", ",".join(columns))
     joined = spark.sql(
         """SELECT DealerName, dim_model_key, model_category, RevPerUnit FROM mart.fact_sales
         JOIN mart.dim_dealer USING (dim_dealer_key) JOIN mart.dim_model USING (dim_model_key)"""
     )
-    assert_same_rows(joined, [("Birch", 1, "Ash", 6.0), ("Birch", 2, "Oak", 6.0)])
+    assert_same_rows(joined, [("Elm, Co", 1, "Ash", 6.0), ("Elm, Co", 2, "Oak", 6.0)])
     assert spark.table("mart.fact_sales").columns[:3] == ["Revenue", "Units_sold", "RevPerUnit"]
 
 

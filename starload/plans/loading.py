@@ -20,6 +20,9 @@ from starload.sources.store import WHOLE_TABLE, TableStore, partitions_of
 
 _RESERVED_KEYS = "reserved_keys"
 
+# A key this high is a placeholder. Counting never reaches it, and may find no room after it.
+_PLACEHOLDER_KEYS_FROM = 2**62
+
 
 def reserve_keys(gold: TableStore, star: Star, facts: DataFrame) -> None:
     """Remember the highest keys in `facts`, so that no new member is given one of them.
@@ -27,7 +30,8 @@ def reserve_keys(gold: TableStore, star: Star, facts: DataFrame) -> None:
     A fact that was built elsewhere may hold the key of a member that its dimension has lost. A
     newcomer with that key would inherit the other's sales.
     """
-    highest = facts.agg(*(F.max(key).alias(key) for key in star.keys)).first().asDict()
+    real = {key: F.when(F.col(key) < _PLACEHOLDER_KEYS_FROM, F.col(key)) for key in star.keys}
+    highest = facts.agg(*(F.max(real[key]).alias(key) for key in real)).first().asDict()
     with gold.publishing():
         gold.marks[_RESERVED_KEYS] = highest
 

@@ -56,7 +56,7 @@ def track_sessions(store: TableStore, landing: DataFrame) -> DataStreamWriter:
 
     def extend(batch: DataFrame) -> None:
         start = F.col("session_start")
-        slot = F.floor(epoch_seconds(start).cast("bigint") / LONGEST_PAUSE_SECONDS)
+        slot = F.floor(epoch_seconds(start) / LONGEST_PAUSE_SECONDS)
         slots = materialize(_combined(batch, slot), store.spark)
         (since,) = moments(slots, F.min(start) - _pause())
         revise_since(store, SESSIONS, "session_end", since, slots, _sessions)

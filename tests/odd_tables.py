@@ -162,14 +162,16 @@ def _sales(random: Random) -> list[dict]:
 
     sales = [version() | ids(variety) for variety in (None, 4, 1) for _ in range(80)]
     lone = sale(branch_id="B5", dealer_id="D5", dealer_name=None, model_id="Fir-M1", batch_no=2)
-    return [*sales, *random.choices(sales, k=20), lone]
+    around_1970 = (datetime(1970, 1, 1) + timedelta(seconds=second) for second in (-0.5, 1799.6))
+    unset_clocks = (sale(batch_no=-1, landed_at=moment) for moment in around_1970)
+    return [*sales, *random.choices(sales, k=20), lone, *unset_clocks]
 
 
 def _facts(random: Random) -> list[tuple]:
     def key(members: list[tuple]) -> int | None:
         # One stray key is the very next one that a new member would get.
         keys = [member[0] for member in members]
-        return random.choice([*keys, *keys[:3], None, max(keys) + 1, -300])
+        return random.choice([*keys, *keys[:3], None, max(keys) + 1, -300, 2**63 - 1])
 
     def figures() -> tuple:
         ratio = random.choice([100.0, 0.5, math.nan, math.inf, None])

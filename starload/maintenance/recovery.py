@@ -35,7 +35,7 @@ def recover_keys(warehouse: Warehouse, sales: DataFrame) -> None:
         rekey = partial(_rekeyed, tables, materialize(facts.where(lacks_one)), sales)
         rekeyed = materialize(union_all(for_each(warehouse.spark, rekey, CAR_SALES.dimensions)))
         all_facts = union_all([facts.where(~lacks_one), rekeyed])
-        write_fact(gold, tables, all_facts.select(*CAR_SALES.fact_columns))
+        write_fact(gold, tables, all_facts.select(*tables.read(CAR_SALES.fact_table).columns))
         gold.append(RECOVERED_FACTS, rekeyed.dropna(subset=SALE_IDS).select(*_LOGGED))
 
 

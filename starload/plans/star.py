@@ -188,11 +188,11 @@ class StarTables:
         return identified.where(F.col(dimension.business_id).isNotNull())
 
     def joined(self, columns: Mapping[Dimension, Sequence[str]]) -> DataFrame:
-        """The fact with the given columns of each dimension.
+        """The fact as it is stored, with the given columns of each dimension.
 
         Large dimensions come first, so that the rows are shuffled while they are still narrow.
         """
-        facts = self.facts()
+        facts = self.read(self.star.fact_table)
         for dimension in sorted(columns, key=lambda d: -estimated_bytes(self.members(d))):
             facts = self.describe(facts, dimension, *columns[dimension])
         return facts

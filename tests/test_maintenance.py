@@ -18,6 +18,7 @@ from starload.plans.car_sales import (
     read_sales,
 )
 from starload.quality.landing import ACCEPTED, QUARANTINED
+from starload.streaming.gold import STREAMED_SALES
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, rows_of, sale, write_tables
 
@@ -62,6 +63,15 @@ def test_a_recovered_fact_is_updated_by_the_next_load_not_doubled(spark, tmp_pat
     assert rows_of(named_facts(spark, tmp_path)) == [("B1", "D1", "Ash-M1", "T1", 100, 1, 100.0)]
 
 
+def test_repairs_keep_the_recency_that_a_streamed_fact_stores(spark, tmp_path):
+    data_dir = write_tables(tmp_path, landing_sales=[sale(batch_no=3)])
+    Warehouse.at(spark, STREAMED_SALES, data_dir).load(read_landing(spark, data_dir))
+    for repair in ("fact_key_recovery", "gold_key_repair", "fact_duplicate_cleanup"):
+        getattr(maintenance, repair)(spark, data_dir, data_dir)
+    facts = TableStore(spark, f"{data_dir}/gold").read(CAR_SALES.fact_table)
+    assert rows_of(facts.select("batch_no")) == [(3,)]
+
+
 def test_after_withdrawals_the_fact_never_saw_those_batches(spark, odd, tmp_path):
     sales = read_sales(spark, odd)
     for batch_no in (2, 7):

@@ -45,4 +45,5 @@ def gold_atomic_publish(
     earlier = TableStore(spark, warehouse.gold.root)
     warehouse.load(read_landing(spark, data_dir))
     later = TableStore(spark, warehouse.gold.root)
-    return union_all(table_changes(earlier, later, name) for name in CAR_SALES.tables)
+    changes = union_all(table_changes(earlier, later, name) for name in CAR_SALES.tables)
+    return changes.withColumn("release", F.lit(later.release))

@@ -4,13 +4,14 @@ A name alone proves nothing, since unrelated dealers share names. Two ids are on
 
 * their usual names are within two edits, and they sell through a common branch or the ids differ
   only in case, spacing and punctuation; or
-* their usual names are equal, and they mostly sell the same model category;
+* their usual names are equal, and their main model category is that of most ids of this name, which
+  rules out a placeholder that all kinds of dealers send;
 
 or if a chain of such links joins them. Each piece of evidence is a key that ids share, so ids are
 never compared in pairs.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, total
@@ -84,7 +85,6 @@ def _evidence(spellings: DataFrame, sales: DataFrame) -> DataFrame:
 
     branches = sales.where(has_text("branch_id")).select("dealer_id", "branch_id").distinct()
     named_branches = lookup(branches, similar_names, ["dealer_id"], "inner", probe=sales)
-    main_category = commonest(sales, "dealer_id", "model_category")
 
     def keys(rows: DataFrame, kind: str, shared: Column) -> DataFrame:
         key = F.struct(F.lit(kind).alias("kind"), "name", shared.alias("shared"))
@@ -94,12 +94,21 @@ def _evidence(spellings: DataFrame, sales: DataFrame) -> DataFrame:
         [
             keys(named_branches, "branch", F.col("branch_id")),
             keys(similar_names, "id", plain_form("dealer_id")),
-            keys(names.join(main_category, "dealer_id"), "category", F.col("model_category")),
+            keys(_typical_sellers(names, sales), "category", F.col("model_category")),
             spellings.select("dealer_id"),
         ]
     )
 
 
+def _typical_sellers(names: DataFrame, sales: DataFrame) -> DataFrame:
+    """The ids and names, with the id's main category, where most ids of the name have that one."""
+    sellers = materialize(names.join(commonest(sales, "dealer_id", "model_category"), "dealer_id"))
+    trade = ["name", "model_category"]
+    of_most = 2 * F.col("count") > F.sum("count").over(Window.partitionBy("name"))
+    typical = sellers.groupBy(*trade).count().withColumn("of_most", of_most).where("of_most")
+    return lookup(sellers, typical, trade, "semi")
+
+
 def _activity() -> list[Column]:
     return [
         F.sum("sale_rows").alias("sale_rows"),

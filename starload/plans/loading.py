@@ -1,6 +1,7 @@
 """The steps that load one gold table. Each finds out for itself whether it is a first load."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from starload.plans.star import Star, StarTables
 from starload.runtime import materialize
 from starload.sources.store import WHOLE_TABLE, TableStore, partitions_of
 
+_FACT_LAYOUT = "fact_layout"
 _RESERVED_KEYS = "reserved_keys"
 
 # A key this high is a placeholder. Counting never reaches it, and may find no room after it.
@@ -81,9 +83,10 @@ def insert_facts(gold: TableStore, tables: StarTables, keyed: DataFrame) -> None
     """Add one fact per row of `keyed`, whatever the table holds already."""
     star = tables.star
     facts = keyed.select(*star.stored_columns)
-    touched = _touched_partitions(gold, tables, facts)
-    rows = union_all([_stored_facts(gold, star, touched, facts), _divided(facts, tables)])
-    gold.replace_partitions(star.fact_table, rows, star.partition_column, touched)
+    with _changing_fact(gold, tables):
+        touched = _touched_partitions(gold, tables, facts)
+        rows = union_all([_stored_facts(gold, star, touched, facts), _divided(facts, tables)])
+        gold.replace_partitions(star.fact_table, rows, star.partition_column, touched)
 
 
 def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
@@ -93,36 +96,50 @@ def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
     are not, the facts that it does not match are copied without passing through any shuffle.
     """
     star = tables.star
-    incoming = tables.with_keys(silver).select(*star.fact_columns, *star.recency)
-    touched = _touched_partitions(gold, tables, silver)
-    stored = _stored_facts(gold, star, touched, incoming)
-    update_if = None
-    if star.stores_recency:
-        stored = _with_columns_of(stored, silver, star.recency)
-        update_if = newer_by([*star.recency, *star.measures])
-    parts = []
-    if is_small(silver) and not is_small(stored):
-        incoming = materialize(incoming)
-        parts.append(lookup(stored, incoming, star.keys, "anti", null_safe=True))
-        stored = materialize(lookup(stored, incoming, star.keys, "semi", null_safe=True))
-    merged = upsert(stored, incoming, star.keys, latest_by=star.recency, update_if=update_if)
-    parts.append(_divided(merged, tables))
-    gold.replace_partitions(star.fact_table, union_all(parts), star.partition_column, touched)
+    with _changing_fact(gold, tables):
+        incoming = tables.with_keys(silver).select(*star.fact_columns, *star.recency)
+        touched = _touched_partitions(gold, tables, silver)
+        stored = _stored_facts(gold, star, touched, incoming)
+        update_if = None
+        if star.stores_recency:
+            stored = _with_columns_of(stored, silver, star.recency)
+            update_if = newer_by([*star.recency, *star.measures])
+        parts = []
+        if is_small(silver) and not is_small(stored):
+            incoming = materialize(incoming)
+            parts.append(lookup(stored, incoming, star.keys, "anti", null_safe=True))
+            stored = materialize(lookup(stored, incoming, star.keys, "semi", null_safe=True))
+        merged = upsert(stored, incoming, star.keys, latest_by=star.recency, update_if=update_if)
+        parts.append(_divided(merged, tables))
+        gold.replace_partitions(star.fact_table, union_all(parts), star.partition_column, touched)
 
 
 def write_fact(gold: TableStore, tables: StarTables, facts: DataFrame) -> None:
     """Store `facts` as the whole fact table, divided as the star says."""
     star = tables.star
-    gold.write(star.fact_table, _divided(facts, tables), star.partition_column)
+    with gold.publishing():
+        gold.write(star.fact_table, _divided(facts, tables), star.partition_column)
+        gold.marks[_FACT_LAYOUT] = star.layout
+
+
+@contextmanager
+def _changing_fact(gold: TableStore, tables: StarTables) -> Iterator[None]:
+    """Publish a change to some partitions. A fact that is divided otherwise is rewritten first."""
+    name, layout = tables.star.fact_table, tables.star.layout
+    with gold.publishing():
+        if name in gold and gold.marks.get(_FACT_LAYOUT) != layout:
+            version = gold.version(name)
+            columns = [column for column in version.schema.names if column != version.partition_by]
+            write_fact(gold, tables, gold.read(name).select(*columns))
+        gold.marks[_FACT_LAYOUT] = layout
+        yield
 
 
 def _touched_partitions(gold: TableStore, tables: StarTables, rows: DataFrame) -> set[str]:
     """The partitions of the stored fact that `rows`, with keys or with ids, may fall in."""
-    star, partitioning = tables.star, tables.star.partitioning
-    if star.fact_table not in gold:
+    partitioning = tables.star.partitioning
+    if tables.star.fact_table not in gold:
         return set()
-    if gold.version(star.fact_table).partition_by != star.partition_column:
-        raise ValueError(f"{star.fact_table} is not divided as its star says; write it anew")
     if partitioning is None:
         return {WHOLE_TABLE}
     if partitioning.dimension.key not in rows.columns:

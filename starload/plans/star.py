@@ -31,10 +31,14 @@ class KeyRanges:
     max_partitions: int = 61
     column: str = "key_range"
 
+    @property
+    def rule(self) -> str:
+        """What decides a fact's partition."""
+        return f"pmod({self.dimension.key} div {self.keys_per_range}, {self.max_partitions})"
+
     def assign(self, facts: DataFrame, tables: StarTables) -> DataFrame:
         """Add the partition column to `facts`."""
-        key_range = F.expr(f"{self.dimension.key} div {self.keys_per_range}")
-        return facts.withColumn(self.column, F.pmod(key_range, self.max_partitions))
+        return facts.withColumn(self.column, F.expr(self.rule))
 
 
 @dataclass(frozen=True)
@@ -48,6 +52,11 @@ class Months:
     attribute: str
     column: str = "month_start"
 
+    @property
+    def rule(self) -> str:
+        """What decides a fact's partition."""
+        return f"month of {self.dimension.table}.{self.attribute}"
+
     def assign(self, facts: DataFrame, tables: StarTables) -> DataFrame:
         """Add the partition column to `facts`."""
         month = month_start(F.col(self.attribute)).alias(self.column)
@@ -131,6 +140,11 @@ class Star:
         """The column by which the stored fact is divided, if it is."""
         return self.partitioning.column if self.partitioning else None
 
+    @property
+    def layout(self) -> str | None:
+        """How the fact is divided, as text that changes if any fact would move."""
+        return f"{self.partition_column} = {self.partitioning.rule}" if self.partitioning else None
+
     @property
     def flat_columns(self) -> list[str]:
         """The ids and attributes of all dimensions, then the measures."""

@@ -1,10 +1,14 @@
 """Schemas and external Parquet tables in the session's catalog."""
 
+import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# The table property that holds a digest of the partitions as they were last registered.
+_PARTITIONS_DIGEST = "starload.partitions"
+
 
 def quoted(*parts: str) -> str:
     """The parts as one dotted SQL identifier."""
@@ -85,6 +89,9 @@ def register_partitions(
     def partition(value: str) -> str:
         return f"PARTITION ({quoted(column)} = {_literal(value)})"
 
+    digest = hashlib.sha256(repr(sorted(locations.items())).encode()).hexdigest()
+    if (_PARTITIONS_DIGEST, digest) in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
+        return
     listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
     present = {row.partition.partition("=")[2] for row in listed}
     if added := sorted(locations.keys() - present):
@@ -96,3 +103,4 @@ def register_partitions(
             spark.sql(f"ALTER TABLE {table} {partition(value)} SET LOCATION {folder}")
     if gone := sorted(present - locations.keys()):
         spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(partition, gone))}")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PARTITIONS_DIGEST}' = '{digest}')")

@@ -13,6 +13,7 @@ Publishing is one folder rename, so the root needs a file system on which that i
 """
 
 import json
+import logging
 import posixpath
 import uuid
 from collections import defaultdict
@@ -40,6 +41,8 @@ WHOLE_TABLE = ""
 
 _OLDEST_RELEASE = "oldest_release"
 
+_log = logging.getLogger(__name__)
+
 
 class CompetingLoadError(RuntimeError):
     """Another load published first, so this one was computed from tables that are out of date."""
@@ -291,6 +294,7 @@ class TableStore:
                 f"another load has published release {self.release + 1} of {self.root}"
             )
         self.release += 1
+        _log.info("published release %d of %s with marks %s", self.release, self.root, self.marks)
 
     def _catalog_name(self, name: str) -> str:
         if self.schema is None:

@@ -1,5 +1,6 @@
 """The command line, and stars described in JSON."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow as pa
@@ -7,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow.csv import write_csv
 
-from starload import TableStore
+from starload import KeyRanges, TableStore
 from starload.__main__ import main
 from starload.jobs import all_jobs
+from starload.plans.car_sales import CAR_SALES, DATE
 from starload.plans.description import star_from_json
 from tests.support import assert_same_rows, sale, write_tables
 
@@ -91,6 +93,11 @@ def test_load_follows_a_described_star_through_two_runs(spark, tmp_path):
     assert spark.table("mart.fact_sales").columns[:3] == ["Revenue", "Units_sold", "RevPerUnit"]
 
 
+def test_the_daily_example_is_the_car_sales_star_with_finer_partitions():
+    star = star_from_json((ROOT / "examples" / "car_sales_by_day.json").read_text())
+    assert star == replace(CAR_SALES, partitioning=KeyRanges(DATE, 1, 4093))
+
+
 def test_an_unknown_kind_of_derivation_is_refused():
     with pytest.raises(ValueError, match="kind must be one of"):
         star_from_json(EXAMPLE.read_text().replace('"prefix"', '"suffix"'))

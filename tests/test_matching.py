@@ -36,6 +36,13 @@ def test_ids_are_one_business_only_if_more_than_a_name_says_so(spark, tmp_path):
     assert rows_of(merged) == [("D1",), ("D2",), ("D3",), ("d2 ",)]
 
 
+def test_a_placeholder_name_makes_no_business(spark, tmp_path):
+    models = ["Ash-M1", "Elm-M1", "Oak-M1"] * 3
+    sales = [sales_of(f"D{at}", "Unknown", f"B{at}", model)[0] for at, model in enumerate(models)]
+    records = matching.dealer_golden_record(spark, write_tables(tmp_path, landing_sales=sales))
+    assert records.count() == len(models)
+
+
 def test_near_duplicates_are_complete_on_the_shared_tables(spark):
     data_dir = shared_tables("sf0.01")
     pairs = matching.near_duplicate_dealers(spark, data_dir).toArrow()

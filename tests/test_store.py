@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from threading import Barrier
+from unittest import mock
 from uuid import uuid4
 
 import pytest
@@ -100,6 +101,13 @@ def test_a_new_catalog_learns_the_tables_from_the_folder(spark, store):
     assert rows_of(TableStore(spark, store.root, f"{store.schema}_2").table("parts")) == [("a", 1)]
 
 
+def test_reopening_repoints_no_partition(spark, store):
+    store.write("parts", table(spark, PARTS, [("a", 1), ("b", 2)]), "part")
+    with mock.patch.object(spark, "sql", wraps=spark.sql) as sql:
+        TableStore(spark, store.root, store.schema)
+    assert not [call for call in sql.call_args_list if " PARTITION (" in call.args[0]]
+
+
 def test_a_managed_table_of_the_same_name_is_not_replaced(spark, store):
     spark.range(7).write.saveAsTable(f"{store.schema}.numbers")
     with pytest.raises(ValueError, match="not an external table"):

@@ -90,6 +90,17 @@ def test_a_small_batch_passes_the_facts_that_it_does_not_match_by(spark, monkeyp
     assert_same_rows(facts.where("dim_dealer_key > 0"), FACTS)
 
 
+def test_a_fact_is_divided_anew_when_its_star_changes(spark, tmp_path):
+    layouts = [(KeyRanges(DATE), {"0"}), (KeyRanges(DATE, 1), {"1", "2"}), (None, {""})]
+    for batch, (partitioning, partitions) in zip((FIRST, SECOND, SECOND), layouts, strict=True):
+        star = replace(CAR_SALES, partitioning=partitioning)
+        warehouse = Warehouse.at(spark, star, str(tmp_path))
+        warehouse.load(landed(spark, *batch))
+        assert warehouse.gold.version("fact_sales").folders.keys() == partitions
+    assert_holds_both_batches(warehouse)
+    assert warehouse.gold.table("fact_sales").columns == CAR_SALES.fact_columns
+
+
 def test_sparse_keys_cannot_multiply_the_partitions(spark):
     facts = spark.range(0, 5000 * 2**33, 2**33).toDF(DATE.key)
     assigned = KeyRanges(DATE, max_partitions=7).assign(facts, None)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import epoch_seconds
 from starload.functions.numbers import row_count
-from starload.operators.frames import commonest, shuffle_partitions
+from starload.operators.frames import commonest, tasks_for
 from starload.operators.joins import lookup
 from starload.operators.neighbours import nearest_neighbours
 from starload.operators.ordering import number_rows
@@ -24,6 +24,7 @@ HALF_LIFE_DAYS = 120
 # Now and then k-means ends with an empty segment, and is then seeded anew.
 _SEEDING_ATTEMPTS = 5
 
+_CELLS_PER_TASK = 10_000
 _SECONDS_PER_DAY = 86_400
 
 
@@ -63,7 +64,7 @@ def dealer_segments(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFr
     # The seeding of k-means draws by position, so the rows need places that only their ids decide.
     profiles = (
         lookup(counts, axes, ["model_category"])
-        .repartition(shuffle_partitions(spark), "dealer_id")
+        .repartition(tasks_for(counts, _CELLS_PER_TASK), "dealer_id")
         .groupBy("dealer_id")
         .agg(F.sum("rows").alias("row_count"), rows_by_axis.alias("rows_by_axis"))
         .sortWithinPartitions("dealer_id")

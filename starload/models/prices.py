@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
+from starload.operators.frames import tasks_for
 from starload.operators.joins import lookup
 from starload.operators.medians import counted_medians
 from starload.plans.car_sales import SALE_IDS, has_price, highest_batch, read_sales, sale_date
@@ -19,6 +20,7 @@ TYPO_FACTOR = 2
 # Each learned effect is shrunk towards none, as if this many sales without it had been seen.
 SHRINKAGE_ROWS = 2
 
+_CELLS_PER_TASK = 10_000
 _DAYS_PER_YEAR = 365
 
 
@@ -73,7 +75,8 @@ def dealer_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     dealer = Window.partitionBy("dealer_id")
     model_effect = (left_by("dealer_effect") / F.sum(rows)).alias("model_effect")
     dealer_effect = left_by("model_effect").over(dealer) / F.sum(rows).over(dealer)
-    with cached(cells.repartition("dealer_id").sortWithinPartitions("dealer_id")) as cells:
+    by_dealer = cells.repartition(tasks_for(cells, _CELLS_PER_TASK), "dealer_id")
+    with cached(by_dealer.sortWithinPartitions("dealer_id")) as cells:
         fitted = cells.withColumn("dealer_effect", F.lit(0.0))
         for _ in range(PRICE_EFFECT_SWEEPS):
             models = materialize(fitted.groupBy("model_id").agg(model_effect))

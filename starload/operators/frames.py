@@ -24,6 +24,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
+    """How many of the shuffle partitions `rows` can keep busy, where Spark will not merge them."""
+    return min(shuffle_partitions(rows.sparkSession), max(rows.count() // rows_per_task, 2))
+
+
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows to be written divided by `column`: few files each, and large values split."""
     return rows.hint("rebalance", column)

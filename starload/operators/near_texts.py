@@ -10,12 +10,15 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.frames import shuffle_partitions
+from starload.operators.frames import tasks_for
 from starload.operators.joins import lookup
 from starload.runtime import materialize
 
 MAX_EDITS = 2
 
+# Each text becomes hundreds of rows, so even a few are worth a task of their own.
+_TEXTS_PER_TASK = 200
+
 # Up to this length, a text's signatures are all the ways of deleting two characters or fewer.
 _SHORT_TEXT = 64
 
@@ -31,8 +34,7 @@ _DELETED_CLASSES = [
 def near_pairs(texts: DataFrame, column: str) -> DataFrame:
     """Every `text_a` < `text_b` of the column whose Levenshtein `distance` is 1 or 2."""
     text = F.col("text")
-    # Each text becomes hundreds of rows, so few bytes are no reason to use few tasks.
-    tasks = shuffle_partitions(texts.sparkSession)
+    tasks = tasks_for(texts, _TEXTS_PER_TASK)
     spread = texts.select(F.col(column).alias("text")).dropna().repartition(tasks, text)
     unique = materialize(spread.distinct().select(F.xxhash64(text).alias("id"), text))
 

@@ -22,15 +22,18 @@ def linked_groups(links: DataFrame, member: str, via: str) -> DataFrame:
     """
     anchors = links.groupBy(via).agg(F.min(member).alias("low"))
     edges = lookup(links, anchors, [via], "inner").select(F.col(member).alias("high"), "low")
-    roots = _stars(edges.where(F.col("high") != F.col("low"))).toDF(member, "root")
+    roots = component_roots(edges).toDF(member, "root")
     members = links.select(member).distinct()
     return members.join(roots, member, "left").withColumn("root", F.coalesce("root", member))
 
 
-def _stars(edges: DataFrame) -> DataFrame:
-    """Rewire edges from a `high` to a `low` node until each ends at its component's least node."""
+def component_roots(edges: DataFrame) -> DataFrame:
+    """Rewire edges from a `high` to a `low` node until each ends at its component's least node.
+
+    Every node but those least ones is left with exactly one edge.
+    """
     high, low, least = F.col("high"), F.col("low"), F.col("least")
-    edges = materialize(edges.distinct())
+    edges = materialize(edges.where(high != low).distinct())
     while not _are_stars(edges):
         onward = lookup(edges, _least_neighbours(edges, "low"), ["low"])
         edges = materialize(onward.select(high, F.coalesce(least, low).alias("low")))

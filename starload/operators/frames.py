@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots or backticks."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of `schema`, in a form that the optimizer knows to be empty."""
     columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

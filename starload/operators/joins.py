@@ -1,12 +1,15 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
+import re
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starload.functions.numbers import row_count
-from starload.operators.frames import shuffle_partitions
+from starload.operators.frames import column, shuffle_partitions
 from starload.runtime import materialize
 
 # A key is hot once it would fill half a shuffle partition. The sample that finds such keys is
@@ -23,14 +26,36 @@ _SALT = "_salt"
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """Spark's size estimate: measured for stored rows, and on the high side for derived ones."""
+    """Spark's size estimate: compressed for stored rows, and on the high side for derived ones."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def seems_small(rows: DataFrame) -> bool:
+    """Whether the estimate is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    return estimated_bytes(rows) <= _broadcast_limit(rows)
+
+
 def is_small(rows: DataFrame) -> bool:
-    """Whether `rows` is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    """Whether `rows` may be broadcast: it seems small, and its texts are so once unpacked.
+
+    Long, repeated texts take next to no room in Parquet, so they are measured.
+    """
+    if not seems_small(rows):
+        return False
+    texts = []
+    for field in rows.schema:
+        if isinstance(field.dataType, StringType | BinaryType):
+            texts.append(column(field.name))
+        elif isinstance(field.dataType, ArrayType | MapType | StructType):
+            texts.append(column(field.name).cast("string"))
+    if not texts:
+        return True
+    sizes = rows.agg(*(F.sum(F.octet_length(text)) for text in texts)).first()
+    return sum(size or 0 for size in sizes) <= _broadcast_limit(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def packed(names: Sequence[str]) -> Column:
@@ -38,6 +63,23 @@ def packed(names: Sequence[str]) -> Column:
     return F.struct(*(F.col(name).alias(name) for name in names))
 
 
+class KeySample:
+    """One stored sample of `rows`, drawn when first needed, to find the hot keys of many joins."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        self._rows = rows
+        self._keys = keys
+
+    @cached_property
+    def _stored(self) -> tuple[DataFrame, int]:
+        sample, size = _sample(self._rows.select(*self._keys))
+        return materialize(sample), size
+
+    def hot_keys(self, on: Sequence[str]) -> DataFrame | None:
+        """What `hot_keys` would find in the sampled rows."""
+        return None if seems_small(self._rows) else _frequent(*self._stored, on)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -45,15 +87,18 @@ def lookup(
     how: str = "left",
     *,
     null_safe: bool = False,
-    probe: DataFrame | None = None,
+    probe: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Join `rows`, which may have hot keys, to a `table` that has few rows per key.
 
     The table is broadcast if its size allows; otherwise this is a `salted_join`. `how` is left,
-    inner, semi or anti. With `null_safe`, null keys match each other. `probe` is a cheaper frame in
-    which to look for hot keys, such as the scan that `rows` was derived from.
+    inner, semi or anti. With `null_safe`, null keys match each other. Looking for hot keys reads
+    `rows` twice more, so they should be stored, or `probe` should name a cheaper place to look,
+    such as the scan that they were derived from.
     """
     if null_safe:
+        if isinstance(probe, KeySample):
+            raise ValueError("a null-safe lookup takes a DataFrame as its probe")
         key = packed(on)
         return lookup(
             rows.withColumn(_KEY, key),
@@ -64,7 +109,14 @@ def lookup(
         ).drop(_KEY)
     if is_small(table):
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how, hot_keys(rows if probe is None else probe, on))
+    if seems_small(table):
+        # Spark would go by the estimate, and broadcast the table unasked.
+        table = table.hint("merge")
+    if isinstance(probe, KeySample):
+        hot = probe.hot_keys(on)
+    else:
+        hot = hot_keys(rows if probe is None else probe, on)
+    return salted_join(rows, table, on, how, hot)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
@@ -73,16 +125,24 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     Returns None if there is none. Each hot key takes up half a shuffle partition or more, so
     whatever the data there are at most about two per partition.
     """
-    if is_small(rows):
-        return None
-    shares = 2 * shuffle_partitions(rows.sparkSession)
+    return None if seems_small(rows) else _frequent(*_sample(rows.select(*on)), on)
+
+
+def _shares(rows: DataFrame) -> int:
+    return 2 * shuffle_partitions(rows.sparkSession)
+
+
+def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
+    """A sample in which hot keys stand out, and its expected number of rows."""
     all_rows = max(rows.count(), 1)
-    sampled = min(all_rows, shares * _SAMPLED_ROWS_PER_SHARE)
+    size = min(all_rows, _shares(rows) * _SAMPLED_ROWS_PER_SHARE)
+    return rows.sample(size / all_rows, seed=0), size
+
+
+def _frequent(sample: DataFrame, size: int, on: Sequence[str]) -> DataFrame | None:
     hot = materialize(
-        rows.select(packed(on).alias(_HOT_KEY))
-        .sample(sampled / all_rows, seed=0)
-        .groupBy(_HOT_KEY)
-        .agg(F.ceil(row_count() * shares / sampled).cast("int").alias(_WAYS))
+        sample.groupBy(packed(on).alias(_HOT_KEY))
+        .agg(F.ceil(row_count() * _shares(sample) / size).cast("int").alias(_WAYS))
         .where(F.col(_WAYS) > 1)
     )
     return None if hot.isEmpty() else hot
@@ -106,8 +166,8 @@ def salted_join(
     Each of those tasks gets its own copy of the table's rows for the key, so the result is exactly
     that of the plain join. For a full join, every hot key must occur in `rows`.
 
-    A row's salt depends only on the partition that it comes from. A task that is run again after an
-    executor is lost therefore deals alike, and no column has to be read for the salt's sake.
+    A row's salt depends on its place in its partition, in an order that is the same on every
+    attempt. A task that is run again after an executor is lost therefore deals alike.
     """
     if hot is None:
         return rows.join(table, list(on), how)
@@ -117,17 +177,31 @@ def salted_join(
         return keyed.join(F.broadcast(hot), _HOT_KEY, "left").drop(_HOT_KEY)
 
     ways = F.col(_WAYS) * _SALTS_PER_SHARE
-    one_salt = F.coalesce(F.pmod(F.hash(F.spark_partition_id()), ways) + 1, F.lit(0))
+    placed = _in_repeatable_order(rows).withColumn(_SALT, F.monotonically_increasing_id())
+    one_salt = F.coalesce(F.pmod(F.hash(_SALT), ways) + 1, F.lit(0))
     all_salts = F.coalesce(F.sequence(F.lit(1), ways), F.array(F.lit(0)))
-    dealt = with_ways(rows).withColumn(_SALT, one_salt)
+    dealt = with_ways(placed).withColumn(_SALT, one_salt)
     copied = with_ways(table).withColumn(_SALT, F.explode(all_salts)).drop(_WAYS)
-    joined = dealt.join(copied, [*on, _SALT], how)
+    joined = dealt.join(copied.hint("merge"), [*on, _SALT], how)
     if how == "full":
         # A copy that was dealt no row is not an unmatched row: its key matched under another salt.
         joined = joined.where((F.col(_SALT) == 0) | ways.isNotNull())
     return joined.drop(_SALT, _WAYS)
 
 
+def _in_repeatable_order(rows: DataFrame) -> DataFrame:
+    """A scan gives its rows in a fixed order; those that come out of a shuffle are sorted."""
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    if not re.search(r"\bExchange ", plan):
+        return rows
+    hashable = (
+        column(name).cast("string") if "map<" in kind else column(name)
+        for name, kind in rows.dtypes
+    )
+    nulls = (column(name).isNull() for name in rows.columns)
+    return rows.sortWithinPartitions(F.xxhash64(*hashable, *nulls))
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Add aggregates of each row's group, as a window would, without gathering it in one task."""
     rows = materialize(rows)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dimension import Dimension
-from starload.operators.joins import lookup
+from starload.operators.joins import KeySample, lookup
 from starload.operators.silver import Prefix, Ratio
 from starload.plans.star import KeyRanges, Star
 from starload.sources.tables import read_table
@@ -50,6 +50,8 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     suppliers = read("supplier", supplier_id="s_suppkey", supplier_name="s_name")
     parts = read("part", part_id="p_partkey", part_name="p_name")
 
-    wide = lookup(lookup(lines, orders, ["order_id"]), customers, ["customer_id"])
-    wide = lookup(wide, suppliers, ["supplier_id"], probe=lines)
-    return lookup(wide, parts, ["part_id"], probe=lines)
+    # Each order meets its customer before the lines do, so every key is sampled from a plain scan.
+    sample = KeySample(lines, ["order_id", "supplier_id", "part_id"])
+    wide = lookup(lines, lookup(orders, customers, ["customer_id"]), ["order_id"], probe=sample)
+    wide = lookup(wide, suppliers, ["supplier_id"], probe=sample)
+    return lookup(wide, parts, ["part_id"], probe=sample)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import month_start
 from starload.operators.dimension import Dimension, lowest_keys
-from starload.operators.joins import estimated_bytes, lookup
+from starload.operators.joins import KeySample, estimated_bytes, lookup
 from starload.operators.silver import Derivation, derive
 
 # What tells members apart where those of all dimensions stand in one table.
@@ -186,9 +186,9 @@ class StarTables:
         dimensions come first, so that their ids can be left behind before a large one shuffles.
         """
         keys = {d: lowest_keys(self.members(d), d) for d in dimensions or self.star.dimensions}
-        keyed = rows
+        keyed, sample = rows, KeySample(rows, [dimension.business_id for dimension in keys])
         for dimension in sorted(keys, key=lambda d: estimated_bytes(keys[d])):
-            keyed = lookup(keyed, keys[dimension], [dimension.business_id], probe=rows)
+            keyed = lookup(keyed, keys[dimension], [dimension.business_id], probe=sample)
         return keyed.select(*rows.columns, *(dimension.key for dimension in keys))
 
     def describe(self, facts: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:

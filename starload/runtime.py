@@ -84,6 +84,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             files.remove(folder)
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and remove the copies that it made on the way."""
+    outside = copy_context()
+    with scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
 def in_parallel(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run independent actions at the same time, in the caller's job group and scratch scope.
 

@@ -55,11 +55,15 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a new UTF-8 file; it is an error if one exists."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file; it is an error if one exists."""
         system, location = self._locate(path)
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -3,7 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.joins import hot_keys, lookup, salted_join, split_hot, with_group_totals
+from starload.operators.joins import (
+    KeySample,
+    hot_keys,
+    is_small,
+    lookup,
+    salted_join,
+    seems_small,
+    split_hot,
+    with_group_totals,
+)
+from starload.runtime import materialize
 from tests.support import assert_same_rows, plan_of, rows_of, table
 
 NAMES = [(0, "hot"), (0, "hot again"), (4, "cold"), (None, "nobody"), (-1, "unused")]
@@ -34,8 +44,8 @@ def test_hot_null_keys_match_only_if_asked_to(any_size, null_safe):
 
 
 def test_salted_full_join_invents_no_unmatched_rows(huge):
-    # The rows of one partition all get one salt, which leaves the other salts without a row.
-    copies = huge.range(0, 900, 1, 1).select(F.lit(0).cast("bigint").alias("key"))
+    # Nine rows cannot reach all the salts of their key.
+    copies = huge.range(0, 9, 1, 1).select(F.lit(0).cast("bigint").alias("key"))
     joined = salted_join(copies, names(huge), ["key"], "full", hot_keys(copies, ["key"]))
     assert_same_rows(joined, copies.join(names(huge), "key", "full"))
 
@@ -45,6 +55,38 @@ def test_a_hot_key_is_spread_over_tasks(huge):
     assert joined.where("key = 0").select("task").distinct().count() > 1
 
 
+@pytest.mark.parametrize("shuffled", [False, True])
+def test_equal_rows_of_one_partition_are_spread_over_tasks(huge, shuffled):
+    rows = skewed(huge).select("key")
+    rows = rows.repartition("key") if shuffled else rows.coalesce(1)
+    joined = lookup(rows, names(huge), ["key"], "semi").withColumn("task", F.spark_partition_id())
+    loads = [row["count"] for row in joined.where("key = 0").groupBy("task").count().collect()]
+    assert sum(loads) == 1000 and max(loads) < 600
+
+
+def test_salts_do_not_depend_on_the_order_in_which_a_shuffle_delivers(huge):
+    def tasks(order):
+        rows = skewed(huge).sortWithinPartitions(order).repartition(2, "key")
+        joined = salted_join(rows, names(huge), ["key"], "semi", hot)
+        return joined.select("id", F.spark_partition_id())
+
+    hot = hot_keys(skewed(huge), ["key"])
+    assert_same_rows(tasks(F.asc("id")), tasks(F.desc("id")))
+
+
+def test_one_sample_serves_several_keys(huge):
+    sample = KeySample(skewed(huge), ["key", "id"])
+    assert sample.hot_keys(["key"]).count() == 1 and sample.hot_keys(["id"]) is None
+
+
+def test_long_repeated_texts_are_not_broadcast(spark):
+    wordy = materialize(
+        spark.range(4000).select(F.col("id").alias("key"), F.lit("x" * 6000).alias("name"))
+    )
+    assert seems_small(wordy) and not is_small(wordy)
+    assert "Broadcast" not in plan_of(lookup(skewed(spark), wordy, ["key"]))
+
+
 def test_even_keys_are_not_hot(huge):
     assert hot_keys(huge.range(3000), ["id"]) is None
 

@@ -1,14 +1,13 @@
 """Models of what dealers sell: who resembles whom, and what each might sell next."""
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import epoch_seconds
 from starload.functions.numbers import row_count
-from starload.operators.frames import commonest, tasks_for
+from starload.operators.frames import commonest
 from starload.operators.joins import lookup
+from starload.operators.kmeans import k_means
 from starload.operators.neighbours import nearest_neighbours
 from starload.operators.ordering import number_rows
 from starload.plans.car_sales import highest_batch, read_sales
@@ -21,10 +20,6 @@ RECOMMENDATIONS = 10
 # Models come and go, so a sale's weight in a recommendation halves every so many days.
 HALF_LIFE_DAYS = 120
 
-# Now and then k-means ends with an empty segment, and is then seeded anew.
-_SEEDING_ATTEMPTS = 5
-
-_CELLS_PER_TASK = 10_000
 _SECONDS_PER_DAY = 86_400
 
 
@@ -32,14 +27,17 @@ def _dealer_sales(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("dealer_id").isNotNull() & F.col("model_id").isNotNull())
 
 
-def dealer_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+def dealer_peers(
+    spark: SparkSession, data_dir: str, orders: int = 6, block_size: int = 512
+) -> DataFrame:
     """Give each dealer five dealers with a very similar mix of models, as its benchmark group.
 
     Similarity is the cosine of the dealers' sales counts per model. It is exact for the peers
-    given, but the search for them is approximate.
+    given, but the search for them is approximate: dealers are sorted in several `orders`, and in
+    each compared within blocks of `block_size`. Raise either to find better peers for more work.
     """
     mixes = _dealer_sales(read_sales(spark, data_dir)).groupBy("dealer_id", "model_id").count()
-    peers = nearest_neighbours(mixes.toDF("item", "feature", "weight"), PEERS)
+    peers = nearest_neighbours(mixes.toDF("item", "feature", "weight"), PEERS, orders, block_size)
     return peers.select("item", "neighbour", "rank", "similarity").toDF(
         "dealer_id", "peer_id", "peer_rank", "similarity"
     )
@@ -61,43 +59,17 @@ def dealer_segments(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFr
         F.sequence(F.lit(1).cast("bigint"), F.lit(axes.count())),
         lambda axis: F.coalesce(F.col("rows_by_axis")[axis], F.lit(0)) / F.col("row_count"),
     )
-    # The seeding of k-means draws by position, so the rows need places that only their ids decide.
-    profiles = (
+    profiles = materialize(
         lookup(counts, axes, ["model_category"])
-        .repartition(tasks_for(counts, _CELLS_PER_TASK), "dealer_id")
         .groupBy("dealer_id")
         .agg(F.sum("rows").alias("row_count"), rows_by_axis.alias("rows_by_axis"))
-        .sortWithinPartitions("dealer_id")
         .select("dealer_id", "row_count", shares.alias("shares"))
     )
-    segmented = materialize(_with_segments(profiles, seed))
-    centres = (
-        segmented.select("segment", F.posexplode("shares").alias("axis", "share"))
-        .groupBy("segment", "axis")
-        .agg(F.avg("share").alias("share"))
-        .groupBy("segment")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "share")))["share"].alias("centre"))
-    )
-    squares = F.zip_with("shares", "centre", lambda share, mean: (share - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
-    return segmented.join(F.broadcast(centres), "segment").select(
-        "dealer_id", "row_count", "segment", distance.alias("distance")
+    return k_means(profiles, "shares", SEGMENTS, seed).select(
+        "dealer_id", "row_count", F.col("cluster").alias("segment"), "distance"
     )
 
 
-def _with_segments(profiles: DataFrame, seed: int) -> DataFrame:
-    if profiles.isEmpty():
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("shares"))
-    # Each seeding step finds a new centre, even where a few dealers lie far from all the others.
-    k_means = KMeans(k=SEGMENTS, initSteps=SEGMENTS, predictionCol="segment")
-    for attempt in range(_SEEDING_ATTEMPTS):
-        model = k_means.setSeed(seed + attempt).fit(points)
-        if all(model.summary.clusterSizes):
-            break
-    return model.transform(points).drop("features")
-
-
 def recommend_models(sales: DataFrame, count: int = RECOMMENDATIONS) -> DataFrame:
     """For each dealer, the `count` models it has not sold that its peers have lately sold most.
 

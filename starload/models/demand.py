@@ -6,48 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.functions.dates import month_number
-from starload.functions.numbers import total
+from starload.functions.numbers import row_count, row_hash, total
 from starload.plans.car_sales import read_sales, sale_date
 from starload.runtime import materialize
+from starload.sources.tables import SALE_RECORD
 
 FORECAST_FROM = date(2024, 7, 1)
 FORECAST_MONTHS = 6
 
-# Only this share of the market's last yearly growth is expected to go on.
-GROWTH_DAMPING = 0.8
+# Beside the years that the market's season is taken from, this many count as having had none.
+_SEASONLESS_YEARS = 0.5
 
-# A year with under half or over twice the units of the one before shows a change in what was
-# delivered, not in demand.
-_PLAUSIBLE_GROWTH = (0.5, 2.0)
-
-# Likewise, a month with over this many times the units of a good month holds resends or a typo.
-_SPIKE_FACTOR = 1.5
-
-
-def market_outlook(units: dict[int, float], months: int) -> list[float]:
-    """For each coming month, the market's expected units as a share of its last twelve months'.
-
-    `units` maps past months to the market's units, the last one being -1. The season is taken from
-    all complete years before, and is flat without one.
-    """
-    years = []
-    while all(units.get(month - 12 * (len(years) + 1), 0) > 0 for month in range(12)):
-        years.append([units[month - 12 * (len(years) + 1)] for month in range(12)])
-    if not years:
-        return [1 / min(12, -min(units, default=-12))] * months
-    season = [sum(year[month] for year in years) / sum(map(sum, years)) for month in range(12)]
-    growth = sum(years[0]) / sum(years[1]) if len(years) > 1 else 1.0
-    if not _PLAUSIBLE_GROWTH[0] <= growth <= _PLAUSIBLE_GROWTH[1]:
-        growth = 1.0
-    return [season[m % 12] * growth ** (GROWTH_DAMPING * (m // 12 + 1)) for m in range(months)]
-
-
-def _without_spikes(history_months: int) -> Column:
-    """A month's units, cut back to what the best quarter of its category's year makes credible."""
-    year = Window.partitionBy("model_category", F.floor(F.col("ahead") / 12))
-    best_first = year.orderBy(F.desc("units")).rowsBetween(-12, 12)
-    good_month = F.nth_value("units", max(min(history_months, 12) // 4, 1)).over(best_first)
-    return F.greatest(F.least("units", _SPIKE_FACTOR * F.coalesce(good_month, F.lit(0))), F.lit(0))
+# A category's own months count only once they stray from the market this many times as far as
+# chance would make them.
+_CHANCE_MARGIN = 3
 
 
 def category_demand_forecast(
@@ -55,37 +27,82 @@ def category_demand_forecast(
     data_dir: str,
     first_month: date = FORECAST_FROM,
     months: int = FORECAST_MONTHS,
+    yearly_growth: float = 1.0,
 ) -> DataFrame:
     """Forecast each category's monthly units from earlier sales, next to what was then sold.
 
-    A category keeps its share of the last twelve months. Season and growth come from the whole
-    market, because most categories sell too little to show their own.
+    A record that was sent again counts once as demand. A category's level is that of its last
+    twelve months, or of the months since it began. Most sell too little to show a season, and take
+    the market's; one whose months differ from that by more than chance repeats its own instead.
+    A few years prove no trend, so none is assumed unless `yearly_growth` gives its factor.
     """
-    ahead, units = F.col("ahead"), F.col("units")
+    ahead, units = F.col("ahead"), F.col("units_sold").cast("bigint")
     monthly = materialize(
         read_sales(spark, data_dir)
         .withColumn("ahead", month_number(sale_date()) - month_number(F.lit(first_month)))
         .dropna(subset=["ahead", "model_category"])
+        .groupBy("model_category", ahead, "units_sold", row_hash(SALE_RECORD.names))
+        .agg(row_count().alias("copies"))
         .groupBy("model_category", ahead)
-        .agg(total("units_sold").alias("units"))
+        .agg(
+            total(units * F.col("copies")).alias("units"),
+            F.greatest(total(units), F.lit(0)).alias("demand"),
+            row_count().alias("records"),
+        )
     )
-    history_months = -(monthly.agg(F.min(ahead)).first()[0] or 0)
-    monthly = monthly.withColumn("demand", _without_spikes(history_months))
-    market = monthly.where(ahead < 0).groupBy(ahead).agg(F.sum("demand"))
-    outlook = market_outlook(dict(market.collect()), months)
-
-    last_year = total(F.when(ahead.between(-12, -1), F.col("demand")))
-    forecasts = (
-        F.struct(
+    season, units_per_record = _market(monthly.where(ahead < 0))
+
+    def in_months(name: str, numbers: range) -> Column:
+        return F.array(*(total(F.when(ahead == month, F.col(name))) for month in numbers))
+
+    def summed(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    age, level, last_year = F.least(-F.col("since"), F.lit(12)), F.col("level"), F.col("last_year")
+    sold, usual = (F.slice(values, -age, age) for values in (last_year, F.lit(season)))
+    strayed = summed(F.zip_with(sold, usual, lambda demand, share: (demand - level * share) ** 2))
+    by_chance = _CHANCE_MARGIN * units_per_record * summed(sold)
+
+    def forecast(month: int) -> Column:
+        of_last_year, share = month % 12, season[month % 12]
+        own = F.when(age >= 12 - of_last_year, last_year[of_last_year]).otherwise(last_year[11])
+        expected = level * share + F.col("own_weight") * (own - level * share)
+        return F.struct(
             F.add_months(F.lit(first_month.replace(day=1)), month).alias("month_start"),
-            total(F.when(ahead == month, units)).alias("actual_units"),
-            (last_year * share).alias("forecast_units"),
+            F.col("actual")[month].alias("actual_units"),
+            (expected * yearly_growth ** (month // 12 + 1)).alias("forecast_units"),
         )
-        for month, share in enumerate(outlook)
-    )
+
     return (
         monthly.groupBy("model_category")
-        .agg(F.min(ahead).alias("since"), F.array(*forecasts).alias("forecasts"))
+        .agg(
+            F.min(ahead).alias("since"),
+            in_months("demand", range(-12, 0)).alias("last_year"),
+            in_months("units", range(months)).alias("actual"),
+        )
         .where(F.col("since") < 0)
-        .select("model_category", F.inline("forecasts"))
+        .withColumn("level", summed(sold) / summed(usual))
+        .withColumn("own_weight", F.greatest(1 - F.try_divide(by_chance, strayed), F.lit(0.0)))
+        .select("model_category", F.inline(F.array(*map(forecast, range(months)))))
     )
+
+
+def _market(history: DataFrame) -> tuple[list[float], float]:
+    """Each of the last twelve months' usual share of a year, and the usual units of a record.
+
+    Only a category's years with sales in every month count, so none that begins or ends can bend
+    the season. Each weighs as much as its weakest month, which no outlier can raise.
+    """
+    year = F.floor(F.col("ahead") / 12)
+    own_year = Window.partitionBy("model_category", year)
+    whole_years = history.select(
+        "*",
+        row_count().over(own_year).alias("months"),
+        F.min("demand").over(own_year).alias("weight"),
+        F.try_divide("demand", F.sum("demand").over(own_year)).alias("share"),
+    ).where((F.col("months") == 12) & (F.col("weight") > 0))
+    years, share = F.count_distinct(year), F.sum(F.col("weight") * F.col("share")) / F.sum("weight")
+    tempered = (years * share + _SEASONLESS_YEARS / 12) / (years + _SEASONLESS_YEARS)
+    shares = dict(whole_years.groupBy(F.pmod("ahead", F.lit(12))).agg(tempered).collect())
+    (per_record,) = history.agg(F.try_divide(F.sum("demand"), F.sum("records"))).first()
+    return [shares.get(month, 1 / 12) for month in range(12)], per_record or 1.0

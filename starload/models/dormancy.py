@@ -1,81 +1,85 @@
 """The risk that a branch sends no sales in the next batch."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.dates import epoch_seconds
 from starload.functions.numbers import row_count, total
+from starload.models.logistic import fit_logistic
 from starload.plans.car_sales import read_landing
 from starload.runtime import materialize
 
-# With fewer branches of either outcome to learn from, a fitted model would be noise.
-MIN_EXAMPLES = 20
+# The history's last periods each serve as a "next batch" to learn from.
+_TRAINING_PERIODS = 2
 
-_REGULARIZATION = 0.001
+# A branch's usual rate is that of this many periods, or of as many as it has been known for.
+_USUAL_PERIODS = 6
 
+# What is assumed before any example, for the constant and each of `_features`: the fewer rows a
+# branch sends, the likelier it sends none. A few dozen examples outweigh it.
+_PRIOR_WEIGHTS = np.array([1.0, -1.5, -0.5, 0.0, 0.0])
 
-def branch_dormancy_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict from the earlier batches which branches are missing from the newest, and check it.
-
-    A logistic regression learns the same question one batch earlier: which branches were missing
-    from the last batch of the history, given the batches before that.
-    """
-    activity = materialize(
-        read_landing(spark, data_dir)
-        .groupBy("branch_id", "batch_no")
-        .agg(row_count().alias("rows"))
-    )
-    batch_rows = dict(activity.groupBy("batch_no").agg(F.sum("rows")).collect())
-    batches = sorted(batch_rows.items())
-    activity = activity.where(F.col("branch_id").isNotNull())
+_SECONDS_PER_HOUR = 3600
 
-    # Without enough to learn from: the chance of no row at the branch's usual rate.
-    risk = F.exp(-F.col("usual_rows"))
-    if len(batches) > 2:
-        fitted = _fitted_risk(_before_last(activity, batches[:-1]))
-        risk = risk if fitted is None else fitted
-    branches = _before_last(activity, batches)
-    return branches.select("branch_id", "history_rows", "dormant", risk.alias("risk"))
 
+def branch_dormancy_risk(spark: SparkSession, data_dir: str, batch_days: int = 91) -> DataFrame:
+    """Predict from the earlier batches which branches are missing from the newest, and check it.
 
-def _before_last(activity: DataFrame, batches: list[tuple[int, int]]) -> DataFrame:
-    """Describe the branches known before the last of `batches`, which are (number, rows) pairs.
-
-    Only `dormant`, whether the branch is missing from that batch, looks at it.
+    Batches differ widely in length, so the history is cut by arrival into equal periods. They are
+    as long as the time between its last two batches; with only one, `batch_days` says how long the
+    next is expected to be. A logistic regression learns which branches were missing from the last
+    periods, given those before, and is then asked about the period to come.
     """
-    numbers = [None, None, *(number for number, _ in batches)]
-    history_sizes = [size for _, size in batches[:-1]] or [1]
-    batch, rows, target = F.col("batch_no"), F.col("rows"), F.lit(numbers[-1])
-    history_rows = total(F.when(batch < target, rows))
-    return (
-        activity.groupBy("branch_id")
+    hour = F.floor(epoch_seconds(F.col("landed_at")) / _SECONDS_PER_HOUR).cast("bigint")
+    landing = read_landing(spark, data_dir).select("branch_id", "batch_no", hour.alias("hour"))
+    # A batch ends where nearly all of its rows have landed; a stray one does not stretch it.
+    batches = sorted(landing.groupBy("batch_no").agg(F.percentile("hour", 0.995)).collect())
+    *ends, _ = [end for _, end in batches] or [None]
+    end = max(ends, default=0)
+    period_hours = max(end - sorted(ends)[-2], 1) if ends[1:] else 24 * batch_days
+
+    is_history = F.col("batch_no") < F.lit(batches[-1][0] if batches else None)
+    age = F.when(is_history, F.greatest(F.floor((end - F.col("hour")) / period_hours), F.lit(0)))
+    by_age = (F.count_if(age == ago) for ago in range(_TRAINING_PERIODS + _USUAL_PERIODS))
+    branches = materialize(
+        landing.where(F.col("branch_id").isNotNull())
+        .groupBy("branch_id")
         .agg(
-            history_rows.alias("history_rows"),
-            (history_rows * history_sizes[-1] / sum(history_sizes)).alias("usual_rows"),
-            total(F.when(batch == F.lit(numbers[-2]), rows)).alias("recent_rows"),
-            (F.count_if(batch == target) == 0).alias("dormant"),
+            F.count_if(is_history).alias("history_rows"),
+            (F.count_if(~is_history) == 0).alias("dormant"),
+            F.max(age).alias("oldest"),
+            F.array(*by_age).alias("rows"),
         )
         .where(F.col("history_rows") > 0)
     )
+    weighted = zip(_fitted_weights(branches).tolist(), _features(0), strict=True)
+    log_odds = sum(weight * feature for weight, feature in weighted)
+    risk = (1 / (1 + F.exp(-log_odds))).alias("risk")
+    return branches.select("branch_id", "history_rows", "dormant", risk)
+
+
+def _features(ago: int) -> list[Column]:
+    """A branch as it looked `ago` periods before the end of the history.
+
+    Silence says more about a branch that usually sells a lot: it has probably closed.
+    """
+    rows = [F.col("rows")[age] for age in range(ago, ago + _USUAL_PERIODS)]
+    periods = F.least(F.col("oldest") - ago + 1, F.lit(_USUAL_PERIODS))
+    usual, silent = F.log1p(F.try_divide(sum(rows), periods)), (rows[0] == 0).cast("double")
+    return [F.lit(1.0), usual, F.log1p(rows[0]), silent, silent * usual]
+
+
+def _fitted_weights(branches: DataFrame) -> np.ndarray:
+    """Fit on all branches, counted in cells of rounded features, of which there are few."""
 
+    def example(ago: int) -> Column:
+        rounded = F.array(*(F.round(feature, 1) for feature in _features(ago))).alias("features")
+        missing = (F.col("rows")[ago - 1] == 0).cast("int").alias("missing")
+        return F.when(F.col("oldest") >= ago, F.struct(rounded, missing))
 
-def _features() -> list[Column]:
-    """Silence says more about a branch that usually sells a lot: it has probably closed."""
-    usual, recent = F.log1p("usual_rows"), F.log1p("recent_rows")
-    silent = (F.col("recent_rows") == 0).cast("double")
-    return [usual, recent, silent, silent * usual]
-
-
-def _fitted_risk(examples: DataFrame) -> Column | None:
-    """The risk as a logistic regression on `examples` gives it; None if they are too few."""
-    label = F.col("dormant").cast("double").alias("label")
-    examples = materialize(examples.select(label, F.array(*_features()).alias("features")))
-    outcomes = examples.agg(F.count_if(F.col("label") == 0), F.count_if(F.col("label") == 1))
-    if min(outcomes.first()) < MIN_EXAMPLES:
-        return None
-    regression = LogisticRegression(regParam=_REGULARIZATION, tol=1e-4)
-    model = regression.fit(examples.withColumn("features", array_to_vector("features")))
-    weights = zip(model.coefficients.toArray().tolist(), _features(), strict=True)
-    log_odds = sum((weight * feature for weight, feature in weights), F.lit(model.intercept))
-    return 1 / (1 + F.exp(-log_odds))
+    examples = F.array_compact(F.array(*map(example, range(1, _TRAINING_PERIODS + 1))))
+    cells = branches.select(F.inline(examples)).groupBy("features").agg(total("missing"), row_count())
+    table = np.array([[*features, *counts] for features, *counts in sorted(cells.collect())])
+    *design, missing, trials = table.reshape(-1, len(_PRIOR_WEIGHTS) + 2).T
+    return fit_logistic(np.column_stack(design), missing, trials, penalty=1, prior=_PRIOR_WEIGHTS)

@@ -1,0 +1,33 @@
+"""Logistic regression on a bounded table of examples, with a prior on its weights."""
+
+import numpy as np
+
+_NEWTON_STEPS = 30
+
+
+def fit_logistic(
+    design: np.ndarray,
+    successes: np.ndarray,
+    trials: np.ndarray | float = 1.0,
+    *,
+    penalty: float,
+    prior: np.ndarray | float = 0.0,
+) -> np.ndarray:
+    """The weights under which `design @ weights` are the log odds of a success in each row.
+
+    `penalty` pulls them to the `prior`, which is thus the answer where there is no example.
+    """
+
+    def loss(weights: np.ndarray) -> float:
+        odds = design @ weights
+        misfit = (trials * np.logaddexp(0, odds) - successes * odds).sum()
+        return misfit + penalty * np.square(weights - prior).sum() / 2
+
+    weights = np.zeros(design.shape[1]) + prior
+    for _ in range(_NEWTON_STEPS):
+        chance = (1 + np.tanh(design @ weights / 2)) / 2
+        slope = design.T @ (successes - trials * chance) - penalty * (weights - prior)
+        curvature = (design.T * (trials * chance * (1 - chance))) @ design
+        step = np.linalg.solve(curvature + penalty * np.eye(len(weights)), slope)
+        weights = min((weights + size * step for size in (1, 0.3, 0.1, 0.01, 0)), key=loss)
+    return weights

@@ -85,7 +85,9 @@ def dealer_price_effects(spark: SparkSession, data_dir: str) -> DataFrame:
         return materialize(fitted.groupBy("dealer_id").agg(F.sum(rows).alias("row_count"), factor))
 
 
-def predict_prices(training: DataFrame, sales: DataFrame) -> DataFrame:
+def predict_prices(
+    training: DataFrame, sales: DataFrame, typo_factor: float = TYPO_FACTOR
+) -> DataFrame:
     """Add to `sales` the `predicted_price` that `training` suggests; both are priced sales.
 
     The log price is a line over time per model, plus a discount for the number of units, plus the
@@ -97,7 +99,7 @@ def predict_prices(training: DataFrame, sales: DataFrame) -> DataFrame:
     rough_medians = counted_medians(training, ["model_id"], F.rint(log_price * 10) / 10)
     training = materialize(
         lookup(training, materialize(rough_medians), ["model_id"])
-        .where(F.abs(log_price - F.col("median")) <= math.log(TYPO_FACTOR))
+        .where(F.abs(log_price - F.col("median")) <= math.log(typo_factor))
         .select(*training.columns)
     )
 
@@ -137,14 +139,17 @@ def _model_line(lines: DataFrame) -> Column:
     return F.coalesce("level", level) + F.coalesce(own_slope, slope) * elapsed
 
 
-def unit_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_price_model(
+    spark: SparkSession, data_dir: str, typo_factor: float = TYPO_FACTOR
+) -> DataFrame:
     """Learn the revenue per unit from the earlier batches, and price every sale of the newest.
 
-    The actual price stands beside the predicted one, so that unusual deals show.
+    The actual price stands beside the predicted one, so that unusual deals show. Training leaves
+    out the prices beyond `typo_factor` from their model's median; infinity keeps them all.
     """
     landed = read_sales(spark, data_dir)
     is_newest = F.col("batch_no") == F.lit(highest_batch(landed))
     sales = _priced_sales(landed).dropna(subset=["sale_date", "dealer_id"])
-    return predict_prices(sales.where(~is_newest), sales.where(is_newest)).select(
+    return predict_prices(sales.where(~is_newest), sales.where(is_newest), typo_factor).select(
         *SALE_IDS, "sale_date", F.col("rev_per_unit").alias("actual_price"), "predicted_price"
     )

@@ -74,6 +74,37 @@ def test_the_forecast_beats_the_mean_of_the_last_year(spark, data_dir):
     assert error <= plain_error
 
 
+@pytest.mark.parametrize("batches", [2, 3])
+def test_forecast_and_dormancy_hold_on_shorter_histories(spark, data_dir, tmp_path, batches):
+    shorter = changed_copy(data_dir, tmp_path, f"FROM sales WHERE batch_no < {batches}")
+    test_the_forecast_beats_the_mean_of_the_last_year(spark, shorter)
+    test_dormancy_risk_is_calibrated_and_ranks_well(spark, shorter)
+
+
+def test_new_and_short_season_categories_keep_their_history(spark, tmp_path):
+    # Made-up categories that sell 1,000 units in each month in which they sell at all.
+    added = """FROM sales UNION ALL BY NAME
+        SELECT name || '-M1' AS model_id, 1000 AS units_sold, year AS sale_year, 1 AS sale_day,
+            unnest(months) AS sale_month, 0 AS batch_no, TIMESTAMP '2024-01-01' AS landed_at
+        FROM (VALUES ('New', 2024, range(5, 13)), ('Spring', 2024, [3, 4]),
+            ('Winter', 2023, [11, 12]), ('Winter', 2024, [11, 12])) made_up(name, year, months)"""
+    data_dir = changed_copy(shared_tables("sf0.01"), tmp_path, added)
+    forecast = models.category_demand_forecast(spark, data_dir)
+    rows = forecast.where("model_category IN ('New', 'Spring', 'Winter')").collect()
+    assert len(rows) == 18
+    assert np.mean([abs(row.forecast_units - row.actual_units) for row in rows]) < 100
+
+
+def test_segments_do_not_depend_on_the_shuffle_partitions(spark):
+    def segments(partitions):
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1KB")
+        return rows_of(models.dealer_segments(session, shared_tables("sf0.1")))
+
+    assert segments(1) == segments(4) == segments(200)
+
+
 def test_a_flood_of_resends_does_not_bend_the_forecast(spark, tmp_path):
     flooded = """FROM sales UNION ALL SELECT one.* FROM range(13000),
         (FROM sales WHERE sale_date = '2023-03-15' AND units_sold > 1 ORDER BY ALL LIMIT 1) one"""

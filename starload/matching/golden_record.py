@@ -2,13 +2,13 @@
 
 A name alone proves nothing, since unrelated dealers share names. Two ids are one business if
 
-* their usual names are within two edits, and they sell through a common branch or the ids differ
-  only in case, spacing and punctuation; or
-* their usual names are equal, and their main model category is that of most ids of this name, which
-  rules out a placeholder that all kinds of dealers send;
+* names that they have held are within two edits, and they sell through a common branch or the ids
+  differ only in case, spacing and punctuation; or
+* they have held the same name, sell a close mix of models, and one took over when the other
+  stopped. A name that such dealers use side by side is a placeholder, and proves no handover;
 
-or if a chain of such links joins them. Each piece of evidence is a key that ids share, so ids are
-never compared in pairs.
+or if a chain of such links joins them. Each piece of evidence is a key that ids share, and an id is
+compared only with the one that held its name before it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,8 +27,14 @@ from starload.sources.store import TableStore
 BUSINESSES = "businesses"
 CROSSWALK = "crosswalk"
 
-# A spelling on fewer of an id's sales than this is taken for a slip, not for one of its names.
-USUAL_NAME_SHARE = 0.05
+# A handover needs this many sales of each id, this cosine between their mixes of models, and no
+# longer a pause than this between the bulk of their sales.
+HANDOVER_SALES = 5
+HANDOVER_SIMILARITY = 0.6
+HANDOVER_DAYS = 366
+
+# Some rows land months late, so the first and last tenth of an id's do not count to its time.
+_BULK = [0.1, 0.9]
 
 
 def dealer_golden_record(
@@ -36,8 +42,8 @@ def dealer_golden_record(
 ) -> DataFrame:
     """Decide which dealer ids are the same business, and give each business one record.
 
-    A business goes by its busiest id and by that id's latest usual name. The table `crosswalk`,
-    stored beside the records, maps every dealer id to its business.
+    A business goes by its busiest id and by that id's latest name. The table `crosswalk`, stored
+    beside the records, maps every dealer id to its business.
     """
     sales = read_sales(spark, data_dir).where(has_text("dealer_id"))
     registered = read_gold(spark, data_dir).members(DEALER).where(has_text("dealer_id"))
@@ -54,11 +60,15 @@ def dealer_golden_record(
 
 
 def _spellings(sales: DataFrame, registered: DataFrame) -> DataFrame:
-    """The sales of each id under each spelling of its name, and whether that is a `usual` one."""
+    """The sales of each id under each spelling of its name, and whether the id has `held` that.
+
+    It has if gold says so, or if it sent most of some day's sales under it. So a new name counts
+    from its first day, however large the dealer, and a slip among other sales does not.
+    """
     mentions = [sales, registered.select(*DEALER.columns, F.lit(True).alias("registered"))]
-    spellings = (
+    daily = (
         union_all(mentions)
-        .groupBy(*DEALER.columns)
+        .groupBy(*DEALER.columns, _day())
         .agg(
             F.count("landed_at").alias("sale_rows"),
             total("revenue").alias("revenue"),
@@ -67,17 +77,26 @@ def _spellings(sales: DataFrame, registered: DataFrame) -> DataFrame:
             (F.count("registered") > 0).alias("registered"),
         )
     )
-    spellings = with_group_totals(spellings, ["dealer_id"], F.sum("sale_rows").alias("id_rows"))
-    frequent = F.col("sale_rows") >= USUAL_NAME_SHARE * F.col("id_rows")
     name = F.nullif(plain_form("dealer_name"), F.lit(""))
-    return spellings.withColumns(
-        {"name": name, "usual": name.isNotNull() & (frequent | F.col("registered"))}
+    prevails = F.col("registered") | (2 * F.col("sale_rows") >= F.col("day_rows"))
+    return (
+        with_group_totals(daily, ["dealer_id", "day"], F.sum("sale_rows").alias("day_rows"))
+        .groupBy(*DEALER.columns, name.alias("name"))
+        .agg(
+            *_activity(),
+            F.max(prevails & name.isNotNull()).alias("held"),
+            F.max(F.when(prevails, F.col("last_landed_at"))).alias("held_until"),
+        )
     )
 
 
+def _day() -> Column:
+    return F.unix_date(F.col("landed_at").cast("date")).alias("day")
+
+
 def _evidence(spellings: DataFrame, sales: DataFrame) -> DataFrame:
     """Keys that only ids of one business share, and a null one per id so that none is lost."""
-    names = spellings.where("usual").select("dealer_id", "name").distinct()
+    names = spellings.where("held").select("dealer_id", "name").distinct()
     # Of two similar names, the holders of the greater also go by the lesser.
     lesser = materialize(near_pairs(names, "name").select("text_a", F.col("text_b").alias("name")))
     borrowed = lookup(names, lesser, ["name"], "inner").select("dealer_id", "text_a")
@@ -94,19 +113,65 @@ def _evidence(spellings: DataFrame, sales: DataFrame) -> DataFrame:
         [
             keys(named_branches, "branch", F.col("branch_id")),
             keys(similar_names, "id", plain_form("dealer_id")),
-            keys(_typical_sellers(names, sales), "category", F.col("model_category")),
+            keys(_handovers(names, sales), "handover", F.col("successor")),
             spellings.select("dealer_id"),
         ]
     )
 
 
-def _typical_sellers(names: DataFrame, sales: DataFrame) -> DataFrame:
-    """The ids and names, with the id's main category, where most ids of the name have that one."""
-    sellers = materialize(names.join(commonest(sales, "dealer_id", "model_category"), "dealer_id"))
-    trade = ["name", "model_category"]
-    of_most = 2 * F.col("count") > F.sum("count").over(Window.partitionBy("name"))
-    typical = sellers.groupBy(*trade).count().withColumn("of_most", of_most).where("of_most")
-    return lookup(sellers, typical, trade, "semi")
+def _handovers(names: DataFrame, sales: DataFrame) -> DataFrame:
+    """Both ids of each handover of a `name`, each with the id of the `successor`."""
+    mixes = materialize(
+        sales.dropna(subset="model_id").groupBy("dealer_id", "model_id", "model_category").count()
+    )
+    traders = (
+        sales.groupBy("dealer_id")
+        .agg(F.percentile(_day(), _BULK).alias("bulk"), row_count().alias("sales"))
+        .where(F.col("sales") >= HANDOVER_SALES)
+        .select("dealer_id", F.col("bulk")[0].alias("began"), F.col("bulk")[1].alias("ended"))
+        .join(commonest(mixes, "dealer_id", "model_category", "count"), "dealer_id")
+    )
+    pairs = materialize(_successions(materialize(names.join(traders, "dealer_id"))))
+    sides = pairs.withColumn("dealer_id", F.explode(F.array("predecessor", "successor")))
+    is_new, old, new = F.col("dealer_id") == F.col("successor"), F.col("old"), F.col("new")
+    return (
+        sides.join(mixes, "dealer_id")
+        .groupBy(*pairs.columns, "model_id")
+        .agg(
+            total(F.when(~is_new, F.col("count"))).cast("double").alias("old"),
+            total(F.when(is_new, F.col("count"))).cast("double").alias("new"),
+        )
+        .groupBy(*pairs.columns)
+        .agg((F.sum(old * new) / F.sqrt(F.sum(old * old) * F.sum(new * new))).alias("cosine"))
+        .where(F.col("cosine") >= HANDOVER_SIMILARITY)
+        .withColumn("dealer_id", F.explode(F.array("predecessor", "successor")))
+    )
+
+
+def _successions(holders: DataFrame) -> DataFrame:
+    """The ids that follow each other, where those of a name and main category all take turns.
+
+    Ids that take turns cannot outnumber the days, so larger groups go before any is sorted.
+    """
+    trade, began, ended = ["name", "model_category"], F.col("began"), F.col("ended")
+    # Variants of one id trade side by side, and other evidence joins them.
+    busiest = F.max(F.struct((ended - began).alias("span"), "dealer_id", began, ended))
+    holders = materialize(
+        holders.groupBy(*trade, plain_form("dealer_id"))
+        .agg(busiest.alias("holder"))
+        .select(*trade, "holder.*")
+    )
+    fit = F.sum(F.col("span") + 1) <= F.max(ended) - F.min(began) + 1
+    in_turns = holders.groupBy(*trade).agg((fit & (row_count() > 1)).alias("fit")).where("fit")
+    in_order = Window.partitionBy(*trade).orderBy(began, "dealer_id")
+    pause = began - F.max(ended).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        lookup(holders, materialize(in_turns), trade, "semi")
+        .withColumns({"predecessor": F.lag("dealer_id").over(in_order), "pause": pause})
+        .withColumn("least_pause", F.min("pause").over(Window.partitionBy(*trade)))
+        .where((F.col("least_pause") > 0) & (F.col("pause") <= HANDOVER_DAYS))
+        .select("name", "predecessor", F.col("dealer_id").alias("successor"))
+    )
 
 
 def _activity() -> list[Column]:
@@ -120,8 +185,9 @@ def _activity() -> list[Column]:
 
 
 def _profiles(spellings: DataFrame) -> DataFrame:
-    """One row per id: its activity, and its latest usual name or, without one, its latest."""
-    spelling = F.struct("usual", "last_landed_at", "sale_rows", "dealer_name")
+    """One row per id: its activity, and the last name that it held. One sale alone renames none."""
+    is_proven = F.col("held") & ((F.col("sale_rows") > 1) | F.col("registered"))
+    spelling = F.struct(is_proven, "held", "held_until", "sale_rows", "dealer_name")
     best = F.max(F.when(has_text("dealer_name"), spelling))["dealer_name"]
     return spellings.groupBy("dealer_id").agg(best.alias("dealer_name"), *_activity())
 

@@ -10,6 +10,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.numbers import row_count
 from starload.operators.frames import tasks_for
 from starload.operators.joins import lookup
 from starload.runtime import materialize
@@ -19,6 +20,8 @@ MAX_EDITS = 2
 # Each text becomes hundreds of rows, so even a few are worth a task of their own.
 _TEXTS_PER_TASK = 200
 
+_TEXTS_PER_BLOCK = 256
+
 # Up to this length, a text's signatures are all the ways of deleting two characters or fewer.
 _SHORT_TEXT = 64
 
@@ -40,14 +43,7 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
 
     short = _deleting_characters(unique.where(F.length(text) <= _SHORT_TEXT))
     long = _deleting_classes(unique.where(F.length(text) > _SHORT_TEXT - MAX_EDITS))
-    signed = short.unionByName(long)
-    candidates = materialize(
-        signed.toDF("id_a", "signature")
-        .join(signed.toDF("id_b", "signature").hint("merge"), "signature")
-        .where(F.col("id_a") < F.col("id_b"))
-        .select("id_a", "id_b")
-        .distinct()
-    )
+    candidates = materialize(_sharing_pairs(materialize(short.unionByName(long))))
     compared = lookup(candidates, unique.toDF("id_a", "a"), ["id_a"], "inner")
     compared = lookup(compared, unique.toDF("id_b", "b"), ["id_b"], "inner", probe=candidates)
     return compared.select(
@@ -57,6 +53,32 @@ def near_pairs(texts: DataFrame, column: str) -> DataFrame:
     ).where(F.col("distance") > 0)
 
 
+def _sharing_pairs(signed: DataFrame) -> DataFrame:
+    """The distinct `id_a` < `id_b` that share a signature.
+
+    Most signatures belong to one text and go first. The texts of a common one are cut into blocks,
+    and each two blocks meet in a task of their own.
+    """
+    shared = materialize(
+        signed.groupBy("signature")
+        .agg(
+            (F.min("id") < F.max("id")).alias("is_shared"),
+            F.ceil(row_count() / _TEXTS_PER_BLOCK).cast("int").alias("blocks"),
+        )
+        .where("is_shared")
+    )
+    holders = materialize(lookup(signed, shared, ["signature"], "inner"))
+    own, every = F.pmod(F.hash("id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    left = holders.select("signature", "id", own, every).toDF("signature", "id_a", "row", "column")
+    right = left.toDF("signature", "id_b", "column", "row")
+    return (
+        left.join(right.hint("merge"), ["signature", "row", "column"])
+        .where(F.col("id_a") < F.col("id_b"))
+        .select("id_a", "id_b")
+        .distinct()
+    )
+
+
 def _deleting_characters(texts: DataFrame) -> DataFrame:
     """Delete the character at one place and then one before it; place 0 deletes nothing.
 

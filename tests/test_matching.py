@@ -1,13 +1,71 @@
 """Which dealers are taken for one another. All names are made up for the tests."""
 
+from datetime import datetime, timedelta
+from itertools import combinations
+from random import Random
+from string import ascii_lowercase
+
 from starload import TableStore, matching
 from starload.matching.golden_record import CROSSWALK
+from starload.operators.near_texts import near_pairs
 from tests import properties
-from tests.support import assert_same_rows, rows_of, sale, shared_tables, write_tables
+from tests.support import assert_same_rows, rows_of, sale, shared_tables, table, write_tables
+
+
+def sales_of(dealer, name, branch, model, count=2, day=0):
+    ids = {"dealer_id": dealer, "branch_id": branch, "model_id": model}
+    return [sale(**ids, dealer_name=name, landed_at=datetime(2023, 1, 1) + timedelta(day))] * count
+
+
+def generated_dealers():
+    """Sales of made-up businesses, and the pairs of ids that are truly one."""
+    random, sales, pairs = Random(5), [], set()
+
+    def trade(dealer, name, branch, models, days):
+        for day in days:
+            sales.extend(sales_of(dealer, name, branch, random.choice(models), 1, day))
+
+    for number in range(100):
+        name, other_name = ("".join(random.choices(ascii_lowercase, k=12)) for _ in range(2))
+        category = "Ash" if number % 7 else "Elm"
+        models = [f"{category}-M{model}" for model in random.sample(range(12), 3)]
+        old, new, branch = f"D{number}", f"E{number}", f"B{number}"
+        before, after = range(0, 300, 3), range(310, 400, 3)
+        if number % 5 == 0:
+            start = random.randrange(300)
+            trade(old, "Unknown", branch, models, range(start, start + 40, 2))
+        elif number % 5 == 1:
+            trade(old, name, branch, models, before)
+            trade(new, name, f"{branch}x", models, before)
+        else:
+            pairs.add((old, new))
+            trade(old, name, branch, models, before)
+        if number % 5 == 2:
+            trade(new, name, f"{branch}x", models, after)
+        elif number % 5 == 3:
+            trade(new, name[1:], branch, models, after)
+        elif number % 5 == 4:
+            trade(old, f"Renamed {other_name}", branch, models, [301, 302])
+            trade(new, f"Renamed {other_name}", branch, models, after)
+    return sales, pairs
+
+
+def test_generated_businesses_are_found_precisely_and_completely(spark, tmp_path):
+    sales, true_pairs = generated_dealers()
+    data_dir = write_tables(tmp_path, landing_sales=sales)
+    records = matching.dealer_golden_record(spark, data_dir, data_dir)
+    crosswalk = rows_of(TableStore(spark, f"{tmp_path}/dealers").read(CROSSWALK))
+    found = {(a, b) for (a, of_a), (b, of_b) in combinations(crosswalk, 2) if of_a == of_b}
+    assert len(found & true_pairs) >= 0.98 * len(found)
+    assert len(found & true_pairs) >= 0.95 * len(true_pairs)
+    assert records.where("business_name LIKE 'Renamed%'").count() == 20
 
 
-def sales_of(dealer, name, branch, model, count=2):
-    return [sale(dealer_id=dealer, dealer_name=name, branch_id=branch, model_id=model)] * count
+def test_splitting_large_groups_of_signatures_loses_no_pair(spark, monkeypatch):
+    names = table(spark, "name string", [(f"Alder Cars {number:03}",) for number in range(120)])
+    whole = rows_of(near_pairs(names, "name"))
+    monkeypatch.setattr("starload.operators.near_texts._TEXTS_PER_BLOCK", 8)
+    assert rows_of(near_pairs(names, "name")) == whole and len(whole) > 5000
 
 
 def test_ids_are_one_business_only_if_more_than_a_name_says_so(spark, tmp_path):
@@ -15,7 +73,7 @@ def test_ids_are_one_business_only_if_more_than_a_name_says_so(spark, tmp_path):
         *sales_of("D2", "Alder Cars", "B1", "Ash-M1", count=40),
         *sales_of("D2", "Slip of the pen", "B1", "Ash-M1", count=1),
         *sales_of("D1", "Aldre Cars", "B1", "Elm-M1"),
-        *sales_of("D3", "ALDER CARS", "B2", "Ash-M2"),
+        *sales_of("D3", "ALDER CARS", "B2", "Ash-M1", count=5, day=30),
         *sales_of("d2 ", "Alder Car", "B3", "Oak-M1"),
         *sales_of("D4", "Alder Cars", "B4", "Yew-M1"),
         *sales_of("D5", "Slip of the pen", "B1", "Ash-M1"),
@@ -25,7 +83,7 @@ def test_ids_are_one_business_only_if_more_than_a_name_says_so(spark, tmp_path):
     assert_same_rows(
         records.select("business_id", "business_name", "dealer_ids", "sale_rows"),
         [
-            ("D2", "Alder Cars", 4, 47),
+            ("D2", "Alder Cars", 4, 50),
             ("D4", "Alder Cars", 1, 2),
             ("D5", "Slip of the pen", 1, 2),
             ("D6", None, 1, 0),
@@ -37,8 +95,9 @@ def test_ids_are_one_business_only_if_more_than_a_name_says_so(spark, tmp_path):
 
 
 def test_a_placeholder_name_makes_no_business(spark, tmp_path):
-    models = ["Ash-M1", "Elm-M1", "Oak-M1"] * 3
-    sales = [sales_of(f"D{at}", "Unknown", f"B{at}", model)[0] for at, model in enumerate(models)]
+    models = ["Ash-M1"] * 5 + ["Elm-M1", "Oak-M1"] * 2
+    dealers = (sales_of(f"D{at}", "Unknown", f"B{at}", model, 9) for at, model in enumerate(models))
+    sales = [row for rows in dealers for row in rows]
     records = matching.dealer_golden_record(spark, write_tables(tmp_path, landing_sales=sales))
     assert records.count() == len(models)
 

@@ -2,13 +2,14 @@
 
 import argparse
 import inspect
+import posixpath
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 from pathlib import Path
 
 from starload.jobs import AREAS, all_jobs, jobs_of
-from starload.plans.car_sales import CAR_SALES
+from starload.plans.car_sales import CAR_SALES, read_feeds
 from starload.plans.description import star_from_json
 from starload.plans.warehouse import Warehouse
 from starload.runtime import scratch_scope
@@ -29,11 +30,13 @@ def _load(options: argparse.Namespace) -> None:
     warehouse = Warehouse(
         spark, star, options.silver, options.gold, options.silver_schema, options.gold_schema
     )
+    beside_landing = posixpath.dirname(options.landing.rstrip("/")) or "."
+    feeds = read_feeds(spark, options.feeds or beside_landing, star)
     if options.batch_column:
         silver = warehouse.append_silver(landing, options.batch_column)
-        warehouse.load_batches(silver, options.batch_column)
+        warehouse.load_batches(silver, options.batch_column, feeds)
     else:
-        warehouse.load(landing)
+        warehouse.load(landing, feeds, adopt=options.adopt)
     print(f"gold is at release {warehouse.gold.release}")
     for name in star.tables:
         print(f"  {options.gold_schema}.{name}: {warehouse.gold.read(name).count()} rows")
@@ -94,7 +97,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--silver-schema", default="silver", help="catalog schema of silver")
     load.add_argument("--gold-schema", default="gold", help="catalog schema of gold")
     load.add_argument("--star", type=Path, help="JSON description of the star; car sales without")
-    load.add_argument("--batch-column", help="merge only the new batches that this column numbers")
+    load.add_argument("--feeds", help="folder of the dimensions' feeds; that of the landing without")
+    mode = load.add_mutually_exclusive_group()
+    mode.add_argument("--batch-column", help="merge only the new batches that this column numbers")
+    mode.add_argument("--adopt", action="store_true", help="take over another tool's gold tables")
     load.set_defaults(command=_load)
 
     retire = commands.add_parser(

@@ -44,7 +44,8 @@ def sql_definition(job: Job) -> str | None:
     It lies in `sql/<job>.sql` in the job's package, where `${area/name}` stands for another such
     file. The tests compare each job with it.
     """
-    return _read_sql(inspect.getmodule(job).__package__, job.__name__)
+    package = inspect.getmodule(job).__package__
+    return _read_sql(package, job.__name__) if package else None
 
 
 def _read_sql(package: str, name: str) -> str | None:

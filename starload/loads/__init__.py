@@ -1,5 +1,6 @@
 """Jobs that load silver, the dimensions and the fact."""
 
+from starload.loads.adoption import warehouse_adoption
 from starload.loads.backfill import late_member_backfill
 from starload.loads.dimensions import (
     dense_key_allocation,
@@ -21,14 +22,17 @@ from starload.loads.facts import (
     fact_upsert,
 )
 from starload.loads.history import dealer_name_history
+from starload.loads.orders import shared_dimension_load
 from starload.loads.runs import (
     csv_to_gold_load,
     orders_star_load,
+    warehouse_calendar_load,
     warehouse_first_load,
     warehouse_incremental_load,
     warehouse_restart,
 )
 from starload.loads.silver import silver_incremental_append, silver_refresh, units_cast_to_text
+from starload.loads.tasks import warehouse_task_run
 
 __all__ = [
     "csv_to_gold_load",
@@ -50,10 +54,14 @@ __all__ = [
     "late_member_backfill",
     "member_classification",
     "orders_star_load",
+    "shared_dimension_load",
     "silver_incremental_append",
     "silver_refresh",
     "units_cast_to_text",
+    "warehouse_adoption",
+    "warehouse_calendar_load",
     "warehouse_first_load",
     "warehouse_incremental_load",
     "warehouse_restart",
+    "warehouse_task_run",
 ]

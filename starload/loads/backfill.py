@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from starload.functions.text import labels_where
 from starload.operators.dimension import Dimension
+from starload.operators.increments import unseen_rows
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, SALE_KEYS, read_gold, read_sales
 from starload.plans.loading import insert_facts, load_dimension
 from starload.plans.warehouse import Warehouse
 from starload.runtime import for_each, in_parallel
 
+ADMITTED_SALES = "admitted_sales"
 HELD_SALES = "held_sales"
 RELEASED_SALES = "released_sales"
 
@@ -72,12 +74,16 @@ def late_member_backfill(
 ) -> DataFrame:
     """Create the fact without the sales of unknown members, then add those members and sales.
 
-    Returns the sales that had to wait, with what they waited for and the keys that they got.
+    A later run takes only the sales that have landed since. Returns all sales that had to wait,
+    with what they waited for and the keys that they got.
     """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir), CAR_SALES.dimension_tables)
-    if HELD_SALES not in warehouse.gold:
-        load_or_hold(warehouse, read_sales(spark, data_dir))
+    gold, sales = warehouse.gold, read_sales(spark, data_dir)
+    with gold.publishing():
+        if ADMITTED_SALES in gold:
+            sales = unseen_rows(sales, gold.read(ADMITTED_SALES), F.to_date("landed_at"))
+        load_or_hold(warehouse, gold.append(ADMITTED_SALES, sales))
     add_awaited_members(warehouse)
     release_held(warehouse)
     released = warehouse.gold.read(RELEASED_SALES)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.loads.silver import current_silver, silver_for_merge
 from starload.operators.dimension import (
     Dimension,
+    allocate_keys,
     classify_members,
     member_versions,
-    upsert_members,
 )
 from starload.operators.frames import latest_per_key, union_all
 from starload.operators.joins import lookup
@@ -17,17 +18,12 @@ from starload.plans.car_sales import (
     DATE,
     DEALER,
     MODEL,
+    read_feeds,
     read_gold,
     read_sales,
 )
-from starload.plans.loading import reserved_key
 from starload.plans.warehouse import Warehouse
-from starload.runtime import for_each
-from starload.sources.store import TableStore
-from starload.sources.tables import read_table
-
-# What the calendar feed may change on a date that is already stored. The note stays as it is.
-CALENDAR_UPDATE = {"full_date": "full_date", "day_of_week": "day_of_week"}
+from starload.runtime import for_each, materialize
 
 
 def dim_branch_first_load(
@@ -85,33 +81,10 @@ def dim_model_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def dim_date_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Upsert the landed date ids into the date dimension, with the calendar feed's attributes.
 
+    A new date takes all that its latest feed row has, and a known one only the day and the weekday.
     Returns the whole stored dimension. `prior_key` is null for the members that this run added.
     """
-    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    existing = read_gold(spark, data_dir)
-    warehouse.adopt(existing, [DATE.table])
-    feed = read_table(spark, data_dir, "calendar_feed")
-    load_calendar(warehouse.gold, read_sales(spark, data_dir), feed)
-    return with_prior_keys(warehouse.gold.table(DATE.table), existing.members(DATE), DATE)
-
-
-def load_calendar(gold: TableStore, sales: DataFrame, feed: DataFrame) -> None:
-    """Merge the date ids of `sales` into the date dimension, each with its latest feed row.
-
-    A new date takes all of the feed's attributes. A known one takes `CALENDAR_UPDATE`, and stays as
-    it is if the feed does not have it.
-    """
-    calendar = latest_per_key(feed, [DATE.business_id], ["sent_at"])
-    landed = member_versions(sales, DATE).join(calendar, DATE.business_id, "left")
-    merged = upsert_members(
-        gold.read(DATE.table),
-        landed,
-        DATE,
-        update=CALENDAR_UPDATE,
-        update_if=lambda _, incoming: incoming["sent_at"].isNotNull(),
-        reserved_key=reserved_key(gold, DATE),
-    )
-    gold.write(DATE.table, merged)
+    return _upsert(spark, data_dir, out_dir, DATE)
 
 
 def member_classification(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,10 +143,10 @@ def dense_key_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
     gold, sales = read_gold(spark, data_dir), read_sales(spark, data_dir)
 
     def allocated(dimension: Dimension) -> DataFrame:
-        member_id = dimension.business_id
-        known = gold.members(dimension).select(dimension.key, member_id, F.lit(True).alias("known"))
-        keyed = upsert_members(known, sales.select(member_id).distinct(), dimension)
-        return keyed.where(F.col("known").isNull()).select(
+        members, member_id = gold.members(dimension), dimension.business_id
+        landed = materialize(sales.select(member_id).distinct())
+        highest = members.agg(F.max(dimension.key)).first()[0] or 0
+        return allocate_keys(members, landed, dimension, highest).select(
             F.lit(dimension.name).alias("dimension"),
             F.col(member_id).alias("member_id"),
             F.col(dimension.key).alias("new_key"),
@@ -194,8 +167,8 @@ def _create(
     spark: SparkSession, data_dir: str, out_dir: str | None, dimension: Dimension
 ) -> DataFrame:
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    warehouse.load_dimensions(read_sales(spark, data_dir), dimension)
-    return warehouse.gold.table(dimension.table)
+    warehouse.load_dimensions(current_silver(warehouse, data_dir), dimension)
+    return warehouse.gold.table(dimension.table).select(dimension.key, *dimension.columns)
 
 
 def _upsert(
@@ -204,6 +177,7 @@ def _upsert(
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [dimension.table])
-    warehouse.load_dimensions(read_sales(spark, data_dir), dimension)
+    silver = silver_for_merge(warehouse, data_dir, out_dir)
+    warehouse.load_dimensions(silver, dimension, feeds=read_feeds(spark, data_dir))
     stored = warehouse.gold.table(dimension.table)
     return with_prior_keys(stored, existing.members(dimension), dimension)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import total
+from starload.loads.silver import current_silver, silver_for_merge
 from starload.operators.frames import aggregate_sorted, union_all
 from starload.plans.car_sales import (
     CAR_SALES,
@@ -14,12 +15,11 @@ from starload.plans.car_sales import (
     SALE_VERSION,
     read_gold,
     read_landing,
-    read_sales,
 )
 from starload.plans.loading import load_fact, merge_fact
 from starload.plans.star import Months
 from starload.plans.warehouse import Warehouse
-from starload.sources.store import partition_name
+from starload.sources.versions import partition_name
 
 SALES_BY_MONTH = replace(CAR_SALES, partitioning=Months(DATE, "full_date"))
 
@@ -32,7 +32,7 @@ def fact_first_load(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir), CAR_SALES.dimension_tables)
-    silver = warehouse.refresh_silver(read_landing(spark, data_dir))
+    silver = current_silver(warehouse, data_dir)
     load_fact(warehouse.gold, warehouse.registered_tables(), silver)
     return warehouse.registered_tables().facts()
 
@@ -46,7 +46,7 @@ def fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     existing = read_gold(spark, data_dir)
     warehouse.adopt(existing, [CAR_SALES.fact_table])
-    load_fact(warehouse.gold, existing, read_sales(spark, data_dir))
+    load_fact(warehouse.gold, existing, silver_for_merge(warehouse, data_dir, out_dir))
     return warehouse.registered_tables().facts()
 
 
@@ -55,16 +55,15 @@ def fact_partition_upsert(
 ) -> DataFrame:
     """Merge into a fact that is stored by month, rewriting only the months that the sales touch.
 
-    Returns each month's rows before and after, its revenue, and whether it was rewritten.
+    Returns each month's rows before and after, its revenue, and whether any sale fell in it.
     """
     warehouse = Warehouse.at(spark, SALES_BY_MONTH, out_dir)
-    existing = replace(read_gold(spark, data_dir), star=SALES_BY_MONTH)
+    existing = read_gold(spark, data_dir)
     gold, fact = warehouse.gold, SALES_BY_MONTH.fact_table
     warehouse.adopt(existing, [fact])
-    old_folders = gold.version(fact).folders
     before = gold.read(fact).select("month_start", F.lit(False).alias("merged"))
-    merge_fact(gold, existing, read_sales(spark, data_dir))
-    touched = [month for month, _ in gold.version(fact).folders.items() - old_folders.items()]
+    silver = silver_for_merge(warehouse, data_dir, out_dir)
+    touched = merge_fact(gold, replace(existing, star=SALES_BY_MONTH), silver)
     after = gold.read(fact).select("month_start", "revenue", F.lit(True).alias("merged"))
     return (
         union_all([before, after])

@@ -3,18 +3,34 @@
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from starload.functions.numbers import total
 from starload.ingest.landing import LANDED_SALES, SALES_HEADER, land_files
-from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_landing, read_sales
+from starload.plans.car_sales import (
+    CALENDAR,
+    CAR_SALES,
+    DATE,
+    SALE_IDS,
+    read_feeds,
+    read_gold,
+    read_landing,
+    read_sales,
+)
 from starload.plans.order_lines import ORDER_LINES, read_order_lines
+from starload.plans.star import StarTables
 from starload.plans.warehouse import Warehouse
 from starload.runtime import output_folder
 from starload.sources.csv import HeaderRule
 from starload.sources.store import TableStore
 from starload.sources.tables import read_drops
+from starload.sources.versions import LOAD_NO
 
 # Lines of CSV files have no batch: the later file counts, and within a file the later line.
-CSV_SALES = replace(CAR_SALES, recency=("arrived_at", "file_name", "line_no"))
+# Gold remembers that, since an old file may turn up after a newer one has been loaded.
+CSV_SALES = replace(CAR_SALES, recency=("arrived_at", "file_name", "line_no"), stores_recency=True)
+
+_LOADED_SILVER = "silver_through_load"
 
 
 def warehouse_first_load(
@@ -25,7 +41,7 @@ def warehouse_first_load(
     The fact gets one row per landed row, repeats included.
     """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    warehouse.load(read_landing(spark, data_dir))
+    warehouse.load(read_landing(spark, data_dir), read_feeds(spark, data_dir))
     return warehouse.registered_tables().flat()
 
 
@@ -37,10 +53,32 @@ def warehouse_incremental_load(
     The warehouse starts from copies of the gold tables in `data_dir`. Stored keys never change, and
     members and facts that did not land stay as they are.
     """
+    return _load_into_existing(spark, data_dir, out_dir).flat()
+
+
+def warehouse_calendar_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Load the sales and the calendar feed in one run, and total the stored facts per calendar day.
+
+    New dates get their calendar attributes with their keys, so reports by day include their sales.
+    """
+    tables = _load_into_existing(spark, data_dir, out_dir)
+    day = [DATE.business_id, *CALENDAR.schema.names]
+    figures = {"fact_rows": F.lit(1), "revenue": F.col("revenue"), "units": F.col("units_sold")}
+    by_key = tables.facts().groupBy(DATE.key).agg(*(total(v).alias(n) for n, v in figures.items()))
+    return (
+        by_key.join(tables.members(DATE), DATE.key, "left")
+        .groupBy(*day)
+        .agg(*(total(name).alias(name) for name in figures))
+    )
+
+
+def _load_into_existing(spark: SparkSession, data_dir: str, out_dir: str | None) -> StarTables:
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir))
-    warehouse.load(read_landing(spark, data_dir))
-    return warehouse.registered_tables().flat()
+    warehouse.load(read_landing(spark, data_dir), read_feeds(spark, data_dir))
+    return warehouse.registered_tables()
 
 
 def warehouse_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,15 +106,20 @@ def csv_to_gold_load(
 ) -> DataFrame:
     """Take incremental CSV files through landing and silver into the existing gold tables.
 
-    Bad lines are set aside, and files that have landed before are skipped. Pass `ANY_SALES_HEADER`
-    as `header` for senders who name or order their columns differently.
+    Bad lines are set aside. Each layer takes only what it has not seen, also after a stop between
+    them. Pass `ANY_SALES_HEADER` as `header` for senders who name or order columns differently.
     """
     root = output_folder(spark, out_dir)
     landing = TableStore(spark, f"{root}/landing")
     land_files(landing, read_drops(spark, data_dir), header)
     warehouse = Warehouse.at(spark, CSV_SALES, root)
     warehouse.adopt(read_gold(spark, data_dir))
-    warehouse.load(landing.read(LANDED_SALES))
+    landed = landing.read(LANDED_SALES).withColumnRenamed(LOAD_NO, "landing_no")
+    silver, gold = warehouse.append_silver(landed, "landing_no"), warehouse.gold
+    with gold.publishing():
+        unseen = silver.where(F.col(LOAD_NO) > gold.marks.get(_LOADED_SILVER, 0))
+        warehouse.load_gold(unseen, read_feeds(spark, data_dir))
+        gold.marks[_LOADED_SILVER] = warehouse.silver.release
     return warehouse.registered_tables().with_ids().select(*SALE_IDS, "revenue", "units_sold")
 
 

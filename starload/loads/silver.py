@@ -8,7 +8,8 @@ from starload.operators.silver import Cast, derive
 from starload.plans.car_sales import CAR_SALES, highest_batch, read_landing
 from starload.plans.warehouse import Warehouse
 from starload.runtime import output_folder
-from starload.sources.store import LOAD_NO
+from starload.sources.tables import has_table, table_state
+from starload.sources.versions import LOAD_NO
 
 
 def silver_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -16,7 +17,28 @@ def silver_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     No row is dropped or cleaned, and a rerun replaces the folder. Returns the rows as stored.
     """
-    return Warehouse.at(spark, CAR_SALES, out_dir).refresh_silver(read_landing(spark, data_dir))
+    state = table_state(spark, data_dir, "landing_sales")
+    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
+    return warehouse.refresh_silver(read_landing(spark, data_dir), state)
+
+
+def current_silver(warehouse: Warehouse, data_dir: str) -> DataFrame:
+    """The warehouse's stored silver, built first if it is missing or the landed files have changed.
+
+    Where `data_dir` has no landed sales, silver is taken as it stands.
+    """
+    spark = warehouse.spark
+    state = table_state(spark, data_dir, "landing_sales")
+    if state == warehouse.silver_source or not has_table(spark, data_dir, "landing_sales"):
+        return warehouse.stored_silver()
+    return warehouse.refresh_silver(read_landing(spark, data_dir), state)
+
+
+def silver_for_merge(warehouse: Warehouse, data_dir: str, out_dir: str | None) -> DataFrame:
+    """`current_silver`, unless the job keeps no folder in which another could find it again."""
+    if out_dir is None:
+        return warehouse.star.silver(read_landing(warehouse.spark, data_dir))
+    return current_silver(warehouse, data_dir)
 
 
 def units_cast_to_text(

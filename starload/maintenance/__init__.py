@@ -1,5 +1,6 @@
 """Jobs that repair, publish and copy the gold tables."""
 
+from starload.maintenance.closing import fact_period_close
 from starload.maintenance.compaction import fact_compaction
 from starload.maintenance.extracts import star_flat_export, star_sample
 from starload.maintenance.recovery import fact_key_recovery
@@ -17,6 +18,7 @@ __all__ = [
     "fact_compaction",
     "fact_duplicate_cleanup",
     "fact_key_recovery",
+    "fact_period_close",
     "gold_atomic_publish",
     "gold_key_repair",
     "star_flat_export",

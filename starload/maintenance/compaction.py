@@ -1,16 +1,19 @@
 """Merging the small files of a stored table, and retiring the versions that this supersedes."""
 
+import json
 import math
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import row_count, row_hash, spreading_hash, total
-from starload.plans.car_sales import CAR_SALES, read_gold
+from starload.functions.numbers import row_count, spreading_hash, total
+from starload.operators.increments import checksum
+from starload.plans.car_sales import read_gold
 from starload.plans.warehouse import Warehouse
 from starload.sources.files import Files
-from starload.sources.store import LOAD_NO, WHOLE_TABLE, TableStore, partition_name
+from starload.sources.store import TableStore
+from starload.sources.versions import LOAD_NO, partition_name
 
 TARGET_FILE_BYTES = 256 * 1024 * 1024
 
@@ -21,78 +24,88 @@ RELEASES_KEPT = 2
 def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
     """Rewrite the partitions that have more files than their size calls for; return their names.
 
+    Bundled partitions are rewritten together, also to shed the replaced ones that lie among them.
     The new files are published only if their rows add up to the same checksum as the old ones.
     """
-    column = store.version(name).partition_by
+    version, sizes = store.version(name), _sizes(store, name)
+    column = version.partition_by
     if column == LOAD_NO:
         raise ValueError(f"{name} is append-only, and its readers rely on its files staying")
-    wanted = {
-        partition: needed
-        for partition, (files, size) in _sizes(store, name).items()
-        if files > (needed := math.ceil(size / target_bytes))
-    }
-    if not wanted:
-        return []
-
-    rows = store.read(name, wanted)
-    partition = partition_name(column) if column else F.lit(WHOLE_TABLE)
-    *first_files, file_count = accumulate(wanted.values(), initial=0)
-    first_file = _map(dict(zip(wanted, first_files, strict=True)))[partition]
-    file_no = first_file + F.pmod(spreading_hash(rows.columns), _map(wanted)[partition])
-    merged = (
-        rows.withColumn("_file_no", file_no.cast("int"))
-        .repartitionById(file_count, "_file_no")
-        .drop("_file_no")
-    )
-    with store.publishing():
-        store.replace_partitions(name, merged, column, wanted)
-        if _checksum(store.read(name, wanted)) != _checksum(rows):
-            raise RuntimeError(f"compacting {name} would have changed its rows")
-    return sorted(wanted)
+
+    def files_of(*folders: str) -> tuple[int, int]:
+        """How many files the folders have, and how many they need."""
+        n_files, n_bytes = (sum(sizes[folder][at] for folder in folders) for at in (0, 1))
+        return n_files, math.ceil(n_bytes / target_bytes)
+
+    counts = {partition: files_of(folder) for partition, folder in version.own_folders().items()}
+    wanted = {partition: needed for partition, (files, needed) in counts.items() if files > needed}
+    rewrites = []
+    if wanted:
+        *first_files, file_count = accumulate(wanted.values(), initial=0)
+        rows, partition = store.read(name, wanted), partition_name(column)
+        first_file = _map(dict(zip(wanted, first_files, strict=True)))[partition]
+        file_no = first_file + F.pmod(spreading_hash(rows.columns), _map(wanted)[partition])
+        numbered = rows.withColumn("_file_no", file_no.cast("int"))
+        merged = numbered.repartitionById(file_count, "_file_no").drop("_file_no")
+        rewrites.append((set(wanted), merged, False))
+
+    bundled = version.folders.keys() - counts.keys()
+    files, needed = files_of(*version.bundle_filters())
+    if bundled and (files > needed or len(bundled) < sum(version.bundles.values())):
+        rewrites.append((bundled, store.read(name, bundled).repartitionByRange(needed, column), True))
+
+    for partitions, rows, bundle in rewrites:
+        with store.publishing():
+            before = _checksum(store.read(name, partitions))
+            store.replace_partitions(name, rows, column, partitions, bundle=bundle)
+            if _checksum(store.read(name, partitions)) != before:
+                raise RuntimeError(f"compacting {name} would have changed its rows")
+    return sorted(partition for partitions, *_ in rewrites for partition in partitions)
 
 
 def fact_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the small files of the fact, and retire its superseded versions."""
-    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    warehouse.adopt(read_gold(spark, data_dir), [CAR_SALES.fact_table])
+    existing = read_gold(spark, data_dir)
+    warehouse = Warehouse.for_upkeep(spark, existing, out_dir)
+    warehouse.adopt(existing, [warehouse.star.fact_table])
     return compact_fact(warehouse)
 
 
 def compact_fact(warehouse: Warehouse) -> DataFrame:
-    """Compact the sales fact and retire all but the last `RELEASES_KEPT` releases.
+    """Compact the sales fact, however it is divided, and retire all but `RELEASES_KEPT` releases.
 
-    Returns each partition's rows and revenue as stored afterwards and its files before and after,
-    and for the whole gold layer how many superseded folders were removed or are left to delete.
+    Returns each partition's rows and revenue as stored afterwards, and the files of its folder
+    before and after. For the whole gold layer, it says how many superseded folders were removed,
+    and in `folders_left` which ones of earlier runs are safe to delete, one per line.
     """
-    gold, fact = warehouse.gold, CAR_SALES.fact_table
+    gold, fact = warehouse.gold, warehouse.star.fact_table
 
     def file_count() -> Column:
-        counts = {partition: files for partition, (files, _) in _sizes(gold, fact).items()}
-        return _map(counts)[partition_name(CAR_SALES.partition_column)]
+        sizes, folders = _sizes(gold, fact), gold.version(fact).folders
+        return _map({name: sizes[folder][0] for name, folder in folders.items()})[F.col("partition")]
 
     files_before = file_count()
     compact(gold, fact)
     removed, left = gold.retire(RELEASES_KEPT)
     return (
         gold.read(fact)
-        .groupBy(CAR_SALES.partition_column)
+        .groupBy(partition_name(gold.version(fact).partition_by).alias("partition"))
         .agg(row_count().alias("row_count"), total("revenue").alias("revenue"))
         .withColumns({"files_before": files_before, "files_after": file_count()})
-        .withColumns({"folders_removed": F.lit(len(removed)), "folders_left": F.lit(len(left))})
+        .withColumn("folders_removed", F.lit(len(removed)))
+        .withColumn("folders_left", F.lit("\n".join(left)))
     )
 
 
 def _sizes(store: TableStore, name: str) -> dict[str, tuple[int, int]]:
-    """The files and bytes of each partition."""
-    files, partitions = Files(store.spark), store.version(name).folders
-    return {partition: files.parquet_size(store.path(name, partition)) for partition in partitions}
+    """The files and bytes of each folder of a table."""
+    files, folders = Files(store.spark), set(store.version(name).folders.values())
+    return {folder: files.parquet_size(f"{store.root}/{folder}") for folder in folders}
 
 
 def _map(numbers: dict[str, int]) -> Column:
-    entries = (F.lit(item) for pair in numbers.items() for item in pair)
-    return F.create_map(*entries).cast("map<string, int>")
+    return F.from_json(F.lit(json.dumps(numbers)), "map<string, int>")
 
 
-def _checksum(rows: DataFrame) -> tuple:
-    hashes = row_hash(rows.columns).cast("decimal(38, 0)")
-    return tuple(rows.agg(row_count(), F.sum(hashes)).first())
+def _checksum(rows: DataFrame) -> list[int]:
+    return rows.agg(checksum(rows.columns)).first()[0]

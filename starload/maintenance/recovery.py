@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.numbers import row_count
 from starload.functions.text import labels_where
 from starload.operators.dimension import Dimension
 from starload.operators.frames import union_all
@@ -24,15 +25,17 @@ _LOGGED = ["dimension", "old_key", *SALE_IDS, *_FIGURES]
 def recover_keys(warehouse: Warehouse, sales: DataFrame) -> None:
     """Rekey the facts that lack exactly one member, where `sales` leave no doubt which it is.
 
-    That is so if all sales with the fact's other three ids and its figures name the same member.
+    That is so if all sales with the fact's other three ids and its figures name the same member,
+    none lacks the id itself, and the fact table has no other row for that sale.
     """
     gold, tables = warehouse.gold, warehouse.tables()
     lacking = labels_where({d.name: F.col(d.business_id).isNull() for d in CAR_SALES.dimensions})
     lacks_one = F.col("dimension").isin([dimension.name for dimension in CAR_SALES.dimensions])
     with gold.publishing():
         warehouse.load_dimensions(sales)
-        facts = tables.with_ids().withColumn("dimension", lacking)
-        rekey = partial(_rekeyed, tables, materialize(facts.where(lacks_one)), sales)
+        facts = materialize(tables.with_ids().withColumn("dimension", lacking))
+        broken, intact = materialize(facts.where(lacks_one)), facts.where(F.col("dimension") == "")
+        rekey = partial(_rekeyed, tables, broken, intact, sales)
         rekeyed = materialize(union_all(for_each(warehouse.spark, rekey, CAR_SALES.dimensions)))
         all_facts = union_all([facts.where(~lacks_one), rekeyed])
         write_fact(gold, tables, all_facts.select(*tables.read(CAR_SALES.fact_table).columns))
@@ -40,18 +43,22 @@ def recover_keys(warehouse: Warehouse, sales: DataFrame) -> None:
 
 
 def _rekeyed(
-    tables: StarTables, broken: DataFrame, sales: DataFrame, dimension: Dimension
+    tables: StarTables, broken: DataFrame, intact: DataFrame, sales: DataFrame, dimension: Dimension
 ) -> DataFrame:
     """The `broken` facts that lack this dimension's member, with its id and key where found."""
     member_id, key = dimension.business_id, dimension.key
     clues = [*(name for name in SALE_IDS if name != member_id), *_FIGURES]
     facts = broken.where(F.col("dimension") == dimension.name).drop(member_id)
-    undisputed = F.when(F.min(member_id) == F.max(member_id), F.min(member_id))
-    found = materialize(
+    complete = F.count(member_id) == row_count()
+    undisputed = F.when(complete & (F.min(member_id) == F.max(member_id)), F.min(member_id))
+    named = materialize(
         lookup(sales, facts.select(*clues).distinct(), clues, "semi")
         .groupBy(*clues)
         .agg(undisputed.alias(member_id))
+        .dropna(subset=member_id)
     )
+    held = lookup(intact.select(*SALE_IDS), named.select(*SALE_IDS), SALE_IDS, "semi").distinct()
+    found = materialize(named.join(held, SALE_IDS, "anti"))
     identified = lookup(facts.withColumnRenamed(key, "old_key"), found, clues)
     return tables.with_keys(identified, dimension).withColumn(key, F.coalesce(key, "old_key"))
 
@@ -62,7 +69,8 @@ def fact_key_recovery(spark: SparkSession, data_dir: str, out_dir: str | None =
     A fact with a lost key never matches its own sale again, so a merge would count that sale twice.
     The dimensions are brought up to date first, so that every member that is found has a key.
     """
-    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    warehouse.adopt(read_gold(spark, data_dir))
+    existing = read_gold(spark, data_dir)
+    warehouse = Warehouse.for_upkeep(spark, existing, out_dir)
+    warehouse.adopt(existing)
     recover_keys(warehouse, read_sales(spark, data_dir))
     return warehouse.gold.read(RECOVERED_FACTS).select(*_LOGGED)

@@ -3,32 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import total
 from starload.operators.frames import union_all
-from starload.plans.car_sales import CAR_SALES, read_gold, read_landing
+from starload.operators.increments import compare_tables
+from starload.plans.car_sales import CAR_SALES, read_feeds, read_gold, read_landing
 from starload.plans.warehouse import Warehouse
 from starload.sources.store import TableStore
 
 
 def table_changes(earlier: TableStore, later: TableStore, name: str) -> DataFrame:
     """One row on how a table differs between two releases. A changed row is removed and added."""
-    new = later.read(name)
-    sides = [new.withColumn("_is_new", F.lit(True))]
-    if name in earlier:
-        sides.append(earlier.read(name).withColumn("_is_new", F.lit(False)))
-    is_new, before, after = F.col("_is_new"), F.col("_before"), F.col("_after")
-    return (
-        union_all(sides)
-        .groupBy(*new.columns)
-        .agg(F.count_if(~is_new).alias("_before"), F.count_if(is_new).alias("_after"))
-        .agg(
-            F.lit(name).alias("table_name"),
-            total(before).alias("rows_before"),
-            total(after).alias("rows_after"),
-            total(F.greatest(after - before, F.lit(0))).alias("rows_added"),
-            total(F.greatest(before - after, F.lit(0))).alias("rows_removed"),
-        )
-    )
+    changes = compare_tables(earlier.read(name) if name in earlier else None, later.read(name))
+    return changes.select(F.lit(name).alias("table_name"), "*")
 
 
 def gold_atomic_publish(
@@ -37,13 +22,14 @@ def gold_atomic_publish(
     """Load the landed sales, and publish the four dimensions and the fact as one release.
 
     A reader that opened gold before keeps seeing the old state of all five tables, and one that
-    opens it afterwards sees only the new. Of two loads that start from the same release, the second
-    to finish fails with `CompetingLoadError`. Returns how each table differs between the releases.
+    opens it afterwards sees only the new; so does SQL that reads the view `star_sales`. Of two
+    loads that start from the same release, the second to finish fails with `CompetingLoadError`.
+    Returns how each table differs between the releases.
     """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     warehouse.adopt(read_gold(spark, data_dir))
     earlier = TableStore(spark, warehouse.gold.root)
-    warehouse.load(read_landing(spark, data_dir))
+    warehouse.load(read_landing(spark, data_dir), read_feeds(spark, data_dir))
     later = TableStore(spark, warehouse.gold.root)
     changes = union_all(table_changes(earlier, later, name) for name in CAR_SALES.tables)
     return changes.withColumn("release", F.lit(later.release))

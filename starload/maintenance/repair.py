@@ -10,6 +10,7 @@ from starload.operators.joins import lookup
 from starload.operators.ordering import number_rows
 from starload.plans.car_sales import CAR_SALES, MODEL, read_gold, read_landing
 from starload.plans.loading import free_reserved_keys, write_fact
+from starload.plans.periods import archive_table
 from starload.plans.star import Star, StarTables
 from starload.plans.warehouse import Warehouse
 from starload.runtime import for_each, materialize
@@ -26,6 +27,8 @@ def repair_keys(warehouse: Warehouse, old: StarTables) -> None:
     An id keeps the attributes of its lowest old key. A fact key that names no member becomes null.
     """
     gold, star = warehouse.gold, warehouse.star
+    if archive_table(star) in gold:
+        raise ValueError("the archive of closed periods never changes, so its keys must stay")
 
     def renumber(dimension: Dimension) -> DataFrame:
         members, ids = old.members(dimension), [dimension.business_id]
@@ -56,8 +59,9 @@ def gold_key_repair(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Every fact names the same ids as before. The maps from old to new keys are published with the
     tables, for whoever has kept keys elsewhere. Returns the rekeyed fact.
     """
-    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    repair_keys(warehouse, warehouse.tables(otherwise=read_gold(spark, data_dir)))
+    existing = read_gold(spark, data_dir)
+    warehouse = Warehouse.for_upkeep(spark, existing, out_dir)
+    repair_keys(warehouse, warehouse.tables(otherwise=existing))
     return warehouse.registered_tables().facts()
 
 
@@ -67,6 +71,7 @@ def without_duplicates(facts: DataFrame, star: Star) -> DataFrame:
     The latest row stays if the fact stores its recency, else the one with the greatest measures.
     """
     order = [*(name for name in star.recency if name in facts.columns), *star.measures]
+    order += facts.drop(*order, *star.keys).columns
     kept, removed = F.max(F.struct(*order)).alias("kept"), (row_count() - 1).alias("removed_rows")
     cleaned = aggregate_sorted(facts, star.keys, kept, removed)
     return cleaned.select("kept.*", *star.keys, "removed_rows")
@@ -80,9 +85,10 @@ def fact_duplicate_cleanup(
     A first load keeps repeated sales, and merges never remove them. Figures are not added up: one
     row stays as it is.
     """
-    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    tables = warehouse.tables(otherwise=read_gold(spark, data_dir))
-    cleaned = materialize(without_duplicates(tables.read(CAR_SALES.fact_table), CAR_SALES))
+    existing = read_gold(spark, data_dir)
+    warehouse = Warehouse.for_upkeep(spark, existing, out_dir)
+    tables = warehouse.tables(otherwise=existing)
+    cleaned = materialize(without_duplicates(tables.whole_facts(), CAR_SALES))
     write_fact(warehouse.gold, tables, cleaned.drop("removed_rows"))
     return cleaned.select(*CAR_SALES.fact_columns, "removed_rows")
 

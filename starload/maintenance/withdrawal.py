@@ -10,7 +10,8 @@ from starload.operators.frames import distinct_values, latest_per_key
 from starload.operators.joins import lookup
 from starload.plans.car_sales import SALE_IDS, SALE_VERSION, read_sales
 from starload.runtime import materialize, output_folder
-from starload.sources.store import LOAD_NO, TableStore
+from starload.sources.store import TableStore
+from starload.sources.versions import LOAD_NO
 
 CURRENT_SALES = "fact_current_sales"
 WITHDRAWALS = "withdrawals"

@@ -1,30 +1,68 @@
 """Dimensions: their members, their surrogate keys and their type 1 updates."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-from starload.operators.frames import empty_frame, union_all
-from starload.operators.joins import lookup
+from pyspark.sql.types import StructType
+
+from starload.operators.frames import (
+    column,
+    empty_frame,
+    find_column,
+    latest_per_key,
+    require_columns,
+    union_all,
+)
+from starload.operators.joins import lookup, seems_small
 from starload.operators.merge import UpdateCondition, upsert
-from starload.operators.ordering import fill_keys
-from starload.runtime import materialize
+from starload.operators.ordering import number_rows
+from starload.runtime import in_parallel, materialize
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A table of its own that describes a dimension's members, such as a calendar.
+
+    Attributes:
+        name: The name under which a load is given the table.
+        columns: What it supplies beside the business id, such as "full_date date, note string".
+        latest_by: The columns by which the later of two of its rows for one id is the greater.
+    """
+
+    name: str
+    columns: str
+    latest_by: tuple[str, ...] = ()
+
+    @property
+    def schema(self) -> StructType:
+        """The supplied columns."""
+        return StructType.fromDDL(self.columns)
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """A dimension whose members are told apart by `business_id` and described by `attributes`."""
+    """A dimension whose members are told apart by `business_id`.
+
+    They are described by `attributes`, which the landed rows carry, and by what a `feed` supplies.
+    A new member takes all of those. A known one takes only the columns in `update`, if given.
+    """
 
     name: str
     business_id: str
     attributes: tuple[str, ...] = ()
+    feed: Feed | None = None
+    update: tuple[str, ...] | None = None
 
     def __post_init__(self) -> None:
         if not self.name.isidentifier():
             raise ValueError(f"{self.name!r} cannot be part of a table name")
 
+    def updates(self, name: str) -> bool:
+        """Whether a load may overwrite this column of a known member."""
+        return self.update is None or name.lower() in map(str.lower, self.update)
+
     @property
     def table(self) -> str:
         """The name of the dimension's table."""
@@ -55,9 +93,10 @@ def member_versions(
 
 
 def empty_dimension(rows: DataFrame, dimension: Dimension) -> DataFrame:
-    """A dimension without members, typed as its members in `rows` are."""
+    """A dimension without members, typed as its members in `rows` and its feed are."""
     shape = rows.select(F.lit(None).cast("bigint").alias(dimension.key), *dimension.columns)
-    return empty_frame(rows.sparkSession, shape.schema)
+    fed = dimension.feed.schema if dimension.feed else []
+    return empty_frame(rows.sparkSession, StructType([*shape.schema, *fed]))
 
 
 def upsert_members(
@@ -66,18 +105,64 @@ def upsert_members(
     dimension: Dimension,
     *,
     latest_by: Sequence[str] = (),
-    update: Mapping[str, str] | None = None,
     update_if: UpdateCondition | None = None,
     reserved_key: int | None = None,
+    feed: DataFrame | None = None,
 ) -> DataFrame:
     """Type 1 upsert: known members keep their keys and take the incoming attributes.
 
     New members continue after the highest key and after `reserved_key`, in the order of their ids.
-    The other options are those of `upsert`.
+    Only their ids are sorted. An incoming member that has rows in the `feed` takes the latest of
+    them too. The other options are those of `upsert`.
     """
-    ids = [dimension.business_id]
-    merged = upsert(members, incoming, ids, latest_by=latest_by, update=update, update_if=update_if)
-    return fill_keys(merged, dimension.key, ids, reserved_key)
+    ids, key = [dimension.business_id], dimension.key
+    fed = dimension.feed.schema.names if dimension.feed else []
+    require_columns(members, [key, *ids, *filter(dimension.updates, dimension.attributes)], "target")
+    supplied = {name.lower() for name in (*dimension.attributes, *fed)}
+    if unknown := [name for name in dimension.update or () if name.lower() not in supplied]:
+        raise ValueError(f"the source has no column {', '.join(unknown)}")
+
+    incoming, highest = in_parallel(
+        members.sparkSession,
+        lambda: materialize(incoming),
+        lambda: members.agg(F.max(key)).first()[0],
+    )
+    after = max({highest, reserved_key} - {None}, default=0)
+    numbered = allocate_keys(members, incoming, dimension, after).toDF("_new_id", key)
+    keyed = incoming.join(numbered, F.col(ids[0]).eqNullSafe(F.col("_new_id")), "left")
+    changing = [*filter(dimension.updates, dimension.attributes), *latest_by]
+    update = {name: name for name in changing if find_column(members, name)}
+    merged = upsert(
+        members, keyed.drop("_new_id"), ids, latest_by=latest_by, update=update, update_if=update_if
+    )
+    if feed is None:
+        return merged
+    require_columns(members, filter(dimension.updates, fed), "target")
+    require_columns(feed, [*ids, *dimension.feed.latest_by, *fed], "source")
+    versions = feed.select(*ids, *dimension.feed.latest_by, *fed)
+    latest = latest_per_key(versions, ids, dimension.feed.latest_by).join(incoming, ids, "semi")
+    described = merged.join(latest.select(*ids, F.struct(*fed).alias("_fed")), ids, "left")
+
+    def value(name: str) -> Column:
+        if name.lower() not in map(str.lower, fed):
+            return column(name)
+        is_due = F.col("_fed").isNotNull() & (F.lit(dimension.updates(name)) | (F.col(key) > after))
+        return F.when(is_due, F.col("_fed")[name]).otherwise(column(name)).alias(name)
+
+    return described.select(*map(value, merged.columns))
+
+
+def allocate_keys(
+    members: DataFrame, incoming: DataFrame, dimension: Dimension, after: int
+) -> DataFrame:
+    """The ids of `incoming` that are no `members`, each with a key: from `after` on, in id order."""
+    member_id, key = dimension.business_id, dimension.key
+    new = incoming.select(member_id).subtract(members.select(member_id).distinct())
+    if seems_small(incoming):
+        numbered = new.withColumn(key, F.row_number().over(Window.orderBy(member_id)))
+    else:
+        numbered = number_rows(new, key, [member_id])
+    return numbered.withColumn(key, F.col(key).cast("bigint") + after)
 
 
 def classify_members(members: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

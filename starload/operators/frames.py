@@ -29,6 +29,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def scanned_bytes(rows: DataFrame) -> int:
+    """The size of all the files that `rows` are computed from; vast if a source is not a file."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(at).stats().sizeInBytes()) for at in range(sources.size()))
+
+
 def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
     """How many of the shuffle partitions `rows` can keep busy, where Spark will not merge them."""
     return min(shuffle_partitions(rows.sparkSession), max(rows.count() // rows_per_task, 2))

@@ -22,43 +22,27 @@ _GROUP = "_group"
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _slices(rows: DataFrame, order: Sequence[str], *leading: Column) -> DataFrame:
-    """Store `rows` with their slice of `order` and, by `leading` and `order`, their place in it."""
+def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Store `rows` with their slice of `order` and their place in it."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     return materialize(
         rows.repartitionByRange(*order)
-        .sortWithinPartitions(*leading, *order)
+        .sortWithinPartitions(*order)
         .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
     )
 
 
-def fill_keys(
-    rows: DataFrame, key: str, order: Sequence[str], reserved: int | None = None
-) -> DataFrame:
-    """Give the rows whose `key` is null the numbers after the highest key, or after 0 without one.
+def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 by `order`, ascending with nulls first, in the bigint column `name`.
 
-    `reserved` counts as one more key. The numbers have no gaps and follow `order`, ascending with
-    nulls first. If no two keyless rows tie in that order, they depend on nothing else.
+    If no two rows tie in that order, the numbers depend on nothing else.
     """
-    keyless = F.col(key).isNull()
-    # The key is part of the order so that many keyed rows that tie can lie in several slices.
-    sliced = _slices(rows, [*order, key], keyless.desc())
-    summaries = (
-        sliced.groupBy(_SLICE)
-        .agg(F.count_if(keyless).alias("keyless"), F.max(key).alias("highest"))
-        .collect()
-    )
-    highest = max({reserved, *(row.highest for row in summaries)} - {None}, default=0)
-    needed = {row[_SLICE]: row.keyless for row in summaries}
-    counts = [needed.get(number, 0) for number in range(max(needed, default=0))]
-    first_keys = ", ".join(f"{first}L" for first in accumulate(counts, initial=highest + 1))
-    new_key = F.expr(f"array({first_keys})")[F.col(_SLICE)] + F.col(_POSITION)
-    return sliced.withColumn(key, F.coalesce(key, new_key)).drop(_SLICE, _POSITION)
-
-
-def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
-    """Number all rows from 1 by `order`, in the bigint column `name`."""
-    return fill_keys(rows.withColumn(name, F.lit(None).cast("bigint")), name, order)
+    sliced = _slices(rows, order)
+    sizes = dict(sliced.groupBy(_SLICE).count().collect())
+    counts = [sizes.get(number, 0) for number in range(max(sizes, default=0))]
+    firsts = ", ".join(f"{first}L" for first in accumulate(counts, initial=1))
+    number = F.expr(f"array({firsts})")[F.col(_SLICE)] + F.col(_POSITION)
+    return sliced.withColumn(name, number).drop(_SLICE, _POSITION)
 
 
 @dataclass(frozen=True)

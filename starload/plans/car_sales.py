@@ -6,16 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.dates import real_date
-from starload.operators.dimension import Dimension
+from starload.operators.dimension import Dimension, Feed
 from starload.operators.silver import Prefix, Ratio
+from starload.plans.loading import with_stored_layout
 from starload.plans.star import KeyRanges, Star, StarTables
 from starload.sources.store import TableStore
-from starload.sources.tables import read_table
+from starload.sources.tables import has_table, read_table
 
 BRANCH = Dimension("branch", "branch_id", ("branch_name",))
 DEALER = Dimension("dealer", "dealer_id", ("dealer_name",))
 MODEL = Dimension("model", "model_id", ("model_category",))
-DATE = Dimension("date", "date_id")
+
+# The calendar corrects the day and weekday of a known date, but leaves its trading note alone.
+CALENDAR = Feed("calendar_feed", "full_date date, day_of_week string, day_note string", ("sent_at",))
+DATE = Dimension("date", "date_id", feed=CALENDAR, update=("full_date", "day_of_week"))
 
 CAR_SALES = Star(
     name="sales",
@@ -36,6 +40,9 @@ SALE_KEYS = CAR_SALES.keys
 # Of two versions of a sale, the one that counts is the greater in these columns.
 SALE_VERSION = [*CAR_SALES.recency, "revenue", "units_sold"]
 
+DAY_BUCKET = "day_bucket"
+_DAY_BUCKETS = 4093
+
 # The files of an extract, by the gold table that each holds.
 _EXTRACT_FILES = {
     BRANCH.table: "gold_branch",
@@ -56,6 +63,12 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return CAR_SALES.silver(read_landing(spark, data_dir))
 
 
+def read_feeds(spark: SparkSession, data_dir: str, star: Star = CAR_SALES) -> dict[str, DataFrame]:
+    """Those feeds of the star's dimensions that `data_dir` has as tables, by name."""
+    names = (dimension.feed.name for dimension in star.dimensions if dimension.feed)
+    return {n: read_table(spark, data_dir, n) for n in names if has_table(spark, data_dir, n)}
+
+
 def read_gold(spark: SparkSession, data_dir: str) -> StarTables:
     """The gold tables in `data_dir`.
 
@@ -69,7 +82,7 @@ def read_gold(spark: SparkSession, data_dir: str) -> StarTables:
             return store.read(name)
         return read_table(spark, data_dir, _EXTRACT_FILES[name])
 
-    return StarTables(CAR_SALES, read)
+    return StarTables(with_stored_layout(store, CAR_SALES), read)
 
 
 def dated_facts(gold: StarTables) -> DataFrame:
@@ -82,6 +95,11 @@ def sale_date() -> Column:
     return real_date("sale_year", "sale_month", "sale_day")
 
 
+def day_bucket() -> Column:
+    """The partition, named `DAY_BUCKET`, of tables that keep sales by their booking day."""
+    return F.pmod(F.hash("date_id"), _DAY_BUCKETS).alias(DAY_BUCKET)
+
+
 def has_price() -> Column:
     """Whether a row is a proper sale, not a return or a slip, so that it tells a price."""
     return (F.col("revenue") > 0) & (F.col("units_sold") > 0)

@@ -2,12 +2,11 @@
 
 import json
 
-from starload.operators.dimension import Dimension
+from starload.operators.dimension import Dimension, Feed
 from starload.operators.silver import Cast, Prefix, Ratio
-from starload.plans.star import KeyRanges, Months, Star
+from starload.plans.star import Star
 
 _DERIVATIONS = {"prefix": Prefix, "ratio": Ratio, "cast": Cast}
-_PARTITIONINGS = {"key_ranges": KeyRanges, "months": Months}
 
 
 def star_from_json(text: str) -> Star:
@@ -16,13 +15,14 @@ def star_from_json(text: str) -> Star:
     A derivation or a partitioning also has a `kind`, and the latter gives its `dimension` by name.
     """
     fields = json.loads(text, object_hook=_with_tuples)
-    dimensions = tuple(Dimension(**entry) for entry in fields.pop("dimensions", ()))
+    dimensions = tuple(_dimension(**entry) for entry in fields.pop("dimensions", ()))
     derivations = tuple(_of_kind(_DERIVATIONS, **entry) for entry in fields.pop("derivations", ()))
-    if partitioning := fields.pop("partitioning", None):
-        by_name = {dimension.name: dimension for dimension in dimensions}
-        partitioning["dimension"] = by_name.get(partitioning.get("dimension"))
-        partitioning = _of_kind(_PARTITIONINGS, **partitioning)
-    return Star(dimensions=dimensions, derivations=derivations, partitioning=partitioning, **fields)
+    layout = fields.pop("partitioning", None)
+    return Star(dimensions=dimensions, derivations=derivations, **fields).with_layout(layout)
+
+
+def _dimension(feed: dict | None = None, **fields: object) -> Dimension:
+    return Dimension(feed=feed and Feed(**feed), **fields)
 
 
 def _with_tuples(members: dict) -> dict:

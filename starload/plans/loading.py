@@ -1,7 +1,8 @@
 """The steps that load one gold table. Each finds out for itself whether it is a first load."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,15 +14,23 @@ from starload.operators.dimension import (
     upsert_members,
 )
 from starload.operators.frames import by_partition, empty_frame, find_column, union_all
-from starload.operators.joins import is_small, lookup
+from starload.operators.increments import checksum
+from starload.operators.joins import lookup, seems_small
 from starload.operators.merge import newer_by, upsert
+from starload.plans.periods import archive_table, record_closure, set_aside_closed
 from starload.plans.star import Star, StarTables
-from starload.runtime import materialize
-from starload.sources.store import WHOLE_TABLE, TableStore, partitions_of
+from starload.runtime import in_parallel, materialize
+from starload.sources.store import TableStore
+from starload.sources.versions import in_partitions, partitions_of
 
-_FACT_LAYOUT = "fact_layout"
+_FACT_LAYOUT = "fact_partitioning"
+_FIRST_INPUT = "first_input"
 _RESERVED_KEYS = "reserved_keys"
 
+_KEY_HASH = "_key_hash"
+_BEFORE = "_before"
+_CHANGED = "_changed"
+
 # A key this high is a placeholder. Counting never reaches it, and may find no room after it.
 _PLACEHOLDER_KEYS_FROM = 2**62
 
@@ -49,8 +58,22 @@ def reserved_key(gold: TableStore, dimension: Dimension) -> int | None:
     return gold.marks.get(_RESERVED_KEYS, {}).get(dimension.key)
 
 
-def load_dimension(gold: TableStore, star: Star, dimension: Dimension, silver: DataFrame) -> None:
-    """Upsert the members of `silver` into a dimension; a missing one counts as empty."""
+def with_stored_layout(gold: TableStore, star: Star) -> Star:
+    """The star with its fact divided as it is stored in `gold`, if it is."""
+    return star.with_layout(gold.marks[_FACT_LAYOUT]) if _FACT_LAYOUT in gold.marks else star
+
+
+def load_dimension(
+    gold: TableStore,
+    star: Star,
+    dimension: Dimension,
+    silver: DataFrame,
+    feeds: Mapping[str, DataFrame] | None = None,
+) -> None:
+    """Upsert the members of `silver` into a dimension; a missing one counts as empty.
+
+    If `feeds` lacks the dimension's feed, what that supplies stays as it is, or null.
+    """
     recency = star.recency if dimension.attributes else ()
     if dimension.table in gold:
         members = gold.read(dimension.table)
@@ -67,58 +90,120 @@ def load_dimension(gold: TableStore, star: Star, dimension: Dimension, silver: D
         latest_by=recency,
         update_if=update_if,
         reserved_key=reserved_key(gold, dimension),
+        feed=(feeds or {}).get(dimension.feed.name) if dimension.feed else None,
     )
     gold.write(dimension.table, merged)
 
 
 def load_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
-    """Create the fact with one row per silver row or, if it exists, merge `silver` into it."""
-    if tables.star.fact_table in gold:
-        merge_fact(gold, tables, silver)
-    else:
-        insert_facts(gold, tables, tables.with_keys(silver))
+    """Create the fact with one row per silver row or, if it exists, merge `silver` into it.
+
+    A merge would give all versions of a sale the figures of the latest. So that the retry of a
+    first load does not do that, its input is recognised by a checksum, and changes nothing.
+    """
+    star = tables.star
+
+    def input_checksum() -> list[int]:
+        return silver.agg(checksum([*star.business_ids, *star.measures, *star.recency])).first()[0]
+
+    with _changing_fact(gold, tables):
+        if star.fact_table not in gold:
+            keyed = tables.with_keys(_needed(silver, star))
+            gold.marks[_FIRST_INPUT], _ = in_parallel(
+                gold.spark, input_checksum, lambda: insert_facts(gold, tables, keyed)
+            )
+        elif _FIRST_INPUT not in gold.marks or gold.marks[_FIRST_INPUT] != input_checksum():
+            merge_fact(gold, tables, silver)
 
 
 def insert_facts(gold: TableStore, tables: StarTables, keyed: DataFrame) -> None:
     """Add one fact per row of `keyed`, whatever the table holds already."""
     star = tables.star
-    facts = keyed.select(*star.stored_columns)
+    facts = _assigned(keyed.select(*star.stored_columns), tables)
     with _changing_fact(gold, tables):
-        touched = _touched_partitions(gold, tables, facts)
-        rows = union_all([_stored_facts(gold, star, touched, facts), _divided(facts, tables)])
-        gold.replace_partitions(star.fact_table, rows, star.partition_column, touched)
+        touched = partitions_of(facts, star.partition_column) if star.fact_table in gold else set()
+        _replace_facts(gold, star, touched, _stored_facts(gold, star, touched, facts), facts)
 
 
-def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> None:
-    """Upsert the latest silver row of each key combination into the fact.
+def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> set[str]:
+    """Upsert the latest silver row of each key combination; return the partitions they fall in.
 
-    Only the partitions that `silver` falls in are read and written. If `silver` is small and they
-    are not, the facts that it does not match are copied without passing through any shuffle.
+    Only those partitions are read, and at first only to compare hashes of the keys. The facts that
+    match go through the upsert. A partition is written only if it then has a new or changed row,
+    and its other facts are copied without a shuffle as long as the matches can be broadcast.
     """
     star = tables.star
+    key_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in star.keys)).alias(_KEY_HASH)
     with _changing_fact(gold, tables):
-        incoming = tables.with_keys(silver).select(*star.fact_columns, *star.recency)
-        touched = _touched_partitions(gold, tables, silver)
-        stored = _stored_facts(gold, star, touched, incoming)
-        update_if = None
-        if star.stores_recency:
-            stored = _with_columns_of(stored, silver, star.recency)
-            update_if = newer_by([*star.recency, *star.measures])
-        parts = []
-        if is_small(silver) and not is_small(stored):
-            incoming = materialize(incoming)
-            parts.append(lookup(stored, incoming, star.keys, "anti", null_safe=True))
-            stored = materialize(lookup(stored, incoming, star.keys, "semi", null_safe=True))
-        merged = upsert(stored, incoming, star.keys, latest_by=star.recency, update_if=update_if)
-        parts.append(_divided(merged, tables))
-        gold.replace_partitions(star.fact_table, union_all(parts), star.partition_column, touched)
+        keyed = tables.with_keys(_needed(set_aside_closed(gold, tables, silver), star))
+        incoming = materialize(keyed.select(*star.fact_columns, *star.recency), gold.spark)
+        touched = partitions_of(_assigned(incoming, tables), star.partition_column)
+        stored_hashes = _stored_facts(gold, star, touched, incoming).select(key_hash).distinct()
+        matched = materialize(
+            stored_hashes.join(incoming.select(key_hash).distinct(), _KEY_HASH, "semi")
+        )
+
+        def stored(partitions: set[str], how: str) -> DataFrame:
+            facts = _stored_facts(gold, star, partitions, incoming).select("*", key_hash)
+            return lookup(facts, matched, [_KEY_HASH], how).drop(_KEY_HASH)
+
+        merged = _merged(stored(touched, "semi"), incoming, tables)
+        changed = partitions_of(merged.where(_CHANGED), star.partition_column)
+        if changed or star.fact_table not in gold:
+            written = merged.where(in_partitions(merged.schema, star.partition_column, changed))
+            _replace_facts(gold, star, changed, stored(changed, "anti"), written.drop(_CHANGED))
+            gold.marks.pop(_FIRST_INPUT, None)
+    return touched
+
+
+def _merged(matches: DataFrame, incoming: DataFrame, tables: StarTables) -> DataFrame:
+    """Store the upsert of `incoming` into the facts that it `matches`, and which rows changed."""
+    star, update_if = tables.star, None
+    if not seems_small(matches):
+        matches = materialize(matches)
+    if star.stores_recency:
+        matches = _with_columns_of(matches, incoming, star.recency)
+        update_if = newer_by([*star.recency, *star.measures])
+    values = F.struct(F.lit(True), *(name for name in star.stored_columns if name not in star.keys))
+    merged = upsert(
+        matches.withColumn(_BEFORE, values),
+        incoming,
+        star.keys,
+        latest_by=star.recency,
+        update_if=update_if,
+    )
+    compared = merged.withColumn(_CHANGED, ~F.col(_BEFORE).eqNullSafe(values)).drop(_BEFORE)
+    return materialize(_assigned(compared, tables))
+
+
+def close_period(
+    gold: TableStore, tables: StarTables, dimension: Dimension, attribute: str, before: date
+) -> None:
+    """Move the facts whose date `attribute` is `before` a day to the archive, in one release.
+
+    Every later merge sets the sales of that time aside instead of loading them.
+    """
+    star = tables.star
+    with _changing_fact(gold, tables):
+        closed = record_closure(gold, tables, dimension, attribute, before)
+
+        def facts(how: str, partitions: set[str] | None = None) -> DataFrame:
+            rows = gold.read(star.fact_table, partitions)
+            return lookup(rows, closed, [dimension.key], how).select(*rows.columns)
+
+        losing = partitions_of(facts("semi"), star.partition_column)
+        columns = StarTables(star, gold.read).whole_facts().columns
+        gold.append(archive_table(star), facts("semi", losing).select(*columns))
+        if losing:
+            _replace_facts(gold, star, losing, facts("anti", losing))
 
 
 def write_fact(gold: TableStore, tables: StarTables, facts: DataFrame) -> None:
     """Store `facts` as the whole fact table, divided as the star says."""
     star = tables.star
     with gold.publishing():
-        gold.write(star.fact_table, _divided(facts, tables), star.partition_column)
+        rows = _gathered(_assigned(facts, tables), star)
+        gold.write(star.fact_table, rows, star.partition_column, bundle=_bundles(star))
         gold.marks[_FACT_LAYOUT] = star.layout
 
 
@@ -127,7 +212,7 @@ def _changing_fact(gold: TableStore, tables: StarTables) -> Iterator[None]:
     """Publish a change to some partitions. A fact that is divided otherwise is rewritten first."""
     name, layout = tables.star.fact_table, tables.star.layout
     with gold.publishing():
-        if name in gold and gold.marks.get(_FACT_LAYOUT) != layout:
+        if name in gold and gold.marks.get(_FACT_LAYOUT, "unknown") != layout:
             version = gold.version(name)
             columns = [column for column in version.schema.names if column != version.partition_by]
             write_fact(gold, tables, gold.read(name).select(*columns))
@@ -135,16 +220,17 @@ def _changing_fact(gold: TableStore, tables: StarTables) -> Iterator[None]:
         yield
 
 
-def _touched_partitions(gold: TableStore, tables: StarTables, rows: DataFrame) -> set[str]:
-    """The partitions of the stored fact that `rows`, with keys or with ids, may fall in."""
-    partitioning = tables.star.partitioning
-    if tables.star.fact_table not in gold:
-        return set()
-    if partitioning is None:
-        return {WHOLE_TABLE}
-    if partitioning.dimension.key not in rows.columns:
-        rows = tables.with_keys(rows, partitioning.dimension)
-    return partitions_of(partitioning.assign(rows, tables), partitioning.column)
+def _needed(silver: DataFrame, star: Star) -> DataFrame:
+    return silver.select(*star.business_ids, *star.measures, *star.recency)
+
+
+def _replace_facts(
+    gold: TableStore, star: Star, partitions: set[str], kept: DataFrame, *added: DataFrame
+) -> None:
+    """The facts that are `kept` come from their partitions, and need not be gathered again."""
+    rows = union_all([kept, *(_gathered(facts, star) for facts in added)])
+    column = star.partition_column
+    gold.replace_partitions(star.fact_table, rows, column, partitions, bundle=_bundles(star))
 
 
 def _stored_facts(gold: TableStore, star: Star, partitions: set[str], like: DataFrame) -> DataFrame:
@@ -154,11 +240,17 @@ def _stored_facts(gold: TableStore, star: Star, partitions: set[str], like: Data
     return empty_frame(gold.spark, like.select(*star.stored_columns).schema)
 
 
-def _divided(facts: DataFrame, tables: StarTables) -> DataFrame:
+def _assigned(facts: DataFrame, tables: StarTables) -> DataFrame:
     partitioning = tables.star.partitioning
-    if partitioning is None:
-        return facts
-    return by_partition(partitioning.assign(facts, tables), partitioning.column)
+    return facts if partitioning is None else partitioning.assign(facts, tables)
+
+
+def _gathered(facts: DataFrame, star: Star) -> DataFrame:
+    return facts if star.partitioning is None else by_partition(facts, star.partition_column)
+
+
+def _bundles(star: Star) -> bool:
+    return star.partitioning is not None and star.partitioning.bundles
 
 
 def _with_columns_of(rows: DataFrame, model: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,14 +22,18 @@ MEMBER = ["dimension", "member_id"]
 class KeyRanges:
     """Divide the fact by ranges of one dimension's key.
 
-    A key never changes, so neither does a fact's partition; and new dates get consecutive keys, so
-    recent sales fall in few partitions. The ranges are dealt to `max_partitions` in turn, so that
-    sparse or stray keys cannot make more. A prime spreads keys whose gaps are powers of two.
+    A key never changes, so neither does a fact's partition. By default each key, such as each day,
+    is a partition, and while those are small they share files. The ranges are dealt to
+    `max_partitions` in turn, so that sparse or stray keys cannot make more. A prime spreads keys
+    whose gaps are powers of two.
     """
 
+    kind: ClassVar[str] = "key_ranges"
+    bundles: ClassVar[bool] = True
+
     dimension: Dimension
-    keys_per_range: int = 256
-    max_partitions: int = 61
+    keys_per_range: int = 1
+    max_partitions: int = 4093
     column: str = "key_range"
 
     @property
@@ -48,15 +53,13 @@ class Months:
     If that attribute is corrected later, the fact must be written anew before the next merge.
     """
 
+    kind: ClassVar[str] = "months"
+    bundles: ClassVar[bool] = False
+
     dimension: Dimension
     attribute: str
     column: str = "month_start"
 
-    @property
-    def rule(self) -> str:
-        """What decides a fact's partition."""
-        return f"month of {self.dimension.table}.{self.attribute}"
-
     def assign(self, facts: DataFrame, tables: StarTables) -> DataFrame:
         """Add the partition column to `facts`."""
         month = month_start(F.col(self.attribute)).alias(self.column)
@@ -65,6 +68,9 @@ class Months:
         return lookup(facts, months, [self.dimension.key]).select(*facts.columns, self.column)
 
 
+PARTITIONINGS = {partitioning.kind: partitioning for partitioning in (KeyRanges, Months)}
+
+
 @dataclass(frozen=True)
 class Star:
     """Everything that a load needs to know about a star schema.
@@ -141,9 +147,32 @@ class Star:
         return self.partitioning.column if self.partitioning else None
 
     @property
-    def layout(self) -> str | None:
-        """How the fact is divided, as text that changes if any fact would move."""
-        return f"{self.partition_column} = {self.partitioning.rule}" if self.partitioning else None
+    def view(self) -> str:
+        """The name of the view that joins the fact to all dimensions of the same release."""
+        return f"star_{self.name}"
+
+    @property
+    def layout(self) -> dict | None:
+        """How the fact is divided, as a JSON object that changes if any fact would move."""
+        if (divided := self.partitioning) is None:
+            return None
+        return {"kind": divided.kind, **vars(divided), "dimension": divided.dimension.name}
+
+    def with_layout(self, layout: Mapping | None) -> Star:
+        """This star with its fact divided as a `layout` says."""
+        if layout is None:
+            return replace(self, partitioning=None)
+        fields = {**layout, "dimension": self.dimension(layout.get("dimension"))}
+        if (kind := fields.pop("kind", None)) not in PARTITIONINGS:
+            raise ValueError(f"kind must be one of {', '.join(PARTITIONINGS)}, not {kind!r}")
+        return replace(self, partitioning=PARTITIONINGS[kind](**fields))
+
+    def dimension(self, name: str) -> Dimension:
+        """The dimension of this name."""
+        for dimension in self.dimensions:
+            if dimension.name == name:
+                return dimension
+        raise ValueError(f"{self.name} can only use one of its own dimensions, not {name!r}")
 
     @property
     def flat_columns(self) -> list[str]:
@@ -179,6 +208,11 @@ class StarTables:
         """The measures and keys of the fact."""
         return self.read(self.star.fact_table).select(*self.star.fact_columns)
 
+    def whole_facts(self) -> DataFrame:
+        """The fact with all its columns, but for the one that it is divided by."""
+        facts = self.read(self.star.fact_table)
+        return facts.drop(self.star.partition_column) if self.star.partitioning else facts
+
     def with_keys(self, rows: DataFrame, *dimensions: Dimension) -> DataFrame:
         """Add the key of each business id, in the given dimensions or in all.
 

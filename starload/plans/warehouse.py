@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import cache, partial
 from typing import NamedTuple
 
@@ -11,17 +11,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dimension import Dimension
-from starload.operators.frames import distinct_values
-from starload.plans.loading import load_dimension, load_fact, merge_fact, reserve_keys, write_fact
+from starload.operators.frames import distinct_values, require_columns
+from starload.plans.loading import (
+    load_dimension,
+    load_fact,
+    merge_fact,
+    reserve_keys,
+    with_stored_layout,
+    write_fact,
+)
 from starload.plans.star import Star, StarTables
 from starload.runtime import for_each, in_parallel, output_folder
-from starload.sources.catalog import query_path
+from starload.sources.catalog import query_path, quoted
 from starload.sources.store import TableStore
 
 DIMENSIONS = "dimensions"
 FACT = "fact"
 
 _HIGHEST_BATCH = "highest_batch"
+_SILVER_SOURCE = "source"
+
+# The tables that the dimensions' feeds name.
+Feeds = Mapping[str, DataFrame] | None
 
 
 class Step(NamedTuple):
@@ -36,8 +47,17 @@ class Step(NamedTuple):
         return f"{self.stage}_through_batch"
 
 
+def schema_for(layer: str, root: str) -> str:
+    """A schema name for a layer that no warehouse in another folder has."""
+    return f"{layer}_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+
+
 class Warehouse:
-    """The stored tables of `star`, registered in two schemas that are created if missing."""
+    """The stored tables of `star`, registered in two schemas that are created if missing.
+
+    Gold also gets the view `star.view`, which joins the fact to its dimensions. It moves to a new
+    release in one step, so SQL that reads it never sees tables of two runs.
+    """
 
     def __init__(
         self,
@@ -51,7 +71,7 @@ class Warehouse:
         self.spark = spark
         self.star = star
         self.silver = TableStore(spark, silver_path, silver_schema)
-        self.gold = TableStore(spark, gold_path, gold_schema)
+        self.gold = TableStore(spark, gold_path, gold_schema, views=self._joined_star)
 
     @classmethod
     def at(cls, spark: SparkSession, star: Star, out_dir: str | None = None) -> Warehouse:
@@ -60,8 +80,36 @@ class Warehouse:
         Its schemas are named after the folder, so that one session can hold many warehouses.
         """
         root = output_folder(spark, out_dir)
-        tag = hashlib.sha256(root.encode()).hexdigest()[:12]
-        return cls(spark, star, f"{root}/silver", f"{root}/gold", f"silver_{tag}", f"gold_{tag}")
+        schemas = schema_for("silver", root), schema_for("gold", root)
+        return cls(spark, star, f"{root}/silver", f"{root}/gold", *schemas)
+
+    @classmethod
+    def for_upkeep(
+        cls, spark: SparkSession, existing: StarTables, out_dir: str | None = None
+    ) -> Warehouse:
+        """As `at`, with the fact divided as it is stored there or, without one, in `existing`."""
+        warehouse = cls.at(spark, existing.star, out_dir)
+        warehouse.star = with_stored_layout(warehouse.gold, existing.star)
+        return warehouse
+
+    def _joined_star(self, gold: TableStore) -> dict[str, str]:
+        """The star's view, once all its tables exist. Of equally named columns it has the first."""
+        star = self.star
+        if not all(name in gold for name in star.tables):
+            return {}
+        columns: dict[str, str] = {}
+        for name in (star.fact_table, *star.dimension_tables):
+            for column in gold.version(name).schema.names:
+                columns.setdefault(column.lower(), quoted(name, column))
+        fact, *others = (
+            f"({gold.pinned(name)}) {quoted(name)}"
+            for name in (star.fact_table, *star.dimension_tables)
+        )
+        joins = (
+            f"LEFT JOIN {members} USING ({quoted(key)})"
+            for members, key in zip(others, star.keys, strict=True)
+        )
+        return {star.view: f"SELECT {', '.join(columns.values())} FROM {fact} {' '.join(joins)}"}
 
     def tables(self, otherwise: StarTables | None = None) -> StarTables:
         """The gold tables, with what is not published yet; missing ones come from `otherwise`."""
@@ -75,19 +123,54 @@ class Warehouse:
         """The gold tables that are published now, read by their names in the catalog."""
         return StarTables(self.star, cache(self.gold.table))
 
-    def load(self, landing: DataFrame) -> None:
-        """Rebuild silver from `landing` and load gold from it, on the first run or a later one."""
-        self.load_gold(self.refresh_silver(landing))
+    def load(self, landing: DataFrame, feeds: Feeds = None, *, adopt: bool = False) -> None:
+        """Rebuild silver from `landing` and load gold from it, on the first run or a later one.
+
+        Tables that another tool has registered under gold's names are refused, unless `adopt` says
+        to take them over. Their names then move to the loaded copies only if the load succeeds.
+        """
+        with self.gold.publishing():
+            if adopt:
+                self._adopt_registered()
+            self.load_gold(self.refresh_silver(landing), feeds)
 
-    def load_gold(self, silver: DataFrame) -> None:
+    def load_gold(self, silver: DataFrame, feeds: Feeds = None) -> None:
         """Upsert the dimensions, then create or upsert the fact, and publish them together."""
         with self.gold.publishing():
-            self.load_dimensions(silver)
+            self.load_dimensions(silver, feeds=feeds)
             load_fact(self.gold, self.tables(), silver)
 
-    def refresh_silver(self, landing: DataFrame) -> DataFrame:
-        """Replace the silver folder with one built from `landing`, and return it read by path."""
-        self.silver.write(self.star.name, self.star.silver(landing))
+    def run_task(self, task: str, feeds: Feeds = None) -> None:
+        """Load one gold table from stored silver: the dimension named `task`, or the `FACT`.
+
+        The fact reads the dimensions by their names. If anything stored that a task needs is
+        missing, it raises and changes nothing.
+        """
+        silver = self.stored_silver()
+        if task != FACT:
+            self.load_dimensions(silver, self.star.dimension(task), feeds=feeds)
+            return
+        for name in self.star.dimension_tables:
+            self.gold.version(name)
+        load_fact(self.gold, self.registered_tables(), silver)
+
+    def refresh_silver(self, landing: DataFrame, source: str | None = None) -> DataFrame:
+        """Replace the silver folder with one built from `landing`, and return it read by path.
+
+        `source` names the state of the landed files, and is kept as the `silver_source`.
+        """
+        with self.silver.publishing():
+            self.silver.write(self.star.name, self.star.silver(landing))
+            self.silver.marks[_SILVER_SOURCE] = source
+        return self.stored_silver()
+
+    @property
+    def silver_source(self) -> str | None:
+        """What the silver folder was last said to be built from."""
+        return self.silver.marks.get(_SILVER_SOURCE)
+
+    def stored_silver(self) -> DataFrame:
+        """The silver folder as it stands, read by its path."""
         return query_path(self.spark, self.silver.path(self.star.name))
 
     def append_silver(self, landing: DataFrame, batch_column: str) -> DataFrame:
@@ -106,9 +189,9 @@ class Warehouse:
                 silver.marks[_HIGHEST_BATCH] = highest
         return silver.read(name)
 
-    def load_dimensions(self, silver: DataFrame, *dimensions: Dimension) -> None:
+    def load_dimensions(self, silver: DataFrame, *dimensions: Dimension, feeds: Feeds = None) -> None:
         """Upsert the given dimensions, or all, side by side."""
-        load = partial(load_dimension, self.gold, self.star, silver=silver)
+        load = partial(load_dimension, self.gold, self.star, silver=silver, feeds=feeds)
         with self.gold.publishing():
             for_each(self.spark, load, dimensions or self.star.dimensions)
 
@@ -121,7 +204,7 @@ class Warehouse:
         steps = []
         for name in (name for name in names or star.tables if name not in gold):
             if name == star.fact_table:
-                facts = existing.facts()
+                facts = existing.whole_facts()
                 steps.append(partial(write_fact, gold, StarTables(star, existing.read), facts))
                 steps.append(partial(reserve_keys, gold, star, facts))
             else:
@@ -130,10 +213,19 @@ class Warehouse:
             with gold.publishing():
                 in_parallel(self.spark, *steps)
 
-    def load_batches(self, silver: DataFrame, batch_column: str) -> None:
+    def _adopt_registered(self) -> None:
+        gold, star = self.gold, self.star
+        needed = {d.table: [d.key, *d.columns] for d in star.dimensions}
+        needed[star.fact_table] = star.fact_columns
+        found = {name: gold.take_over(name) for name in needed if name not in gold}
+        for name, rows in found.items():
+            require_columns(rows, needed[name], f"registered table {name}")
+        self.adopt(StarTables(star, found.__getitem__))
+
+    def load_batches(self, silver: DataFrame, batch_column: str, feeds: Feeds = None) -> None:
         """Merge the batches that gold lacks, in order; after a stop, just call it again."""
         for step in self.pending_steps(silver, batch_column):
-            self.run_step(silver, batch_column, step)
+            self.run_step(silver, batch_column, step, feeds)
         if self.star.fact_table not in self.gold:
             # Nothing has landed yet, and readers should find empty tables rather than none.
             self.load_gold(silver)
@@ -145,12 +237,12 @@ class Warehouse:
         steps = (Step(batch, stage) for batch in batches for stage in (DIMENSIONS, FACT))
         return [step for step in steps if step.mark not in done or step.batch > done[step.mark]]
 
-    def run_step(self, silver: DataFrame, batch_column: str, step: Step) -> None:
+    def run_step(self, silver: DataFrame, batch_column: str, step: Step, feeds: Feeds = None) -> None:
         """Carry out one step, and publish its tables together with the mark that it is done."""
         batch = silver.where(F.col(batch_column) == step.batch)
         with self.gold.publishing():
             if step.stage == DIMENSIONS:
-                self.load_dimensions(batch)
+                self.load_dimensions(batch, feeds=feeds)
             else:
                 merge_fact(self.gold, self.tables(), batch)
             self.gold.marks[step.mark] = step.batch

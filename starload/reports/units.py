@@ -3,20 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.operators.frames import distinct_values, latest_per_key, union_all
+from starload.operators.frames import by_partition, distinct_values, latest_per_key, union_all
 from starload.operators.joins import lookup
 from starload.plans.car_sales import (
     BRANCH,
+    DAY_BUCKET,
     SALE_IDS,
     SALE_VERSION,
     dated_facts,
+    day_bucket,
     read_gold,
     read_landing,
 )
-from starload.runtime import output_folder
+from starload.runtime import materialize, output_folder
 from starload.sources.store import TableStore
+from starload.sources.versions import partitions_of
 
-SALE_VERSIONS = "sale_versions"
+CURRENT_VERSIONS = "current_versions"
 UNITS_REPORTS = "units_reports"
 
 REPORT_GROUP = ["sale_year", "branch_name"]
@@ -74,18 +77,26 @@ def _contributions(versions: DataFrame, sign: int) -> DataFrame:
 
 
 def report_batch(store: TableStore, landing: DataFrame, batch_no: int) -> None:
-    """Append the report as of a batch: the last one, less the versions replaced, plus the new."""
+    """Append the report as of a batch: the last one, less the versions replaced, plus the new.
+
+    The current version of each sale is kept by booking day, and only the batch's days are read.
+    """
     order = [*SALE_VERSION, *REPORT_GROUP]
     batch = landing.where(F.col("batch_no") == batch_no).select(*SALE_IDS, *order)
-    earlier = store.read_like(SALE_VERSIONS, batch)
     with store.publishing():
-        incoming = store.append(SALE_VERSIONS, latest_per_key(batch, SALE_IDS, order))
-        parts = [_contributions(incoming, 1)]
+        latest = latest_per_key(batch, SALE_IDS, order)
+        incoming = materialize(latest.select(*SALE_IDS, *REPORT_GROUP, "units_sold", day_bucket()))
+        days = partitions_of(incoming, DAY_BUCKET)
+        parts, current = [_contributions(incoming, 1)], by_partition(incoming, DAY_BUCKET)
         if _REPORTED_BATCH in store.marks:
-            resent = lookup(earlier, incoming.select(*SALE_IDS), SALE_IDS, "semi", null_safe=True)
-            is_last = F.col("as_of_batch") == store.marks[_REPORTED_BATCH]
-            parts.append(_contributions(latest_per_key(resent, SALE_IDS, order), -1))
-            parts.append(store.read(UNITS_REPORTS).where(is_last))
+            resent = incoming.select(*SALE_IDS, F.lit(True).alias("resent"))
+            stored = store.read(CURRENT_VERSIONS, days)
+            earlier = materialize(lookup(stored, resent, SALE_IDS, null_safe=True))
+            current = union_all([earlier.where(F.isnull("resent")).drop("resent"), current])
+            last_report = max(store.version(UNITS_REPORTS).folders, key=int)
+            parts.append(_contributions(earlier.where("resent"), -1))
+            parts.append(store.read(UNITS_REPORTS, {last_report}))
+        store.replace_partitions(CURRENT_VERSIONS, current, DAY_BUCKET, days, bundle=True)
         report = (
             union_all(parts)
             .groupBy(F.lit(batch_no).alias("as_of_batch"), *REPORT_GROUP)

@@ -3,8 +3,7 @@
 Every job also runs on a session that was built elsewhere; none of these settings changes a result.
 """
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -41,14 +40,19 @@ def build_session(
     return builder.getOrCreate()
 
 
-@contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of the block, apply those `settings` that the session leaves unset."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    try:
-        for name in unset:
-            spark.conf.set(name, settings[name])
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def stream_session(spark: SparkSession, state_stores: int | None = None) -> SparkSession:
+    """A session for a stream, with the settings of `spark` over `STREAM_SETTINGS`.
+
+    A stream keeps the number of its `state_stores` for the life of its checkpoint. It defaults to
+    the shuffle partitions; only a local session that leaves those unset gets one store per core.
+    """
+    partitions, settings = "spark.sql.shuffle.partitions", dict(STREAM_SETTINGS)
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        settings[partitions] = str(spark.sparkContext.defaultParallelism)
+    settings |= spark.conf.getAll
+    if state_stores is not None:
+        settings[partitions] = str(state_stores)
+    session = spark.newSession()
+    for name, value in settings.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
+    return session

@@ -1,13 +1,13 @@
-"""Schemas and external Parquet tables in the session's catalog."""
+"""Schemas, external Parquet tables and views in the session's catalog."""
 
-import hashlib
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# The table property that holds a digest of the partitions as they were last registered.
-_PARTITIONS_DIGEST = "starload.partitions"
+# The property by which this library knows the entries that it made.
+_OWNED = "starload.owned"
+_AS_OWNED = f"TBLPROPERTIES ('{_OWNED}' = 'true')"
 
 
 def quoted(*parts: str) -> str:
@@ -15,7 +15,8 @@ def quoted(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
+def literal(text: str) -> str:
+    """The text as an SQL string."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
@@ -31,7 +32,42 @@ def query_path(spark: SparkSession, folder: str) -> DataFrame:
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Create a schema unless it exists. `schema` may start with a catalog name and a dot."""
     name = quoted(*schema.split("."))
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {literal(location)}")
+
+
+def kind_of(spark: SparkSession, name: str) -> str | None:
+    """EXTERNAL, MANAGED or VIEW; None if the catalog has no such entry."""
+    return spark.catalog.getTable(name).tableType if spark.catalog.tableExists(name) else None
+
+
+def require_replaceable(spark: SparkSession, name: str, root: str, adopted: bool = False) -> None:
+    """Raise unless the entry is missing, was made by this library, lies below `root` or is adopted.
+
+    Even an adopted one must be an external table, whose files stay when its name is taken over.
+    """
+    kind = kind_of(spark, name)
+    if kind is None or _OWNED in dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect()):
+        return
+    if kind != "EXTERNAL":
+        raise ValueError(f"{name} exists and is not an external table")
+    described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if not adopted and not described["Location"].replace(":///", ":/").startswith(f"{root}/"):
+        raise ValueError(f"another tool has registered {name}; adopt it, or use another schema")
+
+
+def create_table(
+    spark: SparkSession,
+    table: str,
+    schema: StructType,
+    location: str,
+    partition_by: str | None = None,
+) -> None:
+    """Create an external table over `location` unless it exists. A partition column comes last."""
+    divided = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({', '.join(_definitions(schema))}) USING parquet"
+        f" {divided} LOCATION {literal(location)} {_AS_OWNED}"
+    )
 
 
 def register_table(
@@ -43,30 +79,40 @@ def register_table(
 ) -> None:
     """Make `table` an external table over `location`.
 
-    An existing entry is repointed, and widened if columns were added, so that readers never find
-    it missing. Only another change of layout replaces it. A partition column must come last.
+    An existing table is repointed, and widened if columns were added, so that readers never find
+    it missing. Only another change of layout replaces it.
     """
-    wanted = _definitions(schema)
-    if spark.catalog.tableExists(table):
-        if spark.catalog.getTable(table).tableType != "EXTERNAL":
-            raise ValueError(f"{table} exists and is not an external table")
+    kind, wanted = kind_of(spark, table), _definitions(schema)
+    if kind == "EXTERNAL":
         present = _definitions(spark.table(table).schema)
         if set(present) <= set(wanted) and _partition_column(spark, table) == partition_by:
             if added := [column for column in wanted if column not in present]:
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
             repoint_table(spark, table, location)
             return
-        spark.sql(f"DROP TABLE {table}")
-    divided = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-    spark.sql(
-        f"CREATE TABLE {table} ({', '.join(wanted)}) USING parquet {divided}"
-        f" LOCATION {_literal(location)}"
-    )
+    if kind is not None:
+        drop(spark, table)
+    create_table(spark, table, schema, location, partition_by)
+
+
+def register_view(spark: SparkSession, view: str, query: str) -> None:
+    """Make `view` stand for the query, in one step unless a table has the name."""
+    if kind_of(spark, view) not in (None, "VIEW"):
+        drop(spark, view)
+    spark.sql(f"CREATE OR REPLACE VIEW {view} {_AS_OWNED} AS {query}")
+
+
+def drop(spark: SparkSession, name: str) -> None:
+    """Take a view or an external table out of the catalog, which deletes no file."""
+    kind = kind_of(spark, name)
+    if kind not in ("VIEW", "EXTERNAL"):
+        raise ValueError(f"{name} is not an external table")
+    spark.sql(f"DROP {'VIEW' if kind == 'VIEW' else 'TABLE'} {name}")
 
 
 def repoint_table(spark: SparkSession, table: str, location: str) -> None:
     """Make an external table read another folder."""
-    spark.sql(f"ALTER TABLE {table} SET LOCATION {_literal(location)}")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
 
 
 def _partition_column(spark: SparkSession, table: str) -> str | None:
@@ -74,33 +120,14 @@ def _partition_column(spark: SparkSession, table: str) -> str | None:
     return described[-1] if "# Partition Information" in described else None
 
 
-def register_partitions(
-    spark: SparkSession,
-    table: str,
-    column: str,
-    locations: Mapping[str, str],
-    registered: Mapping[str, str],
+def add_partitions(
+    spark: SparkSession, table: str, column: str, locations: Mapping[str, str]
 ) -> None:
-    """Give `table` exactly the partitions in `locations`, which maps values to folders.
-
-    `registered` holds the folders that the catalog is known to have, which need no statement.
-    """
-
-    def partition(value: str) -> str:
-        return f"PARTITION ({quoted(column)} = {_literal(value)})"
-
-    digest = hashlib.sha256(repr(sorted(locations.items())).encode()).hexdigest()
-    if (_PARTITIONS_DIGEST, digest) in spark.sql(f"SHOW TBLPROPERTIES {table}").collect():
-        return
+    """In one step, give `table` those partitions that it lacks, from values mapped to folders."""
     listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
-    present = {row.partition.partition("=")[2] for row in listed}
-    if added := sorted(locations.keys() - present):
-        clauses = (f"{partition(value)} LOCATION {_literal(locations[value])}" for value in added)
-        spark.sql(f"ALTER TABLE {table} ADD {' '.join(clauses)}")
-    for value in sorted(locations.keys() & present):
-        if registered.get(value) != locations[value]:
-            folder = _literal(locations[value])
-            spark.sql(f"ALTER TABLE {table} {partition(value)} SET LOCATION {folder}")
-    if gone := sorted(present - locations.keys()):
-        spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(partition, gone))}")
-    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_PARTITIONS_DIGEST}' = '{digest}')")
+    if added := sorted(locations.keys() - {row.partition.partition("=")[2] for row in listed}):
+        clauses = (
+            f"PARTITION ({quoted(column)} = {literal(value)}) LOCATION {literal(locations[value])}"
+            for value in added
+        )
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {' '.join(clauses)}")

@@ -1,6 +1,7 @@
 """CSV files as typed rows, where every line is either good or has a reason why it is not."""
 
 from collections.abc import Callable, Mapping
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 from starload.functions.csv import field_value, plain_integer, split_fields, text_lines
 from starload.functions.dates import from_instant
 from starload.functions.text import ascii_lower
+from starload.sources.files import Files
 
 # Turns the lower-case names on a file's first line into the names of its columns, or into null if
 # the file is refused.
@@ -19,13 +21,27 @@ _LINES_PER_STRETCH = 256
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per UTF-8 `*.csv` file at `path`: its `file_name`, `arrived_at` and `content`."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
-    return files.select(
+    """One row per file below `path`, whatever its name: its `file_name`, `arrived_at` and `content`.
+
+    Spark reads no file that is empty or whose name starts with a dot or an underscore. Those come
+    without content, so that they are logged like any other that has no proper header.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    read = files.select(
         F.col("path").alias("file_name"),
         from_instant(F.col("modificationTime")).alias("arrived_at"),
-        F.col("content").cast("string").alias("content"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
     )
+    visible = {urlsplit(uri).path for uri in files.inputFiles()}
+    skipped = [
+        (uri, changed)
+        for uri, size, changed in Files(spark).listing(path)
+        if size == 0 or urlsplit(uri).path not in visible
+    ]
+    if not skipped:
+        return read
+    unread = spark.createDataFrame(skipped, "file_name string, changed bigint")
+    return read.union(unread.select("file_name", from_instant(F.timestamp_millis("changed")), F.lit("")))
 
 
 def exact_header(schema: StructType) -> HeaderRule:

@@ -39,6 +39,18 @@ class Files:
         ascending = system.globStatus(location)
         return ascending[-1].getPath().getName() if ascending else None
 
+    def listing(self, path: str) -> list[tuple[str, int, int]]:
+        """The URI, bytes and milliseconds of last change of each file at or below a path."""
+        system, location = self._locate(path)
+        found, statuses = [], system.listStatus(location) if system.exists(location) else []
+        for status in statuses:
+            if status.isDirectory():
+                found += self.listing(status.getPath().toString())
+            else:
+                uri = status.getPath().toUri().toString()
+                found.append((uri, status.getLen(), status.getModificationTime()))
+        return sorted(found)
+
     def parquet_size(self, folder: str) -> tuple[int, int]:
         """The number of Parquet files in a folder, and the bytes that the folder holds."""
         system, location = self._locate(folder)

@@ -6,6 +6,7 @@ current::
 
     root/dim_dealer/v7-3fa9c2d1/               a version of a table
     root/fact_sales/v7-81be04aa/key_range=4/   a version of one partition
+    root/fact_sales/v8-5c07d9e3/               a bundle of small partitions
     root/landing_sales/load_no=7/              rows appended to a plain Parquet folder
     root/_releases/0000000007/release.json
 
@@ -17,29 +18,28 @@ import logging
 import posixpath
 import uuid
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, IntegralType, StructField, StructType
 
-from starload.operators.frames import empty_frame, union_all
+from starload.operators.frames import empty_frame, scanned_bytes, union_all
 from starload.runtime import scratch_scope
-from starload.sources import catalog
 from starload.sources.files import Files
+from starload.sources.registry import Registry
+from starload.sources.versions import LOAD_NO, WHOLE_TABLE, TableVersion, partitions_of
 
-# The partition column of appended tables: the number of the release that brought the row.
-LOAD_NO = "load_no"
+# Rows that come from less Parquet than this are too few to fill a file for each of many partitions.
+BUNDLE_BYTES_SETTING = "spark.starload.bundleBytes"
+_BUNDLE_BYTES = 1 << 30
 
-# What Spark calls the partition of the rows whose partition column is null.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-# Stands for the only partition of a table that is not divided.
-WHOLE_TABLE = ""
+# Each bundle is a scan of its own in every query, so a table has no more than these.
+_MAX_BUNDLES = 16
 
 _OLDEST_RELEASE = "oldest_release"
+_ADOPTED = "adopted_tables"
 
 _log = logging.getLogger(__name__)
 
@@ -48,36 +48,22 @@ class CompetingLoadError(RuntimeError):
     """Another load published first, so this one was computed from tables that are out of date."""
 
 
-@dataclass(frozen=True)
-class TableVersion:
-    """A table's columns, and for each partition the folder below the root that holds it."""
-
-    schema: StructType
-    partition_by: str | None = None
-    folders: dict[str, str] = field(default_factory=dict)
-
-
-def partition_name(column: str) -> Column:
-    """The name of the partition that a row falls in when its table is divided by `column`."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(NULL_PARTITION))
-
-
-def partitions_of(rows: DataFrame, column: str) -> set[str]:
-    """The names of the partitions that `rows` fall in."""
-    names = rows.select(column).distinct().select(partition_name(column))
-    return {name for (name,) in names.collect()}
-
-
 class TableStore:
     """The tables below `root` as of one release: the latest when it was opened, or `release`.
 
     A store sees its own writes and nobody else's later ones. With a `schema`, its tables are also
-    kept registered under that schema. `marks` holds small JSON values, such as the last batch
-    loaded, that are published together with the tables.
+    kept registered under that schema, and after them the `views`: a function of the store that
+    gives names and SQL over its `pinned` tables. `marks` holds small JSON values, such as the last
+    batch loaded, that are published together with the tables.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, schema: str | None = None, release: int | None = None
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str | None = None,
+        release: int | None = None,
+        views: Callable[["TableStore"], Mapping[str, str]] = lambda _: {},
     ) -> None:
         if schema is not None and release is not None:
             raise ValueError("the catalog follows the latest release and cannot be set back")
@@ -85,17 +71,16 @@ class TableStore:
         self._files = Files(spark)
         self.root = self._files.absolute(root)
         self.schema = schema
+        self._views = views
         self._publishing = False
         self._written: set[str] = set()
-        self._registered: dict[str, TableVersion] = {}
+        self._registry = None if schema is None else Registry(spark, self.root, schema)
         self._open(int(self._files.last_name(f"{self.root}/_releases") or 0))
         if release is not None:
             if not self.marks.get(_OLDEST_RELEASE, 0) <= release <= self.release:
                 raise ValueError(f"release {release} of {root} is retired or not yet published")
             self._open(release)
-        if schema is not None:
-            catalog.create_schema(spark, schema, f"{self.root}/_schema")
-            self._register()
+        self._register()
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -117,9 +102,9 @@ class TableStore:
         if version.partition_by is None:
             return reader.parquet(self.path(name))
         parts, by_parent = [], defaultdict(list)
-        for partition, folder in version.folders.items():
-            if partitions is not None and partition not in partitions:
-                continue
+        for folder, condition in version.bundle_filters(partitions).items():
+            parts.append(reader.parquet(f"{self.root}/{folder}").where(condition))
+        for partition, folder in version.own_folders(partitions).items():
             if folder in self._appends:
                 staged = reader.parquet(f"{self.root}/{self._appends[folder]}")
                 parts.append(staged.withColumn(LOAD_NO, F.lit(int(partition))))
@@ -139,7 +124,21 @@ class TableStore:
 
     def table(self, name: str) -> DataFrame:
         """The published rows of a table, read by its name in the catalog."""
-        return self.spark.table(self._catalog_name(name))
+        return self.spark.table(self._catalog().full_name(name))
+
+    def pinned(self, name: str) -> str:
+        """SQL for the rows that a table has now, whatever is published later."""
+        return self._catalog().pin(name, self.version(name))
+
+    def take_over(self, name: str) -> DataFrame:
+        """Return the rows of another tool's external table, whose name this store may then use.
+
+        The name moves when a table is published under it. The other tool's files stay as they are.
+        """
+        self._catalog().claim(name, adopted=True)
+        with self.publishing():
+            self.marks[_ADOPTED] = sorted({*self.marks.get(_ADOPTED, ()), name})
+            return self.table(name)
 
     @contextmanager
     def publishing(self) -> Iterator[None]:
@@ -155,23 +154,39 @@ class TableStore:
         try:
             with scratch_scope(self.spark):
                 yield
+            self._claim_names()
             self._publish()
         finally:
             self._publishing = False
             self._open(self.release)
         self._register()
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        """Create a table or replace all of it. It may be divided by an integer or date column."""
+    def write(
+        self, name: str, rows: DataFrame, partition_by: str | None = None, *, bundle: bool = False
+    ) -> None:
+        """Create a table or replace all of it. It may be divided by an integer or date column.
+
+        With `bundle`, the partitions of a small write share one folder, so that a finely divided
+        table does not fall apart into tiny files. Each can still be read and replaced alone.
+        """
         with self.publishing():
-            self._tables[name] = self._write_version(name, rows, partition_by)
+            self._tables[name] = self._write_version(name, rows, partition_by, bundle)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str | None, replaced: Collection[str]
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        replaced: Collection[str],
+        *,
+        bundle: bool = False,
     ) -> None:
         """Put `rows` in the place of the `replaced` partitions, leaving all other files alone."""
         with self.publishing():
-            new = self._write_version(name, rows, partition_by)
+            if name in self:
+                staying = self.version(name).folders.keys() - set(replaced)
+                bundle &= len(self.version(name).bundle_filters(staying)) < _MAX_BUNDLES
+            new = self._write_version(name, rows, partition_by, bundle)
             self._add_partitions(name, new, replaced)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -200,8 +215,13 @@ class TableStore:
         oldest = max(self.release - keep + 1, self.marks.get(_OLDEST_RELEASE, 1))
         with self.publishing():
             self.marks[_OLDEST_RELEASE] = oldest
+        releases = [self._tables_of(self._manifest(n)) for n in range(oldest, self.release + 1)]
+        if self._registry is not None:
+            self._registry.unpin_all_but(releases)
+        versions = (version for tables in releases for version in tables.values())
+        in_use = {folder for version in versions for folder in version.folders.values()}
         removed, left = [], []
-        for version, folder in self._superseded(oldest):
+        for version, folder in self._superseded(oldest, in_use):
             path = f"{self.root}/{folder}"
             if version in self._written:
                 self._files.remove(path)
@@ -210,14 +230,8 @@ class TableStore:
                 left.append(path)
         return removed, left
 
-    def _superseded(self, oldest: int) -> Iterator[tuple[str, str]]:
+    def _superseded(self, oldest: int, in_use: set[str]) -> Iterator[tuple[str, str]]:
         """Each folder written up to release `oldest` and unused since, after its version folder."""
-        in_use = {
-            folder
-            for release in range(oldest, self.release + 1)
-            for table in self._manifest(release)["tables"].values()
-            for folder in table["folders"].values()
-        }
         partly_in_use = {posixpath.dirname(folder) for folder in in_use}
         for name in self._tables:
             for child in self._files.names(f"{self.root}/{name}"):
@@ -232,7 +246,9 @@ class TableStore:
                     if "=" in partition and f"{version}/{partition}" not in in_use:
                         yield version, f"{version}/{partition}"
 
-    def _write_version(self, name: str, rows: DataFrame, partition_by: str | None) -> TableVersion:
+    def _write_version(
+        self, name: str, rows: DataFrame, partition_by: str | None, bundle: bool
+    ) -> TableVersion:
         folder = f"{name}/v{self.release + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
         self._written.add(folder)
@@ -241,11 +257,18 @@ class TableStore:
             return TableVersion(rows.schema.toNullable(), None, {WHOLE_TABLE: folder})
         if not isinstance(rows.schema[partition_by].dataType, IntegralType | DateType):
             raise ValueError(f"{partition_by} must be an integer or a date to divide a table by")
+        fields = sorted(rows.schema, key=lambda column: column.name == partition_by)
+        schema = StructType(fields).toNullable()
+        small = int(self.spark.conf.get(BUNDLE_BYTES_SETTING, str(_BUNDLE_BYTES)))
+        if bundle and scanned_bytes(rows) < small:
+            rows.sortWithinPartitions(partition_by).write.parquet(path)
+            names = partitions_of(self.spark.read.schema(schema).parquet(path), partition_by)
+            folders = dict.fromkeys(sorted(names), folder)
+            return TableVersion(schema, partition_by, folders, {folder: len(names)})
         rows.write.partitionBy(partition_by).parquet(path)
         children = (child for child in self._files.names(path) if "=" in child)
         folders = {child.partition("=")[2]: f"{folder}/{child}" for child in children}
-        fields = sorted(rows.schema, key=lambda column: column.name == partition_by)
-        return TableVersion(StructType(fields).toNullable(), partition_by, folders)
+        return TableVersion(schema, partition_by, folders)
 
     def _add_partitions(self, name: str, new: TableVersion, replaced: Collection[str] = ()) -> None:
         """The new partitions may bring further columns, which read as null in the old ones."""
@@ -258,7 +281,9 @@ class TableStore:
         kept = {value: folder for value, folder in old.folders.items() if value not in replaced}
         if clashes := sorted(kept.keys() & new.folders.keys()):
             raise ValueError(f"the new rows of {name} fall in partitions that stay: {clashes}")
-        self._tables[name] = TableVersion(new.schema, new.partition_by, kept | new.folders)
+        folders, bundles = kept | new.folders, old.bundles | new.bundles
+        bundles = {folder: bundles[folder] for folder in bundles.keys() & folders.values()}
+        self._tables[name] = TableVersion(new.schema, new.partition_by, folders, bundles)
 
     def _release_folder(self, release: int) -> str:
         return f"{self.root}/_releases/{release:010d}"
@@ -268,16 +293,20 @@ class TableStore:
             return {"tables": {}, "marks": {}, "appends": {}}
         return json.loads(self._files.read_text(f"{self._release_folder(release)}/release.json"))
 
+    @staticmethod
+    def _tables_of(manifest: dict) -> dict[str, TableVersion]:
+        return {
+            name: TableVersion(**table | {"schema": StructType.fromJson(table["schema"])})
+            for name, table in manifest["tables"].items()
+        }
+
     def _open(self, release: int) -> None:
         """Take on a release, and move its appended rows into place if a stop prevented that."""
         manifest = self._manifest(release)
         self.release = release
         self.marks: dict = manifest["marks"]
         self._appends: dict[str, str] = {}
-        self._tables = {
-            name: TableVersion(**table | {"schema": StructType.fromJson(table["schema"])})
-            for name, table in manifest["tables"].items()
-        }
+        self._tables = self._tables_of(manifest)
         for folder, staged in manifest["appends"].items():
             self._files.move_if_absent(f"{self.root}/{staged}", f"{self.root}/{folder}")
 
@@ -296,30 +325,22 @@ class TableStore:
         self.release += 1
         _log.info("published release %d of %s with marks %s", self.release, self.root, self.marks)
 
-    def _catalog_name(self, name: str) -> str:
-        if self.schema is None:
+    def _catalog(self) -> Registry:
+        if self._registry is None:
             raise ValueError(f"{self.root} was opened without a schema")
-        return catalog.quoted(*self.schema.split("."), name)
+        return self._registry
+
+    def _claim_names(self) -> None:
+        if self._registry is not None:
+            for name in self._tables:
+                self._registry.claim(name, name in self.marks.get(_ADOPTED, ()))
 
     def _register(self) -> None:
         """Point the catalog at this release, by table name so that dim_* come before fact_*."""
-        if self.schema is None:
+        if self._registry is None:
             return
+        self._claim_names()
         for name, version in sorted(self._tables.items()):
-            known = self._registered.get(name)
-            if version == known:
-                continue
-            table, column = self._catalog_name(name), version.partition_by
-            location = self.path(name) if column is None else f"{self.root}/{name}"
-            if known is None or replace(known, folders=version.folders) != version:
-                catalog.register_table(self.spark, table, version.schema, location, column)
-                known = replace(version, folders={})
-            elif column is None:
-                catalog.repoint_table(self.spark, table, location)
-            if column is not None:
-                now, before = self._locations(version), self._locations(known)
-                catalog.register_partitions(self.spark, table, column, now, before)
-            self._registered[name] = version
-
-    def _locations(self, version: TableVersion) -> dict[str, str]:
-        return {value: f"{self.root}/{folder}" for value, folder in version.folders.items()}
+            self._registry.register(name, version)
+        for name, query in self._views(self).items():
+            self._registry.register_view(name, query)

@@ -1,5 +1,7 @@
 """The input tables of the car-sales warehouse, with their declared schemas."""
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -63,6 +65,17 @@ SCHEMAS = {
 }
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether there is a file or folder `data_dir/name.parquet`."""
+    return Files(spark).exists(f"{data_dir}/{name}.parquet")
+
+
+def table_state(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A digest that changes whenever a file of the table is added, replaced or removed."""
+    listing = Files(spark).listing(f"{data_dir}/{name}.parquet")
+    return hashlib.sha256(repr(listing).encode()).hexdigest()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the Parquet file or folder `data_dir/name.parquet`, by its schema if one is declared."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read

@@ -1,7 +1,7 @@
 """Change events for sales that come again with other figures.
 
 A stateful operator would send all rows of a much-repeated sale to one task. So past figures are
-kept in a table, clustered by booking day, of which a micro-batch reads only the days that it has.
+kept in a table that is divided by booking day, of which a micro-batch reads only the days it has.
 """
 
 from functools import partial
@@ -11,61 +11,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload.functions.numbers import row_count, row_hash
-from starload.operators.frames import aggregate_sorted, by_partition, distinct_values
+from starload.operators.frames import aggregate_sorted, by_partition
 from starload.operators.joins import lookup
 from starload.operators.ordering import Running, with_running
-from starload.plans.car_sales import SALE_IDS, read_landing
+from starload.plans.car_sales import DAY_BUCKET, SALE_IDS, day_bucket, read_landing
 from starload.runtime import in_parallel, materialize, output_folder
-from starload.sources.store import LOAD_NO, TableStore
-from starload.streaming.monthly import at, moments
-from starload.streaming.replay import replay
+from starload.sources.store import TableStore
+from starload.sources.versions import LOAD_NO, partitions_of
+from starload.streaming.replay import MAX_ROWS, replay
 from starload.streaming.sinks import into_store
 
 ARRIVALS = "arrivals"
 CORRECTIONS = "corrections"
-OPEN_CORRECTIONS = "open_corrections"
-
-# Date ids are hashed to this many buckets, which bounds the filter that is pushed into the scan.
-_DAY_BUCKETS = 4096
+RETRACTIONS = "retractions"
 
 _ARRIVAL = [*SALE_IDS, "landed_at", "revenue", "units_sold"]
-_OPEN_INSTANT = "open_instant"
 
 
 def emit_corrections(store: TableStore, landing: DataFrame) -> DataStreamWriter:
     """Append an event whenever a sale's figures differ from those of its arrival before.
 
-    The next micro-batch may bring more rows of the very latest instant, so that instant's events
-    wait in a table of their own. A row that comes out of order gets its event too, but the events
-    already appended for later rows are not revised.
+    A row that comes out of order can prove an earlier event wrong. That event is then appended to
+    the retractions, so the events less the retractions are the same in any order of arrival.
     """
-    landed = F.col("landed_at")
 
     def emit(batch: DataFrame) -> None:
-        this_load = store.release + 1
-        instant, since_load = store.marks.get(_OPEN_INSTANT, (None, this_load))
-        store.append(ARRIVALS, by_partition(batch, "day_bucket"))
-        reopened = (F.col(LOAD_NO) >= since_load) & landed.eqNullSafe(at(instant))
-        is_new = (F.col(LOAD_NO) == this_load) | reopened
-        arrivals = store.read(ARRIVALS).withColumn("is_new", is_new)
-        (latest,) = moments(arrivals.where("is_new"), F.max(landed))
-        events = materialize(_changes(_of_new_days(arrivals)))
+        new = materialize(batch, store.spark)
+        days = partitions_of(new, DAY_BUCKET)
+        old = store.read_like(ARRIVALS, new, days)
+        both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        events = materialize(_events(materialize(_of_resent_sales(both))))
+        after, before = (events.where(F.col("with_new") == v).drop("with_new") for v in (True, False))
+        arrivals = old.union(by_partition(new, DAY_BUCKET))
         in_parallel(
             store.spark,
-            lambda: store.append(CORRECTIONS, events.where(landed < at(latest))),
-            lambda: store.write(OPEN_CORRECTIONS, events.where(landed == at(latest))),
+            lambda: store.append(CORRECTIONS, after.subtract(before)),
+            lambda: store.append(RETRACTIONS, before.subtract(after)),
+            lambda: store.replace_partitions(ARRIVALS, arrivals, DAY_BUCKET, days, bundle=True),
         )
-        if latest != instant:
-            store.marks[_OPEN_INSTANT] = (latest, this_load)
-
-    day_bucket = F.pmod(F.hash("date_id"), _DAY_BUCKETS).alias("day_bucket")
-    return into_store(landing.dropna(subset=SALE_IDS).select(*_ARRIVAL, day_bucket), store, emit)
 
-
-def _of_new_days(arrivals: DataFrame) -> DataFrame:
-    """The arrivals of the booking days that have a new one. Parquet skips the files of the rest."""
-    buckets = distinct_values(arrivals.where("is_new"), "day_bucket")
-    return arrivals.where(f"day_bucket IN ({', '.join(map(str, buckets)) or 'NULL'})")
+    return into_store(landing.dropna(subset=SALE_IDS).select(*_ARRIVAL, day_bucket()), store, emit)
 
 
 def _of_resent_sales(arrivals: DataFrame) -> DataFrame:
@@ -80,20 +65,18 @@ def _of_resent_sales(arrivals: DataFrame) -> DataFrame:
     return lookup(hashed, materialize(resent), ["sale"], "semi")
 
 
-def _changes(arrivals: DataFrame) -> DataFrame:
-    """The events of the instants whose arrivals are all new."""
-    instants = aggregate_sorted(
-        _of_resent_sales(arrivals),
-        [*SALE_IDS, "landed_at"],
-        F.max(F.struct("revenue", "units_sold")).alias("figures"),
-        F.min("is_new").alias("is_new"),
-    )
+def _events(arrivals: DataFrame) -> DataFrame:
+    """The events that follow from the old arrivals, and those that follow `with_new` ones too."""
+    views = F.when(F.col("is_new"), F.lit([True])).otherwise(F.lit([False, True]))
+    viewed, sale = arrivals.withColumn("with_new", F.explode(views)), ["with_new", *SALE_IDS]
+    figures = F.max(F.struct("revenue", "units_sold")).alias("figures")
+    instants = aggregate_sorted(viewed, [*sale, "landed_at"], figures)
     previous = {"previous": Running.greatest(F.struct("landed_at", "figures"))}
     return (
-        with_running(instants, SALE_IDS, ["landed_at"], before=previous, probe=arrivals)
-        .where(F.col("is_new") & (F.col("figures") != F.col("previous.figures")))
+        with_running(instants, sale, ["landed_at"], before=previous, probe=viewed)
+        .where(F.col("figures") != F.col("previous.figures"))
         .select(
-            *SALE_IDS,
+            *sale,
             "landed_at",
             F.col("previous.landed_at").alias("previous_at"),
             F.col("previous.figures.revenue").alias("old_revenue"),
@@ -105,12 +88,12 @@ def _changes(arrivals: DataFrame) -> DataFrame:
 
 
 def read_corrections(store: TableStore) -> DataFrame:
-    """All events so far, including those of the latest instant."""
-    return store.read(CORRECTIONS).drop(LOAD_NO).unionByName(store.read(OPEN_CORRECTIONS))
+    """All events so far that have not been retracted."""
+    return store.read(CORRECTIONS).drop(LOAD_NO).exceptAll(store.read(RETRACTIONS).drop(LOAD_NO))
 
 
 def stream_sale_corrections(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Emit a change event whenever a sale in the stream comes again with other figures.
 
@@ -119,5 +102,6 @@ def stream_sale_corrections(
     """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/sale_corrections")
     landing = read_landing(spark, data_dir).select(*_ARRIVAL)
-    replay(landing, "landed_at", store.root, partial(emit_corrections, store))
+    job = partial(emit_corrections, store)
+    replay(landing, "landed_at", store.root, job, max_rows, in_order=True)
     return read_corrections(store)

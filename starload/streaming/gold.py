@@ -12,7 +12,7 @@ from starload.plans.car_sales import CAR_SALES, DEALER, read_gold, read_landing
 from starload.plans.loading import load_dimension, merge_fact
 from starload.plans.warehouse import Warehouse
 from starload.runtime import materialize
-from starload.streaming.replay import replay
+from starload.streaming.replay import MAX_ROWS, replay
 from starload.streaming.sinks import into_store
 
 # A stream may bring an old row after a newer one, so gold has to remember how recent its rows are.
@@ -29,7 +29,7 @@ def upsert_dimension(
 
 
 def stream_dimension_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Upsert the dealer dimension from a stream; an older name never overwrites a newer one.
 
@@ -41,7 +41,7 @@ def stream_dimension_upsert(
     warehouse.adopt(existing, [DEALER.table])
     names = read_landing(spark, data_dir).select(*DEALER.columns, *STREAMED_SALES.recency)
     job = partial(upsert_dimension, warehouse, DEALER)
-    replay(names, "landed_at", f"{warehouse.gold.root}/_dealer_names", job)
+    replay(names, "landed_at", f"{warehouse.gold.root}/_dealer_names", job, max_rows)
     return with_prior_keys(warehouse.gold.table(DEALER.table), existing.members(DEALER), DEALER)
 
 
@@ -58,12 +58,15 @@ def load_star(warehouse: Warehouse, landing: DataFrame) -> DataStreamWriter:
     return into_store(needed, warehouse.gold, load)
 
 
-def stream_star_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_star_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_ROWS
+) -> DataFrame:
     """Run the whole warehouse load continuously, with the same result in any order of arrival.
 
     Returns the latest version of each sale, as the stored dimensions describe it.
     """
     warehouse = Warehouse.at(spark, STREAMED_SALES, out_dir)
     landing = read_landing(spark, data_dir)
-    replay(landing, "landed_at", warehouse.gold.root, partial(load_star, warehouse))
+    job = partial(load_star, warehouse)
+    replay(landing, "landed_at", warehouse.gold.root, job, max_rows, in_order=True)
     return warehouse.registered_tables().flat()

@@ -1,21 +1,23 @@
 """Streams that keep a stored report current."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starload.functions.dates import from_instant, to_instant
+from starload.functions.dates import from_instant, month_start, to_instant
 from starload.functions.numbers import row_count, total
-from starload.operators.frames import union_all
+from starload.operators.frames import by_partition, union_all
 from starload.operators.merge import upsert
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_landing
 from starload.plans.star import MEMBER, StarTables
 from starload.reports.units import REPORT_GROUP
-from starload.runtime import output_folder
+from starload.runtime import materialize, output_folder
 from starload.sources.store import TableStore
-from starload.streaming.replay import replay
+from starload.sources.versions import partitions_of
+from starload.streaming.replay import MAX_ROWS, replay
 from starload.streaming.sinks import into_store
 
 REPORT = "report"
@@ -23,13 +25,34 @@ REPORT = "report"
 WINDOW_LENGTH = "7 days"
 WINDOW_STEP = "1 day"
 
+# A report is stored in sections, and a micro-batch rewrites only those that it changes.
+_SECTION = "section"
+_SECTIONS = 256
 
-def _keep_current(store: TableStore, totals: DataFrame, keys: list[str]) -> DataStreamWriter:
-    """Upsert into the report the groups of a streaming aggregate that each micro-batch changes."""
 
-    def merge(changed: DataFrame) -> None:
-        store.write(REPORT, upsert(store.read_like(REPORT, changed), changed, keys))
+def read_report(store: TableStore) -> DataFrame:
+    """The report as it stands."""
+    return store.read(REPORT).drop(_SECTION)
+
+
+def _revise(
+    store: TableStore,
+    changes: DataFrame,
+    section: Column,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
+) -> None:
+    """`combine` the stored rows with `changes`, in only those sections of the report they touch."""
+    changes = materialize(changes.withColumn(_SECTION, section), store.spark)
+    sections = partitions_of(changes, _SECTION)
+    revised = by_partition(combine(store.read_like(REPORT, changes, sections), changes), _SECTION)
+    store.replace_partitions(REPORT, revised, _SECTION, sections, bundle=True)
+
 
+def _keep_current(
+    store: TableStore, totals: DataFrame, keys: list[str], section: Column
+) -> DataStreamWriter:
+    """Upsert into the report the groups of a streaming aggregate that each micro-batch changes."""
+    merge = partial(_revise, store, section=section, combine=partial(upsert, keys=keys))
     return into_store(totals, store, merge, "update")
 
 
@@ -40,11 +63,15 @@ def report_units(store: TableStore, landing: DataFrame) -> DataStreamWriter:
         row_count().alias("row_count"),
         F.max("landed_at").alias("last_landed_at"),
     )
-    return _keep_current(store, totals, REPORT_GROUP)
+    return _keep_current(store, totals, REPORT_GROUP, F.pmod("sale_year", F.lit(_SECTIONS)))
 
 
 def stream_units_report(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rows: int = MAX_ROWS,
+    state_stores: int | None = None,
 ) -> DataFrame:
     """Keep the report of units per year and branch name live as sales land.
 
@@ -52,8 +79,8 @@ def stream_units_report(
     """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/live_units")
     landing = read_landing(spark, data_dir).select(*REPORT_GROUP, "units_sold", "landed_at")
-    replay(landing, "landed_at", store.root, partial(report_units, store))
-    return store.read(REPORT)
+    replay(landing, "landed_at", store.root, partial(report_units, store), max_rows, state_stores)
+    return read_report(store)
 
 
 def report_windows(
@@ -75,11 +102,16 @@ def report_windows(
     window = F.col("window")
     edges = (from_instant(window[edge]).alias(f"window_{edge}") for edge in ("start", "end"))
     windows = totals.select(*edges, "*").drop("window")
-    return _keep_current(store, windows, ["window_start", "model_category"])
+    month = month_start(F.col("window_start"))
+    return _keep_current(store, windows, ["window_start", "model_category"], month)
 
 
 def stream_category_windows(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_rows: int = MAX_ROWS,
+    state_stores: int | None = None,
 ) -> DataFrame:
     """Monitor the landed units and revenue per model category in sliding seven-day windows.
 
@@ -87,8 +119,8 @@ def stream_category_windows(
     """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/category_windows")
     landing = read_landing(spark, data_dir).select("model_id", "revenue", "units_sold", "landed_at")
-    replay(landing, "landed_at", store.root, partial(report_windows, store))
-    return store.read(REPORT)
+    replay(landing, "landed_at", store.root, partial(report_windows, store), max_rows, state_stores)
+    return read_report(store)
 
 
 def report_unknown_members(
@@ -111,23 +143,24 @@ def report_unknown_members(
             .toDF(*MEMBER, "row_count", "revenue", "first_landed_at")
             .join(known, MEMBER, "anti")
         )
-        totals = (
-            store.read_like(REPORT, found)
-            .unionByName(found)
-            .groupBy(*MEMBER)
+        _revise(store, found, F.pmod(F.hash(*MEMBER), _SECTIONS), added_up)
+
+    def added_up(stored: DataFrame, found: DataFrame) -> DataFrame:
+        return (
+            stored.union(found)
+            .groupBy(*MEMBER, _SECTION)
             .agg(
                 total("row_count").alias("row_count"),
                 total("revenue").alias("revenue"),
                 F.min("first_landed_at").alias("first_landed_at"),
             )
         )
-        store.write(REPORT, totals)
 
     return into_store(landing.select(*gold.star.business_ids, "revenue", "landed_at"), store, add)
 
 
 def stream_unknown_members(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Watch the sales stream for ids that the dimensions lack, with the revenue waiting on each.
 
@@ -137,5 +170,5 @@ def stream_unknown_members(
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/unknown_members")
     landing = read_landing(spark, data_dir).select(*SALE_IDS, "revenue", "landed_at")
     job = partial(report_unknown_members, store, read_gold(spark, data_dir))
-    replay(landing, "landed_at", store.root, job)
-    return store.read(REPORT)
+    replay(landing, "landed_at", store.root, job, max_rows)
+    return read_report(store)

@@ -15,9 +15,10 @@ from starload.operators.frames import union_all
 from starload.operators.joins import lookup
 from starload.plans.car_sales import read_landing
 from starload.runtime import materialize, output_folder
-from starload.sources.store import LOAD_NO, TableStore
+from starload.sources.store import TableStore
+from starload.sources.versions import LOAD_NO
 from starload.streaming.monthly import MONTH, at, moments, revise_since
-from starload.streaming.replay import replay
+from starload.streaming.replay import MAX_ROWS, replay
 from starload.streaming.sinks import into_store
 
 MOVEMENTS = "movements"
@@ -93,7 +94,7 @@ def read_matches(store: TableStore) -> DataFrame:
 
 
 def stream_return_matching(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Pair each return with the sales of its branch, dealer and model in the 90 days up to it.
 
@@ -102,5 +103,5 @@ def stream_return_matching(
     """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/return_matching")
     landing = read_landing(spark, data_dir).select(*_MOVEMENT)
-    replay(landing, "landed_at", store.root, partial(match_returns, store))
+    replay(landing, "landed_at", store.root, partial(match_returns, store), max_rows, in_order=True)
     return read_matches(store)

@@ -17,7 +17,7 @@ from starload.plans.car_sales import read_landing
 from starload.runtime import materialize, output_folder
 from starload.sources.store import TableStore
 from starload.streaming.monthly import MONTH, moments, revise_since
-from starload.streaming.replay import replay
+from starload.streaming.replay import MAX_ROWS, replay
 from starload.streaming.sinks import into_store
 
 SESSIONS = "sessions"
@@ -72,7 +72,7 @@ def track_sessions(store: TableStore, landing: DataFrame) -> DataStreamWriter:
 
 
 def stream_upload_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_rows: int = MAX_ROWS
 ) -> DataFrame:
     """Group each dealer's arriving records into sessions, which a pause of over 30 minutes ends.
 
@@ -81,5 +81,6 @@ def stream_upload_sessions(
     """
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/upload_sessions")
     landing = read_landing(spark, data_dir).select("dealer_id", "revenue", "landed_at")
-    replay(landing, "landed_at", store.root, partial(track_sessions, store))
+    job = partial(track_sessions, store)
+    replay(landing, "landed_at", store.root, job, max_rows, in_order=True)
     return store.read(SESSIONS).drop(MONTH)

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, settings
 from pyspark.sql import SparkSession
 
 from starload import build_session
+from starload.sources.store import BUNDLE_BYTES_SETTING
 
 pytest.register_assert_rewrite("tests.support", "tests.properties")
 
@@ -49,12 +50,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 def huge(spark: SparkSession) -> SparkSession:
     """A session in which small tables take the paths of huge ones.
 
-    Nothing is broadcast unless its size is bounded, hot keys are salted, and ordered work is cut
-    into several slices.
+    Nothing is broadcast unless its size is bounded, hot keys are salted, ordered work is cut into
+    several slices, and each partition of a table gets a folder of its own.
     """
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(BUNDLE_BYTES_SETTING, "0")
     return session
 
 

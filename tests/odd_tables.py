@@ -110,14 +110,14 @@ _CALENDAR = [
 
 _ORDER_TABLES = {
     "lineitem": [
-        *[(1, 1, 1, 2.0, 10.0)] * 4,
-        (1, 2, None, 0.0, 5.5),
-        (2, None, 2, None, 1.0),
-        (3, 9, 9, -1.0, None),
-        (9, 3, 1, 3.0, 1.0),
+        *[(1, 1, 1, 2.0, 10.0, _START)] * 4,
+        (1, 2, None, 0.0, 5.5, None),
+        (2, None, 2, None, 1.0, _START),
+        (3, 9, 9, -1.0, None, datetime(1995, 2, 1)),
+        (9, 3, 1, 3.0, 1.0, _START),
     ],
-    "orders": [(1, 1, _START), (2, None, None), (3, 9, datetime(1995, 1, 1, 23, 59))],
-    "customer": [(1, " Ann "), (2, "Idle")],
+    "orders": [(1, 1, _START, 9.5), (2, None, None, 1.0), (3, 9, datetime(1995, 1, 1, 23, 59), None)],
+    "customer": [(1, " Ann ", "RETAIL"), (2, "Idle", None)],
     "supplier": [(1, "Acme"), (2, None)],
     "part": [(1, "red bolt"), (2, " nut"), (3, None)],
 }

@@ -9,7 +9,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starload.operators.medians import banded_medians, counted_medians
-from starload.operators.ordering import Running, fill_keys, number_rows, with_running
+from starload.operators.dimension import Dimension, upsert_members
+from starload.operators.ordering import Running, number_rows, with_running
 from tests.support import assert_same_rows, table
 
 
@@ -28,9 +29,10 @@ def test_numbers_follow_the_bytes_of_the_ids_in_any_layout(huge, ids, files):
 def test_new_keys_continue_after_old_and_reserved_ones(huge, highest, reserved, first):
     old = [(number, highest - number) for number in range(0, 60, 2)]
     new = range(1, 60, 2)
-    rows = table(huge, "id int, key bigint", [*old, *((number, None) for number in new)])
+    members, landed = table(huge, "id bigint, dim_a_key bigint", old), huge.range(60)
     expected = [*old, *((number, key) for key, number in enumerate(new, first))]
-    assert_same_rows(fill_keys(rows, "key", ["id"], reserved), expected)
+    merged = upsert_members(members, landed, Dimension("a", "id"), reserved_key=reserved)
+    assert_same_rows(merged, expected)
 
 
 def test_numbering_is_shared_by_several_tasks(huge):

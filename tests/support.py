@@ -23,13 +23,15 @@ _ORDER_TABLES = {
         "l_suppkey": pa.int64(),
         "l_quantity": pa.float64(),
         "l_extendedprice": pa.float64(),
+        "l_shipdate": pa.timestamp("us"),
     },
     "orders": {
         "o_orderkey": pa.int64(),
         "o_custkey": pa.int64(),
         "o_orderdate": pa.timestamp("us"),
+        "o_totalprice": pa.float64(),
     },
-    "customer": {"c_custkey": pa.int64(), "c_name": pa.string()},
+    "customer": {"c_custkey": pa.int64(), "c_name": pa.string(), "c_mktsegment": pa.string()},
     "supplier": {"s_suppkey": pa.int64(), "s_name": pa.string()},
     "part": {"p_partkey": pa.int64(), "p_name": pa.string()},
 }

@@ -1,6 +1,6 @@
 """The command line, and stars described in JSON."""
 
-from dataclasses import replace
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -8,10 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow.csv import write_csv
 
-from starload import KeyRanges, TableStore
+from starload import TableStore
 from starload.__main__ import main
 from starload.jobs import all_jobs
-from starload.plans.car_sales import CAR_SALES, DATE
+from starload.plans.car_sales import CAR_SALES
 from starload.plans.description import star_from_json
 from tests.support import assert_same_rows, sale, write_tables
 
@@ -64,6 +64,16 @@ def test_load_merges_batch_by_batch(spark, tmp_path, capsys):
     assert "gold.fact_sales: 1 rows" in capsys.readouterr().out
 
 
+def test_reports_by_calendar_day_run_on_what_load_built_and_see_new_dates(spark, tmp_path):
+    feed = [(f"T{month}", date(2024, month, 5), None, None, datetime(2024, 1, 1)) for month in (1, 2)]
+    for sales in ([sale()], [sale(), sale(date_id="T2", revenue=70)]):
+        write_tables(tmp_path, landing_sales=sales, calendar_feed=feed)
+        load(tmp_path, tmp_path / "landing_sales.parquet")
+    main(["run", "dealer_monthly_growth", f"--data={tmp_path}", f"--result={tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report").select("month_start", "revenue")
+    assert_same_rows(report, [(date(2024, 1, 1), 100), (date(2024, 2, 1), 70)])
+
+
 def test_retire_lists_the_superseded_folders_and_deletes_none(spark, tmp_path, capsys):
     store = TableStore(spark, str(tmp_path))
     store.write("numbers", spark.range(1))
@@ -93,9 +103,9 @@ def test_load_follows_a_described_star_through_two_runs(spark, tmp_path):
     assert spark.table("mart.fact_sales").columns[:3] == ["Revenue", "Units_sold", "RevPerUnit"]
 
 
-def test_the_daily_example_is_the_car_sales_star_with_finer_partitions():
+def test_the_daily_example_is_the_car_sales_star():
     star = star_from_json((ROOT / "examples" / "car_sales_by_day.json").read_text())
-    assert star == replace(CAR_SALES, partitioning=KeyRanges(DATE, 1, 4093))
+    assert star == CAR_SALES
 
 
 def test_an_unknown_kind_of_derivation_is_refused():

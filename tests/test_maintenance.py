@@ -1,9 +1,12 @@
 """What the maintenance and validation jobs leave behind in their folders."""
 
+from dataclasses import replace
+from datetime import date
+
 import pytest
 from pyspark.sql import functions as F
 
-from starload import TableStore, Warehouse, maintenance, quality
+from starload import KeyRanges, Months, TableStore, Warehouse, loads, maintenance, quality
 from starload.maintenance.compaction import compact
 from starload.maintenance.repair import key_map_table
 from starload.maintenance.withdrawal import CURRENT_SALES
@@ -11,6 +14,7 @@ from starload.operators.frames import latest_per_key
 from starload.plans.car_sales import (
     BRANCH,
     CAR_SALES,
+    DATE,
     SALE_IDS,
     SALE_VERSION,
     read_gold,
@@ -18,6 +22,7 @@ from starload.plans.car_sales import (
     read_sales,
 )
 from starload.quality.landing import ACCEPTED, QUARANTINED
+from starload.runtime import for_each
 from starload.streaming.gold import STREAMED_SALES
 from tests.odd_tables import write_odd_tables
 from tests.support import assert_same_rows, rows_of, sale, write_tables
@@ -63,6 +68,60 @@ def test_a_recovered_fact_is_updated_by_the_next_load_not_doubled(spark, tmp_pat
     assert rows_of(named_facts(spark, tmp_path)) == [("B1", "D1", "Ash-M1", "T1", 100, 1, 100.0)]
 
 
+@pytest.mark.parametrize("sales", [[sale(), sale(branch_id=None)], [sale()]])
+def test_recovery_doubles_no_sale(spark, tmp_path, sales):
+    data_dir = write_tables(
+        tmp_path / "input",
+        landing_sales=sales,
+        gold_branch=[(1, "B1", None)],
+        gold_dealer=[(1, "D1", None)],
+        gold_model=[(1, "Ash-M1", None)],
+        gold_date=[(1, "T1", None, None, None)],
+        gold_fact=[(100, 1, 100.0, key, 1, 1, 1) for key in (1, None)],
+    )
+    assert maintenance.fact_key_recovery(spark, data_dir, str(tmp_path)).isEmpty()
+    Warehouse.at(spark, CAR_SALES, str(tmp_path)).load(read_landing(spark, data_dir))
+    assert named_facts(spark, tmp_path).count() == 2
+
+
+def test_upkeep_keeps_the_layout_that_it_finds(spark, tmp_path):
+    def check(partitioning):
+        star = replace(CAR_SALES, partitioning=partitioning)
+        data_dir = write_tables(tmp_path / str(star.partition_column), landing_sales=[sale()] * 2)
+        Warehouse.at(spark, star, data_dir).load(read_landing(spark, data_dir))
+        for job in ("fact_key_recovery", "gold_key_repair", "fact_duplicate_cleanup"):
+            getattr(maintenance, job)(spark, data_dir, data_dir)
+            assert read_gold(spark, data_dir).star == star
+        (report,) = maintenance.fact_compaction(spark, data_dir, data_dir).collect()
+        assert report.row_count == 1 and "/gold/fact_sales/v1-" in report.folders_left
+        version = TableStore(spark, f"{data_dir}/gold").version(star.fact_table)
+        assert version.partition_by == star.partition_column
+
+    for_each(spark, check, [KeyRanges(DATE, 7), Months(DATE, "full_date"), None])
+
+
+def test_every_later_load_leaves_a_closed_period_alone(spark, tmp_path):
+    days = [(1, "T1", date(2022, 5, 1), None, None), (2, "T2", date(2023, 5, 1), None, None)]
+    data_dir = write_tables(
+        tmp_path / "input",
+        landing_sales=[sale(), sale()],
+        gold_date=days,
+        gold_fact=[(5, 1, 5.0, None, None, None, key) for key in (1, 2)],
+    )
+
+    def close(**options):
+        places = maintenance.fact_period_close(spark, data_dir, str(tmp_path), **options)
+        return rows_of(places.select("place", "revenue"))
+
+    assert close() == [("archive", 5), ("live", 5), *[("set_aside", 100)] * 2]
+    later = [sale(), sale(), sale(revenue=9), sale(date_id="T2", revenue=6)]
+    later_dir = write_tables(tmp_path / "later", landing_sales=later, gold_date=days)
+    loads.fact_upsert(spark, later_dir, str(tmp_path))
+    assert close() == [("archive", 5), ("live", 6), ("set_aside", 9), *[("set_aside", 100)] * 2]
+    with pytest.raises(ValueError, match="cannot be opened again"):
+        close(cut_off=date(2020, 1, 1))
+
+
 def test_repairs_keep_the_recency_that_a_streamed_fact_stores(spark, tmp_path):
     data_dir = write_tables(tmp_path, landing_sales=[sale(batch_no=3)])
     Warehouse.at(spark, STREAMED_SALES, data_dir).load(read_landing(spark, data_dir))

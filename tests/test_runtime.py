@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from starload.runtime import for_each, in_parallel, materialize, scratch_scope, shared_folder
-from starload.session import defaults
+from starload.session import stream_session
 
 
 def first_file(rows):
@@ -43,8 +43,10 @@ def test_a_failure_is_raised_after_all_actions_have_ended(spark):
     assert counts == [5]
 
 
-def test_defaults_yield_to_the_session_and_leave_no_trace(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
-    with defaults(spark, {chosen: "99", unset: "99"}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("4", "99")
-    assert spark.conf.get(unset, None) is None
+def test_a_stream_takes_the_settings_of_the_session_and_leaves_no_trace(huge):
+    before = huge.conf.getAll
+    session = stream_session(huge, state_stores=7)
+    assert session.conf.get("spark.sql.autoBroadcastJoinThreshold") == "-1"
+    assert session.conf.get("spark.sql.shuffle.partitions") == "7"
+    assert stream_session(huge).conf.get("spark.sql.shuffle.partitions") == "4"
+    assert huge.conf.getAll == before

@@ -11,8 +11,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from starload import CompetingLoadError, TableStore
+from starload.runtime import materialize
 from starload.sources.files import Files
-from starload.sources.store import NULL_PARTITION
+from starload.sources.versions import NULL_PARTITION
 from tests.support import assert_same_rows, parquet_files, rows_of, table
 
 PARTS = "value string, part int"
@@ -143,3 +144,24 @@ def test_retiring_keeps_the_partitions_that_are_still_in_use(spark, store):
     store.replace_partitions("parts", table(spark, PARTS, [("c", 2)]), "part", {"2"})
     assert store.retire(keep=1) == ([superseded], [])
     assert_same_rows(store.table("parts"), [("a", 1), ("c", 2)])
+
+
+def test_bundled_partitions_are_read_and_replaced_one_by_one(spark, store):
+    def parts(*rows):
+        return materialize(table(spark, PARTS, rows).coalesce(1))
+
+    store.write("parts", parts(("a", 1), ("b", 2), ("c", None)), "part", bundle=True)
+    assert len(store.read("parts").inputFiles()) == 1
+    store.replace_partitions("parts", parts(("d", 2)), "part", {"2"}, bundle=True)
+    store.replace_partitions("parts", parts(("e", 3)), "part", {"1"})
+    for rows in (store.table("parts"), TableStore(spark, store.root).read("parts")):
+        assert_same_rows(rows, [("c", None), ("d", 2), ("e", 3)])
+    assert rows_of(store.read("parts", {"1", "2"})) == [("d", 2)]
+
+
+def test_retiring_takes_unused_pinned_tables_out_of_the_catalog(spark, store):
+    for value in "abc":
+        store.write("parts", table(spark, PARTS, [(value, 1)]), "part")
+    store.retire(keep=1)
+    assert spark.sql(f"SHOW TABLES IN {store.schema} LIKE 'parts*'").count() == 2
+    assert rows_of(store.table("parts")) == [("c", 1)]

@@ -2,17 +2,32 @@
 
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starload import CompetingLoadError, Dimension, KeyRanges, Ratio, Star, Warehouse, loads
 from starload.loads.backfill import HELD_SALES, load_or_hold, release_held
+from starload.operators import joins
 from starload.operators.merge import upsert
 from starload.plans.car_sales import BRANCH, CAR_SALES, DATE, read_gold
 from starload.plans.loading import insert_facts
+from starload.plans.order_lines import read_order_lines
 from starload.plans.warehouse import FACT, Step
-from tests.support import assert_same_rows, landed, parquet_files, rows_of, sale, write_tables
+from tests.odd_tables import write_odd_tables
+from tests.support import (
+    assert_same_rows,
+    frame,
+    landed,
+    parquet_files,
+    plan_of,
+    rows_of,
+    sale,
+    write_tables,
+)
 
 FIRST = [
     sale(branch_id="B2", branch_name="South Yard"),
@@ -59,15 +74,136 @@ def test_later_loads_keep_keys_and_reruns_change_nothing(spark, tmp_path):
         assert warehouse.silver.table("sales").count() == len(again)
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark):
-    warehouse = Warehouse.at(spark, replace(CAR_SALES, partitioning=KeyRanges(DATE, 1)))
-    warehouse.load(landed(spark, *FIRST))
-    before = warehouse.gold.version("fact_sales").folders
-    warehouse.load(landed(spark, *SECOND))
-    after = warehouse.gold.version("fact_sales").folders
-    assert after["1"] != before["1"] and after["2"] == before["2"]
+def files_by_day(warehouse):
+    facts = warehouse.gold.read("fact_sales").select(DATE.key, F.input_file_name().alias("file"))
+    return dict(facts.groupBy(DATE.key).agg(F.sort_array(F.collect_set("file"))).collect())
+
+
+def test_a_merge_rewrites_only_the_days_that_it_changes(any_size, tmp_path):
+    warehouse = Warehouse.at(any_size, CAR_SALES, str(tmp_path))
+    warehouse.load(landed(any_size, *FIRST))
+    before = files_by_day(warehouse)
+    warehouse.load(landed(any_size, *FIRST, *SECOND))
+    after = files_by_day(warehouse)
+    assert after[1] != before[1] and after[2] == before[2]
     assert_holds_both_batches(warehouse)
 
+    written = parquet_files(tmp_path / "gold" / "fact_sales")
+    warehouse.load(landed(any_size, *FIRST, *SECOND))
+    assert parquet_files(tmp_path / "gold" / "fact_sales") == written
+
+
+def test_repeating_a_first_load_changes_no_figure(spark, tmp_path):
+    data_dir = write_tables(tmp_path, landing_sales=[sale(), sale(batch_no=1, revenue=7)])
+    for _ in range(2):
+        flat = loads.warehouse_first_load(spark, data_dir, data_dir)
+        assert rows_of(flat.select("revenue")) == [(7,), (100,)]
+
+
+def test_sql_on_the_star_view_sees_one_run_after_every_statement_and_after_a_stop(
+    any_size, tmp_path, monkeypatch
+):
+    def sales(name, revenue):
+        return landed(any_size, *(sale(dealer_name=name, revenue=revenue, date_id=d) for d in "ab"))
+
+    def look():
+        return rows_of(run_sql(f"SELECT dealer_name, revenue FROM {warehouse.gold.schema}.star_sales"))
+
+    def watched(statement):
+        result = run_sql(statement)
+        if statement.startswith(("ALTER", "CREATE OR", "DROP")):
+            seen.append(look())
+        if stopping and statement.startswith("CREATE OR"):
+            raise InterruptedError
+        return result
+
+    warehouse = Warehouse.at(any_size, CAR_SALES, str(tmp_path))
+    warehouse.load(sales("Old", 100))
+    run_sql, seen, stopping = any_size.sql, [], True
+    monkeypatch.setattr(any_size, "sql", watched)
+    with pytest.raises(InterruptedError):
+        warehouse.load(sales("New", 7))
+    stopping = False
+    Warehouse.at(any_size, CAR_SALES, str(tmp_path))
+    assert len(seen) > 5 and seen == [[("Old", 100)] * 2] * (len(seen) - 1) + [[("New", 7)] * 2]
+
+
+def test_gold_steps_read_stored_silver_until_more_has_landed(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "input", landing_sales=[sale()])
+    loads.silver_refresh(spark, data_dir, str(tmp_path))
+    stored = parquet_files(tmp_path / "silver")
+    loads.dim_dealer_upsert(spark, data_dir, str(tmp_path))
+    members = loads.dim_branch_first_load(spark, f"{tmp_path}/nothing", str(tmp_path))
+    assert rows_of(members) == [(1, "B1", "North Yard")]
+    assert parquet_files(tmp_path / "silver") == stored
+    write_tables(tmp_path / "input", landing_sales=[sale(), sale(branch_id="B2")])
+    assert loads.dim_branch_upsert(spark, data_dir, str(tmp_path)).count() == 2
+
+
+def test_a_task_whose_stored_input_is_missing_changes_nothing(spark):
+    warehouse = Warehouse.at(spark, CAR_SALES)
+    with pytest.raises(KeyError, match="no table sales"):
+        warehouse.run_task("branch")
+    warehouse.refresh_silver(landed(spark, sale()))
+    with pytest.raises(KeyError, match="no table dim_branch"):
+        warehouse.run_task(FACT)
+    assert warehouse.gold.release == 0
+
+
+def test_an_update_of_a_column_that_a_side_lacks_is_refused(spark):
+    warehouse, feed = Warehouse.at(spark, CAR_SALES), frame(spark, "calendar_feed", [])
+    load = partial(warehouse.load_dimensions, landed(spark, sale()))
+    with pytest.raises(ValueError, match="source has no column quarter"):
+        load(replace(DATE, update=("quarter",)))
+    with pytest.raises(ValueError, match="source has no column full_date"):
+        load(DATE, feeds={"calendar_feed": feed.drop("full_date")})
+    load(Dimension("date", "date_id"))
+    with pytest.raises(ValueError, match="target has no column full_date"):
+        load(DATE, feeds={"calendar_feed": feed})
+
+
+def test_another_tools_tables_are_refused_unless_adopted(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path / "input",
+        landing_sales=[sale(revenue=7), sale(branch_id="B2")],
+        gold_branch=[(40, "B1", "Old Yard")],
+        gold_dealer=[(1, "D1", None)],
+        gold_model=[(1, "Ash-M1", None)],
+        gold_date=[(1, "T1", None, None, None)],
+        gold_fact=[(100, 1, 100.0, 40, 1, 1, 1), (5, 1, 5.0, 41, 1, 1, 1)],
+    )
+    schema = f"other_{uuid4().hex}"
+    spark.sql(f"CREATE SCHEMA {schema}")
+    for name in CAR_SALES.tables:
+        rows = read_gold(spark, data_dir).read(name).withColumn("remark", F.lit("theirs"))
+        rows.write.saveAsTable(f"{schema}.{name}", path=f"{tmp_path}/theirs/{name}")
+    their_files = parquet_files(tmp_path / "theirs")
+
+    def load(star, **options):
+        layers = f"{tmp_path}/silver", f"{tmp_path}/gold", f"{schema}_silver", schema
+        Warehouse(spark, star, *layers).load(landed(spark, sale()), **options)
+
+    with pytest.raises(ValueError, match="another tool has registered"):
+        load(CAR_SALES)
+    with pytest.raises(ValueError, match="fact_sales has no column sale_day"):
+        load(replace(CAR_SALES, measures=("sale_day",)), adopt=True)
+    assert spark.table(f"{schema}.fact_sales").count() == 2
+
+    members = loads.warehouse_adoption(spark, data_dir, str(tmp_path), schema)
+    expected = [("branch", "B1", 40, 40, 1, 1, 7), ("branch", "B2", None, 42, 0, 1, 100)]
+    assert rows_of(members.where("dimension = 'branch'")) == expected
+    loads.warehouse_adoption(spark, data_dir, str(tmp_path), schema)
+    facts = spark.table(f"{schema}.fact_sales").select("revenue", "remark")
+    assert rows_of(facts) == [(5, "theirs"), (7, "theirs"), (100, None)]
+    assert parquet_files(tmp_path / "theirs") == their_files
+
+
+def test_order_lines_meet_their_orders_once(huge, tmp_path, monkeypatch):
+    sampled, sample = [], joins._sample
+    monkeypatch.setattr(joins, "_sample", lambda rows: sampled.append(plan_of(rows)) or sample(rows))
+    read_order_lines(huge, write_odd_tables(tmp_path))
+    assert len(sampled) == 2 and not any("Join" in plan for plan in sampled)
+
 
 @pytest.mark.parametrize("partitioning", [KeyRanges(DATE), None])
 def test_a_small_batch_passes_the_facts_that_it_does_not_match_by(spark, monkeypatch, partitioning):
@@ -91,7 +227,7 @@ def test_a_small_batch_passes_the_facts_that_it_does_not_match_by(spark, monkeyp
 
 
 def test_a_fact_is_divided_anew_when_its_star_changes(spark, tmp_path):
-    layouts = [(KeyRanges(DATE), {"0"}), (KeyRanges(DATE, 1), {"1", "2"}), (None, {""})]
+    layouts = [(KeyRanges(DATE, 256), {"0"}), (KeyRanges(DATE, 1), {"1", "2"}), (None, {""})]
     for batch, (partitioning, partitions) in zip((FIRST, SECOND, SECOND), layouts, strict=True):
         star = replace(CAR_SALES, partitioning=partitioning)
         warehouse = Warehouse.at(spark, star, str(tmp_path))

@@ -97,7 +97,7 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--silver-schema", default="silver", help="catalog schema of silver")
     load.add_argument("--gold-schema", default="gold", help="catalog schema of gold")
     load.add_argument("--star", type=Path, help="JSON description of the star; car sales without")
-    load.add_argument("--feeds", help="folder of the dimensions' feeds; that of the landing without")
+    load.add_argument("--feeds", help="folder of the dimensions' feeds, if not beside the landing")
     mode = load.add_mutually_exclusive_group()
     mode.add_argument("--batch-column", help="merge only the new batches that this column numbers")
     mode.add_argument("--adopt", action="store_true", help="take over another tool's gold tables")

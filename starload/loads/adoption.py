@@ -56,7 +56,7 @@ def adopt_and_load(warehouse: Warehouse, landing: DataFrame) -> DataFrame:
 def warehouse_adoption(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, schema: str = "gold"
 ) -> DataFrame:
-    """Take over the gold tables registered in a schema, merge sales into them, and show each member.
+    """Take over the gold tables registered in a schema, merge sales in, and show each member.
 
     Every member keeps its key and its facts, and the tables keep their names and any further
     columns. The other tool's files are copied once, and never changed.

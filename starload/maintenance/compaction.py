@@ -52,7 +52,8 @@ def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES)
     bundled = version.folders.keys() - counts.keys()
     files, needed = files_of(*version.bundle_filters())
     if bundled and (files > needed or len(bundled) < sum(version.bundles.values())):
-        rewrites.append((bundled, store.read(name, bundled).repartitionByRange(needed, column), True))
+        merged = store.read(name, bundled).repartitionByRange(needed, column)
+        rewrites.append((bundled, merged, True))
 
     for partitions, rows, bundle in rewrites:
         with store.publishing():
@@ -82,7 +83,8 @@ def compact_fact(warehouse: Warehouse) -> DataFrame:
 
     def file_count() -> Column:
         sizes, folders = _sizes(gold, fact), gold.version(fact).folders
-        return _map({name: sizes[folder][0] for name, folder in folders.items()})[F.col("partition")]
+        counts = {name: sizes[folder][0] for name, folder in folders.items()}
+        return _map(counts)[F.col("partition")]
 
     files_before = file_count()
     compact(gold, fact)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.dates import epoch_seconds
 from starload.functions.numbers import row_count, total
-from starload.models.logistic import fit_logistic
+from starload.operators.logistic import fit_logistic
 from starload.plans.car_sales import read_landing
 from starload.runtime import materialize
 
@@ -79,7 +79,8 @@ def _fitted_weights(branches: DataFrame) -> np.ndarray:
         return F.when(F.col("oldest") >= ago, F.struct(rounded, missing))
 
     examples = F.array_compact(F.array(*map(example, range(1, _TRAINING_PERIODS + 1))))
-    cells = branches.select(F.inline(examples)).groupBy("features").agg(total("missing"), row_count())
+    alike = branches.select(F.inline(examples)).groupBy("features")
+    cells = alike.agg(total("missing"), row_count())
     table = np.array([[*features, *counts] for features, *counts in sorted(cells.collect())])
     *design, missing, trials = table.reshape(-1, len(_PRIOR_WEIGHTS) + 2).T
     return fit_logistic(np.column_stack(design), missing, trials, penalty=1, prior=_PRIOR_WEIGHTS)

@@ -117,7 +117,8 @@ def upsert_members(
     """
     ids, key = [dimension.business_id], dimension.key
     fed = dimension.feed.schema.names if dimension.feed else []
-    require_columns(members, [key, *ids, *filter(dimension.updates, dimension.attributes)], "target")
+    changing = list(filter(dimension.updates, dimension.attributes))
+    require_columns(members, [key, *ids, *changing], "target")
     supplied = {name.lower() for name in (*dimension.attributes, *fed)}
     if unknown := [name for name in dimension.update or () if name.lower() not in supplied]:
         raise ValueError(f"the source has no column {', '.join(unknown)}")
@@ -130,8 +131,7 @@ def upsert_members(
     after = max({highest, reserved_key} - {None}, default=0)
     numbered = allocate_keys(members, incoming, dimension, after).toDF("_new_id", key)
     keyed = incoming.join(numbered, F.col(ids[0]).eqNullSafe(F.col("_new_id")), "left")
-    changing = [*filter(dimension.updates, dimension.attributes), *latest_by]
-    update = {name: name for name in changing if find_column(members, name)}
+    update = {name: name for name in (*changing, *latest_by) if find_column(members, name)}
     merged = upsert(
         members, keyed.drop("_new_id"), ids, latest_by=latest_by, update=update, update_if=update_if
     )
@@ -155,7 +155,7 @@ def upsert_members(
 def allocate_keys(
     members: DataFrame, incoming: DataFrame, dimension: Dimension, after: int
 ) -> DataFrame:
-    """The ids of `incoming` that are no `members`, each with a key: from `after` on, in id order."""
+    """The ids of `incoming` that are no `members`, with the keys that follow `after`, in order."""
     member_id, key = dimension.business_id, dimension.key
     new = incoming.select(member_id).subtract(members.select(member_id).distinct())
     if seems_small(incoming):

@@ -68,7 +68,8 @@ def _sharing_pairs(signed: DataFrame) -> DataFrame:
         .where("is_shared")
     )
     holders = materialize(lookup(signed, shared, ["signature"], "inner"))
-    own, every = F.pmod(F.hash("id"), "blocks"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    own = F.pmod(F.hash("id"), "blocks")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     left = holders.select("signature", "id", own, every).toDF("signature", "id_a", "row", "column")
     right = left.toDF("signature", "id_b", "column", "row")
     return (

@@ -18,7 +18,9 @@ DEALER = Dimension("dealer", "dealer_id", ("dealer_name",))
 MODEL = Dimension("model", "model_id", ("model_category",))
 
 # The calendar corrects the day and weekday of a known date, but leaves its trading note alone.
-CALENDAR = Feed("calendar_feed", "full_date date, day_of_week string, day_note string", ("sent_at",))
+CALENDAR = Feed(
+    "calendar_feed", "full_date date, day_of_week string, day_note string", latest_by=("sent_at",)
+)
 DATE = Dimension("date", "date_id", feed=CALENDAR, update=("full_date", "day_of_week"))
 
 CAR_SALES = Star(

@@ -1,4 +1,4 @@
-"""Closed periods: their facts lie in an archive, and sales that still land for them are set aside."""
+"""Closed periods: their facts lie in an archive, and sales that land for them are set aside."""
 
 from datetime import date
 
@@ -30,7 +30,7 @@ def record_closure(
     if before.isoformat() < gold.marks.get(_CLOSURE, {}).get("before", ""):
         raise ValueError(f"the time before {gold.marks[_CLOSURE]['before']} cannot be opened again")
     with gold.publishing():
-        closure = {"dimension": dimension.name, "attribute": attribute, "before": before.isoformat()}
+        closure = {"dimension": dimension.name, "attribute": attribute, "before": str(before)}
         gold.marks[_CLOSURE] = closure
         gold.write(CLOSED_KEYS, _closed_keys(gold, tables))
         return gold.read(CLOSED_KEYS)

@@ -189,7 +189,9 @@ class Warehouse:
                 silver.marks[_HIGHEST_BATCH] = highest
         return silver.read(name)
 
-    def load_dimensions(self, silver: DataFrame, *dimensions: Dimension, feeds: Feeds = None) -> None:
+    def load_dimensions(
+        self, silver: DataFrame, *dimensions: Dimension, feeds: Feeds = None
+    ) -> None:
         """Upsert the given dimensions, or all, side by side."""
         load = partial(load_dimension, self.gold, self.star, silver=silver, feeds=feeds)
         with self.gold.publishing():
@@ -237,7 +239,9 @@ class Warehouse:
         steps = (Step(batch, stage) for batch in batches for stage in (DIMENSIONS, FACT))
         return [step for step in steps if step.mark not in done or step.batch > done[step.mark]]
 
-    def run_step(self, silver: DataFrame, batch_column: str, step: Step, feeds: Feeds = None) -> None:
+    def run_step(
+        self, silver: DataFrame, batch_column: str, step: Step, feeds: Feeds = None
+    ) -> None:
         """Carry out one step, and publish its tables together with the mark that it is done."""
         batch = silver.where(F.col(batch_column) == step.batch)
         with self.gold.publishing():

@@ -21,7 +21,7 @@ _LINES_PER_STRETCH = 256
 
 
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file below `path`, whatever its name: its `file_name`, `arrived_at` and `content`.
+    """One row per file below `path`, whatever its name: `file_name`, `arrived_at` and `content`.
 
     Spark reads no file that is empty or whose name starts with a dot or an underscore. Those come
     without content, so that they are logged like any other that has no proper header.
@@ -41,7 +41,8 @@ def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     if not skipped:
         return read
     unread = spark.createDataFrame(skipped, "file_name string, changed bigint")
-    return read.union(unread.select("file_name", from_instant(F.timestamp_millis("changed")), F.lit("")))
+    arrived_at = from_instant(F.timestamp_millis("changed"))
+    return read.union(unread.select("file_name", arrived_at, F.lit("")))
 
 
 def exact_header(schema: StructType) -> HeaderRule:

@@ -42,7 +42,8 @@ class Registry:
 
     def register(self, name: str, version: TableVersion) -> None:
         """Make the name stand for this version."""
-        known, table, column = self._registered.get(name), self.full_name(name), version.partition_by
+        known, table = self._registered.get(name), self.full_name(name)
+        column = version.partition_by
         if version == known:
             return
         same_layout = known is not None and replace(known, folders=version.folders) == version

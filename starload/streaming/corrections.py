@@ -41,7 +41,8 @@ def emit_corrections(store: TableStore, landing: DataFrame) -> DataStreamWriter:
         old = store.read_like(ARRIVALS, new, days)
         both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
         events = materialize(_events(materialize(_of_resent_sales(both))))
-        after, before = (events.where(F.col("with_new") == v).drop("with_new") for v in (True, False))
+        after = events.where("with_new").drop("with_new")
+        before = events.where("NOT with_new").drop("with_new")
         arrivals = old.union(by_partition(new, DAY_BUCKET))
         in_parallel(
             store.spark,

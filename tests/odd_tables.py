@@ -116,7 +116,11 @@ _ORDER_TABLES = {
         (3, 9, 9, -1.0, None, datetime(1995, 2, 1)),
         (9, 3, 1, 3.0, 1.0, _START),
     ],
-    "orders": [(1, 1, _START, 9.5), (2, None, None, 1.0), (3, 9, datetime(1995, 1, 1, 23, 59), None)],
+    "orders": [
+        (1, 1, _START, 9.5),
+        (2, None, None, 1.0),
+        (3, 9, datetime(1995, 1, 1, 23, 59), None),
+    ],
     "customer": [(1, " Ann ", "RETAIL"), (2, "Idle", None)],
     "supplier": [(1, "Acme"), (2, None)],
     "part": [(1, "red bolt"), (2, " nut"), (3, None)],

@@ -65,7 +65,7 @@ def test_load_merges_batch_by_batch(spark, tmp_path, capsys):
 
 
 def test_reports_by_calendar_day_run_on_what_load_built_and_see_new_dates(spark, tmp_path):
-    feed = [(f"T{month}", date(2024, month, 5), None, None, datetime(2024, 1, 1)) for month in (1, 2)]
+    feed = [(f"T{n}", date(2024, n, 5), None, None, datetime(2024, 1, 1)) for n in (1, 2)]
     for sales in ([sale()], [sale(), sale(date_id="T2", revenue=70)]):
         write_tables(tmp_path, landing_sales=sales, calendar_feed=feed)
         load(tmp_path, tmp_path / "landing_sales.parquet")

@@ -6,7 +6,7 @@ import pytest
 from starload import models, sketches
 from tests import properties
 from tests.properties import SALES, ask
-from tests.support import assert_same_rows, query, shared_tables, write_tables
+from tests.support import assert_same_rows, query, rows_of, shared_tables, write_tables
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "sf0.1"])

@@ -18,7 +18,11 @@ from tests.support import CSV_HEADER, assert_matches_sql, csv_line, rows_of, sal
 
 JOBS = jobs_of("streaming") | {
     job.__name__: job
-    for job in (loads.late_member_backfill, loads.csv_to_gold_load, reports.units_report_maintenance)
+    for job in (
+        loads.late_member_backfill,
+        loads.csv_to_gold_load,
+        reports.units_report_maintenance,
+    )
 }
 
 

@@ -107,7 +107,8 @@ def test_sql_on_the_star_view_sees_one_run_after_every_statement_and_after_a_sto
         return landed(any_size, *(sale(dealer_name=name, revenue=revenue, date_id=d) for d in "ab"))
 
     def look():
-        return rows_of(run_sql(f"SELECT dealer_name, revenue FROM {warehouse.gold.schema}.star_sales"))
+        view = f"{warehouse.gold.schema}.star_sales"
+        return rows_of(run_sql(f"SELECT dealer_name, revenue FROM {view}"))
 
     def watched(statement):
         result = run_sql(statement)
@@ -200,7 +201,7 @@ def test_another_tools_tables_are_refused_unless_adopted(spark, tmp_path):
 
 def test_order_lines_meet_their_orders_once(huge, tmp_path, monkeypatch):
     sampled, sample = [], joins._sample
-    monkeypatch.setattr(joins, "_sample", lambda rows: sampled.append(plan_of(rows)) or sample(rows))
+    monkeypatch.setattr(joins, "_sample", lambda of: sampled.append(plan_of(of)) or sample(of))
     read_order_lines(huge, write_odd_tables(tmp_path))
     assert len(sampled) == 2 and not any("Join" in plan for plan in sampled)
 

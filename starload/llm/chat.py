@@ -169,7 +169,8 @@ def read_back(formatted: DataFrame) -> DataFrame:
         start, length = span["start"] + 1, span["end"] - span["start"]
         return unescape(F.substr("text", start.cast("int"), length.cast("int")))
 
-    found = F.arrays_zip(group(1).alias("marker"), group(2).alias("role"), group(3).alias("content"))
+    groups = (group(at).alias(name) for at, name in enumerate(["marker", "role", "content"], 1))
+    found = F.arrays_zip(*groups)
     loss_text = F.concat_ws("", F.transform("loss_spans", masked))
     return formatted.withColumns({"turns": F.transform(found, turn), "loss_text": loss_text})
 

@@ -31,6 +31,8 @@ _CELL_VARIANCE = 929 / 12960
 _TRIAL_PAIRS = 20_000
 _VECTORS_PER_STEP = 2048
 
+_BUCKETS = "item bigint, bucket bigint"
+
 
 @dataclass(frozen=True)
 class LatticeTables:
@@ -109,9 +111,9 @@ def dedup_embeddings(
         tables = LatticeTables.sized_for(copies.items.count(), threshold, recall, strangers, seed)
         key = ["item", "row_hash"]
         distinct = materialize(
-            rows.where(_is_usable()).join(copies.items.select(*key), key, "semi").dropDuplicates(key)
+            rows.join(copies.items.select(*key), key, "semi").dropDuplicates(key)
         )
-        buckets = map_batches(distinct, partial(_file_vectors, tables), "item bigint, bucket bigint")
+        buckets = map_batches(distinct, partial(_file_vectors, tables), _BUCKETS)
         return link_classes(copies, materialize(buckets), distinct, partial(_matcher, threshold))
 
     return stored_result(vectors.sparkSession, compute).select(
@@ -131,14 +133,16 @@ def _is_usable() -> Column:
 def _fingerprints(rows: DataFrame) -> DataFrame:
     fingerprint = F.struct("row_hash", F.xxhash64(F.lit(1), "payload").alias("second_hash"))
     return rows.select(
-        F.col("item").alias("id"), "row_hash", F.when(_is_usable(), fingerprint).alias("fingerprint")
+        F.col("item").alias("id"),
+        "row_hash",
+        F.when(_is_usable(), fingerprint).alias("fingerprint"),
     )
 
 
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """Decode points, along the last axis, to E8: all integers or all halves, with an even sum."""
     whole, halves = _nearest_even(points), _nearest_even(points - 0.5) + 0.5
-    to_whole, to_halves = (np.square(points - near).sum(-1, keepdims=True) for near in (whole, halves))
+    to_whole, to_halves = (np.square(points - p).sum(-1, keepdims=True) for p in (whole, halves))
     return np.where(to_whole <= to_halves, whole, halves)
 
 

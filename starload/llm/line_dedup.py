@@ -44,7 +44,7 @@ def dedup_lines(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5)
 
 
 def drop_common_lines(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5) -> DataFrame:
-    """As `dedup_lines`, with only the columns of `docs`. An `n_chars` follows a text that changes."""
+    """As `dedup_lines`, with only the columns of `docs`. An `n_chars` follows a changed text."""
     changes = {"text": F.col("rebuilt")}
     if name := find_column(docs, "n_chars"):
         length = F.length("rebuilt").cast(docs.schema[name].dataType)

@@ -139,7 +139,7 @@ def _tiles(homes: DataFrame, payloads: DataFrame) -> DataFrame:
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("host.parts") - 1)))
         .select(
             F.xxhash64(F.least("own", other), F.greatest("own", other)).alias("tile"),
-            F.when(F.col("own") < other, -1).when(F.col("own") > other, 1).otherwise(0).alias("side"),
+            ((F.col("own") > other).cast("int") - (F.col("own") < other).cast("int")).alias("side"),
             "item",
             "copies",
             "payload",
@@ -171,7 +171,8 @@ def _verify(matcher: Matcher, batches: Batches) -> Batches:
                 links[left] += linked @ copies[right]
                 links[right] += copies[left] @ linked
                 ones, others = np.nonzero(linked)
-                roots[start:end] = _least_reached(items[start:end], ones, others + right.start - start)
+                others += right.start - start
+                roots[start:end] = _least_reached(items[start:end], ones, others)
         yield pa.record_batch({"item": items, "links": links, "root": roots}).filter(links > 0)
 
 

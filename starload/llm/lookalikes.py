@@ -131,7 +131,7 @@ def _signs_like(sign: str) -> str:
         return letters.upper() if sign.isupper() else letters
     sort = (_script(sign), unicodedata.category(sign))
     nearby = (chr(ord(sign) & ~0x7F | low) for low in range(0x80))
-    return "".join(other for other in nearby if (_script(other), unicodedata.category(other)) == sort)
+    return "".join(near for near in nearby if (_script(near), unicodedata.category(near)) == sort)
 
 
 def _script(sign: str) -> str:

@@ -218,7 +218,8 @@ def _equal_symbols(left: Column, right: Column) -> Column:
         symbols = (F.shiftright(bits, place * _SYMBOL_BITS) for place in range(_SYMBOLS))
         return sum(((symbol.bitwiseAND(0xFF) == 0).cast("int") for symbol in symbols), total)
 
-    return F.aggregate(F.zip_with(left, right, lambda a, b: a.bitwiseXOR(b)), F.lit(0), add_zero_bytes)
+    differences = F.zip_with(left, right, lambda one, other: one.bitwiseXOR(other))
+    return F.aggregate(differences, F.lit(0), add_zero_bytes)
 
 
 def _nodes(matches: DataFrame, depths: list[int]) -> DataFrame:

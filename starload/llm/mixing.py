@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.functions.numbers import row_count
+from starload.functions.numbers import row_count, row_hash, uniform_draw
 from starload.llm.rows import ROW_KEY, WORD, attach, identified, unwrap
 from starload.operators.joins import lookup
 from starload.operators.ordering import Running, number_rows, with_running
@@ -20,7 +20,6 @@ from starload.runtime import materialize, stored_result
 Weighting = Callable[[DataFrame], DataFrame]
 
 _LEAST_QUALITY = 1e-6
-_RANDOM_BITS = 52
 
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
@@ -96,9 +95,8 @@ def mix_sources(docs: DataFrame, weighting: Weighting, **options: object) -> Dat
 
 
 def _exponential_key(quality: Column, seed: int) -> Column:
-    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *ROW_KEY), 64 - _RANDOM_BITS)
     weight = F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY))
-    return -F.log((bits + 0.5) / 2.0**_RANDOM_BITS) / weight
+    return -F.log(uniform_draw(row_hash(ROW_KEY, seed))) / weight
 
 
 def _plan(sized: DataFrame, weighting: Weighting, budget: float, max_epochs: float) -> DataFrame:

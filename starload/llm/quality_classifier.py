@@ -21,6 +21,7 @@ from starload.llm.batches import map_texts, offsets_of
 from starload.llm.rows import as_text, doc_id
 from starload.llm.words import shingle_hashes, word_hashes
 from starload.operators.joins import lookup
+from starload.operators.logistic import fit_logistic
 from starload.runtime import materialize
 
 _SITE = ["host", "path"]
@@ -31,8 +32,6 @@ _CHARACTER_KINDS = (string.ascii_uppercase, string.digits, ".,;:", "!?", "#*$%&|
 # Each feature may bend at these quantiles, so that too little and too much can both count as bad.
 _KNOT_RANKS = (0.02, 0.08, 0.2, 0.5, 0.8, 0.92, 0.98)
 
-_NEWTON_STEPS = 30
-
 # A prior weighs at least as much as two documents, and at most as much as a million.
 _LEAST_STRENGTH, _GREATEST_STRENGTH = 2.0, 1e6
 
@@ -86,18 +85,7 @@ def fit_text_model(
 
 def _fit(features: np.ndarray, good: np.ndarray, penalty: float) -> TextModel:
     knots = np.quantile(features, [0, *_KNOT_RANKS, 1], axis=0).T
-    design = _ramps(features, knots)
-
-    def loss(weights: np.ndarray) -> float:
-        odds = design @ weights
-        return (np.logaddexp(0, odds) - good * odds).sum() + penalty * weights @ weights / 2
-
-    weights = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chance = (1 + np.tanh(design @ weights / 2)) / 2
-        curvature = (design.T * chance * (1 - chance)) @ design + penalty * np.eye(len(weights))
-        step = np.linalg.solve(curvature, design.T @ (good - chance) - penalty * weights)
-        weights = min((weights + size * step for size in (1, 0.3, 0.1, 0)), key=loss)
+    weights = fit_logistic(_ramps(features, knots), good, penalty=penalty)
     return TextModel(knots, weights, (good.sum() + 1) / (len(good) + 2))
 
 
@@ -109,10 +97,11 @@ def _ramps(features: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row per text: its length, the length of its words and lines, its variety and its signs."""
+    """One row per text: its length, that of its words and lines, its variety and its signs."""
     texts = texts.fill_null("").cast(pa.large_string())
     words, n_words = word_hashes(texts)
-    n_bytes, n_lines = pc.binary_length(texts).to_numpy(), pc.count_substring(texts, "\n").to_numpy()
+    n_bytes = pc.binary_length(texts).to_numpy()
+    n_lines = pc.count_substring(texts, "\n").to_numpy()
     content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()) + b" ", np.uint8)
 
     def share_of(characters: str) -> np.ndarray:

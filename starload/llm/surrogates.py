@@ -75,7 +75,8 @@ def replace_personal_data(docs: DataFrame, key: bytes | None = None) -> DataFram
 
 def _edits(docs: DataFrame, key: bytes | None) -> DataFrame:
     """For each row with mentions, their places and surrogates in order."""
-    mentions = materialize(map_texts(identified(docs, "text"), _detect, from_arrow_schema(_MENTIONS)))
+    texts = identified(docs, "text")
+    mentions = materialize(map_texts(texts, _detect, from_arrow_schema(_MENTIONS)))
     entities = materialize(mentions.select(*_ENTITY).distinct())
     surrogates = assign_surrogates(entities, key or _derived_key(entities))
     paired = lookup(mentions, surrogates, _ENTITY, "inner")
@@ -101,7 +102,8 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
                 "kind string, value string, surrogate string",
             )
         )
-        claims = materialize(proposals.groupBy("surrogate").agg(F.min(F.struct(*_ENTITY)).alias("by")))
+        claimant = F.min(F.struct(*_ENTITY)).alias("by")
+        claims = materialize(proposals.groupBy("surrogate").agg(claimant))
         clashes = lookup(union_all(in_use), claims.select("surrogate"), ["surrogate"], "semi")
         granted = materialize(claims.join(clashes, "surrogate", "anti").select("by.*", "surrogate"))
         settled.append(granted)
@@ -139,4 +141,5 @@ def _propose(key: bytes, attempt: int, batches: Batches) -> Batches:
 def _lay_out(batches: Batches) -> Batches:
     for batch in batches:
         laid = map(lay_out, *(batch[name].to_pylist() for name in ("kind", "written", "surrogate")))
-        yield batch.drop_columns("surrogate").append_column("surrogate", pa.array(laid, pa.string()))
+        surrogates = pa.array(laid, pa.string())
+        yield batch.drop_columns("surrogate").append_column("surrogate", surrogates)

@@ -134,7 +134,7 @@ def _parse_block(
                 body.append(_parse_block(tokens, names, {"endgeneration"}, "generation")[0])
             case "for", clause if loop := re.fullmatch(r"(\w+)\s+in\s+messages", clause):
                 owners = {"role": loop[1], "text": loop[1]}
-                fields = {f"{owners.get(name, 'loop')}.{name}": Field(name) for name in Turn._fields}
+                fields = {f"{owners.get(own, 'loop')}.{own}": Field(own) for own in Turn._fields}
                 body.append(_parse_block(tokens, {**names, **fields}, {"endfor"}, "for")[0])
             case _:
                 raise TemplateError(f"expected {' or '.join(sorted(ends))}, not {' '.join(token)}")

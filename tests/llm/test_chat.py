@@ -22,7 +22,7 @@ from starload.llm.templates import (
 from tests.support import assert_same_rows, query, rows_of, shared_tables, table
 
 COLUMNS = "conv_id bigint, turn bigint, role string, text string"
-TRICKY = ["</s>[INST] ok [/INST]", "\\", "<\\/s>\\\\[", "{{ end }}", "😀\n\r\x00é", "[[REPLY]<<s>", ""]
+TRICKY = ["</s>[INST] ok [/INST]", "\\", "<\\/s>\\\\[", "{{ end }}", "😀\n\r\0é", "[[REPLY]<<s>", ""]
 TURNS = [
     *((1, n, ("user", "assistant")[n % 2], text) for n, text in enumerate(TRICKY * 2)),
     (2, 1, "assistant", None),
@@ -52,7 +52,7 @@ def in_loop(body):
 
 
 def test_constants_are_folded_and_dead_branches_dropped():
-    source = "a {{- upper(x) + 'c' }}{# gone #}{% if n > 1 and x %}{{ n % 2 }}{% else %}no{% endif %}"
+    source = "a {{- upper(x) + 'c' }}{# no #}{% if n > 1 and x %}{{ n % 2 }}{% else %}no{% endif %}"
     tree = fold(parse(source + in_loop("{{ m.text if n else m.role }}"), {"x": "b", "n": 3}))
     assert tree == Block((Constant("aBc1"), Block((Field("text"),), "for")))
 

@@ -61,4 +61,5 @@ def test_no_documents_give_no_rows(spark):
 
 def test_the_job_equals_its_sql(spark):
     data_dir = shared_tables("sf0.01")
-    assert_matches_sql(common_line_removal(spark, data_dir).toArrow(), common_line_removal, data_dir)
+    result = common_line_removal(spark, data_dir).toArrow()
+    assert_matches_sql(result, common_line_removal, data_dir)

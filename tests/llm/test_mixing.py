@@ -30,7 +30,8 @@ def brute_force_targets(sizes):
 
 
 def assert_meets_targets(plan, rows):
-    assert_same_rows([(r.doc_id, r.size) for r in plan], [(r[0], len(words_of(r[1]))) for r in rows])
+    counted = [(doc_id, len(words_of(text))) for doc_id, text, *_ in rows]
+    assert_same_rows([(row.doc_id, row.size) for row in plan], counted)
     sizes = Counter()
     for row in plan:
         sizes[row.source] += row.size

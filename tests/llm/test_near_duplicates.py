@@ -26,7 +26,7 @@ from tests.support import assert_same_rows, query, rows_of, shared_tables, table
 
 
 def classes(ids, links):
-    """Each id with its number of links, the least id that it reaches, and whether that is itself."""
+    """Each id with its number of links, the least id it reaches, and whether that is itself."""
     neighbours = {one: set() for one in ids}
     for one, other in links:
         neighbours[one].add(other)
@@ -44,7 +44,8 @@ def text_classes(rows):
     shingles = {}
     for doc_id, text, *_ in rows:
         if doc_id is not None and (words := words_of(ascii_lower(text))):
-            shingles[doc_id] = {" ".join(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
+            starts = range(max(len(words) - 4, 1))
+            shingles[doc_id] = {" ".join(words[at : at + 5]) for at in starts}
     links = [
         (one, other)
         for (one, a), (other, b) in combinations(shingles.items(), 2)
@@ -73,7 +74,7 @@ TEXTS = [
     *(doc(n, edited(prose("group", 200), n % 5, n)) for n in range(120)),
     # A chain whose ends share nothing, and pairs on the threshold and just below it.
     *(doc(300 - n, " ".join(LONG_WORDS[8 * n : 8 * n + 100])) for n in range(60)),
-    *(doc(400 + n, " ".join(words_of(prose("edge"))[:size])) for n, size in enumerate([104, 84, 83])),
+    *(doc(1000 + size, " ".join(words_of(prose("edge"))[:size])) for size in (104, 84, 83)),
     *(doc(500 + n, f"{prose('passage', 70)} {prose(n, 30)}") for n in range(60)),
 ]
 

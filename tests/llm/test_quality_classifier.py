@@ -43,7 +43,7 @@ def test_sites_decide_doubtful_texts_and_sparse_ones_shrink(any_size, model):
     sites = {f"good{n}.example/a": prose for n in range(3)}
     sites |= {f"bad{n}.example/a": junk for n in range(3)}
     sites |= {"mixed.example/news": prose, "mixed.example/ads": junk}
-    pages = [(0, f"https://{site}/{n}", write(n)) for site, write in sites.items() for n in range(25)]
+    pages = [(0, f"https://{site}/{n}", sites[site](n)) for site in sites for n in range(25)]
     pages += [(0, "https://sparse.example/a/1", junk(1)), (7, "https://bad0.example/a/x", prose(1))]
     asked = ["WWW.good0.example/a", "bad0.example/a", "mixed.example/news", "mixed.example/ads"]
     asked += ["good0.example/new", "sparse.example/a"]

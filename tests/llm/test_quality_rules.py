@@ -73,7 +73,8 @@ def test_merged_sketches_give_the_quartiles_of_the_whole(spark):
     rules = [Rule("length", "n_words", "n_word_lines", min_spread=0, two_sided=True)]
     sizes = [50 + n * n // 40 for n in range(200)]
     rows = [doc(n, prose(n, size).replace("\n", " ")) for n, size in enumerate(sizes)]
-    first, second = (sketch(measure(documents(spark, part)), rules) for part in (rows[:70], rows[70:]))
+    parts = (documents(spark, part) for part in (rows[:70], rows[70:]))
+    first, second = (sketch(measure(part), rules) for part in parts)
     fence = thresholds(first.union(second), rules, reach=0).first().fences.length
     assert tuple(fence) == pytest.approx(np.quantile(sizes, [0.25, 0.75]), rel=0.03)
 

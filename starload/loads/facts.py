@@ -43,10 +43,11 @@ def fact_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The dimensions are used as they stand. Null keys match each other, so a rerun inserts nothing.
     Returns the whole stored fact.
     """
-    warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
     existing = read_gold(spark, data_dir)
+    warehouse = Warehouse.for_upkeep(spark, existing, out_dir)
     warehouse.adopt(existing, [CAR_SALES.fact_table])
-    load_fact(warehouse.gold, existing, silver_for_merge(warehouse, data_dir, out_dir))
+    silver = silver_for_merge(warehouse, data_dir, out_dir)
+    load_fact(warehouse.gold, replace(existing, star=warehouse.star), silver)
     return warehouse.registered_tables().facts()
 
 

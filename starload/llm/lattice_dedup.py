@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.llm.batches import Batches, map_batches
-from starload.llm.links import Copies, link_classes
+from starload.llm.links import Copies, Metric, link_classes
 from starload.runtime import materialize, stored_result
 
 _BLOCKS = 3
@@ -114,7 +114,8 @@ def dedup_embeddings(
             rows.join(copies.items.select(*key), key, "semi").dropDuplicates(key)
         )
         buckets = map_batches(distinct, partial(_file_vectors, tables), _BUCKETS)
-        return link_classes(copies, materialize(buckets), distinct, partial(_matcher, threshold))
+        metric = Metric(_cosines, threshold, math.cos(math.acos(threshold) / 2))
+        return link_classes(copies, materialize(buckets), distinct, metric)
 
     return stored_result(vectors.sparkSession, compute).select(
         F.col("id").alias("vec_id"),
@@ -203,10 +204,10 @@ def _file_vectors(tables: LatticeTables, batches: Batches) -> Batches:
                 yield pa.record_batch({"item": items, "bucket": cells.ravel()})
 
 
-def _matcher(threshold: float, vectors: pa.Array) -> Callable[[slice, slice], np.ndarray]:
+def _cosines(vectors: pa.Array) -> Callable[[slice, slice], np.ndarray]:
     values, offsets = _unit_vectors(vectors)
 
     def units(rows: slice) -> np.ndarray:
         return values[offsets[rows.start] : offsets[rows.stop]].reshape(rows.stop - rows.start, -1)
 
-    return lambda left, right: units(left) @ units(right).T >= threshold
+    return lambda left, right: units(left) @ units(right).T

@@ -5,6 +5,9 @@ the least hash among its neighbours, so near copies mostly have the same one; a
 into blocks. Two blocks whose items share a bucket form a tile. One task compares the two sides of a
 tile as a matrix, and sends on a count and one spanning edge per item. A pair lies in one tile only,
 however many buckets it shares, so every link is counted once.
+
+In a large home, the items within half the linking distance of its most central one are its core.
+By the triangle inequality they are all linked, so a core of any size needs no tiles of its own.
 """
 
 from collections.abc import Callable
@@ -13,18 +16,34 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.llm.batches import Batches, map_batches, runs, whole_groups
 from starload.operators.components import component_roots
-from starload.operators.frames import latest_per_key
+from starload.operators.frames import latest_per_key, union_all
 from starload.operators.joins import lookup
 from starload.runtime import materialize
 
-# Given the payloads of some items, returns the test of two ranges of them against each other.
-Matcher = Callable[[pa.Array], Callable[[slice, slice], np.ndarray]]
+# Keeps rounding from putting an item into a core.
+_CORE_MARGIN = 1e-9
+
+
+@dataclass(frozen=True)
+class Metric:
+    """How items are compared.
+
+    Attributes:
+        compare: Given the payloads of some items, returns a function from two ranges of them to
+            the matrix of their similarities.
+        threshold: The least similarity of a link.
+        core_threshold: Any two items that are more similar than this to a third are linked.
+    """
+
+    compare: Callable[[pa.Array], Callable[[slice, slice], np.ndarray]]
+    threshold: float
+    core_threshold: float
 
 
 @dataclass(frozen=True)
@@ -56,7 +75,7 @@ class Copies:
 
 
 def link_classes(
-    copies: Copies, buckets: DataFrame, payloads: DataFrame, matcher: Matcher
+    copies: Copies, buckets: DataFrame, payloads: DataFrame, metric: Metric
 ) -> DataFrame:
     """Verify all items that share a bucket, and give each of `copies.rows` its class.
 
@@ -67,14 +86,10 @@ def link_classes(
     Returns `id`, `row_hash`, `n_links`, the other ids linked to it directly, and `class_id`, the
     least id that it reaches by links.
     """
-    homes = _homes(buckets, copies.items)
-    verified = materialize(
-        map_batches(
-            _tiles(homes, payloads).repartition("tile").sortWithinPartitions("tile", "side"),
-            partial(_verify, matcher),
-            "item bigint, links bigint, root bigint",
-        )
-    )
+    homes, core_links = _divide_large_homes(_homes(buckets, copies.items, payloads), metric)
+    tiles = _tiles(homes).repartition("tile").sortWithinPartitions("tile", "side")
+    tile_links = map_batches(tiles, partial(_verify, metric), "item long, links long, root long")
+    verified = materialize(union_all([tile_links, *core_links]))
     roots = component_roots(verified.select("item", "root").toDF("high", "low"))
     links = verified.groupBy("item").agg(F.sum("links").alias("links"))
     classes = materialize(
@@ -95,30 +110,77 @@ def link_classes(
     )
 
 
-def _homes(buckets: DataFrame, items: DataFrame) -> DataFrame:
-    """The items that share `buckets`, each with its `home` and the `parts` that this has."""
+def _homes(buckets: DataFrame, items: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The items that share `buckets`, with their `payload`, `home`, and `company` in those."""
     anchors = materialize(
         buckets.groupBy("bucket")
         .agg(F.min(F.xxhash64("item")).alias("anchor"), row_count().alias("items"))
         .where(F.col("items") > 1)
-        .drop("items")
     )
-    homed = materialize(
+    key = ["item", "row_hash"]
+    return materialize(
         lookup(buckets, anchors, ["bucket"], "inner")
         .groupBy("item")
-        .agg(F.min("anchor").alias("home"), F.collect_set("bucket").alias("buckets"))
-        .join(items.select("item", "row_hash", "copies", "load"), "item")
+        .agg(
+            F.min("anchor").alias("home"),
+            F.collect_set("bucket").alias("buckets"),
+            F.sum("items").alias("company"),
+        )
+        .join(items.select(*key, "copies", "load"), "item")
+        .join(payloads, key)
+        .dropDuplicates(key)
     )
+
+
+def _divide_large_homes(homes: DataFrame, metric: Metric) -> tuple[DataFrame, list[DataFrame]]:
+    """Make each core a home, add `in_core` and the home's `parts`, and give the cores' links."""
     # Decimals add up alike in any order.
     parts = F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("bigint").alias("parts")
-    large = materialize(homed.groupBy("home").agg(parts).where(F.col("parts") > 1))
-    return lookup(homed, large, ["home"]).fillna(1, "parts")
+    central = F.max(F.struct("company", "item"))["item"].alias("item")
+    large = materialize(homes.groupBy("home").agg(parts, central).where(F.col("parts") > 1))
+    if large.isEmpty():
+        return homes.withColumns({"in_core": F.lit(False), "parts": F.lit(1).cast("bigint")}), []
+
+    centres = materialize(homes.join(large, "item", "semi").select("home", "payload"))
+    members = homes.select("home", "item", "copies", "load", "payload")
+    beside = lookup(members, centres.toDF("home", "centre"), ["home"], "inner")
+    divided = materialize(
+        map_batches(
+            beside.sortWithinPartitions("home"),
+            partial(_find_cores, metric),
+            "home bigint, item bigint, copies bigint, load double, in_core boolean",
+        ).withColumn("home", F.xxhash64("home", "in_core"))
+    )
+    totals = divided.groupBy("home").agg(
+        parts, F.sum("copies").alias("rows"), F.min("item").alias("root")
+    )
+    moved = materialize(lookup(divided, materialize(totals), ["home"]))
+    links = (F.col("rows") - F.col("copies")).alias("links")
+    places = moved.select("item", F.col("home").alias("new_home"), "in_core", "parts")
+    rehomed = (
+        homes.join(places, "item", "left")
+        .withColumn("home", F.coalesce("new_home", "home"))
+        .fillna({"in_core": False, "parts": 1})
+    )
+    return rehomed, [moved.where("in_core").select("item", links, "root")]
 
 
-def _tiles(homes: DataFrame, payloads: DataFrame) -> DataFrame:
+def _find_cores(metric: Metric, batches: Batches) -> Batches:
+    for batch in batches:
+        for first, last in runs(batch["home"].to_numpy()):
+            home = batch[first:last]
+            for start, end in runs(np.floor(np.cumsum(home["load"].to_numpy()))):
+                block = home[start:end]
+                compare = metric.compare(pa.concat_arrays([block["centre"][:1], block["payload"]]))
+                (similarities,) = compare(slice(0, 1), slice(1, len(block) + 1))
+                in_core = pa.array(similarities > metric.core_threshold + _CORE_MARGIN)
+                yield block.drop_columns(["payload", "centre"]).append_column("in_core", in_core)
+
+
+def _tiles(homes: DataFrame) -> DataFrame:
     """Each item once for every block of its own home and of the homes that it meets in a bucket."""
     host = F.struct("home", "parts").alias("host")
-    placed = homes.select("item", "home", host, F.explode("buckets").alias("bucket"))
+    placed = materialize(homes.select("item", "home", host, F.explode("buckets").alias("bucket")))
     hosts = materialize(placed.select("bucket", "host").distinct())
     away = (
         lookup(placed.drop("host"), hosts, ["bucket"], "inner")
@@ -126,16 +188,13 @@ def _tiles(homes: DataFrame, payloads: DataFrame) -> DataFrame:
         .groupBy("item")
         .agg(F.collect_set("host").alias("away"))
     )
-    key = ["item", "row_hash"]
+    at_home = F.array_compact(F.array(F.when(~F.col("in_core"), F.struct("home", "parts"))))
+    visited = F.concat(at_home, F.coalesce("away", F.array()))
     own = F.xxhash64("home", F.pmod(F.hash("item").cast("bigint"), "parts"))
     other = F.xxhash64("host.home", "part")
     return (
         homes.join(away, "item", "left")
-        .select(*key, "copies", own.alias("own"), F.array_append(_or_empty("away"), host))
-        .toDF(*key, "copies", "own", "hosts")
-        .join(payloads, key)
-        .dropDuplicates(key)
-        .withColumn("host", F.explode("hosts"))
+        .select("item", "copies", "payload", own.alias("own"), F.explode(visited).alias("host"))
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("host.parts") - 1)))
         .select(
             F.xxhash64(F.least("own", other), F.greatest("own", other)).alias("tile"),
@@ -147,14 +206,10 @@ def _tiles(homes: DataFrame, payloads: DataFrame) -> DataFrame:
     )
 
 
-def _or_empty(name: str) -> Column:
-    return F.coalesce(name, F.array())
-
-
-def _verify(matcher: Matcher, batches: Batches) -> Batches:
+def _verify(metric: Metric, batches: Batches) -> Batches:
     """For each linked item of each tile, the rows linked to it and the least item it reaches."""
     for batch in whole_groups(batches, "tile"):
-        match = matcher(batch["payload"])
+        compare = metric.compare(batch["payload"])
         items, copies, sides = (batch[name].to_numpy() for name in ("item", "copies", "side"))
         links, roots = np.zeros_like(copies), items.copy()
         for start, end in runs(batch["tile"].to_numpy()):
@@ -164,7 +219,7 @@ def _verify(matcher: Matcher, batches: Batches) -> Batches:
                 left, right = slice(start, middle), slice(middle, end)
             if end - start < 2 or left.start == left.stop or right.start == right.stop:
                 continue
-            linked = match(left, right)
+            linked = compare(left, right) >= metric.threshold
             if left == right:
                 linked = np.triu(linked, 1)
             if linked.any():

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.llm.batches import Batches, map_batches, map_texts, offsets_of
-from starload.llm.links import Copies, link_classes
+from starload.llm.links import Copies, Metric, link_classes
 from starload.llm.rows import ROW_KEY, attach, identified, unwrap
 from starload.llm.words import scramble, shingle_hashes, word_hashes
 from starload.operators.joins import lookup
@@ -118,8 +118,8 @@ def _classes(docs: DataFrame, forest: Forest) -> DataFrame:
         depths = forest.depths(_similarities(matches, copies.items, forest))
         buckets = materialize(_nodes(matches, depths))
         payloads = texts.toDF("item", "row_hash", "payload")
-        classes = link_classes(copies, buckets, payloads, partial(_matcher, forest))
-        return classes.withColumnRenamed("id", "doc_id")
+        metric = Metric(partial(_jaccards, forest), forest.threshold, (1 + forest.threshold) / 2)
+        return link_classes(copies, buckets, payloads, metric).withColumnRenamed("id", "doc_id")
 
     return stored_result(docs.sparkSession, compute)
 
@@ -232,14 +232,14 @@ def _nodes(matches: DataFrame, depths: list[int]) -> DataFrame:
     )
 
 
-def _matcher(forest: Forest, texts: pa.Array) -> Callable[[slice, slice], np.ndarray]:
-    def match(left: slice, right: slice) -> np.ndarray:
+def _jaccards(forest: Forest, texts: pa.Array) -> Callable[[slice, slice], np.ndarray]:
+    def compare(left: slice, right: slice) -> np.ndarray:
         tile = texts[left.start : right.stop]
         ones, others = slice(0, left.stop - left.start), slice(right.start - left.start, None)
         sizes, shared = _overlaps(*shingle_hashes(*word_hashes(tile), forest.width), ones, others)
-        return shared / (sizes[ones, None] + sizes[others] - shared) >= forest.threshold
+        return shared / (sizes[ones, None] + sizes[others] - shared)
 
-    return match
+    return compare
 
 
 def _overlaps(

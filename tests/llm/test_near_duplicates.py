@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from starload.llm import Forest, dedup_embeddings, drop_near_duplicates, jaccard_join
+from starload.llm import Forest, dedup_embeddings, drop_near_duplicates, jaccard_join, links
 from starload.llm.batches import whole_groups
 from starload.llm.jobs import near_duplicate_documents, near_duplicate_embeddings
 from starload.llm.lattice_dedup import LatticeTables, nearest_points, neighbour_steps
@@ -25,10 +25,10 @@ from tests.llm.corpus import (
 from tests.support import assert_same_rows, query, rows_of, shared_tables, table
 
 
-def classes(ids, links):
+def classes(ids, pairs):
     """Each id with its number of links, the least id it reaches, and whether that is itself."""
     neighbours = {one: set() for one in ids}
-    for one, other in links:
+    for one, other in pairs:
         neighbours[one].add(other)
         neighbours[other].add(one)
     roots = {None: None}
@@ -46,12 +46,12 @@ def text_classes(rows):
         if doc_id is not None and (words := words_of(ascii_lower(text))):
             starts = range(max(len(words) - 4, 1))
             shingles[doc_id] = {" ".join(words[at : at + 5]) for at in starts}
-    links = [
+    linked = [
         (one, other)
         for (one, a), (other, b) in combinations(shingles.items(), 2)
         if 9 * len(a & b) >= 4 * (len(a) + len(b))
     ]
-    return classes([row[0] for row in rows], links)
+    return classes([row[0] for row in rows], linked)
 
 
 def vector_classes(rows):
@@ -62,8 +62,8 @@ def vector_classes(rows):
         if all(map(math.isfinite, vector)) and any(vector)
     }
     pairs = combinations(units.items(), 2)
-    links = [(one, other) for (one, a), (other, b) in pairs if len(a) == len(b) and a @ b >= 0.9]
-    return classes([row[0] for row in rows], links)
+    linked = [(one, other) for (one, a), (other, b) in pairs if len(a) == len(b) and a @ b >= 0.9]
+    return classes([row[0] for row in rows], linked)
 
 
 LONG_WORDS = words_of(prose("chain", 600))
@@ -85,6 +85,19 @@ def test_texts_are_linked_as_by_all_pairs(request, session, block):
     assert_same_rows(jaccard_join(docs, Forest(block_documents=block)), text_classes(TEXTS))
 
 
+def test_a_large_group_of_close_copies_is_linked_without_any_tile(spark, monkeypatch):
+    def counted(homes):
+        tiles = make_tiles(homes)
+        sent.append(tiles.count())
+        return tiles
+
+    make_tiles, sent = links._tiles, []
+    monkeypatch.setattr(links, "_tiles", counted)
+    docs = documents(spark, (doc(n, f"{prose('template')} {n}") for n in range(2000)))
+    result = jaccard_join(docs).groupBy("n_links", "class_id").count()
+    assert rows_of(result) == [(1999, 0, 2000)] and sent == [0]
+
+
 def test_one_document_of_each_class_stays(spark):
     rows = [*ODD_DOCS, *(doc(n, edited(prose(n // 3, 300), 1, n)) for n in range(30))]
     kept = {doc_id for doc_id, _, _, is_kept in text_classes(rows) if is_kept}

@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.text import labels_where
-from starload.operators.dimension import Dimension
+from starload.operators.dimension import Dimension, lowest_keys
 from starload.operators.increments import unseen_rows
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, SALE_KEYS, read_gold, read_sales
 from starload.plans.loading import insert_facts, load_dimension
+from starload.plans.star import StarTables
 from starload.plans.warehouse import Warehouse
 from starload.runtime import for_each, in_parallel
 
@@ -25,9 +26,12 @@ def _unknown_in(warehouse: Warehouse) -> Column:
     return labels_where({d.name: _is_unknown(d) for d in warehouse.star.dimensions})
 
 
-def load_or_hold(warehouse: Warehouse, silver: DataFrame) -> None:
-    """Add the rows whose members are all known to the fact, and the others to the held rows."""
-    gold, tables = warehouse.gold, warehouse.tables()
+def load_or_hold(warehouse: Warehouse, silver: DataFrame, known: StarTables | None = None) -> None:
+    """Add the rows whose members are all `known` to the fact, and the others to the held rows.
+
+    Without `known`, all members of the warehouse are.
+    """
+    gold, tables = warehouse.gold, known or warehouse.tables()
     keyed = tables.with_keys(silver).withColumn("waited_for", _unknown_in(warehouse))
     waiting = F.col("waited_for") != ""
     held = keyed.where(waiting).select(*silver.columns, "waited_for")
@@ -74,16 +78,22 @@ def late_member_backfill(
 ) -> DataFrame:
     """Create the fact without the sales of unknown members, then add those members and sales.
 
-    A later run takes only the sales that have landed since. Returns all sales that had to wait,
-    with what they waited for and the keys that they got.
+    A later run takes only the sales that have landed since. A member that this job has added stays
+    unknown as long as the gold in `data_dir` lacks it, so all of its sales are listed. Returns the
+    sales that had to wait, with what they waited for and the keys that they got.
     """
     warehouse = Warehouse.at(spark, CAR_SALES, out_dir)
-    warehouse.adopt(read_gold(spark, data_dir), CAR_SALES.dimension_tables)
-    gold, sales = warehouse.gold, read_sales(spark, data_dir)
+    gold, given, sales = warehouse.gold, read_gold(spark, data_dir), read_sales(spark, data_dir)
+    warehouse.adopt(given, CAR_SALES.dimension_tables)
+    confirmed = {
+        d.table: gold.read(d.table).join(lowest_keys(given.members(d), d), d.business_id, "semi")
+        for d in CAR_SALES.dimensions
+    }
     with gold.publishing():
         if ADMITTED_SALES in gold:
             sales = unseen_rows(sales, gold.read(ADMITTED_SALES), F.to_date("landed_at"))
-        load_or_hold(warehouse, gold.append(ADMITTED_SALES, sales))
+        admitted = gold.append(ADMITTED_SALES, sales)
+        load_or_hold(warehouse, admitted, StarTables(CAR_SALES, confirmed.__getitem__))
     add_awaited_members(warehouse)
     release_held(warehouse)
     released = warehouse.gold.read(RELEASED_SALES)

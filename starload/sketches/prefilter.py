@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starload.functions.numbers import row_count
 from starload.operators.bloom import ask_filter, blocks_for, build_filter
 from starload.plans.car_sales import SALE_KEYS, read_gold, read_landing
-from starload.runtime import output_folder
+from starload.runtime import materialize, output_folder
 from starload.sources.store import TableStore
 
 FACT_FILTER = "fact_filter"
@@ -32,7 +32,7 @@ def approx_merge_prefilter(
     store = TableStore(spark, f"{output_folder(spark, out_dir)}/sketches")
     gold = read_gold(spark, data_dir)
     summarize_fact(store, gold.facts())
-    incoming = (
+    incoming = materialize(
         gold.with_keys(read_landing(spark, data_dir))
         .groupBy(*SALE_KEYS)
         .agg(row_count().alias("row_count"))

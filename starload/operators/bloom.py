@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_hash
 from starload.operators.joins import lookup
+from starload.runtime import materialize
 
 BITS_PER_KEY = 12
 
@@ -21,6 +22,9 @@ _WORDS = [f"word_{number}" for number in range(8)]
 _WORD_BITS = 64
 _PLACE_BITS = 6
 
+# 32 MiB of bits, which hold 22 million keys.
+_MAX_BROADCAST_BLOCKS = 1 << 19
+
 
 def blocks_for(key_count: int) -> int:
     """The number of blocks that a filter of so many keys needs."""
@@ -37,9 +41,26 @@ def ask_filter(
     rows: DataFrame, keys: Sequence[str], bloom: DataFrame, blocks: int, answer: str
 ) -> DataFrame:
     """Add the column `answer`, which is false only for keys that the filter certainly lacks."""
-    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
     joined = lookup(_hashed(rows, keys, blocks), bloom, ["block"])
-    return joined.select(*rows.columns, F.coalesce(all_set, F.lit(False)).alias(answer))
+    return joined.select(*rows.columns, _passes().alias(answer))
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle, split `rows` into those that may have `keys` of `wanted`, and the others.
+
+    `wanted` should be stored. If its filter would be too large to broadcast, all rows may.
+    """
+    blocks = blocks_for(wanted.count())
+    if blocks > _MAX_BROADCAST_BLOCKS:
+        return rows, rows.where(F.lit(False))
+    bloom = F.broadcast(materialize(build_filter(wanted, keys, blocks)))
+    joined = _hashed(rows, keys, blocks).join(bloom, "block", "left")
+    return tuple(joined.where(test).select(*rows.columns) for test in (_passes(), ~_passes()))
+
+
+def _passes() -> Column:
+    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
+    return F.coalesce(all_set, F.lit(False))
 
 
 def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:

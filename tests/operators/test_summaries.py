@@ -1,8 +1,9 @@
 """Samples and Bloom filters."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from starload.operators.bloom import ask_filter, blocks_for, build_filter
+from starload.operators.bloom import ask_filter, blocks_for, build_filter, sift
 from starload.operators.sampling import number_copies, stratified_sample
 from tests.support import assert_same_rows, rows_of, table
 
@@ -35,3 +36,11 @@ def test_a_bloom_filter_passes_all_its_keys_and_few_others(any_size):
     passed = dict(rows_of(answers.groupBy(stored).agg(F.count_if("passes"))))
     assert passed[True] == 20_000
     assert passed[False] < 200
+
+
+@pytest.mark.parametrize(("max_blocks", "most_passing"), [(1000, 150), (0, 5000)])
+def test_sifting_loses_no_wanted_row(spark, monkeypatch, max_blocks, most_passing):
+    monkeypatch.setattr("starload.operators.bloom._MAX_BROADCAST_BLOCKS", max_blocks)
+    passing, others = map(rows_of, sift(spark.range(5000), spark.range(100), ["id"]))
+    assert passing[:100] == list(zip(range(100))) and len(passing) <= most_passing
+    assert sorted(passing + others) == list(zip(range(5000)))

@@ -50,8 +50,8 @@ def require_replaceable(spark: SparkSession, name: str, root: str, adopted: bool
         return
     if kind != "EXTERNAL":
         raise ValueError(f"{name} exists and is not an external table")
-    described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-    if not adopted and not described["Location"].replace(":///", ":/").startswith(f"{root}/"):
+    location = _details(spark, name)["Location"].replace(":///", ":/")
+    if not adopted and not location.startswith(f"{root}/"):
         raise ValueError(f"another tool has registered {name}; adopt it, or use another schema")
 
 
@@ -85,7 +85,8 @@ def register_table(
     kind, wanted = kind_of(spark, table), _definitions(schema)
     if kind == "EXTERNAL":
         present = _definitions(spark.table(table).schema)
-        if set(present) <= set(wanted) and _partition_column(spark, table) == partition_by:
+        layout = _details(spark, table)["Provider"].lower(), _partition_column(spark, table)
+        if set(present) <= set(wanted) and layout == ("parquet", partition_by):
             if added := [column for column in wanted if column not in present]:
                 spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({', '.join(added)})")
             repoint_table(spark, table, location)
@@ -115,6 +116,10 @@ def repoint_table(spark: SparkSession, table: str, location: str) -> None:
     spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
 
 
+def _details(spark: SparkSession, table: str) -> dict[str, str]:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+
+
 def _partition_column(spark: SparkSession, table: str) -> str | None:
     described = [row.col_name for row in spark.sql(f"DESCRIBE TABLE {table}").collect()]
     return described[-1] if "# Partition Information" in described else None

@@ -107,7 +107,9 @@ def drop_near_duplicates(docs: DataFrame, forest: Forest | None = None) -> DataF
     """
     classes = _classes(docs, forest or Forest())
     dropped = classes.where(F.col("doc_id") != F.col("class_id")).select(*ROW_KEY)
-    return unwrap(attach(docs, dropped, "text", how="anti").dropDuplicates(ROW_KEY))
+    kept = attach(docs, dropped, "text", how="anti")
+    ids_repeat = classes.count() < docs.count()
+    return unwrap(kept.dropDuplicates(ROW_KEY) if ids_repeat else kept)
 
 
 def _classes(docs: DataFrame, forest: Forest) -> DataFrame:

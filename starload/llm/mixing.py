@@ -89,7 +89,7 @@ def plan_mix(
 def mix_sources(docs: DataFrame, weighting: Weighting, **options: object) -> DataFrame:
     """The rows of `docs`, unchanged, each as often as `plan_mix` with these `options` says."""
     plan = plan_mix(docs, weighting, **options)
-    copies = plan.where(F.col("copies") > 0).select(*ROW_KEY, "copies").distinct()
+    copies = materialize(plan.where(F.col("copies") > 0).select(*ROW_KEY, "copies").distinct())
     taken = attach(docs, copies, "text", "source", how="inner")
     return unwrap(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
 

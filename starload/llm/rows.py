@@ -7,6 +7,9 @@ hash of the columns that it rests on, so that it finds that row even if ids repe
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.bloom import sift
+from starload.operators.frames import union_all
+
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SPACES = r"[\x20\x09-\x0D]+"
@@ -33,13 +36,17 @@ def attach(docs: DataFrame, decisions: DataFrame, *columns: str, how: str = "lef
     """Join `decisions` about `identified(docs, *columns)` to the documents.
 
     Each document comes whole in the struct `doc`, so no name of its own can clash with another.
-    `decisions` must have at most one row per `ROW_KEY`, unless `how` is semi or anti.
+    `how` is left, inner or anti. `decisions` should be stored, and unless `how` is anti, must have
+    at most one row per `ROW_KEY`. A Bloom filter lets most documents that have no decision pass by
+    the shuffle, since the texts are nearly all of a corpus's bytes.
     """
     wrapped = docs.select(F.struct("*").alias("doc"), doc_id(), _row_hash(columns))
-    decisions = decisions.withColumnsRenamed({"doc_id": "_doc_id", "row_hash": "_row_hash"})
-    same_id = F.col("doc_id").eqNullSafe(F.col("_doc_id"))
-    joined = wrapped.join(decisions, same_id & (F.col("row_hash") == F.col("_row_hash")), how)
-    return joined.drop("_doc_id", "_row_hash")
+    concerned, others = sift(wrapped, decisions, ROW_KEY)
+    renamed = decisions.withColumnsRenamed({"doc_id": "_doc_id", "row_hash": "_row_hash"})
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("row_hash") == F.col("_row_hash"))
+    # Decisions hold lists, which can be far larger than the Parquet by which Spark would judge.
+    joined = concerned.join(renamed.hint("merge"), same, how).drop("_doc_id", "_row_hash")
+    return joined if how == "inner" else union_all([joined, others])
 
 
 def unwrap(attached: DataFrame, **columns: Column) -> DataFrame:

@@ -24,14 +24,14 @@ def test_a_rerun_lands_only_the_new_files(spark, tmp_path):
     assert_same_rows(store.read(LEDGER), ledger)
 
 
-def test_files_are_read_from_a_folder(spark, tmp_path):
+def test_files_of_any_name_are_read_from_a_folder(spark, tmp_path):
     folder = tmp_path / "csv_drops"
     folder.mkdir()
     line = csv_line(dealer_name='"Söder, Cars"')
     (folder / "a.csv").write_bytes(f"{CSV_HEADER}\r\n{line}\r\n".encode("utf-8-sig"))
     (folder / "notes.txt").write_text(f"{CSV_HEADER}\n{line}", encoding="utf-8")
     sales = ingest.csv_landing(spark, str(tmp_path))
-    assert rows_of(sales.select("line_no", "dealer_name")) == [(2, "Söder, Cars")]
+    assert rows_of(sales.select("line_no", "dealer_name")) == [(2, "Söder, Cars")] * 2
 
 
 def test_other_spellings_of_the_header_are_understood(spark, tmp_path):

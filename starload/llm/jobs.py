@@ -28,7 +28,8 @@ SURROGATE_KEY_SETTING = "spark.starload.surrogates.secret"
 def training_vocabulary(tokenizer_dir: str | None = None) -> Vocabulary:
     """The word-level BPE in `tokenizer_dir`, or in the folder that `TOKENIZER_DIR` names."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    return Vocabulary(f"{folder}/word_bpe_49k.json", end_id=1, drops_spaces=True)
+    path = f"{folder}/word_bpe_49k.json"
+    return Vocabulary(path, end_id=1, drops_spaces=True, letter_runs=True)
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,7 +82,7 @@ def pack_documents(
         raise ValueError("the window must hold at least one id")
     spark, texts = docs.sparkSession, identified(docs, "text")
     definition = Path(vocabulary.path).read_text(encoding="utf-8")
-    highest = max(encoder_for(definition, vocabulary.drops_spaces).highest_id, vocabulary.end_id)
+    highest = max(encoder_for(definition, vocabulary).highest_id, vocabulary.end_id)
     packing = _Packing(
         spark.sparkContext.broadcast(definition),
         vocabulary,
@@ -192,7 +192,7 @@ def fill_windows(lengths: Iterable[int], window: int, max_slack: int) -> Iterato
 def _cut_documents(packing: _Packing, batches: Batches) -> Batches:
     # Spark has given this task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoder = encoder_for(packing.definition.value, packing.vocabulary.drops_spaces)
+    encoder = encoder_for(packing.definition.value, packing.vocabulary)
     seen: Counter[tuple] = Counter()
     for docs in text_slices(batches, _SLICE_BYTES):
         ids, counts = encoder.encode(docs["text"])

@@ -1,21 +1,25 @@
 """Token ids for whole arrays of texts, from a vocabulary file of the `tokenizers` library."""
 
 import json
+import string
+from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from starload.llm.batches import offsets_of
-from starload.llm.words import split_words
+from starload.llm.batches import as_blobs, offsets_of
+from starload.llm.words import byte_set, split_words, text_bytes
 
 # The words that a worker remembers. Those met first are the frequent ones.
 _REMEMBERED_WORDS = 600_000
 
-_STRINGS_PER_CALL = 4096
+_STRINGS_PER_CALL = 128
 
 
 @dataclass(frozen=True)
@@ -27,20 +31,26 @@ class Vocabulary:
         end_id: The id that follows every document.
         drops_spaces: Whether the tokenizer cuts at ASCII white space and drops it. A text's ids
             are then those of its words, and each distinct word needs encoding only once.
+        letter_runs: Whether it also cuts between an ASCII letter and the ASCII punctuation after
+            it, and hands a word of only a to z to its model as it is. That leaves far fewer
+            distinct words, most of which need not be normalised.
     """
 
     path: str
     end_id: int
     drops_spaces: bool = False
+    letter_runs: bool = False
 
 
 class Encoder:
     """Encodes texts without special tokens, truncation or padding."""
 
-    def __init__(self, definition: str, drops_spaces: bool) -> None:
+    def __init__(self, definition: str, vocabulary: Vocabulary) -> None:
         whole = json.loads(definition) | {"truncation": None, "padding": None}
         self._tokenizer = Tokenizer.from_str(json.dumps(whole))
-        self._drops_spaces = drops_spaces
+        self._vocabulary = vocabulary
+        in_special_tokens = "".join(token["content"] for token in whole["added_tokens"])
+        self._is_cut_before = byte_set(set(string.punctuation) - set(in_special_tokens))
         self._words = pa.array([], pa.string())
         self._word_ids = self._encode_each(self._words)
 
@@ -51,31 +61,54 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and how many each text has."""
-        if not self._drops_spaces:
+        if not self._vocabulary.drops_spaces:
             lists = self._encode_each(texts.fill_null(""))
             return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
+        if self._vocabulary.letter_runs:
+            texts = self._spaced(texts)
         words, counts = split_words(texts)
         known = len(self._words)
         encoded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._encode_each(encoded.dictionary[known:])])
+        new_ids = self._encode_words(encoded.dictionary[known:])
+        word_ids = pa.concat_arrays([self._word_ids, new_ids])
         self._words = encoded.dictionary[:_REMEMBERED_WORDS]
         self._word_ids = word_ids[:_REMEMBERED_WORDS]
         lists = word_ids.take(encoded.indices[known:])
         return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()[offsets_of(counts)])
 
+    def _spaced(self, texts: pa.Array) -> pa.Array:
+        """The texts with a space between each letter and the punctuation that follows it."""
+        content, offsets = text_bytes(texts)
+        cuts = np.flatnonzero(self._is_cut_before[content[1:]]) + 1
+        cuts = cuts[byte_set(string.ascii_letters)[content[cuts - 1]]]
+        spaced = np.insert(content, cuts, ord(" "))
+        return as_blobs(spaced, offsets + np.searchsorted(cuts, offsets)).view(pa.string())
+
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        if not self._vocabulary.letter_runs:
+            return self._encode_each(words)
+        is_plain, model = pc.match_substring_regex(words, "^[a-z]+$"), self._tokenizer.model
+        plain = map(model.tokenize, words.filter(is_plain).to_pylist())
+        of_plain = _as_lists([token.id for token in tokens] for tokens in plain)
+        of_others = self._encode_each(words.filter(pc.invert(is_plain)))
+        return pa.concat_arrays([of_others, of_plain]).take(np.argsort(pc.sort_indices(is_plain)))
+
     def _encode_each(self, strings: pa.Array) -> pa.LargeListArray:
-        lists = [pa.array([], pa.large_list(pa.uint32()))]
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL].to_pylist()
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            ids = [encoding.ids for encoding in encodings]
-            offsets = offsets_of(np.fromiter(map(len, ids), np.int64, len(ids)))
-            values = np.fromiter(chain.from_iterable(ids), np.uint32, offsets[-1])
-            lists.append(pa.LargeListArray.from_arrays(offsets, values))
-        return pa.concat_arrays(lists)
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        starts = range(0, len(strings), _STRINGS_PER_CALL)
+        calls = (encode(strings[start : start + _STRINGS_PER_CALL].to_pylist()) for start in starts)
+        return _as_lists(encoding.ids for encoding in chain.from_iterable(calls))
+
+
+def _as_lists(lists: Iterable[list[int]]) -> pa.LargeListArray:
+    offsets, values = [0], array("I")
+    for ids in lists:
+        values.fromlist(ids)
+        offsets.append(len(values))
+    return pa.LargeListArray.from_arrays(offsets, np.asarray(values, np.uint32))
 
 
 @lru_cache(maxsize=1)
-def encoder_for(definition: str, drops_spaces: bool) -> Encoder:
+def encoder_for(definition: str, vocabulary: Vocabulary) -> Encoder:
     """The worker's encoder, which keeps the words that it has met from task to task."""
-    return Encoder(definition, drops_spaces)
+    return Encoder(definition, vocabulary)

@@ -1,5 +1,7 @@
 """Words, their hashes and their shingles, for whole arrays of texts at once."""
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -19,6 +21,18 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return lists.flatten(), pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 of all texts, one after the other, and where each starts and the last one ends."""
+    texts = texts.fill_null("")
+    content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()), np.uint8)
+    return content, offsets_of(pc.binary_length(texts).to_numpy())
+
+
+def byte_set(characters: Iterable[str]) -> np.ndarray:
+    """For each byte, whether it is one of these ASCII characters."""
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
 def hash_each(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string."""
     values = strings.cast(pa.binary()).to_numpy(zero_copy_only=False)

@@ -57,11 +57,11 @@ def test_pieces_are_cut_only_where_too_much_would_stay_free():
 def test_encoding_by_words_equals_encoding_whole_texts(monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 20)
     tokenizer = Tokenizer.from_file(training_vocabulary().path)
-    encoder = tokens.Encoder(tokenizer.to_str(), drops_spaces=True)
-    signs = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'sAΣİé1.", "<|endoftext|>"]) | st.text()
+    encoder = tokens.Encoder(tokenizer.to_str(), training_vocabulary())
+    signs = st.sampled_from([*" \n\t\x0b\x1c\x85\xa0'sAΣİé1.=|\u0338", "<|endoftext|>"])
 
     @settings(max_examples=200)
-    @given(st.lists(st.lists(signs).map("".join), max_size=4))
+    @given(st.lists(st.lists(signs | st.text()).map("".join), max_size=4))
     def check(texts):
         ids, counts = encoder.encode(pa.array(texts, pa.string()))
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -112,8 +113,8 @@ def upsert_members(
     """Type 1 upsert: known members keep their keys and take the incoming attributes.
 
     New members continue after the highest key and after `reserved_key`, in the order of their ids.
-    Only their ids are sorted. An incoming member that has rows in the `feed` takes the latest of
-    them too. The other options are those of `upsert`.
+    Unless all is small enough for one task, only those ids are sorted. An incoming member that has
+    rows in the `feed` takes the latest of them too. The other options are those of `upsert`.
     """
     ids, key = [dimension.business_id], dimension.key
     fed = dimension.feed.schema.names if dimension.feed else []
@@ -129,12 +130,15 @@ def upsert_members(
         lambda: members.agg(F.max(key)).first()[0],
     )
     after = max({highest, reserved_key} - {None}, default=0)
-    numbered = allocate_keys(members, incoming, dimension, after).toDF("_new_id", key)
-    keyed = incoming.join(numbered, F.col(ids[0]).eqNullSafe(F.col("_new_id")), "left")
     update = {name: name for name in (*changing, *latest_by) if find_column(members, name)}
-    merged = upsert(
-        members, keyed.drop("_new_id"), ids, latest_by=latest_by, update=update, update_if=update_if
-    )
+    merge = partial(upsert, keys=ids, latest_by=latest_by, update=update, update_if=update_if)
+    if seems_small(members) and seems_small(incoming):
+        so_far = Window.orderBy(*ids).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        next_key = after + F.count_if(F.col(key).isNull()).over(so_far)
+        merged = merge(members, incoming).withColumn(key, F.coalesce(key, next_key))
+    else:
+        numbered = allocate_keys(members, incoming, dimension, after)
+        merged = merge(members, lookup(incoming, numbered, ids, null_safe=True))
     if feed is None:
         return merged
     require_columns(members, filter(dimension.updates, fed), "target")
@@ -158,11 +162,7 @@ def allocate_keys(
     """The ids of `incoming` that are no `members`, with the keys that follow `after`, in order."""
     member_id, key = dimension.business_id, dimension.key
     new = incoming.select(member_id).subtract(members.select(member_id).distinct())
-    if seems_small(incoming):
-        numbered = new.withColumn(key, F.row_number().over(Window.orderBy(member_id)))
-    else:
-        numbered = number_rows(new, key, [member_id])
-    return numbered.withColumn(key, F.col(key).cast("bigint") + after)
+    return number_rows(new, key, [member_id]).withColumn(key, F.col(key) + after)
 
 
 def classify_members(members: DataFrame, rows: DataFrame, dimension: Dimension) -> DataFrame:

@@ -1,6 +1,6 @@
 """The steps that load one gold table. Each finds out for itself whether it is a first load."""
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
@@ -15,7 +15,7 @@ from starload.operators.dimension import (
 )
 from starload.operators.frames import by_partition, empty_frame, find_column, union_all
 from starload.operators.increments import checksum
-from starload.operators.joins import lookup, seems_small
+from starload.operators.joins import estimated_bytes, lookup, seems_small
 from starload.operators.merge import newer_by, upsert
 from starload.plans.periods import archive_table, record_closure, set_aside_closed
 from starload.plans.star import Star, StarTables
@@ -27,6 +27,9 @@ _FACT_LAYOUT = "fact_partitioning"
 _FIRST_INPUT = "first_input"
 _RESERVED_KEYS = "reserved_keys"
 
+# A pass over hashes pays once the stored facts are this many times as large as the incoming.
+_SIFTED_FROM = 2
+
 _KEY_HASH = "_key_hash"
 _BEFORE = "_before"
 _CHANGED = "_changed"
@@ -128,39 +131,48 @@ def insert_facts(gold: TableStore, tables: StarTables, keyed: DataFrame) -> None
 def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> set[str]:
     """Upsert the latest silver row of each key combination; return the partitions they fall in.
 
-    Only those partitions are read, and at first only to compare hashes of the keys. The facts that
-    match go through the upsert. A partition is written only if it then has a new or changed row,
-    and its other facts are copied without a shuffle as long as the matches can be broadcast.
+    Only those partitions are read, and one is written only if it then has a new or changed row.
+    Where they are far larger than `silver`, hashes of the keys are compared first. Only the facts
+    that match go through the upsert, and the others are copied, without a shuffle as long as the
+    matches can be broadcast.
     """
-    star = tables.star
-    key_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in star.keys)).alias(_KEY_HASH)
+    star, column = tables.star, tables.star.partition_column
     with _changing_fact(gold, tables):
         keyed = tables.with_keys(_needed(set_aside_closed(gold, tables, silver), star))
         incoming = materialize(keyed.select(*star.fact_columns, *star.recency), gold.spark)
-        touched = partitions_of(_assigned(incoming, tables), star.partition_column)
-        stored_hashes = _stored_facts(gold, star, touched, incoming).select(key_hash).distinct()
-        matched = materialize(
-            stored_hashes.join(incoming.select(key_hash).distinct(), _KEY_HASH, "semi")
-        )
-
-        def stored(partitions: set[str], how: str) -> DataFrame:
-            facts = _stored_facts(gold, star, partitions, incoming).select("*", key_hash)
-            return lookup(facts, matched, [_KEY_HASH], how).drop(_KEY_HASH)
-
-        merged = _merged(stored(touched, "semi"), incoming, tables)
-        changed = partitions_of(merged.where(_CHANGED), star.partition_column)
+        touched = partitions_of(_assigned(incoming, tables), column)
+        stored = _stored_facts(gold, star, touched, incoming)
+        sift = _sifter(stored, incoming, star)
+        merged = _merged(sift(stored, "semi"), incoming, tables)
+        changed = partitions_of(merged.where(_CHANGED), column)
         if changed or star.fact_table not in gold:
-            written = merged.where(in_partitions(merged.schema, star.partition_column, changed))
-            _replace_facts(gold, star, changed, stored(changed, "anti"), written.drop(_CHANGED))
+            kept = sift(_stored_facts(gold, star, changed, incoming), "anti")
+            written = merged.where(in_partitions(merged.schema, column, changed)).drop(_CHANGED)
+            _replace_facts(gold, star, changed, kept, written)
             gold.marks.pop(_FIRST_INPUT, None)
     return touched
 
 
+def _sifter(
+    stored: DataFrame, incoming: DataFrame, star: Star
+) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that picks the facts which `incoming` may match ("semi") or cannot ("anti")."""
+    if estimated_bytes(stored) <= _SIFTED_FROM * estimated_bytes(incoming):
+        return lambda facts, how: facts.where(F.lit(how == "semi"))
+    key_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in star.keys)).alias(_KEY_HASH)
+    old, new = (side.select(key_hash).distinct() for side in (stored, incoming))
+    matched = materialize(old.join(new, _KEY_HASH, "semi"))
+
+    def sift(facts: DataFrame, how: str) -> DataFrame:
+        picked = lookup(facts.select("*", key_hash), matched, [_KEY_HASH], how).drop(_KEY_HASH)
+        return materialize(picked) if how == "semi" and not seems_small(picked) else picked
+
+    return sift
+
+
 def _merged(matches: DataFrame, incoming: DataFrame, tables: StarTables) -> DataFrame:
     """Store the upsert of `incoming` into the facts that it `matches`, and which rows changed."""
     star, update_if = tables.star, None
-    if not seems_small(matches):
-        matches = materialize(matches)
     if star.stores_recency:
         matches = _with_columns_of(matches, incoming, star.recency)
         update_if = newer_by([*star.recency, *star.measures])

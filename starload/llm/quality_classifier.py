@@ -17,9 +17,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.llm.batches import map_texts, offsets_of
+from starload.llm.batches import map_texts
 from starload.llm.rows import as_text, doc_id
-from starload.llm.words import shingle_hashes, word_hashes
+from starload.llm.words import byte_set, shingle_hashes, text_bytes, word_hashes
 from starload.operators.joins import lookup
 from starload.operators.logistic import fit_logistic
 from starload.runtime import materialize
@@ -98,15 +98,14 @@ def _ramps(features: np.ndarray, knots: np.ndarray) -> np.ndarray:
 
 def text_features(texts: pa.Array) -> np.ndarray:
     """One row per text: its length, that of its words and lines, its variety and its signs."""
-    texts = texts.fill_null("").cast(pa.large_string())
+    texts = texts.fill_null("")
     words, n_words = word_hashes(texts)
-    n_bytes = pc.binary_length(texts).to_numpy()
-    n_lines = pc.count_substring(texts, "\n").to_numpy()
-    content = np.frombuffer(b"".join(texts.cast(pa.large_binary()).to_pylist()) + b" ", np.uint8)
+    content, offsets = text_bytes(texts)
+    n_bytes, n_lines = np.diff(offsets), pc.count_substring(texts, "\n").to_numpy()
 
     def share_of(characters: str) -> np.ndarray:
-        is_member = np.isin(np.arange(256), list(characters.encode()))
-        counts = np.add.reduceat(is_member[content], offsets_of(n_bytes)[:-1], dtype=np.int32)
+        is_member = np.append(byte_set(characters)[content], False)
+        counts = np.add.reduceat(is_member, offsets[:-1], dtype=np.int32)
         return counts / np.where(n_bytes > 0, n_bytes, np.inf)
 
     return np.column_stack(

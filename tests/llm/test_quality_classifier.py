@@ -1,12 +1,13 @@
 """The classifier on held-out labels, and the pull of hosts and paths on doubtful texts."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from starload.llm import classify_quality, fit_text_model
 from starload.llm.jobs import read_documents
-from starload.llm.quality_classifier import url_host, url_section
+from starload.llm.quality_classifier import text_features, url_host, url_section
 from starload.sources.tables import read_table
 from tests.llm.corpus import ODD_DOCS, doc, documents, prose
 from tests.support import rows_of, shared_tables, table
@@ -28,6 +29,11 @@ def model(spark):
     return fit_text_model(docs, table(spark, LABELS, [*labels, *odd_labels]))
 
 
+def test_features_do_not_depend_on_where_a_batch_is_cut():
+    texts = pa.array([prose(number) for number in range(20)])
+    assert np.array_equal(text_features(texts[11:]), text_features(texts)[11:])
+
+
 def test_held_out_labels_are_predicted(spark):
     data_dir = shared_tables("sf0.01")
     docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, "labels")

@@ -10,12 +10,10 @@ Shards are built apart, each sized for what it holds.
 """
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from starload.llm.batches import runs
 from starload.llm.words import scramble
 
 _HALF = np.uint64(32)
@@ -28,10 +26,11 @@ def sharded(keys: np.ndarray, shards: int) -> np.ndarray:
     return (shard << _HALF) | keys.astype(np.uint32)
 
 
-def by_shard(keys: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each shard of sorted, `sharded` keys, and where its keys lie."""
-    shards = keys >> _HALF
-    return ((int(shards[start]), slice(start, end)) for start, end in runs(shards))
+def shard_starts(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The shards of sorted, `sharded` keys, and where each one's keys start and the last end."""
+    shards = (keys >> _HALF).astype(np.int32)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    return shards[starts], np.append(starts, len(keys))
 
 
 def typical_counts(levels: np.ndarray) -> np.ndarray:

@@ -2,8 +2,9 @@
 
 The corpus is tokenized once into blocks, each with a vocabulary of its own. A block adds up its own
 words and n-grams before anything is shuffled, so the commonest word costs one entry per block.
-Words are counted exactly, by an aggregate, and joined back to the blocks. Longer n-grams are counted
-per shard of the filter, which is broadcast and probed for every n-gram of every text.
+Words are counted exactly, by an aggregate; the counts of the common ones are broadcast, and those
+of the rest are joined back to the blocks. Longer n-grams are counted per shard of the filter, which
+is broadcast and probed for every n-gram of every text.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.llm.batches import Batches, as_blobs, map_batches, map_texts, offsets_of
-from starload.llm.frequency_filter import FrequencyFilter, by_shard, sharded, typical_counts
+from starload.llm.frequency_filter import FrequencyFilter, shard_starts, sharded, typical_counts
 from starload.llm.rows import as_text, doc_id
 from starload.llm.words import extend_hash, hash_each, split_words
 from starload.runtime import materialize, stored_result
@@ -33,6 +34,7 @@ _BLOCKS = (
     "doc_ids array<bigint>, held_out array<boolean>, lengths array<bigint>, "
     "words array<bigint>, trained array<bigint>, tokens binary"
 )
+_COUNTS = "shard int, once binary, often binary"
 _SCORES = (
     "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, base_score double, "
     "score double"
@@ -55,6 +57,7 @@ class NgramModel:
         counts: The filter that holds the counts of the orders from 2.
         block_bytes: The text in one block.
         shard_ngrams: The n-grams, with repeats, that one task counts into one shard.
+        max_broadcast_words: The most words whose exact counts are broadcast rather than joined.
         max_broadcast_bytes: A larger filter stays where it is, and the probes are sent to its
             shards. The scores are the same.
     """
@@ -66,6 +69,7 @@ class NgramModel:
     counts: FrequencyFilter = FrequencyFilter()
     block_bytes: int = 6 << 20
     shard_ngrams: int = 2_000_000
+    max_broadcast_words: int = 750_000
     max_broadcast_bytes: int = 128 << 20
 
     def __post_init__(self) -> None:
@@ -116,31 +120,45 @@ def _scores(texts: DataFrame, model: NgramModel) -> DataFrame:
     vocabulary = materialize(
         entries.where(F.col("trained") > 0).groupBy("word").agg(F.sum("trained").alias("count"))
     )
-    tokens, kinds = vocabulary.agg(F.sum("count"), row_count()).first()
-    corpus = _Corpus(model, tokens or 0, kinds)
+    corpus, common = _summarize(vocabulary, model)
 
     blocks = blocks.drop("trained")
     shards = materialize(
-        map_batches(blocks, partial(_count_ngrams, corpus), "shard int, tags binary, counts binary")
+        map_batches(blocks, partial(_count_ngrams, corpus), _COUNTS)
         .groupBy("shard")
         .applyInArrow(lambda counted: _build_shard(model, counted), "shard int, bits binary")
     )
     known = (
-        entries.join(vocabulary, "word")
+        entries.join(F.broadcast(common.select("word")), "word", "anti")
+        .join(vocabulary, "word")
         .groupBy("block")
         .agg(F.collect_list("pos").alias("known"), F.collect_list("count").alias("counts"))
     )
     ready = blocks.join(known, "block", "left")
+    broadcast = texts.sparkSession.sparkContext.broadcast
     if (shards.agg(F.sum(F.length("bits"))).first()[0] or 0) <= model.max_broadcast_bytes:
-        whole = texts.sparkSession.sparkContext.broadcast(dict(map(tuple, shards.toLocalIterator())))
+        whole = broadcast(dict(map(tuple, shards.toLocalIterator())))
         read_levels = partial(_probe_broadcast, model, whole)
     else:
         ready = ready.join(_probe_by_shuffle(blocks, shards, corpus), "block")
         read_levels = _delivered_levels
-    scores = map_batches(ready, partial(_score_blocks, corpus, read_levels), _SCORES)
+    by_word = broadcast([column.to_numpy() for column in common.toArrow().sort_by("word").columns])
+    scores = map_batches(ready, partial(_score_blocks, corpus, by_word, read_levels), _SCORES)
     return scores.withColumn("train_tokens", F.lit(corpus.tokens).cast("bigint"))
 
 
+def _summarize(vocabulary: DataFrame, model: NgramModel) -> tuple[_Corpus, DataFrame]:
+    """The totals, and the words from the least power of two on that leaves few enough of them."""
+    level = F.length(F.bin("count"))
+    levels = vocabulary.groupBy(level).agg(F.sum("count"), row_count()).collect()
+    tokens = kinds = too_rare = 0
+    for number, of_level, words in sorted(levels, reverse=True):
+        tokens, kinds = tokens + of_level, kinds + words
+        if kinds > model.max_broadcast_words:
+            too_rare = max(too_rare, number)
+    return _Corpus(model, tokens, kinds), vocabulary.where(level > too_rare)
+
+
 def _tokenize(docs: pa.RecordBatch) -> pa.RecordBatch:
     """One row for a block of documents. Its tokens index its words, of which the end is first."""
     words, counts = split_words(pc.ascii_lower(docs["text"]))
@@ -190,34 +208,43 @@ class _Block:
 
 
 def _count_ngrams(corpus: _Corpus, batches: Batches) -> Batches:
-    schema = pa.schema({"shard": pa.int32(), "tags": pa.binary(), "counts": pa.binary()})
+    """Per block and shard: the tags seen `once`, and those seen `often`, each above its count."""
     for block in _Block.each(batches):
         keys, exists = block.ngrams(corpus)
         trains = ~block.list("held_out").repeat(block.lengths)
         keys, counts = np.unique(keys[exists & trains], return_counts=True)
-        tags, counts = keys.astype(np.uint32), counts.astype(np.uint32)
-        rows = [
-            (shard, tags[part].tobytes(), zstandard.compress(counts[part].tobytes(), 1))
-            for shard, part in by_shard(keys)
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+        (shards, starts), often = shard_starts(keys), counts > 1
+        often_starts = offsets_of(often)[starts]
+        yield pa.record_batch(
+            {
+                "shard": shards,
+                "once": as_blobs(keys[~often].astype(np.uint32), starts - often_starts),
+                "often": as_blobs(_paired(keys[often], counts[often]), often_starts),
+            }
+        )
+
+
+def _paired(tags: np.ndarray, counts: np.ndarray | int) -> np.ndarray:
+    return (tags.astype(np.uint64) << np.uint64(32)) | np.uint64(counts)
 
 
 def _build_shard(model: NgramModel, counted: pa.Table) -> pa.Table:
-    tags = np.frombuffer(b"".join(counted["tags"].to_pylist()), np.uint32)
-    counts = b"".join(map(zstandard.decompress, counted["counts"].to_pylist()))
-    pairs = np.sort((tags.astype(np.uint64) << np.uint64(32)) | np.frombuffer(counts, np.uint32))
+    once = np.frombuffer(b"".join(counted["once"].to_pylist()), np.uint32)
+    often = np.frombuffer(b"".join(counted["often"].to_pylist()), np.uint64)
+    pairs = np.sort(np.concatenate([_paired(once, 1), often]))
     tags = (pairs >> np.uint64(32)).astype(np.uint32)
     firsts = np.flatnonzero(np.append(True, tags[1:] != tags[:-1]))
     totals = np.add.reduceat(pairs.astype(np.uint32), firsts, dtype=np.int64)
-    return pa.table({"shard": counted["shard"][:1], "bits": [model.counts.build(tags[firsts], totals)]})
+    bits = model.counts.build(tags[firsts], totals)
+    return pa.table({"shard": counted["shard"][:1], "bits": [bits]})
 
 
-def _probe_broadcast(model: NgramModel, shards: Broadcast, _: _Block, keys: np.ndarray) -> np.ndarray:
-    tags = keys.astype(np.uint32)
-    return np.concatenate(
-        [model.counts.levels(shards.value.get(n, b""), tags[part]) for n, part in by_shard(keys)]
-    )
+def _probe_broadcast(
+    model: NgramModel, shards: Broadcast, _: _Block, keys: np.ndarray
+) -> np.ndarray:
+    numbers, starts = shard_starts(keys)
+    asked = zip(numbers.tolist(), np.split(keys.astype(np.uint32), starts[1:-1]), strict=True)
+    return np.hstack([model.counts.levels(shards.value.get(n, b""), tags) for n, tags in asked])
 
 
 def _probe_by_shuffle(blocks: DataFrame, shards: DataFrame, corpus: _Corpus) -> DataFrame:
@@ -237,13 +264,13 @@ def _probe_by_shuffle(blocks: DataFrame, shards: DataFrame, corpus: _Corpus) ->
 
 
 def _ask_shards(corpus: _Corpus, batches: Batches) -> Batches:
-    schema = pa.schema({"shard": pa.int32(), "block": pa.int64(), "tags": pa.binary()})
     for block in _Block.each(batches):
         keys, exists = block.ngrams(corpus)
         keys, _ = np.unique(keys[exists], return_counts=True)
-        number, tags = block.row["block"][0].as_py(), keys.astype(np.uint32)
-        rows = [(shard, number, tags[part].tobytes()) for shard, part in by_shard(keys)]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
+        shards, starts = shard_starts(keys)
+        asker = pa.repeat(block.row["block"][0], len(shards))
+        tags = as_blobs(keys.astype(np.uint32), starts)
+        yield pa.record_batch({"shard": shards, "block": asker, "tags": tags})
 
 
 def _answer(model: NgramModel, questions: pa.Table, shard: pa.Table) -> pa.Table:
@@ -259,15 +286,13 @@ def _delivered_levels(block: _Block, _: np.ndarray) -> np.ndarray:
 
 
 def _score_blocks(
-    corpus: _Corpus, read_levels: Callable[[_Block, np.ndarray], np.ndarray], batches: Batches
+    corpus: _Corpus, common: Broadcast, read_levels: Callable, batches: Batches
 ) -> Batches:
     model = corpus.model
     mass = corpus.tokens + model.pseudo_count * (corpus.kinds + 1)
     for block in _Block.each(batches):
         levels = _token_levels(block, corpus, read_levels)
-        word_counts = np.zeros(len(block.list("words")))
-        word_counts[block.list("known")] = block.list("counts")
-        counts = word_counts[block.tokens]
+        counts = _word_counts(block, *common.value)[block.tokens]
         chances = (counts + model.pseudo_count) / mass
         n_known = np.add.reduceat(counts > 0, block.starts, dtype=np.int64)
         base_score = np.add.reduceat(np.log10(chances), block.starts)
@@ -290,6 +315,16 @@ def _score_blocks(
         )
 
 
+def _word_counts(block: _Block, common_words: np.ndarray, common_counts: np.ndarray) -> np.ndarray:
+    """The exact count of each of the block's words, given the common ones in order."""
+    words = block.list("words")
+    counts, places = np.zeros(len(words)), np.searchsorted(common_words, words)
+    is_common = np.searchsorted(common_words, words, "right") > places
+    counts[is_common] = common_counts[places[is_common]]
+    counts[block.list("known")] = block.list("counts")
+    return counts
+
+
 def _token_levels(block: _Block, corpus: _Corpus, read_levels: Callable) -> np.ndarray:
     """For each order from 2 and each token, the level of its n-gram. Each is probed for once."""
     keys, exists = block.ngrams(corpus)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, row_hash, uniform_draw
-from starload.llm.rows import ROW_KEY, WORD, attach, identified, unwrap
+from starload.llm.rows import ROW_KEY, WORD, identified, unwrap, wrap
 from starload.operators.joins import lookup
 from starload.operators.ordering import Running, number_rows, with_running
 from starload.runtime import materialize, stored_result
@@ -21,6 +21,8 @@ Weighting = Callable[[DataFrame], DataFrame]
 
 _LEAST_QUALITY = 1e-6
 
+_DRAW_ORDER = ["key", *ROW_KEY]
+
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
     """Weigh the named sources as given, and all others, null included, by `default`."""
@@ -69,8 +71,8 @@ def plan_mix(
     it ends within half a document of the target, and no text is cut. The draw depends only on the
     rows and the `seed`.
 
-    Returns one row per row of `docs`: `ROW_KEY`, `source`, `size` in words, `source_size`,
-    `target`, `copies`, and `taken`, the words of all copies.
+    Returns one row per row of `docs`: `ROW_KEY`, `source`, `size` in words, the `key` that it is
+    drawn by, `source_size`, `target`, `copies`, and `taken`, the words of all copies.
 
     A text that is null or has no words gets no copy. Null is a source like any other. Rows that
     agree in id, text and source all count, and are drawn together. A quality that is null or not
@@ -86,12 +88,34 @@ def plan_mix(
     return stored_result(docs.sparkSession, partial(_plan, sized, weighting, budget, max_epochs))
 
 
-def mix_sources(docs: DataFrame, weighting: Weighting, **options: object) -> DataFrame:
-    """The rows of `docs`, unchanged, each as often as `plan_mix` with these `options` says."""
-    plan = plan_mix(docs, weighting, **options)
-    copies = materialize(plan.where(F.col("copies") > 0).select(*ROW_KEY, "copies").distinct())
-    taken = attach(docs, copies, "text", "source", how="inner")
-    return unwrap(taken.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))))
+def mix_sources(
+    docs: DataFrame,
+    weighting: Weighting,
+    *,
+    quality: Callable[[Column], Column] = prose_quality,
+    seed: int = 0,
+    **options: float,
+) -> DataFrame:
+    """The rows of `docs`, unchanged, each as often as `plan_mix` says, given the same arguments.
+
+    A source draws a prefix of its order, so the last document drawn tells the copies of all. Each
+    document works out its key again and compares it with that one's, which `quality` must therefore
+    give alike every time. No text is shuffled as long as a row per source can be broadcast.
+    """
+    plan = plan_mix(docs, weighting, quality=quality, seed=seed, **options)
+    place = F.struct(*_DRAW_ORDER)
+    last = F.max(F.struct("copies", place.alias("place"))).alias("last")
+    last_drawn = materialize(plan.where(F.col("copies") > 0).groupBy("source").agg(last))
+
+    text, source = (F.col("doc")[name].cast("string") for name in ("text", "source"))
+    keyed = (
+        wrap(docs, "text", "source")
+        .where(text.rlike(WORD))
+        .withColumns({"source": source, "key": _exponential_key(quality(text), seed)})
+    )
+    copies = F.col("last.copies").cast("int") - (place > F.col("last.place")).cast("int")
+    taken = lookup(keyed, last_drawn, ["source"], "inner", null_safe=True, probe=plan)
+    return unwrap(taken.select("doc", F.explode(F.array_repeat(F.lit(0), copies))))
 
 
 def _exponential_key(quality: Column, seed: int) -> Column:
@@ -108,7 +132,7 @@ def _plan(sized: DataFrame, weighting: Weighting, budget: float, max_epochs: flo
     sources = units.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(weighting(materialize(sources)), budget, max_epochs)
     drawn = with_running(
-        units, ["source"], ["key", *ROW_KEY], before={"earlier": Running.total(F.col("words"))}
+        units, ["source"], _DRAW_ORDER, before={"earlier": Running.total(F.col("words"))}
     )
     epochs = F.floor(F.try_divide("target", "source_size"))
     rest = F.col("target") - epochs * F.col("source_size")
@@ -117,7 +141,7 @@ def _plan(sized: DataFrame, weighting: Weighting, budget: float, max_epochs: flo
     return (
         lookup(drawn, targets, ["source"], null_safe=True, probe=units)
         .withColumn("row", F.explode(F.sequence(F.lit(1), "rows")))
-        .select(*ROW_KEY, "source", "size", "source_size", "target", copies.alias("copies"))
+        .select(*ROW_KEY, "source", "size", "key", "source_size", "target", copies.alias("copies"))
         .withColumn("taken", F.col("size") * F.col("copies"))
     )
 

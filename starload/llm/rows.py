@@ -32,16 +32,22 @@ def identified(docs: DataFrame, *columns: str) -> DataFrame:
     return docs.select(doc_id(), _row_hash(columns), *map(as_text, columns))
 
 
+def wrap(docs: DataFrame, *columns: str) -> DataFrame:
+    """The `ROW_KEY` of `identified(docs, *columns)`, beside each whole document.
+
+    The document comes in the struct `doc`, so no name of its own can clash with another.
+    """
+    return docs.select(F.struct("*").alias("doc"), doc_id(), _row_hash(columns))
+
+
 def attach(docs: DataFrame, decisions: DataFrame, *columns: str, how: str = "left") -> DataFrame:
-    """Join `decisions` about `identified(docs, *columns)` to the documents.
+    """Join `decisions` about `identified(docs, *columns)` to the documents of `wrap`.
 
-    Each document comes whole in the struct `doc`, so no name of its own can clash with another.
     `how` is left, inner or anti. `decisions` should be stored, and unless `how` is anti, must have
     at most one row per `ROW_KEY`. A Bloom filter lets most documents that have no decision pass by
     the shuffle, since the texts are nearly all of a corpus's bytes.
     """
-    wrapped = docs.select(F.struct("*").alias("doc"), doc_id(), _row_hash(columns))
-    concerned, others = sift(wrapped, decisions, ROW_KEY)
+    concerned, others = sift(wrap(docs, *columns), decisions, ROW_KEY)
     renamed = decisions.withColumnsRenamed({"doc_id": "_doc_id", "row_hash": "_row_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("row_hash") == F.col("_row_hash"))
     # Decisions hold lists, which can be far larger than the Parquet by which Spark would judge.
@@ -49,12 +55,12 @@ def attach(docs: DataFrame, decisions: DataFrame, *columns: str, how: str = "lef
     return joined if how == "inner" else union_all([joined, others])
 
 
-def unwrap(attached: DataFrame, **columns: Column) -> DataFrame:
-    """The documents of `attach` with their own columns, and with `columns` replaced or added."""
+def unwrap(wrapped: DataFrame, **columns: Column) -> DataFrame:
+    """The documents of `wrap` with their own columns, and with `columns` replaced or added."""
     doc = F.col("doc")
     for name, value in columns.items():
         doc = doc.withField(name, value)
-    return attached.select(doc.alias("doc")).select("doc.*")
+    return wrapped.select(doc.alias("doc")).select("doc.*")
 
 
 def _row_hash(columns: tuple[str, ...]) -> Column:

@@ -1,5 +1,6 @@
 """Targets against a brute-force version, and samples that meet them."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -57,6 +58,14 @@ def test_the_mix_follows_the_plan_however_the_rows_are_divided(spark, huge):
     assert_same_rows(mix_sources(docs, **TRAINING_MIX), expected)
 
 
+def test_a_mix_of_part_of_an_epoch_follows_the_plan_without_shuffling_a_text(spark):
+    docs, options = documents(spark, ROWS), {**TRAINING_MIX, "budget": 0.3, "seed": 7}
+    copies = {(row.doc_id, row.size): row.copies for row in plan_mix(docs, **options).collect()}
+    mixed = mix_sources(docs, **options)
+    assert not re.search(r"\bExchange ", mixed._jdf.queryExecution().executedPlan().toString())
+    assert_same_rows(mixed, [r for r in ROWS for _ in range(copies[r[0], len(words_of(r[1]))])])
+
+
 def test_better_documents_are_drawn_more_often(spark):
     docs = documents(spark, (doc(n, ("good", "poor")[n % 2]) for n in range(6000)))
     mixed = mix_sources(

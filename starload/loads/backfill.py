@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.text import labels_where
+from starload.operators.bloom import Sieve
 from starload.operators.dimension import Dimension, lowest_keys
 from starload.operators.increments import unseen_rows
+from starload.operators.joins import seems_small
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, SALE_KEYS, read_gold, read_sales
 from starload.plans.loading import insert_facts, load_dimension
 from starload.plans.star import StarTables
 from starload.plans.warehouse import Warehouse
-from starload.runtime import for_each, in_parallel
+from starload.runtime import for_each, in_parallel, materialize
 
 ADMITTED_SALES = "admitted_sales"
 HELD_SALES = "held_sales"
@@ -26,19 +28,43 @@ def _unknown_in(warehouse: Warehouse) -> Column:
     return labels_where({d.name: _is_unknown(d) for d in warehouse.star.dimensions})
 
 
+def _screened(tables: StarTables, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have an unknown id, and the others. Only distinct ids are shuffled."""
+
+    def unknown_ids(dimension: Dimension) -> Sieve:
+        ids = [dimension.business_id]
+        landed = silver.select(*ids).where(F.col(dimension.business_id).isNotNull()).distinct()
+        members = lowest_keys(tables.members(dimension), dimension)
+        return Sieve(materialize(materialize(landed).join(members.hint("merge"), ids, "anti")), ids)
+
+    dimensions = tables.star.dimensions
+    marked, doubts = silver, [f"_may_lack_{dimension.name}" for dimension in dimensions]
+    sieves = for_each(silver.sparkSession, unknown_ids, dimensions)
+    for sieve, doubt in zip(sieves, doubts, strict=True):
+        marked = sieve.mark(marked, doubt)
+    in_doubt = F.array_contains(F.array(*doubts), True)
+    return marked.where(in_doubt).drop(*doubts), marked.where(~in_doubt).drop(*doubts)
+
+
 def load_or_hold(warehouse: Warehouse, silver: DataFrame, known: StarTables | None = None) -> None:
     """Add the rows whose members are all `known` to the fact, and the others to the held rows.
 
-    Without `known`, all members of the warehouse are.
+    Without `known`, all members of the warehouse are. Only the rows that may have to wait go
+    through the lookups whole; the others take along no more than the fact keeps.
     """
     gold, tables = warehouse.gold, known or warehouse.tables()
-    keyed = tables.with_keys(silver).withColumn("waited_for", _unknown_in(warehouse))
-    waiting = F.col("waited_for") != ""
-    held = keyed.where(waiting).select(*silver.columns, "waited_for")
     with gold.publishing():
+        doubtful, cleared = (silver, None) if seems_small(silver) else _screened(tables, silver)
+        keyed = materialize(tables.with_keys(doubtful))
+        keyed = keyed.withColumn("waited_for", _unknown_in(warehouse))
+        waiting = F.col("waited_for") != ""
+        held = keyed.where(waiting).select(*silver.columns, "waited_for")
+        ready = keyed.where(~waiting).drop("waited_for")
+        if cleared is not None:
+            ready = ready.unionByName(tables.with_keys(cleared))
         in_parallel(
             warehouse.spark,
-            lambda: insert_facts(gold, tables, keyed.where(~waiting)),
+            lambda: insert_facts(gold, tables, ready),
             lambda: gold.write(HELD_SALES, gold.read_like(HELD_SALES, held).unionByName(held)),
         )
 
@@ -62,9 +88,9 @@ def release_held(warehouse: Warehouse) -> None:
     """
     gold, tables = warehouse.gold, warehouse.tables()
     held = gold.read(HELD_SALES)
-    keyed = tables.with_keys(held)
     waiting = _unknown_in(warehouse) != ""
     with gold.publishing():
+        keyed = materialize(tables.with_keys(held))
         released = gold.append(RELEASED_SALES, keyed.where(~waiting))
         in_parallel(
             warehouse.spark,

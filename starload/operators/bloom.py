@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_hash
-from starload.operators.joins import lookup
+from starload.operators.frames import column
+from starload.operators.joins import lookup, seems_small
 from starload.runtime import materialize
 
 BITS_PER_KEY = 12
@@ -25,6 +26,9 @@ _PLACE_BITS = 6
 # 32 MiB of bits, which hold 22 million keys.
 _MAX_BROADCAST_BLOCKS = 1 << 19
 
+# Keeps a sieve's columns apart from those of the rows.
+_OWN = "_sieve_"
+
 
 def blocks_for(key_count: int) -> int:
     """The number of blocks that a filter of so many keys needs."""
@@ -45,31 +49,60 @@ def ask_filter(
     return joined.select(*rows.columns, _passes().alias(answer))
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Without a shuffle, split `rows` into those that may have `keys` of `wanted`, and the others.
+class Sieve:
+    """A broadcast filter of the `keys` in `wanted`, which screens rows without shuffling them.
 
-    `wanted` should be stored. If its filter would be too large to broadcast, all rows may.
+    `wanted` should be stored, and its keys must have the same types as those of the rows. The
+    filter's size is bounded: with more keys than it has room for, more absent ones pass.
     """
-    blocks = blocks_for(wanted.count())
-    if blocks > _MAX_BROADCAST_BLOCKS:
+
+    def __init__(self, wanted: DataFrame, keys: Sequence[str]) -> None:
+        self._keys = keys
+        self._blocks = max(1, min(blocks_for(wanted.count()), _MAX_BROADCAST_BLOCKS))
+        self._bloom = materialize(build_filter(wanted, keys, self._blocks))
+
+    def mark(self, rows: DataFrame, answer: str) -> DataFrame:
+        """Add the column `answer`, which is false only for keys that are certainly not wanted."""
+        bloom = self._bloom.toDF(*(_OWN + name for name in self._bloom.columns))
+        hashed = _hashed(rows, self._keys, self._blocks, _OWN)
+        joined = hashed.join(F.broadcast(bloom), f"{_OWN}block", "left")
+        return joined.select(*map(column, rows.columns), _passes(_OWN).alias(answer))
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have wanted keys, and the others."""
+        answer = f"{_OWN}passes"
+        marked = self.mark(rows, answer)
+        return marked.where(answer).drop(answer), marked.where(~F.col(answer)).drop(answer)
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split `rows` into those that may have `keys` of `wanted` and the others, by a `Sieve`."""
+    return Sieve(wanted, keys).split(rows)
+
+
+def sift_if_large(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """As `sift`, but all rows pass if they are few, or if the types of the keys differ."""
+    if seems_small(rows) or rows.select(*keys).dtypes != wanted.select(*keys).dtypes:
         return rows, rows.where(F.lit(False))
-    bloom = F.broadcast(materialize(build_filter(wanted, keys, blocks)))
-    joined = _hashed(rows, keys, blocks).join(bloom, "block", "left")
-    return tuple(joined.where(test).select(*rows.columns) for test in (_passes(), ~_passes()))
+    return sift(rows, wanted, keys)
 
 
-def _passes() -> Column:
-    all_set = reduce(and_, (F.col(word).bitwiseAND(bit) != 0 for word, bit in _bits().items()))
-    return F.coalesce(all_set, F.lit(False))
+def _passes(prefix: str = "") -> Column:
+    tests = (F.col(prefix + word).bitwiseAND(bit) != 0 for word, bit in _bits(prefix).items())
+    return F.coalesce(reduce(and_, tests), F.lit(False))
 
 
-def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int) -> DataFrame:
-    return rows.withColumns({"block": F.pmod(row_hash(keys), blocks), "places": row_hash(keys, 1)})
+def _hashed(rows: DataFrame, keys: Sequence[str], blocks: int, prefix: str = "") -> DataFrame:
+    block, places = F.pmod(row_hash(keys), blocks), row_hash(keys, 1)
+    return rows.withColumns({f"{prefix}block": block, f"{prefix}places": places})
 
 
-def _bits() -> dict[str, Column]:
+def _bits(prefix: str = "") -> dict[str, Column]:
     """For each word, the one bit that a key sets in it."""
+    places = f"{prefix}places"
     return {
-        word: F.expr(f"shiftleft(1L, int((places >> {number * _PLACE_BITS}) & {_WORD_BITS - 1}))")
+        word: F.expr(f"shiftleft(1L, int(({places} >> {number * _PLACE_BITS}) & {_WORD_BITS - 1}))")
         for number, word in enumerate(_WORDS)
     }

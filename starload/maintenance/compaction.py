@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, spreading_hash, total
+from starload.operators.frames import sorting_tasks
 from starload.operators.increments import checksum
 from starload.plans.car_sales import read_gold
 from starload.plans.warehouse import Warehouse
@@ -52,18 +53,29 @@ def compact(store: TableStore, name: str, target_bytes: int = TARGET_FILE_BYTES)
     bundled = version.folders.keys() - counts.keys()
     files, needed = files_of(*version.bundle_filters())
     if bundled and (files > needed or len(bundled) < sum(version.bundles.values())):
-        merged = store.read(name, bundled).repartitionByRange(needed, column)
+        merged = _in_bundle_files(store.read(name, bundled), column, len(bundled), needed)
         rewrites.append((bundled, merged, True))
 
     for partitions, rows, bundle in rewrites:
         with store.publishing():
             before = _checksum(store.read(name, partitions))
-            store.replace_partitions(name, rows, column, partitions, bundle=bundle)
+            store.replace_partitions(name, rows, column, partitions, bundle=bundle, arranged=True)
             if _checksum(store.read(name, partitions)) != before:
                 raise RuntimeError(f"compacting {name} would have changed its rows")
     return sorted(partition for partitions, *_ in rewrites for partition in partitions)
 
 
+def _in_bundle_files(rows: DataFrame, column: str, partitions: int, files: int) -> DataFrame:
+    """Arrange rows in one task per file, so that a scan can skip most other partitions' rows.
+
+    A full file holds more rows than a task should sort. So the shuffle cuts them into ranges of
+    about one partition each, and a task streams its ranges into the file one after another.
+    """
+    if sorting_tasks(rows.sparkSession, rows.count()) <= files:
+        return rows.repartitionByRange(files, column).sortWithinPartitions(column)
+    return rows.repartitionByRange(max(partitions, files), column).coalesce(files)
+
+
 def fact_compaction(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Compact the small files of the fact, and retire its superseded versions."""
     existing = read_gold(spark, data_dir)

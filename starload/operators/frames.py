@@ -1,5 +1,6 @@
 """Small helpers on whole DataFrames."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -7,6 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# About the most rows that one task is given to sort, where their number is known beforehand.
+SORTED_ROWS_SETTING = "spark.starload.sortedRowsPerTask"
+_SORTED_ROWS = 500_000
+
 
 def column(name: str) -> Column:
     """The column of exactly this name, even if it holds dots or backticks."""
@@ -40,6 +45,11 @@ def tasks_for(rows: DataFrame, rows_per_task: int) -> int:
     return min(shuffle_partitions(rows.sparkSession), max(rows.count() // rows_per_task, 2))
 
 
+def sorting_tasks(spark: SparkSession, row_count: int) -> int:
+    """How many tasks it takes to sort so many rows, if none is to grow with the table."""
+    return math.ceil(row_count / int(spark.conf.get(SORTED_ROWS_SETTING, str(_SORTED_ROWS))))
+
+
 def by_partition(rows: DataFrame, column: str) -> DataFrame:
     """Arrange rows to be written divided by `column`: few files each, and large values split."""
     return rows.hint("rebalance", column)

@@ -180,13 +180,17 @@ class TableStore:
         replaced: Collection[str],
         *,
         bundle: bool = False,
+        arranged: bool = False,
     ) -> None:
-        """Put `rows` in the place of the `replaced` partitions, leaving all other files alone."""
+        """Put `rows` in the place of the `replaced` partitions, leaving all other files alone.
+
+        Rows that come `arranged` by partition are bundled as they are, without being sorted.
+        """
         with self.publishing():
             if name in self:
                 staying = self.version(name).folders.keys() - set(replaced)
                 bundle &= len(self.version(name).bundle_filters(staying)) < _MAX_BUNDLES
-            new = self._write_version(name, rows, partition_by, bundle)
+            new = self._write_version(name, rows, partition_by, bundle, arranged)
             self._add_partitions(name, new, replaced)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
@@ -247,7 +251,12 @@ class TableStore:
                         yield version, f"{version}/{partition}"
 
     def _write_version(
-        self, name: str, rows: DataFrame, partition_by: str | None, bundle: bool
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: str | None,
+        bundle: bool,
+        arranged: bool = False,
     ) -> TableVersion:
         folder = f"{name}/v{self.release + 1}-{uuid.uuid4().hex[:12]}"
         path = f"{self.root}/{folder}"
@@ -261,7 +270,7 @@ class TableStore:
         schema = StructType(fields).toNullable()
         small = int(self.spark.conf.get(BUNDLE_BYTES_SETTING, str(_BUNDLE_BYTES)))
         if bundle and scanned_bytes(rows) < small:
-            rows.sortWithinPartitions(partition_by).write.parquet(path)
+            (rows if arranged else rows.sortWithinPartitions(partition_by)).write.parquet(path)
             names = partitions_of(self.spark.read.schema(schema).parquet(path), partition_by)
             folders = dict.fromkeys(sorted(names), folder)
             return TableVersion(schema, partition_by, folders, {folder: len(names)})

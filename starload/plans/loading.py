@@ -1,12 +1,14 @@
 """The steps that load one gold table. Each finds out for itself whether it is a first load."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starload.functions.numbers import row_hash
+from starload.operators.bloom import Sieve
 from starload.operators.dimension import (
     Dimension,
     empty_dimension,
@@ -15,7 +17,7 @@ from starload.operators.dimension import (
 )
 from starload.operators.frames import by_partition, empty_frame, find_column, union_all
 from starload.operators.increments import checksum
-from starload.operators.joins import estimated_bytes, lookup, seems_small
+from starload.operators.joins import lookup, seems_small
 from starload.operators.merge import newer_by, upsert
 from starload.plans.periods import archive_table, record_closure, set_aside_closed
 from starload.plans.star import Star, StarTables
@@ -27,10 +29,13 @@ _FACT_LAYOUT = "fact_partitioning"
 _FIRST_INPUT = "first_input"
 _RESERVED_KEYS = "reserved_keys"
 
-# A pass over hashes pays once the stored facts are this many times as large as the incoming.
-_SIFTED_FROM = 2
+# Beside more stored facts than this many per incoming one, the share of new rows is lost in the
+# error of its estimate, and they are taken to be mostly new.
+_ESTIMATED_UP_TO = 4
 
 _KEY_HASH = "_key_hash"
+_ROW_HASH = "_row_hash"
+_IS_STORED = "_is_stored"
 _BEFORE = "_before"
 _CHANGED = "_changed"
 
@@ -132,9 +137,8 @@ def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> set[s
     """Upsert the latest silver row of each key combination; return the partitions they fall in.
 
     Only those partitions are read, and one is written only if it then has a new or changed row.
-    Where they are far larger than `silver`, hashes of the keys are compared first. Only the facts
-    that match go through the upsert, and the others are copied, without a shuffle as long as the
-    matches can be broadcast.
+    Unless all is small, hashes are compared first, and only the keys that need it go through the
+    upsert. The other facts are copied without a shuffle.
     """
     star, column = tables.star, tables.star.partition_column
     with _changing_fact(gold, tables):
@@ -142,32 +146,68 @@ def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> set[s
         incoming = materialize(keyed.select(*star.fact_columns, *star.recency), gold.spark)
         touched = partitions_of(_assigned(incoming, tables), column)
         stored = _stored_facts(gold, star, touched, incoming)
-        sift = _sifter(stored, incoming, star)
-        merged = _merged(sift(stored, "semi"), incoming, tables)
-        changed = partitions_of(merged.where(_CHANGED), column)
+        sieve, others_are_new = _keys_to_upsert(stored, incoming, star)
+        due, others = _split(incoming, sieve, star)
+        matches, _ = _split(stored, sieve, star)
+        merged = _merged(matches if sieve is None else materialize(matches), due, tables)
+        changed, inserted = partitions_of(merged.where(_CHANGED), column), []
+        if others_are_new:
+            inserted.append(_assigned(_typed_like(others, merged), tables))
+            changed |= partitions_of(inserted[0], column)
         if changed or star.fact_table not in gold:
-            kept = sift(_stored_facts(gold, star, changed, incoming), "anti")
+            _, kept = _split(_stored_facts(gold, star, changed, incoming), sieve, star)
             written = merged.where(in_partitions(merged.schema, column, changed)).drop(_CHANGED)
-            _replace_facts(gold, star, changed, kept, written)
+            _replace_facts(gold, star, changed, kept, union_all([written, *inserted]))
             gold.marks.pop(_FIRST_INPUT, None)
     return touched
 
 
-def _sifter(
+def _key_hash(star: Star) -> Column:
+    return F.xxhash64(*(F.col(key).cast("bigint") for key in star.keys)).alias(_KEY_HASH)
+
+
+def _keys_to_upsert(
     stored: DataFrame, incoming: DataFrame, star: Star
-) -> Callable[[DataFrame, str], DataFrame]:
-    """A function that picks the facts which `incoming` may match ("semi") or cannot ("anti")."""
-    if estimated_bytes(stored) <= _SIFTED_FROM * estimated_bytes(incoming):
-        return lambda facts, how: facts.where(F.lit(how == "semi"))
-    key_hash = F.xxhash64(*(F.col(key).cast("bigint") for key in star.keys)).alias(_KEY_HASH)
-    old, new = (side.select(key_hash).distinct() for side in (stored, incoming))
-    matched = materialize(old.join(new, _KEY_HASH, "semi"))
-
-    def sift(facts: DataFrame, how: str) -> DataFrame:
-        picked = lookup(facts.select("*", key_hash), matched, [_KEY_HASH], how).drop(_KEY_HASH)
-        return materialize(picked) if how == "semi" and not seems_small(picked) else picked
-
-    return sift
+) -> tuple[Sieve | None, bool]:
+    """A sieve for the keys that need the upsert, or None for all; and whether the others are new.
+
+    Two kinds of incoming rows can do without it: the only row of a new key, and those that just
+    repeat what is stored. The commoner kind is held back, and whatever passes is merged exactly.
+    """
+    if seems_small(stored) and seems_small(incoming):
+        return None, False
+    stored = _with_columns_of(stored, incoming, star.stored_columns)
+    shared = [name for name in incoming.columns if find_column(stored, name)]
+    hashes = union_all(
+        side.select(*shared, F.lit(side is stored).alias(_IS_STORED)) for side in (stored, incoming)
+    ).select(_key_hash(star), row_hash(shared).alias(_ROW_HASH), _IS_STORED)
+    is_stored = F.col(_IS_STORED)
+    sides = (F.when(side, F.col(_ROW_HASH)) for side in (is_stored, ~is_stored, F.lit(True)))
+    before, sent, together = hashes.agg(*map(F.approx_count_distinct, sides)).first()
+    mostly_new = before > _ESTIMATED_UP_TO * sent or 2 * (together - before) >= sent
+
+    old, new = F.count_if(is_stored), F.count_if(~is_stored)
+    if mostly_new:
+        is_due = old + new > 1
+    else:
+        is_ambiguous = F.lit(not star.recency) & (new > 1)
+        is_due = (old == 0) | (F.min(_ROW_HASH) != F.max(_ROW_HASH)) | is_ambiguous
+    keys = hashes.groupBy(_KEY_HASH).agg(((new > 0) & is_due).alias("is_due"))
+    return Sieve(materialize(keys.where("is_due").select(_KEY_HASH)), [_KEY_HASH]), mostly_new
+
+
+def _split(rows: DataFrame, sieve: Sieve | None, star: Star) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys go through the upsert, and the others."""
+    if sieve is None:
+        return rows, rows.where(F.lit(False))
+    due, others = sieve.split(rows.select("*", _key_hash(star)))
+    return due.drop(_KEY_HASH), others.drop(_KEY_HASH)
+
+
+def _typed_like(rows: DataFrame, model: DataFrame) -> DataFrame:
+    """Those columns of `rows` that `model` has, spelt and typed as they are there."""
+    shared = [field for field in model.schema if find_column(rows, field.name)]
+    return rows.select(*(F.col(f.name).cast(f.dataType).alias(f.name) for f in shared))
 
 
 def _merged(matches: DataFrame, incoming: DataFrame, tables: StarTables) -> DataFrame:

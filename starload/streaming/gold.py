@@ -63,10 +63,11 @@ def stream_star_load(
 ) -> DataFrame:
     """Run the whole warehouse load continuously, with the same result in any order of arrival.
 
-    Returns the latest version of each sale, as the stored dimensions describe it.
+    The sales are therefore streamed as they are stored, without being sorted first. Returns the
+    latest version of each sale, as the stored dimensions describe it.
     """
     warehouse = Warehouse.at(spark, STREAMED_SALES, out_dir)
     landing = read_landing(spark, data_dir)
     job = partial(load_star, warehouse)
-    replay(landing, "landed_at", warehouse.gold.root, job, max_rows, in_order=True)
+    replay(landing, "landed_at", warehouse.gold.root, job, max_rows)
     return warehouse.registered_tables().flat()

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starload.functions.numbers import row_hash
+from starload.operators.bloom import sift, sift_if_large
 from starload.operators.frames import by_partition, distinct_values, latest_per_key, union_all
-from starload.operators.joins import lookup
+from starload.operators.joins import lookup, seems_small
 from starload.plans.car_sales import (
     BRANCH,
     DAY_BUCKET,
@@ -25,6 +27,7 @@ UNITS_REPORTS = "units_reports"
 REPORT_GROUP = ["sale_year", "branch_name"]
 
 _REPORTED_BATCH = "reported_batch"
+_SALE_HASH = "_sale_hash"
 _QUARTERS = (1, 2, 3, 4)
 
 
@@ -76,23 +79,35 @@ def _contributions(versions: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def _latest_versions(batch: DataFrame, order: list[str]) -> DataFrame:
+    """The latest version of each sale. Of a sale that comes once, only a hash is shuffled."""
+    if seems_small(batch):
+        return latest_per_key(batch, SALE_IDS, order)
+    hashed = batch.withColumn(_SALE_HASH, row_hash(SALE_IDS))
+    repeated = materialize(hashed.groupBy(_SALE_HASH).count().where(F.col("count") > 1))
+    rivals, single = (rows.drop(_SALE_HASH) for rows in sift(hashed, repeated, [_SALE_HASH]))
+    return single.unionByName(latest_per_key(rivals, SALE_IDS, order))
+
+
 def report_batch(store: TableStore, landing: DataFrame, batch_no: int) -> None:
     """Append the report as of a batch: the last one, less the versions replaced, plus the new.
 
     The current version of each sale is kept by booking day, and only the batch's days are read.
+    Of those, only the versions that the batch may replace are shuffled.
     """
     order = [*SALE_VERSION, *REPORT_GROUP]
     batch = landing.where(F.col("batch_no") == batch_no).select(*SALE_IDS, *order)
     with store.publishing():
-        latest = latest_per_key(batch, SALE_IDS, order)
+        latest = _latest_versions(batch, order)
         incoming = materialize(latest.select(*SALE_IDS, *REPORT_GROUP, "units_sold", day_bucket()))
         days = partitions_of(incoming, DAY_BUCKET)
         parts, current = [_contributions(incoming, 1)], by_partition(incoming, DAY_BUCKET)
         if _REPORTED_BATCH in store.marks:
             resent = incoming.select(*SALE_IDS, F.lit(True).alias("resent"))
             stored = store.read(CURRENT_VERSIONS, days)
-            earlier = materialize(lookup(stored, resent, SALE_IDS, null_safe=True))
-            current = union_all([earlier.where(F.isnull("resent")).drop("resent"), current])
+            concerned, others = sift_if_large(stored, incoming, SALE_IDS)
+            earlier = materialize(lookup(concerned, resent, SALE_IDS, null_safe=True, probe=stored))
+            current = union_all([others, earlier.where(F.isnull("resent")).drop("resent"), current])
             last_report = max(store.version(UNITS_REPORTS).folders, key=int)
             parts.append(_contributions(earlier.where("resent"), -1))
             parts.append(store.read(UNITS_REPORTS, {last_report}))

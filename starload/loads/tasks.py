@@ -18,11 +18,12 @@ def run_logged_task(warehouse: Warehouse, run_no: int, task: str) -> None:
     """Run one of the `TASKS`, and publish its table together with a log row of what it changed."""
     gold, star = warehouse.gold, warehouse.star
     table = star.fact_table if task == FACT else star.dimension(task).table
-    before = gold.read(table) if table in gold else None
+    before, version = (gold.read(table), gold.version(table)) if table in gold else (None, None)
     with gold.publishing():
         warehouse.run_task(task)
-        revenue = total(F.col("revenue") * F.col("copies")) if task == FACT else F.lit(None)
-        changes = compare_tables(before, gold.read(table), revenue.cast("bigint").alias("revenue"))
+        after = before if gold.version(table) == version else gold.read(table)
+        revenue = total("revenue") if task == FACT else F.lit(None)
+        changes = compare_tables(before, after, revenue.cast("bigint").alias("revenue"))
         entry = changes.select(
             F.lit(run_no).alias("run_no"),
             F.lit(task).alias("task"),

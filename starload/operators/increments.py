@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count, row_hash, total
-from starload.operators.frames import union_all
+from starload.operators.frames import column, union_all
 from starload.operators.joins import lookup
 from starload.runtime import materialize
 
@@ -37,21 +37,24 @@ def unseen_rows(rows: DataFrame, seen: DataFrame, group: Column) -> DataFrame:
 def compare_tables(before: DataFrame | None, after: DataFrame, *totals: Column) -> DataFrame:
     """One row on how two states of a table differ. A changed row is both removed and added.
 
-    `totals` are further aggregates over the distinct rows, each with its `copies` afterwards.
+    `totals` are further aggregates over `after`. Rows are compared by 96 bits of hash, and not at
+    all if there is nothing `before`, or if that is `after` itself.
     """
-    sides = [after.withColumn("_is_new", F.lit(True))]
-    if before is not None:
-        sides.append(before.withColumn("_is_new", F.lit(False)))
-    is_new, old, new = F.col("_is_new"), F.col("_old_copies"), F.col("copies")
-    return (
-        union_all(sides)
-        .groupBy(*after.columns)
-        .agg(F.count_if(~is_new).alias("_old_copies"), F.count_if(is_new).alias("copies"))
-        .agg(
-            total(old).alias("rows_before"),
-            total(new).alias("rows_after"),
-            total(F.greatest(new - old, F.lit(0))).alias("rows_added"),
-            total(F.greatest(old - new, F.lit(0))).alias("rows_removed"),
-            *totals,
-        )
+    figures = [after.agg(row_count().alias("rows_after"), *totals)]
+    if before is not None and before is not after:
+        sides = [after.withColumn("_gain", F.lit(1)), before.withColumn("_gain", F.lit(-1))]
+        hashes = row_hash(after.columns), F.shiftrightunsigned(row_hash(after.columns, 1), 32)
+        gains = union_all(sides).groupBy(*hashes).agg(F.sum("_gain").alias("_gain"))
+        more, fewer = (total(F.greatest(sign * F.col("_gain"), F.lit(0))) for sign in (1, -1))
+        figures.append(gains.agg(more.alias("rows_added"), fewer.alias("rows_removed")))
+        added, removed = total("rows_added"), total("rows_removed")
+    else:
+        removed = F.lit(0).cast("bigint")
+        added = total("rows_after") if before is None else removed
+    return union_all(figures).agg(
+        (total("rows_after") - added + removed).alias("rows_before"),
+        total("rows_after").alias("rows_after"),
+        added.alias("rows_added"),
+        removed.alias("rows_removed"),
+        *(F.first(column(name), True).alias(name) for name in figures[0].columns[1:]),
     )

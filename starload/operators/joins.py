@@ -128,21 +128,32 @@ def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
     return None if seems_small(rows) else _frequent(*_sample(rows.select(*on)), on)
 
 
-def _shares(rows: DataFrame) -> int:
-    return 2 * shuffle_partitions(rows.sparkSession)
+def hot_keys_among(
+    rows: DataFrame, on: Sequence[str], all_rows: int, tasks: int | None
+) -> DataFrame | None:
+    """As `hot_keys`, for rows that have been counted and will be dealt to so many `tasks`."""
+    return _frequent(*_sample(rows.select(*on), all_rows, tasks), on, tasks)
 
 
-def _sample(rows: DataFrame) -> tuple[DataFrame, int]:
+def _shares(rows: DataFrame, tasks: int | None) -> int:
+    return 2 * (tasks or shuffle_partitions(rows.sparkSession))
+
+
+def _sample(
+    rows: DataFrame, all_rows: int | None = None, tasks: int | None = None
+) -> tuple[DataFrame, int]:
     """A sample in which hot keys stand out, and its expected number of rows."""
-    all_rows = max(rows.count(), 1)
-    size = min(all_rows, _shares(rows) * _SAMPLED_ROWS_PER_SHARE)
+    all_rows = max(rows.count() if all_rows is None else all_rows, 1)
+    size = min(all_rows, _shares(rows, tasks) * _SAMPLED_ROWS_PER_SHARE)
     return rows.sample(size / all_rows, seed=0), size
 
 
-def _frequent(sample: DataFrame, size: int, on: Sequence[str]) -> DataFrame | None:
+def _frequent(
+    sample: DataFrame, size: int, on: Sequence[str], tasks: int | None = None
+) -> DataFrame | None:
     hot = materialize(
         sample.groupBy(packed(on).alias(_HOT_KEY))
-        .agg(F.ceil(row_count() * _shares(sample) / size).cast("int").alias(_WAYS))
+        .agg(F.ceil(row_count() * _shares(sample, tasks) / size).cast("int").alias(_WAYS))
         .where(F.col(_WAYS) > 1)
     )
     return None if hot.isEmpty() else hot

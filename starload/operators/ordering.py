@@ -11,7 +11,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starload.operators.joins import hot_keys, packed, split_hot
+from starload.operators.frames import shuffle_partitions, sorting_tasks
+from starload.operators.joins import hot_keys_among, packed, seems_small, split_hot
 from starload.runtime import materialize
 
 _SLICE = "_slice"
@@ -22,14 +23,12 @@ _GROUP = "_group"
 _POSITION_MASK = (1 << 33) - 1
 
 
-def _slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def _slices(rows: DataFrame, order: Sequence[str], tasks: int | None = None) -> DataFrame:
     """Store `rows` with their slice of `order` and their place in it."""
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    return materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumns({_SLICE: F.spark_partition_id(), _POSITION: position})
-    )
+    place = {_SLICE: F.spark_partition_id(), _POSITION: position}
+    ranges = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
+    return materialize(ranges.sortWithinPartitions(*order).withColumns(place))
 
 
 def number_rows(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -93,22 +92,36 @@ def with_running(
     Ordinary groups go through a window. A hot one, or the whole table if `groups` is empty, is
     spread over many tasks. `probe` is a cheaper frame in which to look for hot groups. `order` is
     ascending and must be unique within a group: aggregate ties first.
+
+    Groups are dealt to more tasks as their rows grow, so that what each task sorts does not.
     """
     backwards = {name: replace(running, backwards=True) for name, running in (after or {}).items()}
     wanted = {**(before or {}), **backwards}
     if not groups:
         return _in_slices(rows, groups, order, wanted)
-    hot = hot_keys(rows if probe is None else probe, groups)
-    if hot is None:
+    probe = rows if probe is None else probe
+    if seems_small(probe):
         return _in_windows(rows, groups, order, wanted)
+    spark, all_rows = rows.sparkSession, probe.count()
+    needed = sorting_tasks(spark, all_rows)
+    tasks = max(needed, shuffle_partitions(spark)) if needed > 1 else None
+    hot = hot_keys_among(probe, groups, all_rows, tasks)
+    if hot is None:
+        return _in_windows(rows, groups, order, wanted, tasks)
     of_hot_groups, others = split_hot(rows, groups, hot)
-    sliced = _in_slices(of_hot_groups, groups, order, wanted)
-    return _in_windows(others, groups, order, wanted).unionByName(sliced)
+    sliced = _in_slices(of_hot_groups, groups, order, wanted, tasks)
+    return _in_windows(others, groups, order, wanted, tasks).unionByName(sliced)
 
 
 def _in_windows(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    wanted: Mapping[str, Running],
+    tasks: int | None = None,
 ) -> DataFrame:
+    if tasks:
+        rows = rows.repartition(tasks, *groups)
     nothing = F.lit(None)
     return rows.withColumns(
         {name: each.combine(nothing, each.over(groups, order)) for name, each in wanted.items()}
@@ -116,10 +129,14 @@ def _in_windows(
 
 
 def _in_slices(
-    rows: DataFrame, groups: Sequence[str], order: Sequence[str], wanted: Mapping[str, Running]
+    rows: DataFrame,
+    groups: Sequence[str],
+    order: Sequence[str],
+    wanted: Mapping[str, Running],
+    tasks: int | None = None,
 ) -> DataFrame:
     grouped = rows.withColumn(_GROUP, packed(groups) if groups else F.lit(0))
-    sliced = _slices(grouped, [*groups, *order])
+    sliced = _slices(grouped, [*groups, *order], tasks)
 
     # A group can only span slices if it opens one, so both broadcasts hold two rows per slice
     # at most.

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starload.functions.numbers import row_count
 from starload.functions.text import labels_where
+from starload.operators.bloom import sift_if_large
 from starload.operators.dimension import Dimension
 from starload.operators.frames import union_all
-from starload.operators.joins import lookup
+from starload.operators.joins import is_small, lookup
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_gold, read_sales
 from starload.plans.loading import write_fact
 from starload.plans.star import StarTables
@@ -52,17 +53,26 @@ def _rekeyed(
     complete = F.count(member_id) == row_count()
     undisputed = F.when(complete & (F.min(member_id) == F.max(member_id)), F.min(member_id))
     named = materialize(
-        lookup(sales, facts.select(*clues).distinct(), clues, "semi")
+        _among(sales.select(*clues, member_id), facts, clues)
         .groupBy(*clues)
         .agg(undisputed.alias(member_id))
         .dropna(subset=member_id)
     )
-    held = lookup(intact.select(*SALE_IDS), named.select(*SALE_IDS), SALE_IDS, "semi").distinct()
+    held = _among(intact.select(*SALE_IDS), named, SALE_IDS).distinct()
     found = materialize(named.join(held, SALE_IDS, "anti"))
     identified = lookup(facts.withColumnRenamed(key, "old_key"), found, clues)
     return tables.with_keys(identified, dimension).withColumn(key, F.coalesce(key, "old_key"))
 
 
+def _among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The `rows` that have `keys` of `wanted`. Hardly any of the others are shuffled."""
+    wanted = materialize(wanted.select(*keys).distinct())
+    if is_small(wanted):
+        return rows.join(F.broadcast(wanted), keys, "semi")
+    likely, _ = sift_if_large(rows, wanted, keys)
+    return lookup(materialize(likely), wanted, keys, "semi")
+
+
 def fact_key_recovery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Restore the lost keys of facts from the landed sales, and list the facts that were mended.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.operators.dimension import Dimension
-from starload.operators.joins import KeySample, lookup
+from starload.operators.joins import KeySample, is_small, lookup
 from starload.operators.silver import Prefix, Ratio
 from starload.plans.star import KeyRanges, Star
 from starload.sources.tables import read_table
@@ -52,6 +52,23 @@ def read_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
     # Each order meets its customer before the lines do, so every key is sampled from a plain scan.
     sample = KeySample(lines, ["order_id", "supplier_id", "part_id"])
-    wide = lookup(lines, lookup(orders, customers, ["customer_id"]), ["order_id"], probe=sample)
-    wide = lookup(wide, suppliers, ["supplier_id"], probe=sample)
-    return lookup(wide, parts, ["part_id"], probe=sample)
+    described = {"supplier_id": suppliers, "part_id": parts}
+    small = [key for key, table in described.items() if is_small(table)]
+    large = [key for key in reversed(described) if key not in small]
+    described["order_id"] = lookup(orders, customers, ["customer_id"])
+
+    # Lines are shuffled while they are narrow: an order widens them most, and a broadcast can wait.
+    for key in (*large, "order_id", *small):
+        lines = lookup(lines, described[key], [key], probe=sample)
+    return lines.select(
+        "part_id",
+        "supplier_id",
+        "order_id",
+        "revenue",
+        "units_sold",
+        "customer_id",
+        "order_date",
+        "customer_name",
+        "supplier_name",
+        "part_name",
+    )

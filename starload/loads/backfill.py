late_member_backfill: find waiting sales by their unknown ids

Symptom: Ten times the sales shuffled 38 times the bytes (10 to 387 MB) and took 14 times the CPU (12.5 to 173.6 s).
Evidence: Once a dimension outgrew its broadcast, sampling for hot keys sent all sales through four Bloom sieves six times instead of twice, and waiting sales were shuffled whole for keys that were then dropped.
Fix: Store each dimension's keys so that lookups go by their real size, look up the small ones first, and match waiting sales only with a large dimension's unknown ids, after a single sieve pass.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2785 -> 1062 s, shuffle 2.81 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.60 GB, longest task 44 -> 18 s, peak JVM execution memory of a task 814 -> 235 MB; at 6 GB of input CPU 16243 -> 4937 s, shuffle 37.37 -> 34.21 GB, spill 0.00 -> 0.00 GB, read 39.66 -> 35.78 GB, longest task 58 -> 21 s, peak JVM execution memory of a task 840 -> 873 MB; with hot keys, at 1 GB of input CPU 3136 -> 881 s, shuffle 2.48 -> 0.91 GB, spill 0.00 -> 0.00 GB, read 6.59 -> 4.50 GB, longest task 44 -> 14 s, peak JVM execution memory of a task 814 -> 235 MB.

@@ -1,5 +1,9 @@
 """Sales that arrive before their members: hold them back instead of storing null keys."""
 
+from collections.abc import Iterable
+from functools import partial, reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +11,7 @@ from starload.functions.text import labels_where
 from starload.operators.bloom import Sieve
 from starload.operators.dimension import Dimension, lowest_keys
 from starload.operators.increments import unseen_rows
-from starload.operators.joins import seems_small
+from starload.operators.joins import KeySample, is_small, lookup, seems_small
 from starload.plans.car_sales import CAR_SALES, SALE_IDS, SALE_KEYS, read_gold, read_sales
 from starload.plans.loading import insert_facts, load_dimension
 from starload.plans.star import StarTables
@@ -28,40 +32,72 @@ def _unknown_in(warehouse: Warehouse) -> Column:
     return labels_where({d.name: _is_unknown(d) for d in warehouse.star.dimensions})
 
 
-def _screened(tables: StarTables, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that may have an unknown id, and the others. Only distinct ids are shuffled."""
+def _any(conditions: Iterable[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
+def _stored_keys(spark: SparkSession, tables: StarTables) -> StarTables:
+    """The dimensions as one key per id, stored so that lookups go by their measured size."""
+    star = tables.star
+    lowest = [lowest_keys(tables.members(dimension), dimension) for dimension in star.dimensions]
+    keys = for_each(spark, materialize, lowest)
+    return StarTables(star, dict(zip(star.dimension_tables, keys, strict=True)).__getitem__)
+
 
-    def unknown_ids(dimension: Dimension) -> Sieve:
-        ids = [dimension.business_id]
-        landed = silver.select(*ids).where(F.col(dimension.business_id).isNotNull()).distinct()
-        members = lowest_keys(tables.members(dimension), dimension)
-        return Sieve(materialize(materialize(landed).join(members.hint("merge"), ids, "anti")), ids)
+def _unknown_ids(tables: StarTables, rows: DataFrame, dimension: Dimension) -> DataFrame:
+    """Store the ids in `rows` that the dimension lacks. Only distinct ids are shuffled."""
+    ids = [dimension.business_id]
+    landed = rows.select(*ids).where(F.col(dimension.business_id).isNotNull()).distinct()
+    members = lowest_keys(tables.members(dimension), dimension)
+    return materialize(materialize(landed).join(members.hint("merge"), ids, "anti"))
 
-    dimensions = tables.star.dimensions
-    marked, doubts = silver, [f"_may_lack_{dimension.name}" for dimension in dimensions]
-    sieves = for_each(silver.sparkSession, unknown_ids, dimensions)
-    for sieve, doubt in zip(sieves, doubts, strict=True):
-        marked = sieve.mark(marked, doubt)
-    in_doubt = F.array_contains(F.array(*doubts), True)
-    return marked.where(in_doubt).drop(*doubts), marked.where(~in_doubt).drop(*doubts)
+
+def _screened(tables: StarTables, silver: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with an unknown id, stored with what they wait for, and the others with their keys.
+
+    Dimensions that can be broadcast are looked up first. Waiting rows need no keys, so for a large
+    dimension they meet only its unknown ids, and only after a sieve has cleared most other rows.
+    """
+    spark, dimensions = silver.sparkSession, tables.star.dimensions
+    keys = _stored_keys(spark, tables)
+    small = [d for d in dimensions if is_small(keys.members(d))]
+    large = [d for d in dimensions if d not in small]
+    keyed = keys.with_keys(silver, *small) if small else silver
+    in_doubt = _any(map(_is_unknown, small))
+    ready = keyed.where(~in_doubt)
+    if large:
+        ready = keys.with_keys(ready, *large).where(~_any(map(_is_unknown, large)))
+
+    unknown = for_each(spark, partial(_unknown_ids, keys, silver), large)
+    for dimension, ids in zip(large, unknown, strict=True):
+        keyed = Sieve(ids, ids.columns).mark(keyed, f"_may_lack_{dimension.name}")
+        in_doubt |= F.col(f"_may_lack_{dimension.name}")
+    doubtful, sample = keyed.where(in_doubt), KeySample(silver, [d.business_id for d in large])
+    lacks = {dimension.name: _is_unknown(dimension) for dimension in dimensions}
+    for dimension, ids in zip(large, unknown, strict=True):
+        flag = f"_lacks_{dimension.name}"
+        doubtful = lookup(doubtful, ids.withColumn(flag, F.lit(True)), ids.columns, probe=sample)
+        lacks[dimension.name] = F.col(flag)
+    labelled = doubtful.select(*silver.columns, labels_where(lacks).alias("waited_for"))
+    return materialize(labelled.where(F.col("waited_for") != "")), ready
 
 
 def load_or_hold(warehouse: Warehouse, silver: DataFrame, known: StarTables | None = None) -> None:
     """Add the rows whose members are all `known` to the fact, and the others to the held rows.
 
     Without `known`, all members of the warehouse are. Only the rows that may have to wait go
-    through the lookups whole; the others take along no more than the fact keeps.
+    through a shuffle whole; the others take along no more than the fact keeps.
     """
     gold, tables = warehouse.gold, known or warehouse.tables()
     with gold.publishing():
-        doubtful, cleared = (silver, None) if seems_small(silver) else _screened(tables, silver)
-        keyed = materialize(tables.with_keys(doubtful))
-        keyed = keyed.withColumn("waited_for", _unknown_in(warehouse))
-        waiting = F.col("waited_for") != ""
-        held = keyed.where(waiting).select(*silver.columns, "waited_for")
-        ready = keyed.where(~waiting).drop("waited_for")
-        if cleared is not None:
-            ready = ready.unionByName(tables.with_keys(cleared))
+        if seems_small(silver):
+            keyed = materialize(tables.with_keys(silver))
+            keyed = keyed.withColumn("waited_for", _unknown_in(warehouse))
+            waiting = F.col("waited_for") != ""
+            held = keyed.where(waiting).select(*silver.columns, "waited_for")
+            ready = keyed.where(~waiting)
+        else:
+            held, ready = _screened(tables, silver)
         in_parallel(
             warehouse.spark,
             lambda: insert_facts(gold, tables, ready),
@@ -74,7 +110,8 @@ def add_awaited_members(warehouse: Warehouse) -> None:
     held = warehouse.gold.read(HELD_SALES)
 
     def add(dimension: Dimension) -> None:
-        unknown = warehouse.tables().with_keys(held, dimension).where(_is_unknown(dimension))
+        ids = _unknown_ids(warehouse.tables(), held, dimension)
+        unknown = lookup(held, ids, ids.columns, "semi")
         load_dimension(warehouse.gold, warehouse.star, dimension, unknown)
 
     with warehouse.gold.publishing():
@@ -90,7 +127,8 @@ def release_held(warehouse: Warehouse) -> None:
     held = gold.read(HELD_SALES)
     waiting = _unknown_in(warehouse) != ""
     with gold.publishing():
-        keyed = materialize(tables.with_keys(held))
+        keys = tables if seems_small(held) else _stored_keys(warehouse.spark, tables)
+        keyed = materialize(keys.with_keys(held))
         released = gold.append(RELEASED_SALES, keyed.where(~waiting))
         in_parallel(
             warehouse.spark,

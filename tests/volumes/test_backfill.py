@@ -1,9 +1,13 @@
 """Holding sales back does not carry all the others through the lookups whole."""
 
+import pytest
+
 from starload import Warehouse
-from starload.loads.backfill import HELD_SALES, load_or_hold
-from starload.plans.car_sales import CAR_SALES, read_sales
+from starload.loads.backfill import HELD_SALES, add_awaited_members, load_or_hold, release_held
+from starload.plans.car_sales import CAR_SALES, SALE_IDS, read_sales
+from starload.plans.star import StarTables
 from tests.support import plan_of, rows_of, sale, write_tables
+from tests.volumes.support import session_with
 
 
 def test_held_sales_are_written_without_shuffling_all_sales(huge, tmp_path, monkeypatch):
@@ -22,3 +26,42 @@ def test_held_sales_are_written_without_shuffling_all_sales(huge, tmp_path, monk
     assert "Exchange" not in plans[HELD_SALES]
     assert rows_of(warehouse.gold.read(HELD_SALES).select("waited_for")) == [("branch",)] * 2
     assert warehouse.tables().facts().count() == len(known)
+
+
+def test_key_lookups_do_not_send_the_sales_through_the_sieves_again(huge, tmp_path, monkeypatch):
+    def watched(tables, rows, *dimensions):
+        plans.append(plan_of(rows))
+        return with_keys(tables, rows, *dimensions)
+
+    landed = [sale(), sale(batch_no=1, branch_id="B2")]
+    sales = read_sales(huge, write_tables(tmp_path, landing_sales=landed))
+    warehouse = Warehouse.at(huge, CAR_SALES)
+    warehouse.load_dimensions(sales.where("batch_no = 0"))
+    with_keys, plans = StarTables.with_keys, []
+    monkeypatch.setattr(StarTables, "with_keys", watched)
+    load_or_hold(warehouse, sales)
+    assert plans and not any("_sieve_" in plan for plan in plans)
+
+
+# With 4k, the branches are too many to broadcast and the other members are not.
+@pytest.mark.parametrize("limit", ["-1", "4k"])
+def test_null_ids_and_repeats_are_held_and_released_whole(spark, tmp_path, limit):
+    known = [sale(branch_id=f"B{n}") for n in range(1000)] + [sale(**dict.fromkeys(SALE_IDS))] * 2
+    late = [sale(batch_no=1, branch_id="", dealer_id=None)] * 2
+    late += [sale(batch_no=1, branch_id=branch, date_id="T2") for branch in (None, "B1", "N1")]
+    data_dir = write_tables(tmp_path, landing_sales=known + late)
+    members = read_sales(spark, data_dir).where("batch_no = 0")
+    Warehouse.at(spark, CAR_SALES, data_dir).load_dimensions(members)
+
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": limit})
+    warehouse, sales = Warehouse.at(session, CAR_SALES, data_dir), read_sales(session, data_dir)
+    load_or_hold(warehouse, sales)
+    waited = rows_of(warehouse.gold.read(HELD_SALES).select("waited_for"))
+    assert waited == list(zip(["branch", "branch", "branch,date", "date", "date"]))
+    assert warehouse.tables().facts().count() == len(known)
+    load_or_hold(warehouse, sales.where("batch_no = 2"))
+    add_awaited_members(warehouse)
+    release_held(warehouse)
+    assert warehouse.gold.read(HELD_SALES).isEmpty()
+    loaded = Warehouse.at(spark, CAR_SALES, data_dir).tables().with_ids()
+    assert rows_of(loaded.select(*SALE_IDS)) == rows_of(sales.select(*SALE_IDS))

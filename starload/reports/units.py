@@ -19,7 +19,7 @@ from starload.plans.car_sales import (
 )
 from starload.runtime import materialize, output_folder
 from starload.sources.store import TableStore
-from starload.sources.versions import partitions_of
+from starload.sources.versions import TableVersion, partitions_of
 
 CURRENT_VERSIONS = "current_versions"
 UNITS_REPORTS = "units_reports"
@@ -89,29 +89,52 @@ def _latest_versions(batch: DataFrame, order: list[str]) -> DataFrame:
     return single.unionByName(latest_per_key(rivals, SALE_IDS, order))
 
 
+def _days_to_rewrite(stored: TableVersion, days: set[str]) -> set[str]:
+    """The `days`, and the rest of each bundle of theirs that would keep under half of its days.
+
+    A bundle is scanned whole, so for those few days later batches would read all its replaced rows.
+    """
+    rewritten = set(days)
+    for bundle in stored.bundle_filters(days):
+        left = {day for day, folder in stored.folders.items() if folder == bundle} - days
+        if 2 * len(left) < stored.bundles[bundle]:
+            rewritten |= left
+    return rewritten
+
+
 def report_batch(store: TableStore, landing: DataFrame, batch_no: int) -> None:
     """Append the report as of a batch: the last one, less the versions replaced, plus the new.
 
-    The current version of each sale is kept by booking day, and only the batch's days are read.
-    Of those, only the versions that the batch may replace are shuffled.
+    The current version of each sale is kept by booking day, and only the files of the batch's days
+    are read. Only the versions that the batch may replace are shuffled; the others are copied in
+    the order that they have.
     """
     order = [*SALE_VERSION, *REPORT_GROUP]
     batch = landing.where(F.col("batch_no") == batch_no).select(*SALE_IDS, *order)
     with store.publishing():
         latest = _latest_versions(batch, order)
         incoming = materialize(latest.select(*SALE_IDS, *REPORT_GROUP, "units_sold", day_bucket()))
-        days = partitions_of(incoming, DAY_BUCKET)
-        parts, current = [_contributions(incoming, 1)], by_partition(incoming, DAY_BUCKET)
+        parts, days = [_contributions(incoming, 1)], set()
+        current = by_partition(incoming, DAY_BUCKET).sortWithinPartitions(DAY_BUCKET)
         if _REPORTED_BATCH in store.marks:
+            touched = partitions_of(incoming, DAY_BUCKET)
+            days = _days_to_rewrite(store.version(CURRENT_VERSIONS), touched)
             resent = incoming.select(*SALE_IDS, F.lit(True).alias("resent"))
             stored = store.read(CURRENT_VERSIONS, days)
             concerned, others = sift_if_large(stored, incoming, SALE_IDS)
-            earlier = materialize(lookup(concerned, resent, SALE_IDS, null_safe=True, probe=stored))
-            current = union_all([others, earlier.where(F.isnull("resent")).drop("resent"), current])
+            # Each sale is stored once, so there are no hot keys to look for.
+            no_probe = stored.limit(0)
+            earlier = materialize(
+                lookup(concerned, resent, SALE_IDS, null_safe=True, probe=no_probe)
+            )
+            staying = earlier.where(F.isnull("resent")).drop("resent")
+            current = union_all([others, staying.sortWithinPartitions(DAY_BUCKET), current])
             last_report = max(store.version(UNITS_REPORTS).folders, key=int)
             parts.append(_contributions(earlier.where("resent"), -1))
             parts.append(store.read(UNITS_REPORTS, {last_report}))
-        store.replace_partitions(CURRENT_VERSIONS, current, DAY_BUCKET, days, bundle=True)
+        store.replace_partitions(
+            CURRENT_VERSIONS, current, DAY_BUCKET, days, bundle=True, arranged=True
+        )
         report = (
             union_all(parts)
             .groupBy(F.lit(batch_no).alias("as_of_batch"), *REPORT_GROUP)

@@ -1,7 +1,9 @@
 """Keeping the units report current shuffles the sales that come again, not all of them."""
 
+from starload import TableStore
+from starload.operators import joins
 from starload.reports import units, units_report_maintenance
-from tests.support import assert_matches_sql, sale, write_tables
+from tests.support import assert_matches_sql, rows_of, sale, write_tables
 from tests.volumes.support import rows_reaching
 
 
@@ -15,3 +17,25 @@ def test_only_repeated_and_replaced_versions_are_compared(huge, tmp_path, monkey
     report = units_report_maintenance(huge, data_dir).toArrow()
     assert_matches_sql(report, units_report_maintenance, data_dir)
     assert (reduced, joined) == ([[2], [0]], [[1, 1]])
+
+
+def test_stored_versions_are_not_searched_for_hot_keys(huge, tmp_path, monkeypatch):
+    sales = [sale(), sale(date_id=None), sale(batch_no=1, date_id=None, units_sold=None)] * 2
+    data_dir = write_tables(tmp_path, landing_sales=sales)
+    searched = rows_reaching(monkeypatch, joins, "hot_keys")
+    report = units_report_maintenance(huge, data_dir).toArrow()
+    assert_matches_sql(report, units_report_maintenance, data_dir)
+    assert searched == [[0]]
+
+
+def test_a_mostly_replaced_bundle_is_not_left_for_later_batches_to_scan(spark, tmp_path):
+    days = [None, "T1", "T2", "T3", "T4"]
+    sales = [sale(date_id=day) for day in days]
+    sales += [sale(batch_no=1, date_id=day, units_sold=2, branch_name=None) for day in days[2:]] * 2
+    data_dir = write_tables(tmp_path, landing_sales=sales)
+    report = units_report_maintenance(spark, data_dir, data_dir).toArrow()
+    assert_matches_sql(report, units_report_maintenance, data_dir)
+    store = TableStore(spark, f"{data_dir}/units_reports")
+    current = store.read(units.CURRENT_VERSIONS).select("date_id", "units_sold")
+    assert rows_of(current) == list(zip(days, [1, 1, 2, 2, 2], strict=True))
+    assert len(store.version(units.CURRENT_VERSIONS).bundles) == 1

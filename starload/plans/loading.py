@@ -133,12 +133,17 @@ def insert_facts(gold: TableStore, tables: StarTables, keyed: DataFrame) -> None
         _replace_facts(gold, star, touched, _stored_facts(gold, star, touched, facts), facts)
 
 
-def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> set[str]:
+def merge_fact(
+    gold: TableStore, tables: StarTables, silver: DataFrame, *, mostly_new: bool = False
+) -> set[str]:
     """Upsert the latest silver row of each key combination; return the partitions they fall in.
 
     Only those partitions are read, and one is written only if it then has a new or changed row.
     Unless all is small, hashes are compared first, and only the keys that need it go through the
     upsert. The other facts are copied without a shuffle.
+
+    A caller that knows its rows to be `mostly_new` saves the scan that would find that out. The
+    result is the same if they are not.
     """
     star, column = tables.star, tables.star.partition_column
     with _changing_fact(gold, tables):
@@ -146,14 +151,17 @@ def merge_fact(gold: TableStore, tables: StarTables, silver: DataFrame) -> set[s
         incoming = materialize(keyed.select(*star.fact_columns, *star.recency), gold.spark)
         touched = partitions_of(_assigned(incoming, tables), column)
         stored = _stored_facts(gold, star, touched, incoming)
-        sieve, others_are_new = _keys_to_upsert(stored, incoming, star)
+        sieve, others_are_new = _keys_to_upsert(stored, incoming, star, mostly_new)
         due, others = _split(incoming, sieve, star)
         matches, _ = _split(stored, sieve, star)
         merged = _merged(matches if sieve is None else materialize(matches), due, tables)
         changed, inserted = partitions_of(merged.where(_CHANGED), column), []
         if others_are_new:
             inserted.append(_assigned(_typed_like(others, merged), tables))
-            changed |= partitions_of(inserted[0], column)
+            # A touched partition without merged rows has inserted ones, and needs no search.
+            if unchanged := partitions_of(merged, column) - changed:
+                unchanged -= partitions_of(inserted[0], column)
+            changed = touched - unchanged
         if changed or star.fact_table not in gold:
             _, kept = _split(_stored_facts(gold, star, changed, incoming), sieve, star)
             written = merged.where(in_partitions(merged.schema, column, changed)).drop(_CHANGED)
@@ -167,7 +175,7 @@ def _key_hash(star: Star) -> Column:
 
 
 def _keys_to_upsert(
-    stored: DataFrame, incoming: DataFrame, star: Star
+    stored: DataFrame, incoming: DataFrame, star: Star, mostly_new: bool
 ) -> tuple[Sieve | None, bool]:
     """A sieve for the keys that need the upsert, or None for all; and whether the others are new.
 
@@ -182,9 +190,10 @@ def _keys_to_upsert(
         side.select(*shared, F.lit(side is stored).alias(_IS_STORED)) for side in (stored, incoming)
     ).select(_key_hash(star), row_hash(shared).alias(_ROW_HASH), _IS_STORED)
     is_stored = F.col(_IS_STORED)
-    sides = (F.when(side, F.col(_ROW_HASH)) for side in (is_stored, ~is_stored, F.lit(True)))
-    before, sent, together = hashes.agg(*map(F.approx_count_distinct, sides)).first()
-    mostly_new = before > _ESTIMATED_UP_TO * sent or 2 * (together - before) >= sent
+    if not mostly_new:
+        sides = (F.when(side, F.col(_ROW_HASH)) for side in (is_stored, ~is_stored, F.lit(True)))
+        before, sent, together = hashes.agg(*map(F.approx_count_distinct, sides)).first()
+        mostly_new = before > _ESTIMATED_UP_TO * sent or 2 * (together - before) >= sent
 
     old, new = F.count_if(is_stored), F.count_if(~is_stored)
     if mostly_new:

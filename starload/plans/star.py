@@ -225,10 +225,16 @@ class StarTables:
             keyed = lookup(keyed, keys[dimension], [dimension.business_id], probe=sample)
         return keyed.select(*rows.columns, *(dimension.key for dimension in keys))
 
-    def describe(self, facts: DataFrame, dimension: Dimension, *columns: str) -> DataFrame:
-        """Add `columns` of the member that each row's key names, to rows derived from the fact."""
+    def describe(
+        self, facts: DataFrame, dimension: Dimension, *columns: str, sample: KeySample | None = None
+    ) -> DataFrame:
+        """Add `columns` of the member that each row's key names, to rows derived from the fact.
+
+        Hot keys are looked for in the `sample`, or else in the stored fact.
+        """
         members = self.members(dimension).select(dimension.key, *columns)
-        return lookup(facts, members, [dimension.key], probe=self.read(self.star.fact_table))
+        probe = sample or self.read(self.star.fact_table)
+        return lookup(facts, members, [dimension.key], probe=probe)
 
     def identify(self, facts: DataFrame, dimension: Dimension) -> DataFrame:
         """Add the business id that each row's key names, and drop the rows that have none."""
@@ -241,8 +247,9 @@ class StarTables:
         Large dimensions come first, so that the rows are shuffled while they are still narrow.
         """
         facts = self.read(self.star.fact_table)
+        sample = KeySample(facts, [dimension.key for dimension in columns])
         for dimension in sorted(columns, key=lambda d: -estimated_bytes(self.members(d))):
-            facts = self.describe(facts, dimension, *columns[dimension])
+            facts = self.describe(facts, dimension, *columns[dimension], sample=sample)
         return facts
 
     def with_ids(self) -> DataFrame:

@@ -52,7 +52,7 @@ def load_star(warehouse: Warehouse, landing: DataFrame) -> DataStreamWriter:
     def load(batch: DataFrame) -> None:
         silver = materialize(batch, warehouse.spark)
         warehouse.load_dimensions(silver)
-        merge_fact(warehouse.gold, warehouse.tables(), silver)
+        merge_fact(warehouse.gold, warehouse.tables(), silver, mostly_new=True)
 
     needed = star.silver(landing).select(*star.flat_columns, *star.recency)
     return into_store(needed, warehouse.gold, load)

@@ -18,6 +18,18 @@ def rows_reaching(monkeypatch: pytest.MonkeyPatch, module: ModuleType, name: str
     return calls
 
 
+def first_arguments(monkeypatch: pytest.MonkeyPatch, module: ModuleType, name: str) -> list:
+    """The first argument of each later call of the module's function."""
+    function, firsts = getattr(module, name), []
+
+    def noted(first, *arguments, **options):
+        firsts.append(first)
+        return function(first, *arguments, **options)
+
+    monkeypatch.setattr(module, name, noted)
+    return firsts
+
+
 def session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A session of its own with further settings."""
     session = spark.newSession()

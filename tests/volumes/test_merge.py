@@ -1,9 +1,10 @@
 """A fact merge upserts only the keys that need it."""
 
-from starload import Warehouse
+from starload import Dimension, Star, TableStore, Warehouse
 from starload.plans import loading
 from starload.plans.car_sales import CAR_SALES
-from tests.support import landed, rows_of, sale
+from starload.plans.star import KeyRanges, StarTables
+from tests.support import landed, rows_of, sale, table
 from tests.volumes.support import rows_reaching
 
 
@@ -17,3 +18,24 @@ def test_the_only_sale_of_a_new_key_is_inserted_without_the_upsert(huge, monkeyp
     warehouse.load_gold(silver)
     assert upserts == [[1, 4]]
     assert rows_of(warehouse.tables().facts().select("revenue")) == list(zip([*range(50), 61, 70]))
+
+
+def test_rows_taken_for_new_may_repeat_and_still_rewrite_only_what_changes(huge, tmp_path):
+    shop = Dimension("shop", "shop_id")
+    pairs = KeyRanges(shop, keys_per_range=2)
+    star = Star("takings", (shop,), ("amount",), recency=("batch",), partitioning=pairs)
+    members = table(huge, "dim_shop_key bigint, shop_id int", [(n, n) for n in range(6)])
+    gold, tables = TableStore(huge, str(tmp_path)), StarTables(star, lambda _: members)
+
+    def merge(rows):
+        silver = table(huge, "shop_id int, amount int, batch int", rows)
+        loading.merge_fact(gold, tables, silver, mostly_new=True)
+        return gold.version(star.fact_table).folders
+
+    first = [(0, 10, 0), (2, 20, 0), (None, 30, 0)] * 2
+    before = merge(first)
+    after = merge([*first, (3, 40, 1), (4, 50, 1), (None, None, 1)])
+    assert [name for name in after if after[name] == before.get(name)] == ["0"]
+    assert merge([]) == after
+    stored = gold.read(star.fact_table).select(shop.key, "amount")
+    assert rows_of(stored) == [(None, None), (0, 10), (2, 20), (3, 40), (4, 50)]
